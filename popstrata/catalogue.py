@@ -1,12 +1,12 @@
 """The tables that reports read, from one folder."""
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from popstrata import star
-from popstrata.operators.dedup import without_repeats
+from popstrata.operators.dedup import first_copies
 from popstrata.schemas import GENRES
 from popstrata.sources.extracts import read_dataset, read_source
 from popstrata.sources.lake import Lake, typed_name
@@ -32,7 +32,7 @@ class Catalogue:
 
     def silver(self, dataset: str) -> DataFrame:
         """The records of a dataset without repeats."""
-        return self._table("silver", typed_name(dataset), lambda: without_repeats(self.bronze(dataset)))
+        return self._table("silver", typed_name(dataset), lambda: first_copies(self.bronze(dataset)))
 
     @cached_property
     def responses(self) -> DataFrame:
@@ -46,19 +46,32 @@ class Catalogue:
 
     @cached_property
     def groups(self) -> DataFrame:
-        """The group dimension."""
+        """The group dimension, for readers that don't need its ids."""
         return self._table("gold", star.GROUPS, self.derive_groups)
 
+    @cached_property
+    def numbered_groups(self) -> DataFrame:
+        """The group dimension."""
+        return self._table("gold", star.GROUPS, partial(self.derive_groups, numbered=True))
+
     @cached_property
     def videos(self) -> DataFrame:
-        """The video dimension."""
+        """The video dimension, for readers that don't need its ids."""
         return self._table("gold", star.VIDEOS, self.derive_videos)
 
-    def derive_groups(self) -> DataFrame:
+    @cached_property
+    def numbered_videos(self) -> DataFrame:
+        """The video dimension."""
+        return self._table("gold", star.VIDEOS, partial(self.derive_videos, numbered=True))
+
+    def derive_groups(self, numbered: bool = False) -> DataFrame:
         """The group dimension computed from Silver, even if one is stored."""
-        return star.group_dimension({dataset: self.silver(dataset) for dataset in GENRES})
+        groups = star.group_rows({dataset: self.silver(dataset) for dataset in GENRES})
+        return star.with_group_id(groups) if numbered else groups
 
-    def derive_videos(self) -> DataFrame:
+    def derive_videos(self, numbered: bool = False) -> DataFrame:
         """The video dimension computed from Silver and the responses, even if one is stored."""
-        numbered = star.with_video_id(self.silver("music_videos"))
-        return star.video_dimension(star.with_stats(numbered, latest_stats(self.responses)))
+        videos = self.silver("music_videos")
+        if numbered:
+            videos = star.with_video_id(videos)
+        return star.video_rows(star.with_stats(videos, latest_stats(self.responses)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from popstrata.functions.names import column
+from popstrata.functions.names import column, quoted
 from popstrata.schemas import DOUBLE, TEXT
 
 # Texts that stand for "no value" in a CSV field: the empty text and the default list of pandas.
@@ -28,12 +28,13 @@ MISSING_MARKS = (
     "nan",
     "null",
 )
-_MARKS_SQL = "array({})".format(", ".join(f"'{mark}'" for mark in MISSING_MARKS))
+_MARKS_SQL = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
+_CLEANING_SQL = {TEXT: f"IF({{0}} IN ({_MARKS_SQL}), NULL, {{0}}) AS {{0}}", DOUBLE: "nanvl({0}, NULL) AS {0}"}
 
 
 def null_if_missing(text: Column) -> Column:
     """Null for a missing mark. The raw text is judged, so a padded mark or a blank is a value."""
-    return F.when(~F.array_contains(F.expr(_MARKS_SQL), text), text)
+    return F.when(~F.array_contains(F.expr(f"array({_MARKS_SQL})"), text), text)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -43,13 +44,9 @@ def null_if_empty(text: Column) -> Column:
 
 def with_missing_as_null(records: DataFrame) -> DataFrame:
     """Make null the only missing value: replace missing marks in text columns and NaN in doubles."""
-    cleaned = {}
-    for field in records.schema:
-        if field.dataType == TEXT:
-            cleaned[field.name] = null_if_missing(column(field.name))
-        elif field.dataType == DOUBLE:
-            cleaned[field.name] = F.nanvl(column(field.name), F.lit(None))
-    return records.withColumns(cleaned)
+    return records.selectExpr(
+        [_CLEANING_SQL.get(field.dataType, "{0}").format(quoted(field.name)) for field in records.schema]
+    )
 
 
 def with_unsigned_zeros(records: DataFrame) -> DataFrame:

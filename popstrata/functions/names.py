@@ -12,9 +12,14 @@ WHITE_SPACE = (
 CREDIT_SEPARATOR = " & "
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL must spell it if it holds spaces, dots or backticks."""
+    return "`{}`".format(name.replace("`", "``"))
+
+
 def column(name: str) -> Column:
-    """The column of exactly this name, even if the name holds dots or backticks."""
-    return F.col("`{}`".format(name.replace("`", "``")))
+    """The column of exactly this name."""
+    return F.col(quoted(name))
 
 
 def normal_form(name: Column | str) -> Column:

@@ -1,5 +1,7 @@
 """The counts in a response of the video statistics service."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,10 +55,11 @@ def _typed_counts(statistics: Column) -> Column:
     return F.when(usable, F.struct(*counts))
 
 
-def response_counts(http_status: Column, body: Column) -> Column:
-    """A struct of views, likes and comments; null if the response is unusable.
+@cache
+def response_counts(http_status: str, body: str) -> Column:
+    """A struct of views, likes and comments from the two named columns; null if the response is unusable.
 
     A count that the owner hides is absent and reads as 0. A failed call, a broken body or a count that
     isn't plain digits makes the whole response unusable.
     """
-    return F.when(http_status == HTTP_OK, let(_statistics(body), _typed_counts))
+    return F.when(F.col(http_status) == HTTP_OK, let(_statistics(F.col(body)), _typed_counts))

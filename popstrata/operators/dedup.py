@@ -4,36 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popstrata.functions.missing import with_unsigned_zeros
-from popstrata.functions.names import column
-from popstrata.schemas import DOUBLE, data_columns
+from popstrata.functions.names import quoted
+from popstrata.schemas import DOUBLE, ORIGIN_COLUMNS, data_columns
 
 
-def first_copies(records: DataFrame) -> DataFrame:
-    """Of each distinct record, the copy with the smallest ``line_no``, and ``n_copies``.
+def first_copies(records: DataFrame, count_as: str | None = None) -> DataFrame:
+    """Of each distinct record, the copy with the smallest ``line_no``; optionally with the number of copies.
 
     This is a hash aggregation rather than a window, so each task folds its own copies before the
     shuffle and a much repeated record costs no more than any other.
     """
-    # Grouping turns -0.0 into 0.0, so doubles are taken from the first copy and not from the group key.
-    carried = [f.name for f in records.schema if f.dataType == DOUBLE or f.name == "loaded_at"]
-    keys = [
-        column(name).alias(f"_key_{name}" if name in carried else name)
-        for name in data_columns(records.schema)
-    ]
-    firsts = records.groupBy(*keys).agg(
-        F.min("line_no").alias("line_no"),
-        F.count("*").alias("n_copies"),
-        *(F.min_by(column(name), "line_no").alias(name) for name in carried),
+    # Grouping turns -0.0 into 0.0, so doubles too are taken from the first copy and not from the key.
+    carried = [field.name for field in records.schema if field.dataType == DOUBLE or field.name in ORIGIN_COLUMNS]
+    firsts = {name: f"_first_{number}" for number, name in enumerate(carried)}
+    folded = records.groupBy([quoted(name) for name in data_columns(records.schema)]).agg(
+        F.expr("count(*) AS _copies"),
+        *(F.expr(f"min_by({quoted(name)}, line_no) AS {first}") for name, first in firsts.items()),
     )
-    return firsts.select(*map(column, records.columns), "n_copies")
-
-
-def without_repeats(records: DataFrame) -> DataFrame:
-    """`first_copies` with the columns of ``records`` only."""
-    return first_copies(records).drop("n_copies")
+    kept = [f"{firsts.get(name, quoted(name))} AS {quoted(name)}" for name in records.columns]
+    return folded.selectExpr(kept + ([f"_copies AS {count_as}"] if count_as else []))
 
 
 def fingerprints(records: DataFrame) -> DataFrame:
     """``line_no`` and a SHA-256 ``fingerprint`` that a record shares with its copies alone."""
-    content = F.to_json(F.struct(*map(column, data_columns(records.schema))))
+    content = F.to_json(F.struct(*map(quoted, data_columns(records.schema))))
     return with_unsigned_zeros(records).select("line_no", F.unhex(F.sha2(content, 256)).alias("fingerprint"))

@@ -1,6 +1,8 @@
 """Surrogate ids without gaps, in source order, with no global sort."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A 64-bit position is read as region (24 bits), block (24 bits) and place in the block (16 bits).
@@ -8,41 +10,22 @@ _PLACE_BITS = 16
 _BLOCK_BITS = 24
 
 
-def _rows_before(window: WindowSpec) -> Column:
-    return F.sum("n_rows").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_rows")
-
-
-def _block_offsets(rows: DataFrame) -> DataFrame:
-    """The number of rows in all earlier blocks, for each block that occurs."""
-    blocks = (
-        rows.groupBy("_block")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("region", F.shiftright("_block", _BLOCK_BITS))
-    )
-    regions = (
-        blocks.groupBy("region")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .select("region", _rows_before(Window.orderBy("region")).alias("before_region"))
-    )
-    return (
-        blocks.withColumn("in_region", _rows_before(Window.partitionBy("region").orderBy("_block")))
-        .join(regions, "region", "left")
-        .select("_block", (F.col("before_region") + F.col("in_region")).alias("_offset"))
-    )
+def _rows_before(n_rows: Column, within: Sequence[str], order: str) -> Column:
+    return F.sum(n_rows).over(Window.partitionBy(*within).orderBy(order)) - n_rows
 
 
-def with_dense_id(rows: DataFrame, name: str, position: str = "line_no") -> DataFrame:
-    """Add column ``name``, which numbers the rows from 1 by the unique, non-null integer ``position``.
+def with_dense_id(rows: DataFrame, name: str, by: Sequence[str] = (), position: str = "line_no") -> DataFrame:
+    """Add column ``name``, which numbers each group's rows from 1 by the unique, non-null integer ``position``.
 
     Rows are numbered within blocks of neighbouring positions and shifted by the sizes of the blocks
     before. As positions are unique, no window holds more than 2^16 rows or 2^24 counts, however they
-    are spread. The ids depend on values only, so a recomputed task gives the same ones, and the
-    optimiser drops the whole computation from a query that doesn't use them.
+    are spread. The ids depend on values only, so a recomputed task gives the same ones.
     """
+    block, region = [*by, "_block"], [*by, "_region"]
     rows = rows.withColumn("_block", F.shiftright(position, _PLACE_BITS))
-    return (
-        rows.withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(position)))
-        .join(_block_offsets(rows), "_block", "left")
-        .withColumn(name, F.col("_offset") + F.col(name))
-        .drop("_block", "_offset")
-    )
+    blocks = rows.groupBy(block).agg(F.shiftright("_block", _BLOCK_BITS).alias("_region"), F.count("*").alias("n"))
+    regions = blocks.groupBy(region).agg(_rows_before(F.sum("n"), by, "_region").alias("before_region"))
+    offset = F.col("before_region") + _rows_before(F.col("n"), region, "_block")
+    offsets = blocks.join(regions, region, "left").select(*block, offset.alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(block).orderBy(position))
+    return rows.join(offsets, block, "left").withColumn(name, F.col("_offset") + place).drop("_block", "_offset")

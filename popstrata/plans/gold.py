@@ -21,8 +21,8 @@ def build_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     stored_idols, stored_groups, stored_videos = side_by_side(
         spark,
         lambda: lake.write_table(star.idol_dimension(idols), "gold", star.IDOLS),
-        lambda: lake.write_table(star.group_dimension(groups), "gold", star.GROUPS),
-        lambda: lake.write_table(star.video_dimension(star.with_video_id(videos)), "gold", star.VIDEOS),
+        lambda: lake.write_table(star.with_group_id(star.group_rows(groups)), "gold", star.GROUPS),
+        lambda: lake.write_table(star.video_rows(star.with_video_id(videos)), "gold", star.VIDEOS),
     )
     facts = lake.write_table(star.fact_table(stored_videos, stored_groups), "gold", star.FACTS)
     return {star.IDOLS: stored_idols, star.GROUPS: stored_groups, star.VIDEOS: stored_videos, star.FACTS: facts}
@@ -81,16 +81,18 @@ def gold_dim_idols(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 
 def gold_dim_groups(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild the group dimension alone."""
-    return _publish_dimension(Catalogue(spark, data_dir).derive_groups(), lake, star.GROUPS, "genre", "id_group")
+    groups = Catalogue(spark, data_dir).derive_groups(numbered=True)
+    return _publish_dimension(groups, lake, star.GROUPS, "genre", "id_group")
 
 
 def gold_dim_videos(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Rebuild the video dimension alone."""
-    return _publish_dimension(Catalogue(spark, data_dir).derive_videos(), lake, star.VIDEOS, "id_video")
+    videos = Catalogue(spark, data_dir).derive_videos(numbered=True)
+    return _publish_dimension(videos, lake, star.VIDEOS, "id_video")
 
 
 def wide_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the facts with their group's key, since joining back by name would multiply them again."""
     catalogue = Catalogue(spark, data_dir)
-    facts = wide_facts(catalogue.videos, catalogue.groups)
+    facts = wide_facts(catalogue.numbered_videos, catalogue.numbered_groups)
     return (lake or Lake.fresh(spark)).write_table(facts, "gold", "wide_fact")

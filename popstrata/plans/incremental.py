@@ -47,7 +47,7 @@ def merge_videos(table: LiveTable, records: DataFrame, load_no: int) -> None:
     if not table.needs_load(load_no):
         return
     stored, content = table.read(), data_columns(records.schema)
-    delivered = first_copies(records.drop("loaded_at"))
+    delivered = first_copies(records.drop("loaded_at"), count_as="n_copies")
     matched = cut_lineage(lookup(delivered, _as_struct(stored, content, "known"), content))
 
     seen_again = matched.where(F.col("known").isNotNull()).select(
@@ -161,7 +161,7 @@ class LiveFacts:
         return lookup(videos, stats.select("video_key", "views", "likes"), "video_key", "inner")
 
     def _facts_of(self, videos: DataFrame) -> DataFrame:
-        return star.fact_table(star.video_dimension(videos), self._groups)
+        return star.fact_table(star.video_rows(videos), self._groups)
 
 
 def fact_changes(old: DataFrame, new: DataFrame) -> DataFrame:

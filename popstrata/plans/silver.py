@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.missing import with_missing_as_null
 from popstrata.operators.combine import union_all
-from popstrata.operators.dedup import first_copies, without_repeats
+from popstrata.operators.dedup import first_copies
 from popstrata.quality import profile
 from popstrata.schemas import DATASETS, data_columns
 from popstrata.session import side_by_side, store_step
@@ -48,14 +48,14 @@ def store_silver_tables(spark: SparkSession, data_dir: str, lake: Lake, datasets
     """Write typed Silver tables straight from the extracts, for jobs that need neither CSV nor profile."""
 
     def store(dataset: str) -> None:
-        lake.write_table(without_repeats(read_dataset(spark, data_dir, dataset)), "silver", typed_name(dataset))
+        lake.write_table(first_copies(read_dataset(spark, data_dir, dataset)), "silver", typed_name(dataset))
 
     side_by_side(spark, *(partial(store, dataset) for dataset in datasets))
 
 
 def _publish(records: DataFrame, rows_in: int, lake: Lake, dataset: str) -> LoadOutcome:
     """Write the Silver table, and the CSV from that table; the counts are taken on the way."""
-    stored = lake.write_table(without_repeats(records), "silver", typed_name(dataset))
+    stored = lake.write_table(first_copies(records), "silver", typed_name(dataset))
     columns = data_columns(stored.schema)
     seen = Observation()
     measured = stored.observe(seen, F.count("*").alias("rows"), sum(map(F.count, columns)).alias("cells"))
@@ -132,4 +132,4 @@ def bronze_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 
 def silver_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first copy of every video record, with its number of copies."""
-    return first_copies(read_dataset(spark, data_dir, "music_videos")).drop("loaded_at")
+    return first_copies(read_dataset(spark, data_dir, "music_videos"), count_as="n_copies").drop("loaded_at")

@@ -7,7 +7,7 @@ from popstrata import star
 from popstrata.catalogue import Catalogue
 from popstrata.functions.names import CREDIT_SEPARATOR, normal_form
 from popstrata.operators.combine import lookup
-from popstrata.operators.dedup import without_repeats
+from popstrata.operators.dedup import first_copies
 from popstrata.schemas import BOY_GROUP, GIRL_GROUP
 from popstrata.session import cut_lineage
 from popstrata.sources.extracts import literal_table
@@ -19,7 +19,7 @@ OUTCOMES = ("repeat", "no_key", "no_response", "unusable_response", "zero_views"
 
 def record_outcomes(records: DataFrame, responses: DataFrame, groups: DataFrame) -> DataFrame:
     """For each Bronze video record, the first hurdle that it fails, and the fact rows that it gives."""
-    videos = star.with_video_key(without_repeats(records))
+    videos = star.with_video_key(first_copies(records))
     videos = videos.select("line_no", "video_key", normal_form("artist").alias("nom_du_groupe"))
     bearers = groups.groupBy("nom_du_groupe").agg(F.count("*").alias("n_group_rows"))
     outcome = (

@@ -142,7 +142,7 @@ def top_groups_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_videos_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each group's three most viewed videos and how much of its audience they bring."""
     catalogue = Catalogue(spark, data_dir)
-    return leading_videos(catalogue.videos, catalogue.groups)
+    return leading_videos(catalogue.numbered_videos, catalogue.groups)
 
 
 def view_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def company_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one profile row per group that combines its record, members and videos."""
     catalogue = Catalogue(spark, data_dir)
-    return scorecards(catalogue.videos, catalogue.groups, catalogue.silver("idols"))
+    return scorecards(catalogue.numbered_videos, catalogue.numbered_groups, catalogue.silver("idols"))
 
 
 def approx_frequent_artists(spark: SparkSession, data_dir: str) -> DataFrame:

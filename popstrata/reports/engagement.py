@@ -151,7 +151,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str, lake: Lake | None = None)
 
 def engagement_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag videos whose engagement ratio is far from the norm of their release year."""
-    return unusual_ratios(Catalogue(spark, data_dir).videos)
+    return unusual_ratios(Catalogue(spark, data_dir).numbered_videos)
 
 
 def approx_view_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

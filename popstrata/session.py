@@ -82,16 +82,6 @@ def store_step(rows: DataFrame, tally: str = "true") -> tuple[DataFrame, int]:
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["n"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions of a ``with`` block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the duration of a ``with`` block."""

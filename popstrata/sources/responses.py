@@ -19,8 +19,7 @@ def is_usable() -> Column:
 
 def with_counts(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``views``, ``likes`` and ``comments``, all null if the response is unusable."""
-    counts = response_counts(F.col("http_status"), F.col("body"))
-    return responses.select("*", fields_once(counts)).drop("body")
+    return responses.select("*", fields_once(response_counts("http_status", "body"))).drop("body")
 
 
 def usable_readings(responses: DataFrame) -> DataFrame:

@@ -45,13 +45,21 @@ def idol_dimension(idols: DataFrame) -> DataFrame:
     return numbered.withColumnRenamed("stage_name", "nom_idol")
 
 
-def group_dimension(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """Both Silver group datasets in one table. Each genre is numbered on its own, so ids occur twice."""
-    groups = union_all(
-        with_dense_id(silver[dataset].drop("loaded_at"), "id_group").withColumn("genre", F.lit(genre))
-        for dataset, genre in GENRES.items()
-    )
-    return groups.withColumn("name", normal_form("name")).withColumnRenamed("name", "nom_du_groupe")
+def group_rows(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """The group dimension but for its ids: both Silver datasets, with genre and the name in normal form."""
+    groups = union_all(silver[dataset].withColumn("genre", F.lit(genre)) for dataset, genre in GENRES.items())
+    return groups.select(normal_form("name").alias("nom_du_groupe"), "*").drop("name", "loaded_at")
+
+
+def with_group_id(groups: DataFrame) -> DataFrame:
+    """Number `group_rows` in source order. Each genre is numbered on its own, so ids occur twice."""
+    return with_dense_id(groups, "id_group", by=["genre"])
+
+
+def video_rows(enriched: DataFrame) -> DataFrame:
+    """The video dimension but for its ids: the artist in normal form, and the engagement ratio."""
+    derived = enriched.withColumns({"artist": normal_form("artist"), "ratio_engagement": ratio("likes", "views")})
+    return derived.withColumnsRenamed({"views": "vues", "video": "lien_video"})
 
 
 def with_video_id(videos: DataFrame) -> DataFrame:
@@ -59,12 +67,6 @@ def with_video_id(videos: DataFrame) -> DataFrame:
     return with_dense_id(videos.drop("loaded_at"), "id_video")
 
 
-def video_dimension(videos: DataFrame) -> DataFrame:
-    """Videos that have ids and counts, with the artist in normal form and the engagement ratio."""
-    renamed = videos.withColumnsRenamed({"views": "vues", "video": "lien_video"})
-    return renamed.withColumns({"artist": normal_form("artist"), "ratio_engagement": ratio("likes", "vues")})
-
-
 def fact_videos(videos: DataFrame) -> DataFrame:
     """The rows of the video dimension that can give facts, with the artist as ``nom_du_groupe``."""
     measured = (F.col("vues") > 0) & F.col("likes").isNotNull()
