@@ -10,7 +10,7 @@ from popstrata.operators.dedup import first_copies
 from popstrata.schemas import GENRES
 from popstrata.sources.extracts import read_dataset, read_source
 from popstrata.sources.lake import Lake, typed_name
-from popstrata.sources.responses import latest_stats, usable_readings
+from popstrata.sources.responses import landed_answers, latest_stats, usable_readings
 
 
 class Catalogue:
@@ -36,7 +36,9 @@ class Catalogue:
 
     @cached_property
     def responses(self) -> DataFrame:
-        """All landed responses of the statistics service."""
+        """The responses of the statistics service: the extract, or else those landed in the lake."""
+        if self._lake and not self._data_dir:
+            return landed_answers(self._spark, self._lake)
         return read_source(self._spark, self._data_dir, "stats_responses")
 
     @cached_property

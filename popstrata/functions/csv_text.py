@@ -32,8 +32,7 @@ def has_open_quote(record: Column, separator: str) -> Column:
 
 def _raw_fields(record: Column, separator: str) -> Column:
     terminated = F.concat(record, F.lit(separator))
-    around_quotes = F.regexp_extract_all(terminated, F.lit(f"({_field_pattern(separator)}){separator}"), 1)
-    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, separator))
+    return F.regexp_extract_all(terminated, F.lit(f"({_field_pattern(separator)}){separator}"), 1)
 
 
 def _unquote(field: Column) -> Column:
@@ -45,21 +44,24 @@ def _unquote(field: Column) -> Column:
 
 def count_fields(record: Column, separator: str) -> Column:
     """The number of fields in a raw record."""
-    return F.array_size(_raw_fields(record, separator))
+    n_separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(separator)))
+    return F.when(record.contains('"'), F.array_size(_raw_fields(record, separator))).otherwise(n_separators + 1)
 
 
 def split_fields(record: Column, separator: str) -> Column:
     """The fields of a raw record, with quoting undone and nothing trimmed."""
-    return F.transform(_raw_fields(record, separator), _unquote)
+    unquoted = F.transform(_raw_fields(record, separator), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
 
 
-def distinct_names(header: Column) -> Column:
+def distinct_names(header: Column, joint: str = ".") -> Column:
     """Column names for the fields of a header: a name that comes again gets ``.1``, ``.2`` appended."""
 
     def append_first_free(taken: Column, name: Column) -> Column:
         suffixes = F.sequence(F.lit(1), F.array_size(taken))
-        numbered = F.transform(suffixes, lambda n: F.concat(name, F.lit("."), n.cast("string")))
+        numbered = F.transform(suffixes, lambda n: F.concat(name, F.lit(joint), n.cast("string")))
         free = F.when(F.array_contains(taken, name), F.array_except(numbered, taken)[0]).otherwise(name)
         return F.concat(taken, F.array(free))
 
-    return F.aggregate(header, F.array().cast("array<string>"), append_first_free)
+    renamed = F.aggregate(header, F.array().cast("array<string>"), append_first_free)
+    return F.when(F.array_distinct(header) == header, header).otherwise(renamed)

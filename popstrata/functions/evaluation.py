@@ -1,4 +1,8 @@
-"""Keep costly expressions, such as JSON and CSV parsing, from being evaluated more than once per row."""
+"""Keep costly expressions, such as JSON and CSV parsing, from being evaluated more than once per row.
+
+A filter on a plainly projected column is pushed below the projection, together with a copy of the whole
+expression. A filter on the output of a generator stays above it.
+"""
 
 from collections.abc import Callable
 
@@ -11,10 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def fields_once(record: Column) -> Column:
-    """Spread a struct into columns in a ``select``; a null struct gives nulls.
+def once(value: Column) -> Column:
+    """``value`` as a column of a ``select``, computed once whatever later steps do with it."""
+    return F.explode(F.array(value))
 
-    A filter on a plainly projected field is pushed below the projection together with a copy of the
-    whole expression. A filter on the output of a generator stays above it.
-    """
+
+def fields_once(record: Column) -> Column:
+    """Like `once`, with a struct spread into one column per field; a null struct gives nulls."""
     return F.inline(F.array(record))

@@ -1,9 +1,12 @@
 """What counts as a missing value in the hand-kept datasets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from popstrata.functions.names import column, quoted
+from popstrata.functions.names import quoted
 from popstrata.schemas import DOUBLE, TEXT
 
 # Texts that stand for "no value" in a CSV field: the empty text and the default list of pandas.
@@ -29,12 +32,13 @@ MISSING_MARKS = (
     "null",
 )
 _MARKS_SQL = ", ".join(f"'{mark}'" for mark in MISSING_MARKS)
-_CLEANING_SQL = {TEXT: f"IF({{0}} IN ({_MARKS_SQL}), NULL, {{0}}) AS {{0}}", DOUBLE: "nanvl({0}, NULL) AS {0}"}
+_LONGEST_MARK = max(map(len, MISSING_MARKS))
 
 
 def null_if_missing(text: Column) -> Column:
     """Null for a missing mark. The raw text is judged, so a padded mark or a blank is a value."""
-    return F.when(~F.array_contains(F.expr(f"array({_MARKS_SQL})"), text), text)
+    is_long = F.octet_length(text) > _LONGEST_MARK
+    return F.when(is_long | ~F.array_contains(F.expr(f"array({_MARKS_SQL})"), text), text)
 
 
 def null_if_empty(text: Column) -> Column:
@@ -42,14 +46,23 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def _rewrite_columns(records: DataFrame, templates: Mapping[DataType, str]) -> DataFrame:
+    """Apply to each column the SQL template of its type, in which ``{0}`` stands for the column."""
+    columns = ((quoted(field.name), templates.get(field.dataType, "{0}")) for field in records.schema)
+    return records.selectExpr([f"{template.format(name)} AS {name}" for name, template in columns])
+
+
 def with_missing_as_null(records: DataFrame) -> DataFrame:
     """Make null the only missing value: replace missing marks in text columns and NaN in doubles."""
-    return records.selectExpr(
-        [_CLEANING_SQL.get(field.dataType, "{0}").format(quoted(field.name)) for field in records.schema]
-    )
+    is_mark = f"octet_length({{0}}) <= {_LONGEST_MARK} AND {{0}} IN ({_MARKS_SQL})"
+    return _rewrite_columns(records, {TEXT: f"IF({is_mark}, NULL, {{0}})", DOUBLE: "nanvl({0}, NULL)"})
+
+
+def with_empty_as_null(records: DataFrame) -> DataFrame:
+    """Replace the empty text, and no other mark, in every text column."""
+    return _rewrite_columns(records, {TEXT: "nullif({0}, '')"})
 
 
 def with_unsigned_zeros(records: DataFrame) -> DataFrame:
     """Turn -0.0 into 0.0, so that equal records are also equal byte for byte."""
-    doubles = [field.name for field in records.schema if field.dataType == DOUBLE]
-    return records.withColumns({name: column(name) + 0.0 for name in doubles})
+    return _rewrite_columns(records, {DOUBLE: "{0} + 0D"})

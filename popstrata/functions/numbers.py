@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.evaluation import let
 
-# Patterns of numbers in CSV fields. Eighteen digits always fit a bigint.
-WHOLE_NUMBER = r"[+-]?[0-9]{1,18}"
-DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-
 _DECIMAL_COMMA = r"\A([+-]?)([0-9]+)(?:,([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 _PLAINLY_WHOLE = r"\A[+-]?[0-9]+(?:,0+)?\z"
 _BIGINT_DIGITS = 19

@@ -13,53 +13,61 @@ HTTP_OK = 200
 COUNT_FIELDS = {"views": "viewCount", "likes": "likeCount", "comments": "commentCount"}
 COUNTS = tuple(COUNT_FIELDS)
 
-_COUNT = r"\A[0-9]{1,15}\z"
+_COUNT = "[0-9]{1,15}"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# The one layout in which the service writes nine answers out of ten, with the counts as its three groups.
+_LABELS = r'(?:"(?:kind|etag|id)":"[^"\\\x00-\x1f]*+",)*+'
+_USUAL_BODY = (
+    rf'\A\{{{_LABELS}"items":\[\{{{_LABELS}"statistics":\{{'
+    rf'"viewCount":"({_COUNT})"(?:,"likeCount":"({_COUNT})")?+'
+    rf'(?:,"favoriteCount":"{_COUNT}")?+(?:,"commentCount":"({_COUNT})")?+'
+    r'\}\}\](?:,"pageInfo":\{"totalResults":1(?:,"resultsPerPage":1)?+\})?+\}\z'
+)
 
-def _first_item(body: Column, item_type: str) -> Column:
-    """The first of a body's ``items``; null unless the whole body is valid JSON of that shape.
+
+def _first_item(body: Column) -> Column:
+    """The first of a body's ``items``, as JSON text; null unless the whole body is valid JSON.
 
     ``from_json`` ignores whatever follows the first value. Inside an envelope, that is a syntax error.
     """
     envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    schema = f"body struct<items: array<{item_type}>>, whole boolean, corrupt string"
+    schema = "body struct<items: array<string>>, whole boolean, corrupt string"
     return let(
         F.from_json(envelope, schema, _STRICT_JSON),
         lambda read: F.when(read["whole"] & read["corrupt"].isNull(), F.get(read["body"]["items"], 0)),
     )
 
 
-def _statistics(body: Column) -> Column:
-    """The first item's statistics, as a map so that an absent count differs from a JSON null.
-
-    A later item of another shape spoils the typed read, so a body that yields nothing is read again
-    with its items left as text.
-    """
-    item_type = "struct<statistics: map<string, string>>"
-    item = F.coalesce(_first_item(body, item_type), F.from_json(_first_item(body, "string"), item_type))
-    return item["statistics"]
-
-
 def _typed_counts(statistics: Column) -> Column:
-    usable = statistics.isNotNull()
-    counts = []
-    for name, field in COUNT_FIELDS.items():
+    usable, counts = statistics.isNotNull(), []
+    for field in COUNT_FIELDS.values():
         text = statistics[field]
-        usable &= F.coalesce(text.rlike(_COUNT), ~F.map_contains_key(statistics, field))
-        counts.append(F.coalesce(text.try_cast("bigint"), F.lit(0)).alias(name))
-    return F.when(usable, F.struct(*counts))
+        usable &= F.coalesce(text.rlike(rf"\A{_COUNT}\z"), ~F.map_contains_key(statistics, field))
+        counts.append(F.coalesce(text.try_cast("bigint"), F.lit(0)))
+    return F.when(usable, F.array(*counts))
+
+
+def parsed_counts(body: Column) -> Column:
+    """The `COUNTS` of any body, as an array; null if it holds none that can be used."""
+    # In a map, unlike a struct, an absent count differs from a JSON null.
+    item = F.from_json(_first_item(body), "statistics map<string, string>")
+    return let(item["statistics"], _typed_counts)
 
 
 @cache
 def response_counts(http_status: str, body: str) -> Column:
-    """A struct of views, likes and comments from the two named columns; null if the response is unusable.
+    """The array of views, likes and comments from the two named columns; null if the response is unusable.
 
     A count that the owner hides is absent and reads as 0. A failed call, a broken body or a count that
-    isn't plain digits makes the whole response unusable.
+    isn't plain digits makes the whole response unusable. A body in the usual layout is only matched,
+    which is cheaper than parsing it.
     """
-    return F.when(F.col(http_status) == HTTP_OK, let(_statistics(F.col(body)), _typed_counts))
+    text = F.col(body)
+    matched = F.split(F.regexp_replace(text, _USUAL_BODY, "$1 0$2 0$3"), " ").cast("array<bigint>")
+    counts = F.when(text.rlike(_USUAL_BODY), matched).otherwise(parsed_counts(text))
+    return F.when(F.col(http_status) == HTTP_OK, counts)

@@ -6,9 +6,9 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.missing import null_if_empty
+from popstrata.functions.missing import with_empty_as_null
 from popstrata.operators.combine import lookup, union_all
-from popstrata.session import cut_lineage, session_settings, side_by_side, work_folder
+from popstrata.session import session_settings, side_by_side, work_folder
 from popstrata.sources import files
 from popstrata.sources.extracts import literal_table, read_source
 from popstrata.sources.lake import Lake
@@ -53,19 +53,19 @@ def _table_layouts(opened: DataFrame) -> list[Row]:
     return columns.groupBy(*_TABLE, "table_id").agg(in_order.alias("columns")).collect()
 
 
-def _stage_records(opened: DataFrame) -> DataFrame:
-    """All records, split once and partitioned by table, so that each table's job reads its own only."""
-    records = files.file_records(opened).select("header", "fields", "table_id")
-    path = work_folder(opened.sparkSession, "conversion")
-    records.write.partitionBy("table_id").parquet(path)
-    return opened.sparkSession.read.schema(records.schema).parquet(path)
+def _sort_into_tables(stored: DataFrame) -> DataFrame:
+    """The opened CSV files, partitioned by table so that each table's job reads its own only."""
+    table_id = F.sha2(F.concat_ws("/", *_TABLE), 256)
+    opened = files.open_files(files.csv_files(stored)).withColumn("table_id", table_id)
+    path = work_folder(stored.sparkSession, "conversion")
+    opened.write.partitionBy("table_id").parquet(path)
+    return stored.sparkSession.read.schema(opened.schema).parquet(path)
 
 
-def _write_table(records: DataFrame, lake: Lake, layout: Row) -> DataFrame:
+def _write_table(opened: DataFrame, lake: Lake, layout: Row) -> DataFrame:
     """Write one table, and return its stored rows as arrays of ``values``."""
-    values = (null_if_empty(files.named_field(name)).alias(name) for name in layout.columns)
-    rows = records.where(F.col("table_id") == layout.table_id).select(*values)
-    stored = lake.write_table(rows, layout.container, table_folder(layout.table_name))
+    fields = files.named_fields(opened.where(F.col("table_id") == layout.table_id), layout.columns)
+    stored = lake.write_table(with_empty_as_null(fields), layout.container, table_folder(layout.table_name))
     return stored.select(F.lit(layout.table_id).alias("table_id"), F.array("*").alias("values"))
 
 
@@ -93,20 +93,17 @@ def convert_files(stored: DataFrame, lake: Lake) -> DataFrame:
     Values stay as written; only an empty field becomes null. Unreadable files are skipped and reported.
     Returns, measured on the written tables, the rows, values and characters of each column.
     """
-    spark = stored.sparkSession
-    table_id = F.sha2(F.concat_ws("/", *_TABLE), 256)
-    opened = cut_lineage(files.open_files(files.csv_files(stored)).withColumn("table_id", table_id))
-    layouts, records, _ = side_by_side(
+    spark, opened = stored.sparkSession, _sort_into_tables(stored)
+    layouts, _ = side_by_side(
         spark,
         lambda: _table_layouts(opened),
-        lambda: _stage_records(opened),
         lambda: lake.write_table(files.failed_files(opened), "audit", "unconverted_files"),
     )
     if not layouts:
         return lake.write_table(literal_table(spark, [], _SUMMARY_SCHEMA), "audit", "converted_columns")
     # One table may hold both "Artist" and "ARTIST".
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        tables = side_by_side(spark, *(partial(_write_table, records, lake, layout) for layout in layouts))
+        tables = side_by_side(spark, *(partial(_write_table, opened, lake, layout) for layout in layouts))
         return lake.write_table(_column_summary(layouts, union_all(tables)), "audit", "converted_columns")
 
 

@@ -15,6 +15,7 @@ from popstrata import star
 from popstrata.catalogue import Catalogue
 from popstrata.operators.combine import union_all
 from popstrata.plans.incremental import LOAD_CUTS
+from popstrata.plans.inputs import Extracts
 from popstrata.plans.medallion import layer_contents, run_stages
 from popstrata.schemas import DATASETS
 from popstrata.session import cut_lineage
@@ -38,9 +39,10 @@ class _LakeWithOutage(Lake):
 def medallion_resume(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Stop a layered run inside its Gold stage, resume it, and report which attempt wrote each dataset."""
     lake = lake or Lake.fresh(spark)
+    inputs = Extracts(spark, data_dir, lake)
     with suppress(PlannedOutage):
-        run_stages(spark, data_dir, _LakeWithOutage(**asdict(lake)))
-    run_stages(spark, data_dir, lake, resume=True)
+        run_stages(spark, inputs, _LakeWithOutage(**asdict(lake)))
+    run_stages(spark, inputs, lake, resume=True)
     return layer_contents(spark, lake)
 
 

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata import star
-from popstrata.functions.evaluation import fields_once
+from popstrata.functions.missing import with_missing_as_null
 from popstrata.functions.numbers import format_decimal_comma, parse_decimal_comma, parse_whole_decimal_comma
 from popstrata.operators.combine import union_all
 from popstrata.plans.gold import gold_from_extracts
 from popstrata.session import side_by_side
 from popstrata.sources.csv import read_csv_text, write_csv
 from popstrata.sources.extracts import read_source
-from popstrata.sources.files import GOLD_SEPARATOR, csv_files, file_records, named_value, open_files
+from popstrata.sources.files import GOLD_SEPARATOR, csv_files, named_fields, open_files
 from popstrata.sources.lake import Lake
 
 COUNT_COLUMNS = ("vues", "likes", "comments")
@@ -61,8 +61,8 @@ def typed_export_records(stored: DataFrame) -> DataFrame:
     """The measures in stored exports of facts and videos, typed again; other text in a number gives null."""
     exports = csv_files(stored, ["gold"]).where(F.col("table_name").isin(star.FACTS, star.VIDEOS))
     whole_numbers = ("id_video", "vues", "likes")
-    texts = F.struct(*(named_value(name).alias(name) for name in (*whole_numbers, RATIO_COLUMN, "lien_video")))
-    records = file_records(open_files(exports)).select("file_id", "record_no", fields_once(texts))
+    names = (*whole_numbers, RATIO_COLUMN, "lien_video")
+    records = with_missing_as_null(named_fields(open_files(exports), names, "file_id", "record_no"))
     numbers = {name: parse_whole_decimal_comma(F.col(name)) for name in whole_numbers}
     return records.withColumns({**numbers, RATIO_COLUMN: parse_decimal_comma(F.col(RATIO_COLUMN))})
 

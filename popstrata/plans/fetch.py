@@ -16,23 +16,16 @@ from popstrata.functions.dates import MICROS_PER_DAY, micros_between
 from popstrata.functions.responses import COUNTS, HTTP_OK
 from popstrata.operators.ranking import last_per_group, with_place
 from popstrata.session import store_step
-from popstrata.sources.extracts import literal_table, read_dataset, read_source
+from popstrata.sources.extracts import read_dataset, read_source
 from popstrata.sources.lake import Lake
-from popstrata.sources.responses import CALL_ORDER, is_usable, latest_stats, with_counts
+from popstrata.sources.responses import ANSWERS, CALL_ORDER, is_usable, landed_answers, latest_stats, with_counts
 from popstrata.sources.stats_service import HTTP_REFUSED, StatsClient, ask_service
-from popstrata.sources.storage import Location
 
 KEYS_PER_CALL = 50
 STALE_AFTER_DAYS = 30
 # Why a key needs a call, most urgent first.
 REASONS = ("never", "failed", "stale")
 
-_ANSWERS = "stats_answers"
-_ANSWER_SCHEMA = (
-    "response_id bigint, video_key string, fetched_at timestamp, landed_at timestamp, http_status int, "
-    "body string, error string, call_id string, allowance_day date"
-)
-
 
 @dataclass(frozen=True)
 class ServiceLimits:
@@ -45,14 +38,6 @@ class ServiceLimits:
     attempts_per_key: int = 3
 
 
-def landed_answers(spark: SparkSession, lake: Lake) -> DataFrame:
-    """All raw answers and errors landed so far."""
-    path = lake.path("bronze", _ANSWERS)
-    if not Location(spark, path).exists():
-        return literal_table(spark, [], _ANSWER_SCHEMA)
-    return spark.read.schema(_ANSWER_SCHEMA).parquet(path)
-
-
 def _land(calls: DataFrame, lake: Lake, day: date) -> int:
     """Make the calls and append what they gave; return the number of keys asked for."""
     seen = Observation()
@@ -63,7 +48,7 @@ def _land(calls: DataFrame, lake: Lake, day: date) -> int:
             "allowance_day": F.lit(day),
         }
     )
-    answers.write.partitionBy("allowance_day").parquet(lake.path("bronze", _ANSWERS), mode="append")
+    answers.write.partitionBy("allowance_day").parquet(lake.path("bronze", ANSWERS), mode="append")
     return seen.get["n_keys"]
 
 

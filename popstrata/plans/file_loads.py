@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.numbers import WHOLE_NUMBER
+from popstrata.functions.missing import with_missing_as_null
+from popstrata.functions.value_types import WHOLE_NUMBER
 from popstrata.session import cut_lineage, side_by_side
 from popstrata.sources import files
 from popstrata.sources.extracts import read_source
@@ -58,9 +59,10 @@ def read_video_files(stored: DataFrame, lake: Lake) -> DataFrame:
     video_files = files.csv_files(stored, ["bronze"]).where(F.col("table_name") == "music_videos")
     checked = files.validate_files(video_files)
     lake.write_table(files.failed_files(checked), "audit", "failed_video_files")
-    values = (files.named_value(header).alias(name) for name, header in VIDEO_HEADERS.items())
+    origin = ("file_id", "record_no")
+    fields = files.named_fields(checked, list(VIDEO_HEADERS.values()), *origin).toDF(*origin, *VIDEO_HEADERS)
     seconds = F.regexp_extract("duration_s", rf"\A{WHOLE_NUMBER}\z", 0).try_cast("bigint")
-    return files.file_records(checked).select("file_id", "record_no", *values).withColumn("duration_s", seconds)
+    return with_missing_as_null(fields).withColumn("duration_s", seconds)
 
 
 def bronze_files_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,10 @@ from popstrata.operators.combine import union_all
 from popstrata.plans.enrich import ENRICHED, enrich_silver
 from popstrata.plans.export import export_gold
 from popstrata.plans.gold import build_gold
+from popstrata.plans.inputs import Extracts, Inputs
 from popstrata.plans.silver import load_silver
 from popstrata.schemas import DATASETS
-from popstrata.sources.extracts import read_source
+from popstrata.session import side_by_side
 from popstrata.sources.lake import Lake, typed_name
 from popstrata.sources.storage import Journal, Location, MissingInputError
 
@@ -43,22 +45,22 @@ def finished_stages(spark: SparkSession, lake: Lake) -> dict[str, int]:
     return _run_record(spark, lake).last().get("finished", {})
 
 
-def _stage_jobs(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, Callable[[], object]]:
+def _stage_jobs(spark: SparkSession, inputs: Inputs, lake: Lake) -> dict[str, Callable[[], object]]:
     def silver() -> None:
-        failures = [f"{load.dataset}: {load.error}" for load in load_silver(spark, lake, data_dir) if load.error]
+        failures = [f"{load.dataset}: {load.error}" for load in load_silver(spark, inputs, lake) if load.error]
         if failures:
             raise StageError("Some datasets were not loaded. " + " ".join(failures))
 
     return {
         "silver": silver,
-        "enrich": lambda: enrich_silver(lake, read_source(spark, data_dir, "stats_responses")),
+        "enrich": lambda: enrich_silver(lake, inputs.responses()),
         "gold": lambda: build_gold(spark, lake),
         "export": lambda: export_gold(spark, lake),
     }
 
 
 def run_stages(
-    spark: SparkSession, data_dir: str, lake: Lake, stages: Sequence[str] = STAGES, resume: bool = False
+    spark: SparkSession, inputs: Inputs, lake: Lake, stages: Sequence[str] = STAGES, resume: bool = False
 ) -> None:
     """Run the named stages in order, as one attempt; with ``resume``, only those that aren't finished.
 
@@ -67,7 +69,7 @@ def run_stages(
     """
     if unknown := set(stages) - set(STAGES):
         raise ValueError(f"Unknown stages {sorted(unknown)}; choose from {STAGES}.")
-    journal, jobs = _run_record(spark, lake), _stage_jobs(spark, data_dir, lake)
+    journal, jobs = _run_record(spark, lake), _stage_jobs(spark, inputs, lake)
     attempt = journal.last().get("attempt", 0) + 1
     finished = finished_stages(spark, lake)
 
@@ -93,7 +95,7 @@ def run_stages(
 
 
 def layer_contents(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Rows and total views of every stored dataset, read back, and the attempt that wrote it."""
+    """Rows and total views of every dataset of a finished stage, read back, and the attempt that wrote it."""
     finished = finished_stages(spark, lake)
 
     def measure(stage: str, layer: str, dataset: str) -> DataFrame:
@@ -104,16 +106,17 @@ def layer_contents(spark: SparkSession, lake: Lake) -> DataFrame:
             F.lit(dataset).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.sum(views.cast("bigint")).alias("total_views"),
-            F.lit(finished.get(stage)).cast("int").alias("attempt"),
+            F.lit(finished[stage]).alias("attempt"),
         )
 
-    return union_all(
-        measure(stage, layer, dataset) for stage, (layer, datasets) in _OUTPUTS.items() for dataset in datasets
-    )
+    stored = [(stage, layer, name) for stage, (layer, names) in _OUTPUTS.items() if stage in finished for name in names]
+    if not stored:
+        raise MissingInputError(f"No stage has finished in {lake}.")
+    return union_all(side_by_side(spark, *(partial(measure, *entry) for entry in stored)))
 
 
 def medallion_full_run(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run every stage, and report what the Silver and Gold layers then hold."""
     lake = lake or Lake.fresh(spark)
-    run_stages(spark, data_dir, lake)
+    run_stages(spark, Extracts(spark, data_dir, lake), lake)
     return layer_contents(spark, lake).drop("attempt")

@@ -8,13 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.missing import with_missing_as_null
 from popstrata.operators.combine import union_all
 from popstrata.operators.dedup import first_copies
+from popstrata.plans.inputs import Extracts, HandKeptFiles, Inputs
 from popstrata.quality import profile
 from popstrata.schemas import DATASETS, data_columns
 from popstrata.session import side_by_side, store_step
-from popstrata.sources.csv import read_csv, write_csv
+from popstrata.sources.csv import write_csv
 from popstrata.sources.extracts import literal_table, read_dataset, read_source
 from popstrata.sources.lake import Lake, typed_name
 
@@ -85,20 +85,16 @@ PROFILE_REPORTS = {
 }
 
 
-def load_silver(spark: SparkSession, lake: Lake, data_dir: str | None = None) -> list[LoadOutcome]:
-    """Publish each Bronze CSV dataset as a Silver CSV and a typed table, with a profile in ``audit``.
+def load_silver(spark: SparkSession, inputs: Inputs, lake: Lake) -> list[LoadOutcome]:
+    """Publish each Bronze dataset as a Silver CSV and a typed table, with a profile in ``audit``.
 
-    With ``data_dir``, its extracts are first laid down as the Bronze CSV. A dataset that fails is logged
-    and reported in its outcome, and the others go on.
+    A dataset that fails is logged and reported in its outcome, and the others go on.
     """
 
     def load(dataset: str) -> tuple[LoadOutcome, DataFrame | None]:
-        bronze = lake.path("bronze", dataset)
         try:
-            if data_dir:
-                write_csv(read_source(spark, data_dir, dataset), bronze)
             # The CSV is parsed once; cleaning and the five profiles read a columnar copy.
-            records, rows_in = store_step(with_missing_as_null(read_csv(spark, bronze, DATASETS[dataset])))
+            records, rows_in = store_step(inputs.records(dataset))
             return _publish(records, rows_in, lake, dataset), records
         except Exception as error:
             log.exception("Dataset %s was not loaded.", dataset)
@@ -126,8 +122,15 @@ def outcome_table(spark: SparkSession, outcomes: Iterable[LoadOutcome]) -> DataF
 
 def bronze_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build the Bronze and Silver layers and count what each dataset lost; a failed one has null counts."""
-    outcomes = load_silver(spark, lake or Lake.fresh(spark), data_dir)
-    return outcome_table(spark, outcomes).drop("error")
+    lake = lake or Lake.fresh(spark)
+    return outcome_table(spark, load_silver(spark, Extracts(spark, data_dir, lake), lake)).drop("error")
+
+
+def raw_files_to_silver(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build Silver from the raw Bronze files, whatever their headers, and count what each dataset lost."""
+    lake = lake or Lake.fresh(spark)
+    inputs = HandKeptFiles(read_source(spark, data_dir, "stored_files"), lake)
+    return outcome_table(spark, load_silver(spark, inputs, lake)).drop("error")
 
 
 def silver_videos(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from popstrata.catalogue import Catalogue
 from popstrata.functions.missing import null_if_empty
 from popstrata.functions.names import standard_column_name
-from popstrata.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
+from popstrata.functions.value_types import all_fit
 from popstrata.operators.combine import lookup, union_all
 from popstrata.operators.ranking import top_per_group
 from popstrata.session import cut_lineage, side_by_side
@@ -17,12 +17,6 @@ from popstrata.sources.csv import read_csv, write_csv
 from popstrata.sources.extracts import read_source
 from popstrata.sources.lake import Lake
 
-_TYPE_PATTERNS = {
-    "all_whole": rf"\A *{WHOLE_NUMBER} *\z",
-    "all_decimal": rf"\A *{DECIMAL_NUMBER} *\z",
-    "all_boolean": r"\A(?i:true|false)\z",
-}
-
 
 def infer_column_types(stored: DataFrame) -> DataFrame:
     """The type that each column of each sound Bronze file gets if nobody declares one.
@@ -30,29 +24,18 @@ def infer_column_types(stored: DataFrame) -> DataFrame:
     A single missing value turns whole numbers into doubles and booleans into text, which is how two
     deliveries of one dataset come to disagree.
     """
-    checked = files.validate_files(files.csv_files(stored, ["bronze"]))
-    cells = files.file_records(checked, keep_empty_files=True).select(
-        "file_id",
-        "record_no",
-        F.posexplode(F.arrays_zip("header", files.header_values().alias("value"))).alias("place", "cell"),
-    )
-    value = F.col("cell.value")
-    columns = cells.groupBy(
-        "file_id", (F.col("place") + 1).alias("column_no"), F.col("cell.header").alias("column_name")
-    ).agg(
-        F.count("record_no").alias("n_records"),
-        (F.count("record_no") - F.count(value)).alias("n_missing"),
-        *((F.count_if(~value.rlike(pattern)) == 0).alias(name) for name, pattern in _TYPE_PATTERNS.items()),
-    )
-    is_complete = F.col("n_missing") == 0
+    cells = files.file_cells(files.validate_files(files.csv_files(stored, ["bronze"])))
+    value, n_records = F.col("value"), F.count("record_no")
+    n_missing = n_records - F.count(value)
     inferred_type = (
-        F.when(F.col("n_records") == 0, "string")
-        .when(is_complete & F.col("all_whole"), "bigint")
-        .when(F.col("all_decimal"), "double")
-        .when(is_complete & F.col("all_boolean"), "boolean")
+        F.when(n_records == 0, "string")
+        .when((n_missing == 0) & all_fit(value, "bigint"), "bigint")
+        .when(all_fit(value, "double"), "double")
+        .when((n_missing == 0) & all_fit(value, "boolean"), "boolean")
         .otherwise("string")
     )
-    return columns.select("file_id", "column_no", "column_name", "n_missing", inferred_type.alias("inferred_type"))
+    columns = cells.groupBy("file_id", "column_no", "column_name")
+    return columns.agg(n_missing.alias("n_missing"), inferred_type.alias("inferred_type"))
 
 
 def ragged_records(stored: DataFrame) -> DataFrame:

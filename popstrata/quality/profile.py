@@ -118,13 +118,14 @@ def estimated_cardinality(datasets: Datasets) -> DataFrame:
 
 def first_repeats(datasets: Datasets, n: int = N_EXAMPLES) -> DataFrame:
     """Each dataset's first ``n`` repeated records, the records that they copy, and how many repeats it has."""
-    records = union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
+    records = cut_lineage(
+        union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
+    )
     repeated = (
         records.groupBy("dataset", "fingerprint")
         .agg(F.min("line_no").alias("first_line_no"), (F.count("*") - 1).alias("n_repeats"))
         .where(F.col("n_repeats") > 0)
     )
-    repeated = cut_lineage(repeated)
     totals = repeated.groupBy("dataset").agg(F.sum("n_repeats").alias("total_repeats"))
     copies = lookup(records, repeated, ["dataset", "fingerprint"], "inner")
     repeats = copies.where(F.col("line_no") > F.col("first_line_no"))

@@ -67,10 +67,24 @@ def weekly_chart(records: DataFrame, readings: DataFrame, n: int = 10) -> DataFr
 
 
 def early_readings(videos: DataFrame, readings: DataFrame, n_days: int = FIRST_MONTH_DAYS) -> DataFrame:
-    """Each video's last reading in the ``n_days`` from its release; a video meets one reading per day at most."""
-    released = star.with_video_key(videos).select("line_no", "video_key", valid_date("release_date").alias("released"))
+    """Each video's last reading in the ``n_days`` from its release.
+
+    The calendar is cut into periods of that length. A video meets the daily readings of two of them,
+    however long its key has been tracked.
+    """
+
+    def period(day: str) -> Column:
+        return F.floor(F.unix_date(day) / n_days)
+
+    released = (
+        star.with_video_key(videos)
+        .select("line_no", "video_key", valid_date("release_date").alias("released"))
+        .dropna()
+        .withColumn("period", F.explode(F.sequence(period("released"), period("released") + 1)))
+    )
+    days = daily_readings(readings.drop("comments")).withColumn("period", period("fetch_day"))
     aged = (
-        lookup(released.dropna(), daily_readings(readings.drop("comments")), "video_key", "inner")
+        lookup(released, days, ["video_key", "period"], "inner")
         .withColumn("age_days", F.datediff("fetch_day", "released"))
         .where(F.col("age_days").between(0, n_days - 1))
         .select("line_no", "video_key", "fetched_at", "age_days", "views", "likes")

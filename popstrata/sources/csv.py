@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from popstrata.functions.csv_text import count_fields
-from popstrata.functions.missing import null_if_missing
+from popstrata.functions.missing import with_missing_as_null
 from popstrata.functions.names import column
 from popstrata.schemas import TEXT
 from popstrata.sources.storage import Location
@@ -61,7 +61,5 @@ def read_csv(
     spark: SparkSession, path: str, schema: StructType, separator: str = ",", line_end: str | None = "\n"
 ) -> DataFrame:
     """Like `read_csv_text`, with missing marks as null and every column cast to its declared type."""
-    records = read_csv_text(spark, path, schema.names, separator, line_end)
-    return records.select(
-        *(null_if_missing(column(field.name)).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    records = with_missing_as_null(read_csv_text(spark, path, schema.names, separator, line_end))
+    return records.select(*(column(field.name).cast(field.dataType) for field in schema))

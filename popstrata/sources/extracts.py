@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from popstrata.functions.missing import with_missing_as_null
 from popstrata.schemas import DATASETS, SOURCE_TABLES
-from popstrata.sources.storage import Location
+from popstrata.sources.storage import Location, MissingInputError
 
 
 def source_location(spark: SparkSession, data_dir: str, table: str) -> Location:
     """The file or folder ``<data_dir>/<table>.parquet``."""
+    if not data_dir:
+        raise MissingInputError(f"The source table {table} is needed; name the folder of extracts.")
     return Location(spark, f"{data_dir}/{table}.parquet")
 
 
@@ -49,3 +51,10 @@ def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str | Stru
         schema = StructType.fromDDL(schema)
     columns = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
     return spark.createDataFrame(pa.table(columns), schema)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A Parquet table that grows by appends; no rows before the first."""
+    if not Location(spark, path).exists():
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -5,13 +5,15 @@ are read by `popstrata.sources.csv`.
 """
 
 from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions import csv_text
-from popstrata.functions.evaluation import fields_once, let
+from popstrata.functions.evaluation import fields_once, let, once
 from popstrata.functions.missing import null_if_missing
+from popstrata.functions.names import quoted
 from popstrata.operators.combine import union_all
 from popstrata.sources.lake import LAYERS, Lake
 from popstrata.sources.storage import Location, MissingInputError
@@ -22,24 +24,25 @@ BYTE_ORDER_MARK = "\ufeff"
 
 
 def _scan_layer(spark: SparkSession, layer: str, folder: Location) -> DataFrame:
+    """Spark's ``x/part-0.csv`` is listed as ``x.part-0.csv``, which makes the parts pieces of table ``x``."""
     files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
     absolute_path = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
     name_starts = len(folder.absolute_path().rstrip("/")) + 2
     return files.select(
         F.xxhash64("path").alias("file_id"),
         F.lit(layer).alias("container"),
-        F.substr(absolute_path, F.lit(name_starts)).alias("file_name"),
+        F.regexp_replace(F.substr(absolute_path, F.lit(name_starts)), r"/(?=part-[^/]*\z)", ".").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
 
 
-def scan_storage(spark: SparkSession, lake: Lake) -> DataFrame:
+def scan_storage(spark: SparkSession, lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:
     """The CSV files that lie in a lake's layers, at any depth, in the shape of ``stored_files``."""
-    folders = {layer: Location(spark, getattr(lake, layer)) for layer in LAYERS}
+    folders = {layer: Location(spark, getattr(lake, layer)) for layer in layers}
     scans = [_scan_layer(spark, layer, folder) for layer, folder in folders.items() if folder.exists()]
     if not scans:
-        raise MissingInputError(f"None of the layers of {lake} exists.")
+        raise MissingInputError("Nothing lies at " + " or ".join(folder.uri for folder in folders.values()) + ".")
     return union_all(scans)
 
 
@@ -53,8 +56,9 @@ def _by_separator(expression: Callable[[str], Column]) -> Column:
     return F.when(F.col("container") == "gold", expression(GOLD_SEPARATOR)).otherwise(expression(SEPARATOR))
 
 
-def _layout(content: Column, separator: str) -> Column:
-    raw = content.cast("string")
+@cache
+def _layout(separator: str) -> Column:
+    raw = F.col("content").cast("string")
     text = F.when(raw.startswith(BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
 
     def describe(lines: Column) -> Column:
@@ -65,29 +69,35 @@ def _layout(content: Column, separator: str) -> Column:
         )
         return F.struct(
             problem.alias("problem"),
-            csv_text.distinct_names(csv_text.split_fields(F.get(lines, 0), separator)).alias("header"),
+            let(csv_text.split_fields(F.get(lines, 0), separator), csv_text.distinct_names).alias("header"),
             F.slice(lines, 2, F.array_size(lines)).alias("records"),
         )
 
     return let(F.when(F.is_valid_utf8(raw), csv_text.split_records(text, separator)), describe)
 
 
+@cache
+def _has_wide_record(separator: str) -> Column:
+    return F.exists("records", lambda record: csv_text.count_fields(record, separator) > F.array_size("header"))
+
+
+@cache
+def _fields(separator: str) -> Column:
+    return csv_text.split_fields(F.col("record"), separator)
+
+
 def open_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``header``, the raw ``records`` and ``problem``.
 
     ``problem`` is null for a readable file, else ``bad_encoding``, ``empty`` or ``open_quote``.
     """
-    layout = _by_separator(lambda separator: _layout(F.col("content"), separator))
-    return files.select("*", fields_once(layout)).drop("content")
+    return files.select("*", fields_once(_by_separator(_layout))).drop("content")
 
 
 def validate_files(files: DataFrame) -> DataFrame:
     """`open_files`, with the further problem ``too_many_fields``: some record is wider than the header."""
-    width = F.array_size("header")
-    too_wide = _by_separator(
-        lambda separator: F.exists("records", lambda record: csv_text.count_fields(record, separator) > width)
-    )
-    return open_files(files).withColumn("problem", F.coalesce("problem", F.when(too_wide, "too_many_fields")))
+    too_wide = F.when(_by_separator(_has_wide_record), "too_many_fields")
+    return open_files(files).withColumn("problem", F.coalesce("problem", too_wide))
 
 
 def sound_files(opened: DataFrame) -> DataFrame:
@@ -107,26 +117,41 @@ def file_records(opened: DataFrame, keep_empty_files: bool = False) -> DataFrame
     With ``keep_empty_files``, a file that has only a header gives one row in which all three are null.
     """
     explode = F.posexplode_outer if keep_empty_files else F.posexplode
-    fields = _by_separator(lambda separator: csv_text.split_fields(F.col("record"), separator))
     return (
         sound_files(opened)
         .select("*", explode("records").alias("record_no", "record"))
         .drop("records")
         .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
-        .select("*", fields_once(F.struct(fields.alias("fields"))))
+        .select("*", once(_by_separator(_fields)).alias("fields"))
     )
 
 
-def named_field(name: str) -> Column:
-    """In a row of `file_records`, the field under a column name, as written; null if it is absent."""
-    return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
+def named_fields(opened: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:
+    """The records of the sound files with one text column per name, and the columns ``kept``.
 
-def named_value(name: str) -> Column:
-    """`named_field`, with missing marks as null."""
-    return null_if_missing(named_field(name))
+    Fields are as written, and null where the file or the record has none under that name. Names are
+    looked up once per file.
+    """
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name).cast("int") - 1)
+    records = file_records(opened.withColumn("places", places))
+    fields = (f"get(fields, places[{number}]) AS {quoted(name)}" for number, name in enumerate(names))
+    return records.selectExpr(*kept, *fields)
 
 
 def header_values() -> Column:
     """In a row of `file_records`, one value per header column; null where it is absent or missing."""
     return F.transform("header", lambda _, place: null_if_missing(F.get("fields", place)))
+
+
+def file_cells(opened: DataFrame) -> DataFrame:
+    """One row per record and header column of the sound files, with ``column_no``, ``column_name`` and ``value``.
+
+    A file that has only a header gives one row per column, with a null ``record_no``.
+    """
+    named = file_records(opened, keep_empty_files=True).select(
+        "file_id", "record_no", "fields", F.posexplode("header").alias("place", "column_name")
+    )
+    value = null_if_missing(F.get("fields", F.col("place")))
+    return named.select(
+        "file_id", "record_no", (F.col("place") + 1).alias("column_no"), "column_name", value.alias("value")
+    )

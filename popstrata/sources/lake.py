@@ -66,13 +66,18 @@ class Lake:
         rows.write.format(self.table_format).options(**options).mode("overwrite").save(path)
         return self._load(rows.sparkSession, path, rows.schema)
 
-    def read_table(
-        self, spark: SparkSession, layer: str, name: str, schema: StructType | None = None
-    ) -> DataFrame:
-        """Read a table; raise `MissingInputError` if it was never written."""
+    def read_table(self, spark: SparkSession, layer: str, name: str, declared: StructType | None = None) -> DataFrame:
+        """Read a table; raise `MissingInputError` if it was never written.
+
+        With a ``declared`` schema, the table must have those columns in those types. Others pass through.
+        """
         path = self.path(layer, name)
         Location(spark, path).require()
-        return self._load(spark, path, schema)
+        stored = self._load(spark, path, None)
+        types = {field.name: field.dataType for field in stored.schema}
+        if wrong := [field.simpleString() for field in declared or () if types.get(field.name) != field.dataType]:
+            raise ValueError(f"{path} lacks the declared columns {', '.join(wrong)}.")
+        return stored
 
     def _load(self, spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
         # Delta keeps the schema in its log and refuses to be given one.

@@ -1,16 +1,30 @@
 """Views of the landed responses of the statistics service."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions.dates import utc_day
-from popstrata.functions.evaluation import fields_once
-from popstrata.functions.responses import HTTP_OK, response_counts
+from popstrata.functions.evaluation import once
+from popstrata.functions.responses import COUNTS, HTTP_OK, response_counts
 from popstrata.operators.ranking import last_per_group
+from popstrata.sources.extracts import read_or_empty
+from popstrata.sources.lake import Lake
 
 # Retries can share an instant, so the call's id decides between them.
 CALL_ORDER = ("fetched_at", "response_id")
 
+# The Bronze table in which this library's own calls land. It has the columns of ``stats_responses``.
+ANSWERS = "stats_answers"
+_ANSWER_SCHEMA = (
+    "response_id bigint, video_key string, fetched_at timestamp, landed_at timestamp, http_status int, "
+    "body string, error string, call_id string, allowance_day date"
+)
+
+
+def landed_answers(spark: SparkSession, lake: Lake) -> DataFrame:
+    """All raw answers and errors landed so far."""
+    return read_or_empty(spark, lake.path("bronze", ANSWERS), _ANSWER_SCHEMA)
+
 
 def is_usable() -> Column:
     """Whether a row of `with_counts` came from a usable response."""
@@ -19,7 +33,9 @@ def is_usable() -> Column:
 
 def with_counts(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by ``views``, ``likes`` and ``comments``, all null if the response is unusable."""
-    return responses.select("*", fields_once(response_counts("http_status", "body"))).drop("body")
+    counted = responses.select("*", once(response_counts("http_status", "body")).alias("counts"))
+    counts = {name: F.col("counts")[place] for place, name in enumerate(COUNTS)}
+    return counted.withColumns(counts).drop("body", "counts")
 
 
 def usable_readings(responses: DataFrame) -> DataFrame:

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from popstrata.sources.extracts import literal_table
-from popstrata.sources.storage import Location
+from popstrata.sources.extracts import read_or_empty
 
 
 class BatchTable:
     """A Parquet table with one partition per batch, so that a batch that comes again replaces itself."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark, self._root = spark, Location(spark, path)
+        self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, rows: DataFrame, batch_no: int) -> None:
-        rows.select(self._schema.names).write.parquet(f"{self._root.uri}/batch_no={batch_no}", mode="overwrite")
+        rows.select(self._schema.names).write.parquet(f"{self._path}/batch_no={batch_no}", mode="overwrite")
 
     def read(self) -> DataFrame:
         """All rows; none before the first batch."""
-        if not self._root.exists():
-            return literal_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._root.uri).drop("batch_no")
+        return read_or_empty(self._spark, self._path, self._schema).drop("batch_no")
