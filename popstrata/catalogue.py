@@ -66,6 +66,11 @@ class Catalogue:
         """The video dimension."""
         return self._table("gold", star.VIDEOS, partial(self.derive_videos, numbered=True))
 
+    @cached_property
+    def numbered_silver_videos(self) -> DataFrame:
+        """The Silver videos with the ids that they have in the video dimension."""
+        return star.with_video_id(self.silver("music_videos"))
+
     def derive_groups(self, numbered: bool = False) -> DataFrame:
         """The group dimension computed from Silver, even if one is stored."""
         groups = star.group_rows({dataset: self.silver(dataset) for dataset in GENRES})
@@ -73,7 +78,5 @@ class Catalogue:
 
     def derive_videos(self, numbered: bool = False) -> DataFrame:
         """The video dimension computed from Silver and the responses, even if one is stored."""
-        videos = self.silver("music_videos")
-        if numbered:
-            videos = star.with_video_id(videos)
+        videos = self.numbered_silver_videos if numbered else self.silver("music_videos")
         return star.video_rows(star.with_stats(videos, latest_stats(self.responses)))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda computed: body(computed))[0]
 
 
 def once(value: Column) -> Column:

@@ -223,7 +223,7 @@ def gold_fact_refresh(
     catalogue = Catalogue(spark, data_dir)
     videos, groups = side_by_side(
         spark,
-        lambda: cut_lineage(star.with_video_id(catalogue.silver("music_videos").select("line_no", "artist", "video"))),
+        lambda: cut_lineage(catalogue.numbered_silver_videos.select("id_video", "artist", "video")),
         lambda: cut_lineage(catalogue.groups.select("nom_du_groupe")),
     )
     live = LiveFacts(lake or Lake.fresh(spark), videos, groups)

@@ -33,15 +33,11 @@ class LiveTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._spark, self._key = spark, list(key)
+        self.path, self._spark, self._key = path, spark, list(key)
         self._root = Location(spark, path)
         self._journal = Journal(self._root / "_journal")
         self._own_folders: list[OwnFolder] = []
 
-    def exists(self) -> bool:
-        """Whether any write has completed."""
-        return bool(self._journal.last())
-
     def read(self) -> DataFrame:
         """The content as of the last completed write; no rows before the first."""
         return self._content(self._journal.last())
@@ -63,7 +59,7 @@ class LiveTable:
         """False for a load that is already merged. Loads count from 1, and none may be skipped."""
         merged = self._journal.last().get("load_no", 0)
         if load_no > merged + 1:
-            raise ValueError(f"{self._root.uri} needs load {merged + 1} before load {load_no}.")
+            raise ValueError(f"{self.path} needs load {merged + 1} before load {load_no}.")
         return load_no > merged
 
     def merge(self, rows: DataFrame, load_no: int, deleted: DataFrame | None = None) -> None:
@@ -95,7 +91,7 @@ class LiveTable:
         return folder.name
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._root.uri}/{folder}")
+        return self._spark.read.schema(schema).parquet(f"{self.path}/{folder}")
 
     def _content(self, layout: dict) -> DataFrame:
         if not layout:
