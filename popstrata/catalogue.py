@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from popstrata import star
 from popstrata.operators.dedup import first_copies
-from popstrata.schemas import GENRES
 from popstrata.sources.extracts import read_dataset, read_source
 from popstrata.sources.lake import Lake, typed_name
 from popstrata.sources.responses import landed_answers, latest_stats, usable_readings
@@ -73,7 +72,8 @@ class Catalogue:
 
     def derive_groups(self, numbered: bool = False) -> DataFrame:
         """The group dimension computed from Silver, even if one is stored."""
-        groups = star.group_rows({dataset: self.silver(dataset) for dataset in GENRES})
+        silver = star.both_genres(self.silver) if self._lake else first_copies(star.both_genres(self.bronze))
+        groups = star.group_rows(silver)
         return star.with_group_id(groups) if numbered else groups
 
     def derive_videos(self, numbered: bool = False) -> DataFrame:

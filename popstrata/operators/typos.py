@@ -5,28 +5,41 @@ and no pair is ever compared. Two names differ by a replacement if they leave th
 position, and by an insertion if one is a rest of the other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from popstrata.operators.combine import lookup
+from popstrata.operators.combine import lookup, union_all
+from popstrata.session import cut_lineage
 
 # Shorter names are one edit apart too often for that to suggest a typo.
 MIN_LENGTH = 5
 
-_DIGEST_LENGTH = 64
 # Positions count from 1, which leaves these two to mark the probes for an insertion and for a deletion.
 _TARGET_IS_LONGER, _TARGET_IS_SHORTER = 0, -1
 
 
-def _compact(text: Column) -> Column:
-    """A long text's SHA-256 in its place, so that a name's rests take linear space."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+def _rest() -> Column:
+    """``name`` without the code point at ``position``; position 0 leaves it whole."""
+    return F.when(F.col("position") == 0, F.col("name")).otherwise(F.overlay("name", F.lit(""), "position", 1))
 
 
-def _probes(names: DataFrame, as_shorter: int, as_longer: int) -> DataFrame:
-    """``name``, ``position`` and ``rest``: the keys under which a name meets its neighbours."""
+def _promising_places(names: DataFrame) -> DataFrame:
+    """The rows of ``names``, once for each ``position`` at which another name may leave the same rest.
+
+    Nearly all rests are unique, so they are sifted as hashes, and no text is shuffled for them. The names
+    that share a rest differ from it in one code point, so the alphabet bounds the window.
+    """
+    names = names.where(F.length("name") >= MIN_LENGTH).withColumn("name_hash", F.xxhash64("name"))
+    places = names.withColumn("position", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    same_rest = Window.partitionBy(F.xxhash64(_rest()))
+    is_shared = F.min("name_hash").over(same_rest) < F.max("name_hash").over(same_rest)
+    shared = places.select("name_hash", "position", is_shared.alias("is_shared")).where("is_shared")
+    return cut_lineage(names.join(shared, "name_hash").where(F.col("position") <= F.length("name")))
+
+
+def _probes(places: DataFrame, as_shorter: int, as_longer: int) -> DataFrame:
+    """``name``, ``rest`` and ``role``: the keys under which a name meets its neighbours."""
     name, position = F.col("name"), F.col("position")
-    rest = F.when(position == 0, name).otherwise(F.overlay(name, F.lit(""), position, 1))
     # Deleting any one of a run of equal code points leaves the same rest, which must count once.
     starts_run = (position == 1) | (F.substring(name, position, 1) != F.substring(name, position - 1, 1))
     roles = (
@@ -34,23 +47,18 @@ def _probes(names: DataFrame, as_shorter: int, as_longer: int) -> DataFrame:
         .when(starts_run, F.array(position, F.lit(as_longer)))
         .otherwise(F.array(position))
     )
-    return (
-        names.where(F.length(name) >= MIN_LENGTH)
-        .select(name, F.explode(F.sequence(F.lit(0), F.length(name))).alias("position"))
-        .select(name, _compact(rest).alias("rest"), roles.alias("roles"))
-        .select(name, "rest", F.explode("roles").alias("position"))
-    )
+    return places.select(name, _rest().alias("rest"), F.explode(roles).alias("role"))
 
 
-def _meetings(names: DataFrame, targets: DataFrame) -> DataFrame:
+def _meetings(places: DataFrame, target_places: DataFrame) -> DataFrame:
     """For each key that a name shares with targets: the smallest ``target`` and ``n_targets``."""
     index = (
-        _probes(targets, as_shorter=_TARGET_IS_SHORTER, as_longer=_TARGET_IS_LONGER)
-        .groupBy("position", "rest")
+        _probes(target_places, as_shorter=_TARGET_IS_SHORTER, as_longer=_TARGET_IS_LONGER)
+        .groupBy("rest", "role")
         .agg(F.min("name").alias("target"), F.count("*").alias("n_targets"))
     )
-    probes = _probes(names, as_shorter=_TARGET_IS_LONGER, as_longer=_TARGET_IS_SHORTER)
-    return lookup(probes, index, ["position", "rest"], "inner")
+    probes = _probes(places, as_shorter=_TARGET_IS_LONGER, as_longer=_TARGET_IS_SHORTER)
+    return lookup(probes, index, ["rest", "role"], "inner")
 
 
 def one_edit_matches(names: DataFrame, targets: DataFrame) -> DataFrame:
@@ -58,8 +66,10 @@ def one_edit_matches(names: DataFrame, targets: DataFrame) -> DataFrame:
 
     Both inputs have a column ``name`` without repeats, and no name may itself be a target.
     """
+    sides = [names.selectExpr("name", "false AS is_target"), targets.selectExpr("name", "true AS is_target")]
+    places = _promising_places(union_all(sides))
     return (
-        _meetings(names, targets)
+        _meetings(places.where("NOT is_target"), places.where("is_target"))
         .groupBy("name")
         .agg(F.min("target").alias("target"), F.sum("n_targets").alias("n_targets"))
     )
@@ -70,5 +80,6 @@ def one_edit_links(names: DataFrame) -> DataFrame:
 
     A name is linked to the smallest name under each of its keys, which connects as much as all pairs.
     """
-    links = _meetings(names, names).where(F.col("name") != F.col("target"))
+    places = _promising_places(names.select("name"))
+    links = _meetings(places, places).where(F.col("name") != F.col("target"))
     return links.select(F.col("name").alias("node"), F.col("target").alias("neighbour"))

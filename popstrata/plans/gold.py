@@ -1,5 +1,7 @@
 """Silver to Gold: store the star schema."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from popstrata import star
@@ -17,7 +19,7 @@ from popstrata.sources.responses import latest_stats
 def build_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """Overwrite the four Gold tables from the stored Silver layer, and return them by name."""
     idols, videos = read_silver(spark, lake, "idols"), read_enriched(spark, lake)
-    groups = {dataset: read_silver(spark, lake, dataset) for dataset in GENRES}
+    groups = star.both_genres(partial(read_silver, spark, lake))
     stored_idols, stored_groups, stored_videos = side_by_side(
         spark,
         lambda: lake.write_table(star.idol_dimension(idols), "gold", star.IDOLS),

@@ -1,15 +1,14 @@
 """The slowly changing attributes of each group, as versions with periods of validity."""
 
-from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popstrata import star
 from popstrata.functions.names import normal_form
-from popstrata.operators.combine import union_all
 from popstrata.operators.ordered import OrderedGroups, count_before, max_before, min_after
 from popstrata.operators.ranking import last_per_group
-from popstrata.schemas import GENRES
 from popstrata.sources.extracts import read_dataset
 from popstrata.sources.lake import Lake
 
@@ -18,13 +17,12 @@ TRACKED = ("company", "members", "end_year")
 _GROUP = ("genre", "nom_du_groupe")
 
 
-def group_versions(bronze: Mapping[str, DataFrame]) -> DataFrame:
+def group_versions(records: DataFrame) -> DataFrame:
     """A version for each group's first record and for every record that changes a tracked attribute.
 
     Of records that arrived at one instant, the last in the source counts. A version is valid until the
     next begins, and a return to earlier values is a new version.
     """
-    records = union_all(bronze[dataset].withColumn("genre", F.lit(genre)) for dataset, genre in GENRES.items())
     named = records.where(F.col("name").isNotNull()).select(
         "genre",
         normal_form("name").alias("nom_du_groupe"),
@@ -46,5 +44,5 @@ def group_versions(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def group_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Publish the history of each group's company, size and end year."""
-    versions = group_versions({dataset: read_dataset(spark, data_dir, dataset) for dataset in GENRES})
+    versions = group_versions(star.both_genres(partial(read_dataset, spark, data_dir)))
     return (lake or Lake.fresh(spark)).write_table(versions, "gold", "group_history")

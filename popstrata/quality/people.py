@@ -5,6 +5,10 @@ Records are linked when they agree on a combination that strangers hardly ever s
 nothing says that they are different people.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,29 +38,38 @@ EVIDENCE = (
 # Two known values of one of these traits mean two people. Romanised names vary too much to be among them.
 DECISIVE = ("born", "native", "gender")
 
+_SPELLED_TRAITS = {
+    "stage": "stage_name",
+    "full": "full_name",
+    "native": "native_name",
+    "gender": "gender",
+    "main_group": "group_name",
+    "second_group": "other_group",
+}
+
+
+def _hash_if_known(names: Sequence[str], kind: int = 0) -> Column:
+    """A hash of the columns' values that differs from kind to kind; null unless all have a value."""
+    known = reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.when(known, F.xxhash64(F.lit(kind), *names))
+
 
 def _traits(idols: DataFrame) -> DataFrame:
-    groups = F.array_sort(F.array_compact(F.array(*map(letters_and_digits, ("group_name", "other_group")))))
-    return idols.select(
+    """Each record's traits, null where unknown. They are only ever compared, so hashes stand in for them."""
+    spelled = idols.select(
         "line_no",
-        letters_and_digits("stage_name").alias("stage"),
-        letters_and_digits("full_name").alias("full"),
-        letters_and_digits("native_name").alias("native"),
-        letters_and_digits("gender").alias("gender"),
-        valid_date("birth_date").cast("string").alias("born"),
-        F.array_distinct(groups).alias("groups"),
+        valid_date("birth_date").alias("born"),
+        *(letters_and_digits(name).alias(trait) for trait, name in _SPELLED_TRAITS.items()),
     )
+    return spelled.withColumns({trait: _hash_if_known([trait]) for trait in ("born", *_SPELLED_TRAITS)})
 
 
 def _clues(traits: DataFrame) -> DataFrame:
     """One row per record and combination of which it knows every trait."""
-
-    def clue(number: int, combination: tuple[str, ...]) -> Column:
-        return F.concat(F.lit(str(number)), *(part for trait in combination for part in (F.lit("|"), trait)))
-
-    both_groups = F.when(F.array_size("groups") == 2, F.array_join("groups", "|"))
-    per_group = traits.select("*", both_groups.alias("both_groups"), F.explode_outer("groups").alias("group"))
-    clues = F.array(*(clue(*entry) for entry in enumerate(EVIDENCE)))
+    groups = F.array_sort(F.array_distinct(F.array_compact(F.array("main_group", "second_group"))))
+    both_groups = F.when(F.array_size(groups) == 2, groups)
+    per_group = traits.select("*", both_groups.alias("both_groups"), F.explode_outer(groups).alias("group"))
+    clues = F.array(*(_hash_if_known(combination, kind) for kind, combination in enumerate(EVIDENCE)))
     return per_group.select("line_no", *DECISIVE, F.explode(clues).alias("clue")).where("clue IS NOT NULL")
 
 

@@ -3,7 +3,7 @@
 The French column names are those that the dashboards are built on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,9 +45,13 @@ def idol_dimension(idols: DataFrame) -> DataFrame:
     return numbered.withColumnRenamed("stage_name", "nom_idol")
 
 
-def group_rows(silver: Mapping[str, DataFrame]) -> DataFrame:
-    """The group dimension but for its ids: both Silver datasets, with genre and the name in normal form."""
-    groups = union_all(silver[dataset].withColumn("genre", F.lit(genre)) for dataset, genre in GENRES.items())
+def both_genres(read: Callable[[str], DataFrame]) -> DataFrame:
+    """The two group datasets, as ``read`` gives them by name, in one table with their ``genre``."""
+    return union_all(read(dataset).withColumn("genre", F.lit(genre)) for dataset, genre in GENRES.items())
+
+
+def group_rows(groups: DataFrame) -> DataFrame:
+    """The group dimension but for its ids: the Silver rows of `both_genres`, with the name in normal form."""
     return groups.select(normal_form("name").alias("nom_du_groupe"), "*").drop("name", "loaded_at")
 
 

@@ -2,10 +2,10 @@
 
 A stream-stream join would emit every pair of a key's listings and readings, and keep a hot key's state
 in one task. Instead both sides are appended to one log, and each batch finds the next reading after a
-listing by a sorted scan of the keys and days that it touches.
+listing by a sorted scan of its own rows and of the earlier ones that could match them.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata import star
@@ -33,6 +33,20 @@ def next_readings(events: DataFrame) -> DataFrame:
     )
 
 
+def _within_a_day_of(arrived: DataFrame) -> Column:
+    """A filter on the log that its files' statistics can answer, so that old batches aren't read."""
+    first, last = (arrived.agg(bound("day")).scalar() for bound in (F.min, F.max))
+    return F.col("day").between(F.date_sub(first, 1), F.date_add(last, 1))
+
+
+def _possible_partners(events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The readings on or a day after the day of a new listing, and the listings likewise before a new reading."""
+    is_listing = F.col("line_no").isNotNull()
+    days = F.array("day", F.date_add("day", F.when(is_listing, 1).otherwise(-1)))
+    wanted = arrived.select("video_key", (~is_listing).alias("is_listing"), F.explode(days).alias("day")).distinct()
+    return lookup(events.withColumn("is_listing", is_listing), wanted, wanted.columns, "left_semi").drop("is_listing")
+
+
 class FirstStats(StreamJob):
     """Stores matches as they are found. A late, earlier reading adds a better one, which then wins."""
 
@@ -58,11 +72,10 @@ class FirstStats(StreamJob):
         return union_all([listings.dropna(), readings]).withColumn("day", utc_day("at"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._events.append(batch, batch_no)
-        days_around = F.sequence(F.date_sub("day", 1), F.date_add("day", 1))
-        touched = batch.select("video_key", F.explode(days_around).alias("day")).distinct()
-        nearby = lookup(self._events.read(), touched, ["video_key", "day"], "left_semi")
-        self._matches.append(next_readings(nearby), batch_no)
+        arrived = self._events.append(batch, batch_no)
+        events = self._events.read().where(_within_a_day_of(arrived))
+        partners = _possible_partners(events, arrived)
+        self._matches.append(next_readings(union_all([arrived, partners])), batch_no)
 
     def result(self) -> DataFrame:
         """Every listing with its best match; null where no good reading came within a day."""

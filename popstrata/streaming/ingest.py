@@ -8,7 +8,7 @@ from popstrata.functions.dates import utc_day
 from popstrata.functions.missing import with_missing_as_null, with_unsigned_zeros
 from popstrata.plans.file_loads import named_records
 from popstrata.schemas import DATASETS, ORIGIN_COLUMNS, data_fields
-from popstrata.session import side_by_side
+from popstrata.session import cut_lineage, side_by_side
 from popstrata.sources import files
 from popstrata.sources.lake import Lake
 from popstrata.streaming.backfill import backfill
@@ -44,6 +44,7 @@ class FileIngest(StreamJob):
         return files.validate_files(files.csv_files(stored, ["bronze"]))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        batch = cut_lineage(batch)
         records = named_records(files.file_records(batch).withColumn("values", files.header_values()))
         is_accepted = F.col("problem").isNull()
         ledger = batch.groupBy("table_name", utc_day("modified_at").alias("landing_day")).agg(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from popstrata.schemas import SOURCE_TABLES
-from popstrata.session import cut_lineage, session_settings
+from popstrata.session import session_settings
 from popstrata.sources.lake import Lake
 from popstrata.sources.storage import Location
 
@@ -21,6 +21,8 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state costs a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -39,7 +41,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        """Store one batch of `updates`, counted from 1. After a failure, a batch may come again."""
+        """Store one batch of `updates`, counted from 1. After a failure, a batch may come again.
+
+        State is committed as the batch is computed, so that must happen exactly once, even if the batch
+        is stored already: write it unconditionally, or cut its lineage first.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,7 +57,7 @@ class StreamJob(ABC):
             self.updates(*(self._watch(landing, table) for table in self.inputs))
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.lake.path("audit", f"stream_progress/{self.name}"))
-            .foreachBatch(self._take_batch)
+            .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
         )
         settings = dict(_STATE_SETTINGS)
         if state_partitions:
@@ -68,10 +74,6 @@ class StreamJob(ABC):
         folder.make_folder()
         return self.spark.readStream.schema(SOURCE_TABLES[table]).parquet(folder.uri, recursiveFileLookup=True)
 
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # State is committed as the batch is computed: that must happen once, even if it is stored already.
-        self.store(cut_lineage(batch), batch_id + 1)
-
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.

@@ -13,8 +13,11 @@ class BatchTable:
         self._spark, self._path = spark, path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def append(self, rows: DataFrame, batch_no: int) -> None:
-        rows.select(self._schema.names).write.parquet(f"{self._path}/batch_no={batch_no}", mode="overwrite")
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store a batch's rows, and return them as stored."""
+        path = f"{self._path}/batch_no={batch_no}"
+        rows.select(self._schema.names).write.parquet(path, mode="overwrite")
+        return self._spark.read.schema(self._schema).parquet(path)
 
     def read(self) -> DataFrame:
         """All rows; none before the first batch."""

@@ -52,7 +52,7 @@ class EnrichedVideos(StreamJob):
         return last_per_group(calls, ["video_key"], CALL_ORDER)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.merge(lookup(self._videos, batch, "video_key", "inner"), load_no=batch_no + 1)
+        self._table.merge(lookup(self._videos, cut_lineage(batch), "video_key", "inner"), load_no=batch_no + 1)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -90,6 +90,7 @@ class GroupTotals(StreamJob):
         return latest.drop(*CALL_ORDER)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
+        batch = cut_lineage(batch)
         replaced = self._counted.read().join(batch, "video_key", "left_semi")
         entries = union_all([replaced.withColumn("sign", F.lit(-1)), batch.withColumn("sign", F.lit(1))])
         weight = F.col("sign") * F.col("n_listings")
@@ -124,12 +125,13 @@ class FetchHealth(StreamJob):
             .when(~is_usable(), "bad_bodies")
             .otherwise("usable")
         )
-        hour = utc_hour("fetched_at")
-        return first_arrivals(with_counts(responses).select("response_id", hour.alias("hour_start"), ending.alias("ending")))
+        calls = with_counts(responses).withColumns({"hour_start": utc_hour("fetched_at"), "ending": ending})
+        return first_arrivals(calls.select("response_id", "hour_start", "ending"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        ones = {f"n_{name}": (F.col("ending") == name).cast("int") for name in self._ENDINGS}
-        _add_to(self._hours, "hour_start", batch.withColumns({"n_calls": F.lit(1), **ones}), batch_no)
+        counts = (F.count_if(F.col("ending") == name).alias(f"n_{name}") for name in self._ENDINGS)
+        hours = cut_lineage(batch.groupBy("hour_start").agg(F.count("*").alias("n_calls"), *counts))
+        _add_to(self._hours, "hour_start", hours, batch_no)
 
     def result(self) -> DataFrame:
         return self._hours.read().withColumn("degraded", F.col("n_usable") * 2 < F.col("n_calls"))
@@ -160,7 +162,7 @@ class ViewMilestones(StreamJob):
         return earliest.withColumnRenamed("fetched_at", "reached_at")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.merge(batch, batch_no)
+        self._table.merge(cut_lineage(batch), batch_no)
 
     def result(self) -> DataFrame:
         return self._table.read()
