@@ -22,6 +22,15 @@ def valid_year(name: str) -> Column:
     return F.year(valid_date(name))
 
 
+def years_between(earlier: str, later: str) -> Column:
+    """The whole years from one date to another, as in an age."""
+
+    def in_year(name: str) -> Column:
+        return F.struct(F.month(name).alias("month"), F.dayofmonth(name).alias("day"))
+
+    return F.year(later) - F.year(earlier) - (in_year(later) < in_year(earlier)).cast("int")
+
+
 def utc_day(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

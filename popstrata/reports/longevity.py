@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from popstrata import star
 from popstrata.catalogue import Catalogue
-from popstrata.functions.dates import valid_year
+from popstrata.functions.dates import valid_date, valid_year, years_between
+from popstrata.functions.names import normal_form
 from popstrata.operators.combine import lookup
 from popstrata.operators.quantiles import exact_quantiles
 from popstrata.session import cut_lineage
 
 # The year up to which the catalogue is kept.
 AS_OF_YEAR = 2024
+ADULT_AGE = 18
 
 
 def is_active(as_of_year: int = AS_OF_YEAR) -> Column:
@@ -36,7 +38,9 @@ def survival_of_cohorts(groups: DataFrame, as_of_year: int = AS_OF_YEAR) -> Data
     """Per debut year, the share of groups that are still active."""
     n_groups, n_active = F.count("*"), F.count_if(is_active(as_of_year))
     cohorts = careers(groups).groupBy("debut_year")
-    return cohorts.agg(n_groups.alias("n_groups"), n_active.alias("n_active"), (n_active / n_groups).alias("survival_rate"))
+    return cohorts.agg(
+        n_groups.alias("n_groups"), n_active.alias("n_active"), (n_active / n_groups).alias("survival_rate")
+    )
 
 
 def kaplan_meier(groups: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
@@ -111,6 +115,28 @@ def audience_by_career_year(videos: DataFrame, groups: DataFrame) -> DataFrame:
     return totals.join(medians, stage).select(*stage, "n_groups", "n_videos", "median_vues", "pooled_ratio")
 
 
+def ages_at_debut(idols: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per genre and debut year, how old the members were on their main group's debut.
+
+    Members without a valid birth date, and those born after the debut, are left out.
+    """
+    members = idols.select(normal_form("group_name").alias("nom_du_groupe"), valid_date("birth_date").alias("born"))
+    debuts = careers(groups).select("nom_du_groupe", "genre", "debut_year", valid_date("debut").alias("debut"))
+    age = F.col("age")
+    return (
+        lookup(members.dropna(), debuts, "nom_du_groupe", "inner")
+        .withColumn("age", years_between("born", "debut"))
+        .where(age >= 0)
+        .groupBy("genre", "debut_year")
+        .agg(
+            F.count("*").alias("n_idols"),
+            F.min(age).alias("youngest_age"),
+            F.avg(age).alias("mean_age"),
+            (F.count_if(age < ADULT_AGE) / F.count("*")).alias("minor_share"),
+        )
+    )
+
+
 def survival_by_debut_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of groups still active for each debut year."""
     return survival_of_cohorts(Catalogue(spark, data_dir).groups)
@@ -130,3 +156,9 @@ def career_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how views and engagement change with the years since a group's debut."""
     catalogue = Catalogue(spark, data_dir)
     return audience_by_career_year(catalogue.videos, catalogue.groups)
+
+
+def debut_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how young performers are when their groups debut, and how that changes over the years."""
+    catalogue = Catalogue(spark, data_dir)
+    return ages_at_debut(catalogue.silver("idols"), catalogue.groups)

@@ -10,7 +10,7 @@ from popstrata import star
 from popstrata.catalogue import Catalogue
 from popstrata.functions.dates import utc_day, utc_week, valid_date
 from popstrata.functions.names import normal_form
-from popstrata.operators.combine import lookup
+from popstrata.operators.combine import lookup, union_all
 from popstrata.operators.ordered import OrderedGroups, max_before
 from popstrata.operators.ranking import best_by, first_per_group, last_per_group, top_per_group
 from popstrata.sources.responses import CALL_ORDER, daily_readings
@@ -51,6 +51,33 @@ def gains_per_day(readings: DataFrame) -> DataFrame:
     )
 
 
+def gains_per_company(videos: DataFrame, group_records: DataFrame, readings: DataFrame) -> DataFrame:
+    """Per month, the views gained by the groups that each company held on the day of the gain.
+
+    A name belongs to the company on its last record that had arrived by that day; null before the first.
+    A video that an artist lists twice counts once.
+    """
+    listings = star.with_video_key(videos).select("video_key", normal_form("artist").alias("name")).dropna().distinct()
+    gains = gains_per_day(readings).select("video_key", F.col("fetch_day").alias("day"), "views_gained").dropna()
+    earned = lookup(listings, gains, "video_key", "inner").select("name", "day", "views_gained")
+    signing = F.struct("loaded_at", "line_no", "genre", normal_form("company").alias("company"))
+    signed = group_records.select(
+        normal_form("name").alias("name"), utc_day("loaded_at").alias("day"), signing.alias("signing")
+    )
+
+    name = Window.partitionBy("name")
+    return (
+        union_all([earned, signed])
+        .groupBy("name", "day")
+        .agg(F.sum("views_gained").alias("views_gained"), F.max("signing").alias("signing"))
+        .withColumn("company", F.max("signing").over(name.orderBy("day"))["company"])
+        .withColumn("is_group", F.count("signing").over(name) > 0)
+        .where("is_group AND views_gained IS NOT NULL")
+        .groupBy(F.trunc("day", "month").alias("month_start"), "company")
+        .agg(F.count_distinct("name").alias("n_groups"), F.sum("views_gained").alias("views_gained"))
+    )
+
+
 def weekly_chart(records: DataFrame, readings: DataFrame, n: int = 10) -> DataFrame:
     """Per week, the ``n`` listed videos whose last reading exceeds that of the week before the most."""
     in_weeks = readings.select("video_key", utc_week("fetched_at").alias("week_start"), *CALL_ORDER, "views")
@@ -143,6 +170,12 @@ def daily_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     return gains_per_day(Catalogue(spark, data_dir).readings)
 
 
+def company_view_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit each month's new views to the company that held the group at the time, not to its present one."""
+    catalogue = Catalogue(spark, data_dir)
+    return gains_per_company(catalogue.bronze("music_videos"), star.both_genres(catalogue.bronze), catalogue.readings)
+
+
 def weekly_trending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart the ten videos that gained the most views in each week."""
     catalogue = Catalogue(spark, data_dir)
