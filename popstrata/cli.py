@@ -15,6 +15,7 @@ from popstrata.functions.missing import with_missing_as_null
 from popstrata.plans import conversion, fetch, incremental, medallion
 from popstrata.plans.inputs import Extracts, HandKeptFiles
 from popstrata.plans.silver import read_silver
+from popstrata.quality.star_checks import check_star
 from popstrata.schemas import SOURCE_TABLES
 from popstrata.session import build_session, session_settings
 from popstrata.sources.extracts import read_source
@@ -40,6 +41,10 @@ class UsageError(ValueError):
     """The options don't go together."""
 
 
+class VerificationError(RuntimeError):
+    """The stored layers don't agree with each other."""
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -67,6 +72,14 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     medallion.layer_contents(spark, lake).show(truncate=False)
 
 
+def _verify(spark: SparkSession, args: Namespace) -> None:
+    """Check that the stored Silver tables, star schema and exports agree, and fail if they don't."""
+    results = check_star(spark, _lake(args))
+    results.orderBy("table_name", "check_name").show(truncate=False)
+    if n_failed := results.where("n_failed > 0").count():
+        raise VerificationError(f"{n_failed} of the checks failed.")
+
+
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Convert the CSV files of every layer into all-text tables beside them."""
     lake = _lake(args)
@@ -158,6 +171,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--stage", choices=medallion.STAGES, action="append", help="default: all of them")
     run.add_argument("--resume", action="store_true", help="skip the stages that are finished")
 
+    command("verify", _verify)
+
     convert = command("convert", _convert)
     convert.add_argument("--data-dir", help="folder with stored_files.parquet; default: the files in the layers")
 
@@ -198,7 +213,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("popstrata").setLevel(logging.INFO)
     try:
         args.action(build_session(args.master, dict(args.conf)), args)
-    except (UsageError, MissingInputError, medallion.StageError) as error:
+    except (UsageError, VerificationError, MissingInputError, medallion.StageError) as error:
         print(f"popstrata: {error}", file=sys.stderr)
         return 1
     return 0

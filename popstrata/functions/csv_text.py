@@ -2,17 +2,33 @@
 
 Spark's CSV reader wants one schema for all files, numbers no records and passes over broken quoting.
 Raw deliveries each have their own header and must be judged one by one, so they are split with
-regular expressions instead. Every quantifier is possessive: matching takes linear time and no stack.
+regular expressions instead. None of them backtracks: matching takes linear time and no stack.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+from popstrata.functions.evaluation import let
+
+SEPARATOR, GOLD_SEPARATOR = ",", ";"
+
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+
+
+def in_layer_dialect(function: Callable[[Column, str], Column], text: Column) -> Column:
+    """``function(text, separator)``, with the separator of the layer that the column ``container`` names."""
+    return F.when(F.col("container") == "gold", function(text, GOLD_SEPARATOR)).otherwise(function(text, SEPARATOR))
+
+
+def _quoted_part(separator: str) -> str:
+    """A quoted field up to its closing quote. A quote anywhere but at the start of a field is ordinary text."""
+    return rf'"(?<![^{separator}\n]"){_INSIDE_QUOTES}'
 
 
-def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^{separator}]*+'
+def _record_pattern(separator: str) -> str:
+    return rf'(?:[^"\r\n]+|{_quoted_part(separator)}"?|"|\r(?!\n))++'
 
 
 def split_records(text: Column, separator: str) -> Column:
@@ -20,19 +36,27 @@ def split_records(text: Column, separator: str) -> Column:
 
     A record ends at LF or CRLF outside quotes. A quote that never closes takes the rest of the text.
     """
-    field = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
-    return F.regexp_extract_all(text, F.lit(rf"(?!\r?\n|\z){field}(?:{separator}{field})*+"), 0)
+    return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
 
 
-def has_open_quote(record: Column, separator: str) -> Column:
-    """Whether a raw record ends inside a quoted field."""
-    field = _field_pattern(separator)
-    return ~record.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+def first_record(text: Column, separator: str) -> Column:
+    """The first of the `split_records`; the empty text if there is none."""
+    return F.regexp_extract(text, _record_pattern(separator), 0)
+
+
+def ends_in_quotes(text: Column, separator: str) -> Column:
+    """Whether a text ends inside a quoted field."""
+    return ~text.rlike(rf'\A(?:[^"]+|{_quoted_part(separator)}"|(?<=[^{separator}\n])")*+\z')
+
+
+def count_fields(record: Column, separator: str) -> Column:
+    """The number of fields in a raw record."""
+    return F.octet_length(F.regexp_replace(record, rf'"{_INSIDE_QUOTES}[^{separator}]*|[^{separator}]+', "")) + 1
 
 
-def _raw_fields(record: Column, separator: str) -> Column:
-    terminated = F.concat(record, F.lit(separator))
-    return F.regexp_extract_all(terminated, F.lit(f"({_field_pattern(separator)}){separator}"), 1)
+def most_fields(records: Column, separator: str) -> Column:
+    """The number of fields in the widest of an array of raw records; null if the array is empty."""
+    return F.array_max(F.transform(records, lambda record: count_fields(record, separator)))
 
 
 def _unquote(field: Column) -> Column:
@@ -42,20 +66,28 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def count_fields(record: Column, separator: str) -> Column:
-    """The number of fields in a raw record."""
-    n_separators = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(separator)))
-    return F.when(record.contains('"'), F.array_size(_raw_fields(record, separator))).otherwise(n_separators + 1)
-
-
 def split_fields(record: Column, separator: str) -> Column:
     """The fields of a raw record, with quoting undone and nothing trimmed."""
-    unquoted = F.transform(_raw_fields(record, separator), _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, separator))
+    field = rf'((?:"{_INSIDE_QUOTES}")?+[^{separator}]*+){separator}'
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(field), 1)
+    return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, separator))
+
+
+def _numbered_repeats(header: Column, joint: str) -> Column:
+    """Each name, with the number of its earlier copies appended if it has any."""
+
+    def numbered(name: Column, place: Column) -> Column:
+        n_earlier = place - F.array_size(F.array_remove(F.slice(header, 1, place), name))
+        return F.concat_ws(joint, name, F.array_remove(F.array(n_earlier), 0).cast("array<string>"))
+
+    return F.transform(header, numbered)
 
 
 def distinct_names(header: Column, joint: str = ".") -> Column:
-    """Column names for the fields of a header: a name that comes again gets ``.1``, ``.2`` appended."""
+    """Column names for the fields of a header: a name that comes again gets ``.1``, ``.2`` appended.
+
+    Only if that collides with another name, as in ``a, a.1, a``, is the first free number searched for.
+    """
 
     def append_first_free(taken: Column, name: Column) -> Column:
         suffixes = F.sequence(F.lit(1), F.array_size(taken))
@@ -63,5 +95,13 @@ def distinct_names(header: Column, joint: str = ".") -> Column:
         free = F.when(F.array_contains(taken, name), F.array_except(numbered, taken)[0]).otherwise(name)
         return F.concat(taken, F.array(free))
 
-    renamed = F.aggregate(header, F.array().cast("array<string>"), append_first_free)
-    return F.when(F.array_distinct(header) == header, header).otherwise(renamed)
+    def if_distinct(names: Column) -> Column:
+        return F.when(F.array_distinct(names) == names, names)
+
+    searched = F.aggregate(header, F.array().cast("array<string>"), append_first_free)
+    return F.coalesce(if_distinct(header), let(_numbered_repeats(header, joint), if_distinct), searched)
+
+
+def column_names(header_record: Column) -> Column:
+    """The `distinct_names` in a raw header record, which is read `in_layer_dialect`."""
+    return let(header_record, lambda record: let(in_layer_dialect(split_fields, record), distinct_names))

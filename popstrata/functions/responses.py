@@ -21,12 +21,12 @@ _STRICT_JSON = {
 }
 
 # The one layout in which the service writes nine answers out of ten, with the counts as its three groups.
-_LABELS = r'(?:"(?:kind|etag|id)":"[^"\\\x00-\x1f]*+",)*+'
+_LABELS = r'(?:"(?:kind|etag|id)":"[#-\[\]-~]*",)*+'
 _USUAL_BODY = (
-    rf'\A\{{{_LABELS}"items":\[\{{{_LABELS}"statistics":\{{'
+    rf'\{{{_LABELS}"items":\[\{{{_LABELS}"statistics":\{{'
     rf'"viewCount":"({_COUNT})"(?:,"likeCount":"({_COUNT})")?+'
     rf'(?:,"favoriteCount":"{_COUNT}")?+(?:,"commentCount":"({_COUNT})")?+'
-    r'\}\}\](?:,"pageInfo":\{"totalResults":1(?:,"resultsPerPage":1)?+\})?+\}\z'
+    r'\}\}\](?:,"pageInfo":\{"totalResults":1(?:,"resultsPerPage":1)?+\})?+\}'
 )
 
 
@@ -68,6 +68,12 @@ def response_counts(http_status: str, body: str) -> Column:
     which is cheaper than parsing it.
     """
     text = F.col(body)
-    matched = F.split(F.regexp_replace(text, _USUAL_BODY, "$1 0$2 0$3"), " ").cast("array<bigint>")
-    counts = F.when(text.rlike(_USUAL_BODY), matched).otherwise(parsed_counts(text))
+    matched = F.regexp_replace(text, rf"\A(?:{_USUAL_BODY}\z|(?s:.*))", "$1 0$2 0$3")
+    may_hold_counts = text.contains("statistics") | text.contains("\\u")
+
+    def counts_from(digits: Column) -> Column:
+        usual = F.when(~digits.startswith(" "), F.split(digits, " ").cast("array<bigint>"))
+        return usual.when(may_hold_counts, parsed_counts(text))
+
+    counts = let(matched, counts_from)
     return F.when(F.col(http_status) == HTTP_OK, counts)

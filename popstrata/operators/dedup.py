@@ -27,5 +27,7 @@ def first_copies(records: DataFrame, count_as: str | None = None) -> DataFrame:
 
 def fingerprints(records: DataFrame) -> DataFrame:
     """``line_no`` and a SHA-256 ``fingerprint`` that a record shares with its copies alone."""
-    content = F.to_json(F.struct(*map(quoted, data_columns(records.schema))))
-    return with_unsigned_zeros(records).select("line_no", F.unhex(F.sha2(content, 256)).alias("fingerprint"))
+    # Each value follows its length, so no two records are spelled alike, whatever their texts hold.
+    texts = (f"string({quoted(name)})" for name in data_columns(records.schema))
+    spelled = F.concat_ws(",", *(F.expr(f"concat_ws(':', string(octet_length({text})), {text})") for text in texts))
+    return with_unsigned_zeros(records).select("line_no", F.unhex(F.sha2(spelled, 256)).alias("fingerprint"))

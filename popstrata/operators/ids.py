@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A 64-bit position is read as region (24 bits), block (24 bits) and place in the block (16 bits).
-_PLACE_BITS = 16
+# A 64-bit position is read as region (26 bits), block (24 bits) and place in the block (14 bits).
+_PLACE_BITS = 14
 _BLOCK_BITS = 24
 
 
@@ -18,7 +18,7 @@ def with_dense_id(rows: DataFrame, name: str, by: Sequence[str] = (), position:
     """Add column ``name``, which numbers each group's rows from 1 by the unique, non-null integer ``position``.
 
     Rows are numbered within blocks of neighbouring positions and shifted by the sizes of the blocks
-    before. As positions are unique, no window holds more than 2^16 rows or 2^24 counts, however they
+    before. As positions are unique, no window holds more than 2^14 rows or 2^26 counts, however they
     are spread. The ids depend on values only, so a recomputed task gives the same ones.
     """
     block, region = [*by, "_block"], [*by, "_region"]

@@ -55,6 +55,8 @@ def with_place(rows: DataFrame, by: Sequence[str], order: Sequence[str], place:
 
 
 def with_share(rows: DataFrame, value: str, share: str) -> DataFrame:
-    """Add each row's ``value`` as a share of the total. ``rows`` is computed once for both."""
+    """Add each row's whole-numbered ``value`` as a share of the total. ``rows`` is computed once for both."""
     rows = cut_lineage(rows)
-    return rows.withColumn(share, F.try_divide(value, rows.agg(F.sum(value)).scalar()))
+    # The total may exceed 64 bits even if no value does.
+    total = rows.agg(F.sum(F.col(value).cast("decimal(28,0)")).cast("double")).scalar()
+    return rows.withColumn(share, F.try_divide(value, total))

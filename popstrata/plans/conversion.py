@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from popstrata.functions.missing import with_empty_as_null
 from popstrata.operators.combine import lookup, union_all
-from popstrata.session import session_settings, side_by_side, work_folder
+from popstrata.session import scratch_folder, session_settings, side_by_side
 from popstrata.sources import files
 from popstrata.sources.extracts import literal_table, read_source
 from popstrata.sources.lake import Lake
@@ -45,6 +45,8 @@ def _table_layouts(opened: DataFrame) -> list[Row]:
     """The tables to write, each with its ``columns`` in order of first appearance: names only, no data."""
     columns = (
         files.sound_files(opened)
+        .groupBy(*_TABLE, "table_id", "header")
+        .agg(F.min("file_id").alias("file_id"))
         .select(*_TABLE, "table_id", "file_id", F.posexplode("header").alias("place", "name"))
         .groupBy(*_TABLE, "table_id", "name")
         .agg(F.min(F.struct("file_id", "place")).alias("first_seen"))
@@ -53,11 +55,10 @@ def _table_layouts(opened: DataFrame) -> list[Row]:
     return columns.groupBy(*_TABLE, "table_id").agg(in_order.alias("columns")).collect()
 
 
-def _sort_into_tables(stored: DataFrame) -> DataFrame:
+def _sort_into_tables(stored: DataFrame, path: str) -> DataFrame:
     """The opened CSV files, partitioned by table so that each table's job reads its own only."""
     table_id = F.sha2(F.concat_ws("/", *_TABLE), 256)
     opened = files.open_files(files.csv_files(stored)).withColumn("table_id", table_id)
-    path = work_folder(stored.sparkSession, "conversion")
     opened.write.partitionBy("table_id").parquet(path)
     return stored.sparkSession.read.schema(opened.schema).parquet(path)
 
@@ -87,24 +88,29 @@ def _column_summary(layouts: list[Row], stored: DataFrame) -> DataFrame:
     return columns.join(measured, ["table_id", "place"], "left").drop("table_id", "place").fillna(0)
 
 
+def _write_tables(opened: DataFrame, lake: Lake) -> DataFrame:
+    """Write the tables and the list of skipped files; return the summary of the written columns."""
+    spark = opened.sparkSession
+    layouts, _ = side_by_side(
+        spark,
+        lambda: _table_layouts(opened),
+        lambda: lake.write_table(files.failed_files(opened), "audit", "unconverted_files"),
+    )
+    tables = side_by_side(spark, *(partial(_write_table, opened, lake, layout) for layout in layouts))
+    return _column_summary(layouts, union_all(tables)) if tables else literal_table(spark, [], _SUMMARY_SCHEMA)
+
+
 def convert_files(stored: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite one table per layer and table name, uniting its files by exact column name.
 
     Values stay as written; only an empty field becomes null. Unreadable files are skipped and reported.
     Returns, measured on the written tables, the rows, values and characters of each column.
     """
-    spark, opened = stored.sparkSession, _sort_into_tables(stored)
-    layouts, _ = side_by_side(
-        spark,
-        lambda: _table_layouts(opened),
-        lambda: lake.write_table(files.failed_files(opened), "audit", "unconverted_files"),
-    )
-    if not layouts:
-        return lake.write_table(literal_table(spark, [], _SUMMARY_SCHEMA), "audit", "converted_columns")
+    spark = stored.sparkSession
     # One table may hold both "Artist" and "ARTIST".
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}):
-        tables = side_by_side(spark, *(partial(_write_table, opened, lake, layout) for layout in layouts))
-        return lake.write_table(_column_summary(layouts, union_all(tables)), "audit", "converted_columns")
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}), scratch_folder(spark, "conversion") as scratch:
+        summary = _write_tables(_sort_into_tables(stored, scratch), lake)
+        return lake.write_table(summary, "audit", "converted_columns")
 
 
 def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata import star
+from popstrata.functions.csv_text import GOLD_SEPARATOR
 from popstrata.functions.missing import with_missing_as_null
 from popstrata.functions.numbers import format_decimal_comma, parse_decimal_comma, parse_whole_decimal_comma
 from popstrata.operators.combine import union_all
-from popstrata.plans.gold import gold_from_extracts
+from popstrata.plans.gold import gold_from_extracts, read_gold
 from popstrata.session import side_by_side
 from popstrata.sources.csv import read_csv_text, write_csv
 from popstrata.sources.extracts import read_source
-from popstrata.sources.files import GOLD_SEPARATOR, csv_files, named_fields, open_files
+from popstrata.sources.files import csv_files, named_fields, open_files
 from popstrata.sources.lake import Lake
 
 COUNT_COLUMNS = ("vues", "likes", "comments")
@@ -27,6 +28,11 @@ def export_path(lake: Lake, table: str) -> str:
     return lake.path("gold", f"exports/{table}")
 
 
+def read_export(table: DataFrame, lake: Lake, name: str) -> DataFrame:
+    """The text in the export of a Gold table, which must have that table's columns."""
+    return read_csv_text(table.sparkSession, export_path(lake, name), table.drop("line_no").columns, GOLD_SEPARATOR)
+
+
 def with_local_numbers(table: DataFrame, counts_as_decimals: bool, missing: str = MISSING_NUMBER) -> DataFrame:
     """Write the counts and the ratio that ``table`` has as text with a decimal comma."""
     ending = F.lit(",0" if counts_as_decimals else "")
@@ -47,14 +53,14 @@ def export_tables(gold: Mapping[str, DataFrame], lake: Lake) -> dict[str, DataFr
     def export(name: str) -> DataFrame:
         text = with_local_numbers(gold[name].drop("line_no"), counts_as_decimals)
         write_csv(text, export_path(lake, name), GOLD_SEPARATOR)
-        return read_csv_text(spark, export_path(lake, name), text.columns, GOLD_SEPARATOR)
+        return read_export(gold[name], lake, name)
 
     return dict(zip(gold, side_by_side(spark, *(partial(export, name) for name in gold)), strict=True))
 
 
 def export_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     """`export_tables` for the Gold tables that a lake stores."""
-    return export_tables({name: lake.read_table(spark, "gold", name) for name in star.GOLD_TABLES}, lake)
+    return export_tables(read_gold(spark, lake), lake)
 
 
 def typed_export_records(stored: DataFrame) -> DataFrame:

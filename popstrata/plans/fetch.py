@@ -15,7 +15,7 @@ from popstrata import star
 from popstrata.functions.dates import MICROS_PER_DAY, micros_between
 from popstrata.functions.responses import COUNTS, HTTP_OK
 from popstrata.operators.ranking import last_per_group, with_place
-from popstrata.session import store_step
+from popstrata.session import scratch_folder, store_step
 from popstrata.sources.extracts import read_dataset, read_source
 from popstrata.sources.lake import Lake
 from popstrata.sources.responses import ANSWERS, CALL_ORDER, is_usable, landed_answers, latest_stats, with_counts
@@ -26,6 +26,8 @@ STALE_AFTER_DAYS = 30
 # Why a key needs a call, most urgent first.
 REASONS = ("never", "failed", "stale")
 
+_N_DRAWS = 1 << 32
+
 
 @dataclass(frozen=True)
 class ServiceLimits:
@@ -83,15 +85,16 @@ def fetch_stats(
     """
     spark = videos.sparkSession
     unasked = star.listed_keys(videos).join(landed_answers(spark, lake), "video_key", "left_anti")
-    unasked, n_keys = store_step(unasked)
-    n_waves = math.ceil(n_keys / keys_per_wave)
-    requests = unasked.select(
-        F.array("video_key").alias("video_keys"), F.pmod(F.xxhash64("video_key"), F.lit(n_waves)).alias("wave")
-    )
+    draw = F.pmod(F.xxhash64("video_key"), F.lit(_N_DRAWS))
+    requests = unasked.select(F.array("video_key").alias("video_keys"), draw.alias("draw"))
     connections = connections or spark.sparkContext.defaultParallelism
-    for wave in range(n_waves):
-        calls = ask_service(requests.where(F.col("wave") == wave), client, connections)
-        _land(calls, lake, datetime.now(UTC).date())
+    with scratch_folder(spark, "requests") as scratch:
+        # A wave is a range of draws, so in sorted files it skips the pages of the other waves.
+        requests, n_keys = store_step(requests.sortWithinPartitions("draw"), path=scratch)
+        n_waves = math.ceil(n_keys / keys_per_wave)
+        for wave in range(n_waves):
+            in_wave = F.col("draw").between(wave * _N_DRAWS // n_waves, (wave + 1) * _N_DRAWS // n_waves - 1)
+            _land(ask_service(requests.where(in_wave), client, connections), lake, datetime.now(UTC).date())
     return fetch_outcomes(landed_answers(spark, lake))
 
 

@@ -44,12 +44,12 @@ def load_files(stored: DataFrame, lake: Lake) -> DataFrame:
     )
     kept = loaded.groupBy("file_id").agg(F.count("*").alias("rows_out"))
     is_ok = F.col("problem").isNull()
-    outcomes = checked.select(
+    outcomes = files.one_per_file(checked).select(
         "file_id",
         "file_name",
         F.coalesce("problem", F.lit("ok")).alias("status"),
         F.when(is_ok, F.array_size("header")).alias("n_columns"),
-        F.when(is_ok, F.array_size("records")).cast("bigint").alias("rows_in"),
+        F.when(is_ok, F.col("n_records")).alias("rows_in"),
     )
     return outcomes.join(kept, "file_id", "left").withColumn("rows_out", F.coalesce("rows_out", "rows_in"))
 
@@ -57,7 +57,7 @@ def load_files(stored: DataFrame, lake: Lake) -> DataFrame:
 def read_video_files(stored: DataFrame, lake: Lake) -> DataFrame:
     """The records of the sound Bronze video files in one schema; the other files are reported."""
     video_files = files.csv_files(stored, ["bronze"]).where(F.col("table_name") == "music_videos")
-    checked = files.validate_files(video_files)
+    checked = cut_lineage(files.validate_files(video_files))
     lake.write_table(files.failed_files(checked), "audit", "failed_video_files")
     origin = ("file_id", "record_no")
     fields = files.named_fields(checked, list(VIDEO_HEADERS.values()), *origin).toDF(*origin, *VIDEO_HEADERS)

@@ -2,7 +2,8 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from popstrata import star
 from popstrata.catalogue import Catalogue
@@ -10,7 +11,7 @@ from popstrata.functions.dates import valid_year
 from popstrata.operators.combine import lookup, suffix_shared_columns
 from popstrata.plans.enrich import ENRICHED, read_enriched
 from popstrata.plans.silver import read_silver, store_silver_tables
-from popstrata.schemas import GENRES
+from popstrata.schemas import BOY_GROUP, GENRES
 from popstrata.session import side_by_side
 from popstrata.sources.lake import Lake, typed_name
 from popstrata.sources.responses import latest_stats
@@ -30,6 +31,11 @@ def build_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return {star.IDOLS: stored_idols, star.GROUPS: stored_groups, star.VIDEOS: stored_videos, star.FACTS: facts}
 
 
+def read_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
+    """The four stored Gold tables, by name."""
+    return {name: lake.read_table(spark, "gold", name) for name in star.GOLD_TABLES}
+
+
 def gold_from_extracts(spark: SparkSession, data_dir: str, lake: Lake) -> dict[str, DataFrame]:
     """`build_gold`, after storing just the typed Silver tables that it reads."""
 
@@ -64,6 +70,24 @@ def wide_facts(videos: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def group_memberships(idols: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per row of the performer dimension and current group that it names, as ``main`` or ``second``.
+
+    Where a boy group and a girl group share the name, the performer's gender decides; if it is unknown, both stay.
+    """
+    main, second = normal_form("group_name"), normal_form("other_group")
+    names = F.create_map(F.lit("main"), main, F.lit("second"), F.nullif(second, main))
+    named = idols.select("id_idol", "gender", F.explode(names).alias("membership", "nom_du_groupe"))
+    n_namesakes = F.count("*").over(Window.partitionBy("nom_du_groupe"))
+    known = star.current_groups(groups).select("nom_du_groupe", "genre", "id_group", n_namesakes.alias("n_namesakes"))
+    other_gender = F.when(F.col("genre") == BOY_GROUP, "F").otherwise("M")
+    return (
+        lookup(named.dropna(subset="nom_du_groupe"), known, "nom_du_groupe", "inner")
+        .where((F.col("n_namesakes") == 1) | ~F.col("gender").eqNullSafe(other_gender))
+        .select("id_idol", "membership", "genre", "id_group", "nom_du_groupe")
+    )
+
+
 def _publish_dimension(dimension: DataFrame, lake: Lake | None, name: str, *key: str) -> DataFrame:
     """Store a dimension and return it with its key first and without its lineage."""
     stored = (lake or Lake.fresh(dimension.sparkSession)).write_table(dimension, "gold", name)
@@ -98,3 +122,10 @@ def wide_fact(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> D
     catalogue = Catalogue(spark, data_dir)
     facts = wide_facts(catalogue.numbered_videos, catalogue.numbered_groups)
     return (lake or Lake.fresh(spark)).write_table(facts, "gold", "wide_fact")
+
+
+def idol_group_bridge(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Publish the table that ties performers to their groups, so that a filter on performers reaches the facts."""
+    catalogue = Catalogue(spark, data_dir)
+    bridge = group_memberships(star.idol_dimension(catalogue.silver("idols")), catalogue.numbered_groups)
+    return (lake or Lake.fresh(spark)).write_table(bridge, "gold", "idol_group_bridge")

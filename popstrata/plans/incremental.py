@@ -83,7 +83,9 @@ def upsert_stats(table: LiveTable, responses: DataFrame, load_no: int) -> None:
     Copies of a response share its ``landed_at``, so loads cut by that time never count a call twice.
     """
     calls = with_counts(responses).select("video_key", *CALL_ORDER, *COUNTS).distinct()
-    reading = F.struct(F.col("fetched_at").alias("counts_at"), F.col("response_id").alias("counts_response_id"), *COUNTS)
+    reading = F.struct(
+        F.col("fetched_at").alias("counts_at"), F.col("response_id").alias("counts_response_id"), *COUNTS
+    )
     arrived = calls.groupBy("video_key").agg(
         F.count("*").alias("n_calls"),
         F.max("fetched_at").alias("last_tried_at"),

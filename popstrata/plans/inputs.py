@@ -11,6 +11,7 @@ from popstrata.functions.csv_text import distinct_names
 from popstrata.functions.missing import with_missing_as_null
 from popstrata.functions.names import column, standard_column_name
 from popstrata.functions.value_types import narrowest_type, read_as
+from popstrata.operators.combine import lookup
 from popstrata.operators.ordered import OrderedGroups, sum_before
 from popstrata.schemas import DATASETS, ORIGIN_COLUMNS, data_columns, data_fields
 from popstrata.session import store_step
@@ -81,9 +82,9 @@ def _further_fields(sound: DataFrame, declared: StructType) -> list[StructField]
 def _with_lines_before(sound: DataFrame) -> DataFrame:
     """Add how many records the files that landed earlier hold."""
     order = ["modified_at", "file_name", "file_id"]
-    sizes = sound.select(*order, F.array_size("records").cast("bigint").alias("n_records"))
+    sizes = files.one_per_file(sound).select(*order, "n_records")
     starts = OrderedGroups(sizes, [], order).scan(lines_before=sum_before(F.col("n_records")))
-    return sound.join(starts.select("file_id", "lines_before"), "file_id")
+    return lookup(sound, starts.select("file_id", "lines_before"), "file_id")
 
 
 class HandKeptFiles:

@@ -13,7 +13,7 @@ from popstrata.operators.dedup import first_copies
 from popstrata.plans.inputs import Extracts, HandKeptFiles, Inputs
 from popstrata.quality import profile
 from popstrata.schemas import DATASETS, data_columns
-from popstrata.session import side_by_side, store_step
+from popstrata.session import scratch_folder, side_by_side, store_step
 from popstrata.sources.csv import write_csv
 from popstrata.sources.extracts import literal_table, read_dataset, read_source
 from popstrata.sources.lake import Lake, typed_name
@@ -85,25 +85,18 @@ PROFILE_REPORTS = {
 }
 
 
-def load_silver(spark: SparkSession, inputs: Inputs, lake: Lake) -> list[LoadOutcome]:
-    """Publish each Bronze dataset as a Silver CSV and a typed table, with a profile in ``audit``.
+def _load(inputs: Inputs, lake: Lake, scratch: str, dataset: str) -> tuple[LoadOutcome, DataFrame | None]:
+    """Publish one dataset, and return the outcome with its Bronze records; without them if it failed."""
+    try:
+        # The CSV is parsed once; cleaning and the five profiles read a columnar copy.
+        records, rows_in = store_step(inputs.records(dataset), path=f"{scratch}/{dataset}")
+        return _publish(records, rows_in, lake, dataset), records
+    except Exception as error:
+        log.exception("Dataset %s was not loaded.", dataset)
+        return LoadOutcome(dataset, error=f"{type(error).__name__}: {error}"), None
 
-    A dataset that fails is logged and reported in its outcome, and the others go on.
-    """
-
-    def load(dataset: str) -> tuple[LoadOutcome, DataFrame | None]:
-        try:
-            # The CSV is parsed once; cleaning and the five profiles read a columnar copy.
-            records, rows_in = store_step(inputs.records(dataset))
-            return _publish(records, rows_in, lake, dataset), records
-        except Exception as error:
-            log.exception("Dataset %s was not loaded.", dataset)
-            return LoadOutcome(dataset, error=f"{type(error).__name__}: {error}"), None
-
-    results = side_by_side(spark, *(partial(load, dataset) for dataset in DATASETS))
-    outcomes = [outcome for outcome, _ in results]
-    loaded = {outcome.dataset: records for outcome, records in results if records is not None}
 
+def _report(spark: SparkSession, lake: Lake, outcomes: list[LoadOutcome], loaded: Mapping[str, DataFrame]) -> None:
     reports = {"silver_loads": partial(outcome_table, spark, outcomes)}
     if loaded:
         reports |= {name: partial(report, loaded) for name, report in PROFILE_REPORTS.items()}
@@ -112,6 +105,17 @@ def load_silver(spark: SparkSession, inputs: Inputs, lake: Lake) -> list[LoadOut
         lake.write_table(reports[name](), "audit", name)
 
     side_by_side(spark, *(partial(write_report, name) for name in reports))
+
+
+def load_silver(spark: SparkSession, inputs: Inputs, lake: Lake) -> list[LoadOutcome]:
+    """Publish each Bronze dataset as a Silver CSV and a typed table, with a profile in ``audit``.
+
+    A dataset that fails is logged and reported in its outcome, and the others go on.
+    """
+    with scratch_folder(spark, "bronze") as scratch:
+        results = side_by_side(spark, *(partial(_load, inputs, lake, scratch, dataset) for dataset in DATASETS))
+        outcomes = [outcome for outcome, _ in results]
+        _report(spark, lake, outcomes, {outcome.dataset: records for outcome, records in results if not outcome.error})
     return outcomes
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.catalogue import Catalogue
+from popstrata.functions.csv_text import GOLD_SEPARATOR, SEPARATOR
 from popstrata.functions.missing import null_if_empty
 from popstrata.functions.names import standard_column_name
 from popstrata.functions.value_types import all_fit
@@ -58,7 +59,7 @@ def ragged_records(stored: DataFrame) -> DataFrame:
 def _bronze_headers(stored: DataFrame) -> DataFrame:
     """The headers of the readable Bronze files, set aside so that no file is opened twice."""
     readable = files.sound_files(files.open_files(files.csv_files(stored, ["bronze"])))
-    return cut_lineage(readable.select("file_id", "table_name", "header"))
+    return cut_lineage(files.one_per_file(readable).select("file_id", "table_name", "header"))
 
 
 def header_spellings(stored: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def through_csv(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
         write_csv(rows, path, separator)
         return read_csv(spark, path, rows.schema, separator).select(F.lit(separator).alias("separator"), "*")
 
-    dialects = {files.SEPARATOR: "comma", files.GOLD_SEPARATOR: "semicolon"}
+    dialects = {SEPARATOR: "comma", GOLD_SEPARATOR: "semicolon"}
     return union_all(side_by_side(spark, *(partial(write_and_read, *entry) for entry in dialects.items())))
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-from popstrata.functions.names import column
+from popstrata.functions.names import column, quoted
 from popstrata.operators.combine import lookup, union_all
 from popstrata.operators.dedup import fingerprints
 from popstrata.operators.quantiles import exact_quantiles
 from popstrata.operators.ranking import top, top_per_group
-from popstrata.schemas import data_fields
+from popstrata.schemas import data_columns, data_fields
 from popstrata.session import cut_lineage
 from popstrata.sources.extracts import literal_table, read_dataset, read_datasets
 
@@ -25,33 +25,28 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # 2^16 registers give a HyperLogLog sketch a standard error of 0.4%.
 SKETCH_BITS = 16
 
-_COLUMN_KEY = ["dataset", "column_name"]
 
-
-def _columns_of_type(datasets: Datasets, kind: type[DataType]) -> dict[str, list[str]]:
-    return {
-        dataset: [field.name for field in data_fields(records.schema) if isinstance(field.dataType, kind)]
-        for dataset, records in datasets.items()
-    }
+def _columns_of_type(records: DataFrame, kind: type[DataType]) -> list[str]:
+    return [field.name for field in data_fields(records.schema) if isinstance(field.dataType, kind)]
 
 
 def _cells(datasets: Datasets, kind: type[DataType], value_type: str) -> DataFrame:
-    """``dataset``, ``column_name`` and ``value`` for each filled cell of the columns of one kind."""
-
-    def cells_of(dataset: str, names: Sequence[str]) -> DataFrame:
-        cells = F.array(*(F.struct(F.lit(name), column(name).cast(value_type)) for name in names))
-        typed = cells.cast(f"array<struct<column_name: string, value: {value_type}>>")
-        return datasets[dataset].select(F.lit(dataset).alias("dataset"), F.inline(typed))
-
-    cells = union_all(cells_of(*entry) for entry in _columns_of_type(datasets, kind).items())
-    return cells.where(F.col("value").isNotNull())
+    """The ``value`` of each filled cell in the columns of one kind, which ``column_id`` numbers across the datasets."""
+    parts, first_id = [], 0
+    for records in datasets.values():
+        values = [f"CAST({quoted(name)} AS {value_type})" for name in _columns_of_type(records, kind)]
+        cells = records.selectExpr(f"posexplode(array({', '.join(values)})) AS (place, value)")
+        parts.append(cells.selectExpr(f"{first_id} + place AS column_id", "value"))
+        first_id += len(values)
+    return union_all(parts).where("value IS NOT NULL")
 
 
 def _for_every_column(summary: DataFrame, datasets: Datasets, kind: type[DataType], *counts: str) -> DataFrame:
-    """Complete a summary with the columns that have no values; their ``counts`` are 0."""
-    listed = [(dataset, name) for dataset, names in _columns_of_type(datasets, kind).items() for name in names]
-    columns = literal_table(summary.sparkSession, listed, "dataset string, column_name string")
-    return columns.join(summary, _COLUMN_KEY, "left").fillna(0, list(counts))
+    """Name the columns in a summary of `_cells`, and add those that have no values; their ``counts`` are 0."""
+    names = [(dataset, name) for dataset, records in datasets.items() for name in _columns_of_type(records, kind)]
+    listed = [(column_id, *name) for column_id, name in enumerate(names)]
+    columns = literal_table(summary.sparkSession, listed, "column_id int, dataset string, column_name string")
+    return columns.join(summary, "column_id", "left").drop("column_id").fillna(0, list(counts))
 
 
 def first_rows(records: DataFrame, n: int = N_EXAMPLES) -> DataFrame:
@@ -63,40 +58,45 @@ def first_rows(records: DataFrame, n: int = N_EXAMPLES) -> DataFrame:
 def column_completeness(datasets: Datasets) -> DataFrame:
     """Place, type and the numbers of filled and missing cells of every data column."""
 
-    def completeness(dataset: str, records: DataFrame) -> DataFrame:
-        entries = [
-            F.struct(
-                F.lit(field.name).alias("column_name"),
-                F.lit(column_no).alias("column_no"),
-                F.lit(field.dataType.simpleString()).alias("data_type"),
-                F.count(column(field.name)).alias("n_filled"),
-            )
-            for column_no, field in enumerate(data_fields(records.schema), start=1)
-        ]
-        counted = records.agg(F.count("*").alias("n_rows"), F.array(*entries).alias("columns"))
-        return counted.select(F.lit(dataset).alias("dataset"), F.inline("columns"), "n_rows")
+    def filled_cells(dataset: str, records: DataFrame) -> DataFrame:
+        counts = ", ".join(f"count({quoted(name)})" for name in data_columns(records.schema))
+        counted = records.selectExpr("count(*) AS n_rows", f"posexplode(array({counts})) AS (place, n_filled)")
+        return counted.withColumn("dataset", F.lit(dataset))
 
-    columns = union_all(completeness(*entry) for entry in datasets.items())
-    return columns.withColumn("n_missing", F.col("n_rows") - F.col("n_filled")).drop("n_rows")
+    counts = union_all(filled_cells(*entry) for entry in datasets.items())
+    listed = [
+        (dataset, place, field.name, field.dataType.simpleString())
+        for dataset, records in datasets.items()
+        for place, field in enumerate(data_fields(records.schema))
+    ]
+    columns = literal_table(counts.sparkSession, listed, "dataset string, place int, name string, data_type string")
+    return counts.join(columns, ["dataset", "place"]).selectExpr(
+        "dataset",
+        "name AS column_name",
+        "place + 1 AS column_no",
+        "data_type",
+        "n_filled",
+        "n_rows - n_filled AS n_missing",
+    )
 
 
 def numeric_summary(datasets: Datasets) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column's finite values."""
     cells = _cells(datasets, NumericType, "double").where(F.abs("value") < float("inf"))
-    moments = cells.groupBy(_COLUMN_KEY).agg(
+    moments = cells.groupBy("column_id").agg(
         F.count("*").alias("n_values"),
         F.avg("value").alias("mean_value"),
         F.stddev_samp("value").alias("std_value"),
     )
-    spread = exact_quantiles(cells, _COLUMN_KEY, "value", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
-    return _for_every_column(moments.join(spread, _COLUMN_KEY), datasets, NumericType, "n_values")
+    spread = exact_quantiles(cells, ["column_id"], "value", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
+    return _for_every_column(moments.join(spread, "column_id"), datasets, NumericType, "n_values")
 
 
 def text_summary(datasets: Datasets) -> DataFrame:
     """Count, distinct count and most frequent value of each text column; the greatest value wins a tie."""
-    frequencies = _cells(datasets, StringType, "string").groupBy(*_COLUMN_KEY, "value").count()
+    frequencies = _cells(datasets, StringType, "string").groupBy("column_id", "value").count()
     commonest = F.max(F.struct("count", "value"))
-    summary = frequencies.groupBy(_COLUMN_KEY).agg(
+    summary = frequencies.groupBy("column_id").agg(
         F.sum("count").alias("n_values"),
         F.count("*").alias("n_unique"),
         commonest["value"].alias("top_value"),
@@ -110,7 +110,7 @@ def estimated_cardinality(datasets: Datasets) -> DataFrame:
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), SKETCH_BITS))
     summary = (
         _cells(datasets, StringType, "string")
-        .groupBy(_COLUMN_KEY)
+        .groupBy("column_id")
         .agg(F.count("*").alias("n_values"), distinct.alias("approx_unique"))
     )
     return _for_every_column(summary, datasets, StringType, "n_values", "approx_unique")

@@ -16,6 +16,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from popstrata.sources.storage import Location, OwnFolder
+
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -62,6 +64,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/popstrata/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Like `work_folder`, for copies that nothing reads after the ``with`` block: it is removed then."""
+    folder = OwnFolder(Location(spark, f"{shared_folder(spark)}/popstrata"), purpose)
+    try:
+        yield folder.uri
+    finally:
+        folder.remove()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint."""
     context = rows.sparkSession.sparkContext
@@ -70,13 +82,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_step(rows: DataFrame, tally: str = "true") -> tuple[DataFrame, int]:
+def store_step(rows: DataFrame, tally: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
     """Write one step of an iteration; return it with the number of rows that meet the condition ``tally``.
 
     Loops use this rather than `cut_lineage`: a checkpoint inherits its plan's size estimate, which
     self-joins multiply at every step, whereas a written table has its true size.
     """
-    path = work_folder(rows.sparkSession, "step")
+    path = path or work_folder(rows.sparkSession, "step")
     observation = Observation()
     rows.observe(observation, F.count_if(F.expr(tally)).alias("n")).write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["n"]

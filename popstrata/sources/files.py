@@ -1,44 +1,60 @@
 """Raw deliveries: files of the layers' storage, one row each, that are read as CSV whatever their header.
 
-A file is one value, so it must stay below Spark's limit of 2 GB. Larger datasets with a known header
-are read by `popstrata.sources.csv`.
+Most files are small, and are opened by the task that scans them. A file that would hold up its task is
+left to `popstrata.sources.large_files`. Both ways give the same rows.
 """
 
-from collections.abc import Callable, Sequence
+import codecs
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata.functions import csv_text
-from popstrata.functions.evaluation import fields_once, let, once
+from popstrata.functions.csv_text import in_layer_dialect
+from popstrata.functions.evaluation import fields_once, once
 from popstrata.functions.missing import null_if_missing
 from popstrata.functions.names import quoted
 from popstrata.operators.combine import union_all
+from popstrata.sources import large_files
 from popstrata.sources.lake import LAYERS, Lake
 from popstrata.sources.storage import Location, MissingInputError
 
 CSV_SUFFIX = ".csv"
-SEPARATOR, GOLD_SEPARATOR = ",", ";"
-BYTE_ORDER_MARK = "\ufeff"
+
+# No task opens a file of more bytes than this session setting allows.
+MAX_WHOLE_BYTES_SETTING, DEFAULT_MAX_WHOLE_BYTES = "spark.popstrata.files.maxWholeBytes", 64 << 20
+# Below this share of that size, spreading a file costs more than it saves; and this share makes a block.
+_WORTH_SPREADING, _BLOCK_SHARE = 1 / 4, 1 / 64
+
+
+def _max_whole_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(DEFAULT_MAX_WHOLE_BYTES)))
 
 
 def _scan_layer(spark: SparkSession, layer: str, folder: Location) -> DataFrame:
     """Spark's ``x/part-0.csv`` is listed as ``x.part-0.csv``, which makes the parts pieces of table ``x``."""
     files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
-    absolute_path = F.regexp_replace("path", r"\A[^:/]+:(//[^/]*)?", "")
+    # A filter on a name that stems from the scan's metadata skips the other files unread.
+    uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     name_starts = len(folder.absolute_path().rstrip("/")) + 2
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
+    name = F.substr(F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", ""), F.lit(name_starts))
+    listing = (
+        large_files.scanned_file_id().alias("file_id"),
         F.lit(layer).alias("container"),
-        F.regexp_replace(F.substr(absolute_path, F.lit(name_starts)), r"/(?=part-[^/]*\z)", ".").alias("file_name"),
+        F.regexp_replace(name, r"/(?=part-[^/]*\z)", ".").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
-        "content",
     )
+    fits = F.col("length") <= _max_whole_bytes(spark)
+    return union_all([files.where(fits).select(*listing, "content"), files.where(~fits).select(*listing, "path")])
 
 
 def scan_storage(spark: SparkSession, lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """The CSV files that lie in a lake's layers, at any depth, in the shape of ``stored_files``."""
+    """The CSV files that lie in a lake's layers, at any depth, in the shape of ``stored_files``.
+
+    A file too large for one task has a ``path`` instead of its ``content``.
+    """
     folders = {layer: Location(spark, getattr(lake, layer)) for layer in layers}
     scans = [_scan_layer(spark, layer, folder) for layer, folder in folders.items() if folder.exists()]
     if not scans:
@@ -52,52 +68,79 @@ def csv_files(stored: DataFrame, containers: Sequence[str] = LAYERS) -> DataFram
     return stored.where(wanted).withColumn("table_name", F.substring_index("file_name", ".", 1))
 
 
-def _by_separator(expression: Callable[[str], Column]) -> Column:
-    return F.when(F.col("container") == "gold", expression(GOLD_SEPARATOR)).otherwise(expression(SEPARATOR))
+def _without_byte_order_mark(files: DataFrame) -> DataFrame:
+    content, mark = F.col("content"), codecs.BOM_UTF8
+    unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
+    return files.withColumn("content", unmarked)
 
 
 @cache
-def _layout(separator: str) -> Column:
-    raw = F.col("content").cast("string")
-    text = F.when(raw.startswith(BYTE_ORDER_MARK), F.substr(raw, F.lit(2))).otherwise(raw)
+def _problem_and_header() -> Column:
+    text = F.col("content").cast("string")
+    header = in_layer_dialect(csv_text.first_record, text)
+    problem = (
+        F.when(~F.is_valid_utf8(text), "bad_encoding")
+        .when(header == "", "empty")
+        .when(in_layer_dialect(csv_text.ends_in_quotes, text), "open_quote")
+    )
+    return F.struct(problem.alias("problem"), csv_text.column_names(header).alias("header"))
 
-    def describe(lines: Column) -> Column:
-        problem = (
-            F.when(lines.isNull(), "bad_encoding")
-            .when(F.array_size(lines) == 0, "empty")
-            .when(csv_text.has_open_quote(F.element_at(lines, -1), separator), "open_quote")
-        )
-        return F.struct(
-            problem.alias("problem"),
-            let(csv_text.split_fields(F.get(lines, 0), separator), csv_text.distinct_names).alias("header"),
-            F.slice(lines, 2, F.array_size(lines)).alias("records"),
-        )
 
-    return let(F.when(F.is_valid_utf8(raw), csv_text.split_records(text, separator)), describe)
+def _open_whole(files: DataFrame) -> DataFrame:
+    lines = in_layer_dialect(csv_text.split_records, F.col("content").cast("string"))
+    described = {
+        "piece_no": F.lit(1),
+        "records_before": F.lit(0).cast("bigint"),
+        "n_records": F.array_size("records").cast("bigint"),
+        "most_fields": in_layer_dialect(csv_text.most_fields, F.col("records")),
+    }
+    return (
+        files.select("*", fields_once(_problem_and_header()))
+        .withColumn("records", F.filter(lines, lambda _, place: place > 0))
+        .withColumns(described)
+        .drop("content")
+    )
 
 
-@cache
-def _has_wide_record(separator: str) -> Column:
-    return F.exists("records", lambda record: csv_text.count_fields(record, separator) > F.array_size("header"))
+def _open(files: DataFrame) -> DataFrame:
+    """The pieces of `open_files`, with ``most_fields``, the width of their file's widest record."""
+    spark, n_bytes = files.sparkSession, F.length("content")
+    unread = F.collect_list("path") if "path" in files.columns else F.array()
+    total, largest, paths = files.agg(F.zeroifnull(F.sum(n_bytes)), F.zeroifnull(F.max(n_bytes)), unread).first()
 
+    max_whole = _max_whole_bytes(spark)
+    fair_share = max(total // spark.sparkContext.defaultParallelism, max_whole * _WORTH_SPREADING)
+    limit, block_bytes = int(min(fair_share, max_whole)), max(int(max_whole * _BLOCK_SHARE), 1)
 
-@cache
-def _fields(separator: str) -> Column:
-    return csv_text.split_fields(F.col("record"), separator)
+    files, blocks = files.drop("path"), []
+    if largest > limit:
+        blocks.append(large_files.cut_into_blocks(_without_byte_order_mark(files.where(n_bytes > limit)), block_bytes))
+    if paths:
+        blocks.append(large_files.read_blocks(spark, paths, block_bytes).join(files.drop("content"), "file_id", "left"))
+    whole = _open_whole(_without_byte_order_mark(files.where(n_bytes <= limit)))
+    return whole.unionByName(large_files.open_blocks(union_all(blocks))) if blocks else whole
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``header``, the raw ``records`` and ``problem``.
+    """Turn each file into one row, or a large file into several *pieces*, without its ``content``.
 
-    ``problem`` is null for a readable file, else ``bad_encoding``, ``empty`` or ``open_quote``.
+    A piece has a ``piece_no`` from 1, its raw ``records`` and the number of ``records_before`` them. All
+    pieces carry their file's ``header``, ``n_records`` and ``problem``. That is null for a readable file,
+    else ``bad_encoding``, ``empty`` or ``open_quote``.
     """
-    return files.select("*", fields_once(_by_separator(_layout))).drop("content")
+    return _open(files).drop("most_fields")
 
 
 def validate_files(files: DataFrame) -> DataFrame:
     """`open_files`, with the further problem ``too_many_fields``: some record is wider than the header."""
-    too_wide = F.when(_by_separator(_has_wide_record), "too_many_fields")
-    return open_files(files).withColumn("problem", F.coalesce("problem", too_wide))
+    opened = _open(files)
+    problem = F.coalesce("problem", F.when(F.col("most_fields") > F.array_size("header"), "too_many_fields"))
+    return opened.select(*opened.drop("problem", "most_fields").columns, once(problem).alias("problem"))
+
+
+def one_per_file(opened: DataFrame) -> DataFrame:
+    """What the pieces of each file have in common."""
+    return opened.where(F.col("piece_no") == 1).drop("piece_no", "records", "records_before")
 
 
 def sound_files(opened: DataFrame) -> DataFrame:
@@ -107,22 +150,28 @@ def sound_files(opened: DataFrame) -> DataFrame:
 
 def failed_files(opened: DataFrame) -> DataFrame:
     """The files with a problem, and that ``reason``."""
-    failed = opened.where(F.col("problem").isNotNull())
+    failed = one_per_file(opened).where(F.col("problem").isNotNull())
     return failed.select("file_id", "container", "file_name", F.col("problem").alias("reason"))
 
 
-def file_records(opened: DataFrame, keep_empty_files: bool = False) -> DataFrame:
+@cache
+def _fields() -> Column:
+    return in_layer_dialect(csv_text.split_fields, F.col("record"))
+
+
+def file_records(opened: DataFrame, keep_empty_pieces: bool = False) -> DataFrame:
     """One row per record of the sound files: ``record_no`` from 1, the raw ``record`` and its ``fields``.
 
-    With ``keep_empty_files``, a file that has only a header gives one row in which all three are null.
+    With ``keep_empty_pieces``, a piece without records gives one row in which all three are null.
     """
-    explode = F.posexplode_outer if keep_empty_files else F.posexplode
+    # For an inner explode, the optimiser would split every file once more to see if it has records.
     return (
         sound_files(opened)
-        .select("*", explode("records").alias("record_no", "record"))
-        .drop("records")
-        .withColumn("record_no", F.col("record_no").cast("bigint") + 1)
-        .select("*", once(_by_separator(_fields)).alias("fields"))
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .where(F.col("record").isNotNull() | F.lit(keep_empty_pieces))
+        .withColumn("record_no", F.col("records_before") + F.col("record_no") + 1)
+        .drop("records", "records_before")
+        .select("*", once(_fields()).alias("fields"))
     )
 
 
@@ -130,7 +179,7 @@ def named_fields(opened: DataFrame, names: Sequence[str], *kept: str) -> DataFra
     """The records of the sound files with one text column per name, and the columns ``kept``.
 
     Fields are as written, and null where the file or the record has none under that name. Names are
-    looked up once per file.
+    looked up once per piece.
     """
     places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name).cast("int") - 1)
     records = file_records(opened.withColumn("places", places))
@@ -146,9 +195,9 @@ def header_values() -> Column:
 def file_cells(opened: DataFrame) -> DataFrame:
     """One row per record and header column of the sound files, with ``column_no``, ``column_name`` and ``value``.
 
-    A file that has only a header gives one row per column, with a null ``record_no``.
+    A piece without records gives one row per column, with a null ``record_no``, so no column goes unseen.
     """
-    named = file_records(opened, keep_empty_files=True).select(
+    named = file_records(opened, keep_empty_pieces=True).select(
         "file_id", "record_no", "fields", F.posexplode("header").alias("place", "column_name")
     )
     value = null_if_missing(F.get("fields", F.col("place")))

@@ -41,16 +41,17 @@ class FileIngest(StreamJob):
         )
 
     def updates(self, stored: DataFrame) -> DataFrame:
-        return files.validate_files(files.csv_files(stored, ["bronze"]))
+        return files.csv_files(stored, ["bronze"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch = cut_lineage(batch)
+        batch = cut_lineage(files.validate_files(batch))
         records = named_records(files.file_records(batch).withColumn("values", files.header_values()))
         is_accepted = F.col("problem").isNull()
-        ledger = batch.groupBy("table_name", utc_day("modified_at").alias("landing_day")).agg(
+        days = files.one_per_file(batch).groupBy("table_name", utc_day("modified_at").alias("landing_day"))
+        ledger = days.agg(
             F.count_if(is_accepted).alias("n_accepted"),
             F.count_if(~is_accepted).alias("n_rejected"),
-            F.sum(F.when(is_accepted, F.array_size("records")).otherwise(0)).alias("n_records"),
+            F.sum(F.when(is_accepted, F.col("n_records")).otherwise(0)).alias("n_records"),
         )
         side_by_side(
             self.spark,

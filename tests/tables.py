@@ -15,10 +15,10 @@ from popstrata.schemas import SOURCE_TABLES
 
 START = datetime(2024, 9, 20, tzinfo=UTC)
 
-_GROUPS = ["Nova Five", "Nova Fiva", "Nova Fives", "Moonrise", "Déjà Vu", "별빛소녀단", "Salt & Sand", "Echo", "A​B"]
+_GROUPS = ["Nova Five", "Nova Fiva", "Nova Fives", "Moonrise", "Déjà Vu", "별빛소녀단", "Salt & Sand", "Echo", "A\u200bB"]
 _SOLOISTS = ["Mirae", "Miraee", "Juno", "Star🌟light", "Starlight", "Star🌙light"]
 _TYPOS = ["Nova Fivo", "Mooonrise", "Monorise", "Deja Vu", "별빛소녀"]
-_NO_NAME = [None, "", "NA", "null", " ", "　", " NA"]
+_NO_NAME = [None, "", "NA", "null", " ", "\u3000", " NA"]
 _DATES = ["2015-03-01", "2016-02-29", "2016-12-31", "2019-07-04", "2024-09-25", "2024-10-20", "2024-11-15", "2026-01-01"]
 _BAD_DATES = [None, "2015", "2015-02-30", "03/12/2011", "0000-01-01", "TBA", "2015-3-1", " 2015-03-01", "2015-03-01\n"]
 _TEXTS = ["plain", "a,b;c", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", " pad ", '"', "N/A"]
@@ -165,7 +165,7 @@ def _files() -> list[dict]:
     facts = "id_video;nom_du_groupe;vues;likes;ratio_engagement;lien_video"
     return stored_files(
         ("bronze/music_videos.1.csv", f'{videos}\n2020-01-01, Echo ,"a,""b""\r\nc",x\\,+12\nNA,"null",,"",7.0\n'),
-        ("bronze/music_videos.2.csv", f"﻿{videos}\r\n\r\na,b\r\na,b,,NA\r\n,,,,\r\n \r\nq\"q,\"x\"y,\r,z, 5"),
+        ("bronze/music_videos.2.csv", f"\ufeff{videos}\r\n\r\na,b\r\na,b,,NA\r\n,,,,\r\n \r\nq\"q,\"x\"y,\r,z, 5"),
         ("bronze/music_videos.3.csv", "Artist,Date,ARTIST,Artist,Artist,Length-(s) \nx,y,z,u,v,1e3\n"),
         ("bronze/music_videos.4.csv", f"{videos}\n1,2,3,4,5,\n"),
         ("bronze/music_videos.5.csv", f'{videos}\n1,"never closed\n2,3\n'),
@@ -177,7 +177,7 @@ def _files() -> list[dict]:
         ("bronze/idols.1.csv", "Stage Name,Touring?,Height (cm),n,Été ²\nA,TRUE,.5,-0, 7\nB,false,1.,+3,8 \n"),
         ("bronze/idols.2.csv", "Stage Name,Touring?,Height (cm),n,`?`\nA,true,nan,1,\nB,,NA,,\t1\n"),
         ("bronze/idols.3.csv", ""),
-        ("bronze/idols.4.csv", "﻿\n\r\n"),
+        ("bronze/idols.4.csv", "\ufeff\n\r\n"),
         ("bronze/old.v1/a.csv.csv", '"a\nb",,x.y\n1,2,3\n'),
         ("bronze/../up.csv", "a\n1\n"),
         ("bronze/.csv", "a\n2\n"),

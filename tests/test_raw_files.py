@@ -22,7 +22,7 @@ from tests.tables import stored_files, write_tables
 
 def test_any_text_is_split_by_the_rules(spark, tmp_path):
     rng = random.Random(5)
-    pieces = ["a", "é", '"', '""', ",", ";", "\n", "\r", "\r\n", " ", "\\", "a.1", " "]
+    pieces = ["a", "é", '"', '""', ",", ";", "\n", "\r", "\r\n", " ", "\\", "a.1", "\u2028"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(14))) for _ in range(3000)]
     texts.append('a\n"' + 'x""\n' * 50_000 + '"\n' + "," * 20_000)
     stored = stored_files(*((f"{rng.choice(['bronze', 'gold'])}/x.csv", text) for text in texts))

@@ -36,7 +36,7 @@ def test_only_exact_marks_are_missing(spark):
 
 def test_normal_form_strips_all_unicode_white_space_and_nothing_else(spark):
     assert set(names.WHITE_SPACE) == {char for char in map(chr, range(sys.maxunicode)) if char.isspace()}
-    raw = [f"{char}A {char}B{char}" for char in names.WHITE_SPACE] + ["​A", "İSTANBUL", "ΟΔΟΣ", "ẞ", " "]
+    raw = [f"{char}A {char}B{char}" for char in names.WHITE_SPACE] + ["\u200bA", "İSTANBUL", "ΟΔΟΣ", "ẞ", " "]
     assert_maps(spark, names.normal_form("x"), {None: None, **{name: name.lower().strip() for name in raw}})
 
 
