@@ -28,6 +28,7 @@ from popstrata.streaming import first_stats, ingest, statistics
 # Each streaming job, with the stored tables that it needs besides its streams.
 _STREAMS = {
     "file_ingest": (ingest.FileIngest, ()),
+    "csv_folder": (ingest.CsvFolderIngest, ()),
     "silver_videos": (ingest.SilverVideos, ()),
     "enriched_videos": (statistics.EnrichedVideos, ("videos",)),
     "group_totals": (statistics.GroupTotals, ("videos", "groups")),
@@ -108,8 +109,19 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     print(f"The table holds {table.read().count()} rows.")
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Bring the live fact table up to date with one load of responses, and show what changed."""
+    lake, load = _lake(args), spark.read.schema(SOURCE_TABLES["stats_responses"]).parquet(args.load)
+    videos = lake.read_table(spark, "gold", star.VIDEOS).withColumnRenamed("lien_video", "video")
+    live = incremental.LiveFacts(lake, videos, lake.read_table(spark, "gold", star.GROUPS))
+    if args.load_no == 1:
+        live.build(load)
+    else:
+        live.refresh(load, args.load_no).groupBy("change_kind").count().show()
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on the Parquet files that land under <landing>/<source table>."""
+    """Run a streaming job on the Parquet files under <landing>/<source table>; csv_folder reads CSV files."""
     lake = _lake(args)
     readers = {
         "videos": lambda: read_silver(spark, lake, "music_videos"),
@@ -184,10 +196,11 @@ def _parser() -> ArgumentParser:
     harvest.add_argument("--calls-per-second", type=float, default=limits.calls_per_second)
     harvest.add_argument("--connections", type=int, default=limits.connections)
 
-    merge = command("merge", _merge)
+    merge, refresh = command("merge", _merge), command("refresh", _refresh)
     merge.add_argument("table", choices=["music_videos", "stats_responses"])
-    merge.add_argument("--load", required=True, metavar="URI", help="Parquet file or folder")
-    merge.add_argument("--load-no", required=True, type=int, help="counts from 1; a merged load is ignored")
+    for loader in (merge, refresh):
+        loader.add_argument("--load", required=True, metavar="URI", help="Parquet file or folder")
+        loader.add_argument("--load-no", required=True, type=int, help="counts from 1; an applied load is ignored")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=_STREAMS)

@@ -1,48 +1,37 @@
 """Graph algorithms as iterated joins. Hubs are folded by partial aggregation and split by `lookup`."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from popstrata.operators.combine import lookup
+from popstrata.operators.contraction import elect_leaders
 from popstrata.session import store_step
 
+LINKS_PER_TASK = 250_000
 
-def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """The ``leader`` into which each linked node is merged: the first around it in a shuffled order.
 
-    In every other step a node doesn't consider itself. That folds all spokes of a hub at once, while
-    the steps between are the ones that finish a component.
-    """
-
-    def ticket(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), name).alias("draw"), F.col(name).alias("node"))
-
-    best = F.min(ticket("neighbour"))
-    if step % 2:
-        best = F.least(best, ticket("node"))
-    return links.groupBy("node").agg(best["node"].alias("leader"))
-
-
-def both_ways(links: DataFrame) -> DataFrame:
-    """The distinct links (``node``, ``neighbour``) between different nodes, in both directions."""
-    proper = links.where(F.col("node") != F.col("neighbour"))
-    return proper.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)").distinct()
+def distinct_links(links: DataFrame) -> DataFrame:
+    """Each link (``node``, ``neighbour``) between different nodes once, whichever way it is given."""
+    proper = links.where("node != neighbour")
+    return proper.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour").distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, key: str) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, links: DataFrame, key: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Add ``component`` to ``nodes``: one ``key`` for all nodes that chains of ``links`` connect.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): neighbours are merged until no link is
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes are merged into leaders until no link is
     left. The graph shrinks by a constant factor per step, so even a chain takes logarithmically many.
     """
-    links, n_links = store_step(both_ways(links))
+    links, n_links = store_step(distinct_links(links))
     merges = []
     while n_links:
-        leaders = _leaders(links, step=len(merges))
+        leaders, _ = store_step(elect_leaders(links, n_links, len(merges), links_per_task))
         merges.append(leaders)
         for _ in ("one end", "the other end"):
             links = lookup(links, leaders, "node").selectExpr("neighbour AS node", "leader AS neighbour")
-        links, n_links = store_step(links.where(F.col("node") != F.col("neighbour")).distinct())
+        links, n_links = store_step(distinct_links(links))
 
     # Follow the merges from the last, smallest one back to the first.
     labels = links.toDF("node", "component")

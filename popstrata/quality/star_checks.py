@@ -14,7 +14,7 @@ from popstrata import star
 from popstrata.functions.numbers import parse_decimal_comma, parse_whole_decimal_comma, ratio
 from popstrata.operators.combine import union_all
 from popstrata.plans.enrich import read_enriched
-from popstrata.plans.export import export_tables, read_export
+from popstrata.plans.export import COUNT_COLUMNS, RATIO_COLUMN, export_tables, read_export
 from popstrata.plans.gold import gold_from_extracts, read_gold
 from popstrata.plans.silver import read_silver
 from popstrata.sources.lake import Lake
@@ -44,9 +44,9 @@ def _id_faults(dimension: DataFrame, name: str, by: Sequence[str] = ()) -> DataF
 
 def _export_differences(table: DataFrame, export: DataFrame) -> DataFrame:
     """Compare the ids and measures of a table with those that its export reads back as."""
-    parsers = dict.fromkeys(("id_idol", "id_group", "id_video", "vues", "likes", "comments"), parse_whole_decimal_comma)
-    parsers["ratio_engagement"] = parse_decimal_comma
-    numbers = export.select([parse(F.col(name)).alias(name) for name, parse in parsers.items() if name in table.columns])
+    parsers = dict.fromkeys(("id_idol", "id_group", "id_video", *COUNT_COLUMNS), parse_whole_decimal_comma)
+    parsers[RATIO_COLUMN] = parse_decimal_comma
+    numbers = export.select([parsers[name](F.col(name)).alias(name) for name in table.columns if name in parsers])
     return _differences(numbers, table.select(numbers.columns))
 
 

@@ -7,7 +7,7 @@ from popstrata import star
 from popstrata.catalogue import Catalogue
 from popstrata.functions.names import CREDIT_SEPARATOR, credited_artists, normal_form
 from popstrata.operators.combine import lookup
-from popstrata.operators.graph import both_ways, connected_components, tree_roots
+from popstrata.operators.graph import connected_components, distinct_links, tree_roots
 from popstrata.operators.partners import count_partners, page_rank
 from popstrata.quality.fact_audit import artists_without_group
 from popstrata.session import cut_lineage, store_step
@@ -47,12 +47,13 @@ def find_families(idols: DataFrame) -> DataFrame:
     """Every group that performers name, with the family into which shared members connect it."""
     pairs = idols.select(normal_form("group_name").alias("node"), normal_form("other_group").alias("neighbour"))
     pairs = cut_lineage(pairs.distinct())
-    names = pairs.select(F.explode(F.array("node", "neighbour")).alias("nom_du_groupe")).dropna().distinct()
+    either_end = F.explode(F.array("node", "neighbour")).alias("nom_du_groupe")
+    names = pairs.select(either_end).dropna().distinct()
     members = cut_lineage(connected_components(names, pairs, "nom_du_groupe"))
     families = members.groupBy("component").agg(
         F.min("nom_du_groupe").alias("family"), F.count("*").alias("family_size")
     )
-    degrees = both_ways(pairs).groupBy("node").count().toDF("nom_du_groupe", "n_links")
+    degrees = distinct_links(pairs).select(either_end).groupBy("nom_du_groupe").agg(F.count("*").alias("n_links"))
     return lookup(members, families, "component").join(degrees, "nom_du_groupe", "left").drop("component").fillna(0)
 
 

@@ -19,10 +19,17 @@ from popstrata.functions.names import quoted
 from popstrata.operators.combine import union_all
 from popstrata.sources import large_files
 from popstrata.sources.lake import LAYERS, Lake
-from popstrata.sources.storage import Location, MissingInputError
+from popstrata.sources.storage import Location, MissingInputError, stream_reader
 
 CSV_SUFFIX = ".csv"
 
+_SCAN_OPTIONS = {
+    "format": "binaryFile",
+    "schema": "path string, modificationTime timestamp, length bigint, content binary",
+    "recursiveFileLookup": True,
+    "pathGlobFilter": f"*{CSV_SUFFIX}",
+}
+
 # No task opens a file of more bytes than this session setting allows.
 MAX_WHOLE_BYTES_SETTING, DEFAULT_MAX_WHOLE_BYTES = "spark.popstrata.files.maxWholeBytes", 64 << 20
 # Below this share of that size, spreading a file costs more than it saves; and this share makes a block.
@@ -33,9 +40,8 @@ def _max_whole_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(DEFAULT_MAX_WHOLE_BYTES)))
 
 
-def _scan_layer(spark: SparkSession, layer: str, folder: Location) -> DataFrame:
-    """Spark's ``x/part-0.csv`` is listed as ``x.part-0.csv``, which makes the parts pieces of table ``x``."""
-    files = spark.read.load(folder.uri, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{CSV_SUFFIX}")
+def _as_stored_files(files: DataFrame, layer: str, folder: Location) -> DataFrame:
+    """Spark's ``x/part-0.csv`` is listed as ``x.part-0.csv``, which makes the parts files of table ``x``."""
     # A filter on a name that stems from the scan's metadata skips the other files unread.
     uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     name_starts = len(folder.absolute_path().rstrip("/")) + 2
@@ -46,7 +52,7 @@ def _scan_layer(spark: SparkSession, layer: str, folder: Location) -> DataFrame:
         F.regexp_replace(name, r"/(?=part-[^/]*\z)", ".").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
     )
-    fits = F.col("length") <= _max_whole_bytes(spark)
+    fits = F.col("length") <= _max_whole_bytes(files.sparkSession)
     return union_all([files.where(fits).select(*listing, "content"), files.where(~fits).select(*listing, "path")])
 
 
@@ -56,12 +62,21 @@ def scan_storage(spark: SparkSession, lake: Lake, layers: Sequence[str] = LAYERS
     A file too large for one task has a ``path`` instead of its ``content``.
     """
     folders = {layer: Location(spark, getattr(lake, layer)) for layer in layers}
-    scans = [_scan_layer(spark, layer, folder) for layer, folder in folders.items() if folder.exists()]
+    scans = [
+        _as_stored_files(spark.read.load(folder.uri, **_SCAN_OPTIONS), layer, folder)
+        for layer, folder in folders.items()
+        if folder.exists()
+    ]
     if not scans:
         raise MissingInputError("Nothing lies at " + " or ".join(folder.uri for folder in folders.values()) + ".")
     return union_all(scans)
 
 
+def watch_storage(spark: SparkSession, folder: Location) -> DataFrame:
+    """The stream of the CSV files that arrive in a folder, as `scan_storage` would give them for Bronze."""
+    return _as_stored_files(stream_reader(spark).load(folder.uri, **_SCAN_OPTIONS), "bronze", folder)
+
+
 def csv_files(stored: DataFrame, containers: Sequence[str] = LAYERS) -> DataFrame:
     """The CSV files of some containers, with their ``table_name``: the file name up to its first dot."""
     wanted = F.col("container").isin(*containers) & F.col("file_name").endswith(CSV_SUFFIX)

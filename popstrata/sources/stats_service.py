@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import sys
 import time
 import uuid
@@ -20,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from popstrata.functions.responses import HTTP_OK
 
-# The only code that runs in Python workers travels with the task, so executors needn't install the package.
+# This code travels with the task, so executors needn't install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The status with which the service refuses calls once the day's allowance is used up.
@@ -38,6 +39,10 @@ _CALLS = pa.schema(
 )
 
 
+class ClientSetupError(RuntimeError):
+    """A client can make no call at all. Unlike its other errors, this stops the job and counts against no key."""
+
+
 class Answer(NamedTuple):
     """What the service said to one call."""
 
@@ -61,7 +66,14 @@ class HttpStatsClient:
     timeout_s: float = 30.0
     open_url: Callable = urlopen
 
+    def __post_init__(self) -> None:
+        # The error for a malformed URL would quote it, secret included, and errors are stored.
+        if not re.fullmatch(r"https?://[^\s?#]+", self.endpoint):
+            raise ValueError(f"The endpoint must be an HTTP(S) URL without parameters, not {self.endpoint!r}.")
+
     def __call__(self, keys: Sequence[str]) -> Answer:
+        if not os.environ.get(self.secret_variable):
+            raise ClientSetupError(f"Set {self.secret_variable} in the environment of the executors.")
         # A comma in a malformed key would count as one more key and could fail the whole call.
         ids = ",".join(key.replace(",", "%2C") for key in keys)
         query = urlencode({"part": "statistics", "id": ids, "key": os.environ[self.secret_variable]})
@@ -87,6 +99,8 @@ def _call(client: StatsClient, keys: Sequence[str]) -> list[dict]:
     call = {"call_id": uuid.uuid4().hex, "fetched_at": datetime.now(UTC)}
     try:
         answer = Answer(*client(keys))
+    except ClientSetupError:
+        raise
     except Exception as error:
         return [{**call, "video_key": key, "error": f"{type(error).__name__}: {error}"} for key in keys]
     return [

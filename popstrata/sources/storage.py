@@ -4,12 +4,18 @@ import json
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 class MissingInputError(FileNotFoundError):
     """A job needs data that no earlier job has stored."""
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default, Spark would pass over one that is a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 class Location:
     """A file or folder, given as a path or URI."""
 

@@ -11,6 +11,7 @@ from popstrata.schemas import DATASETS, ORIGIN_COLUMNS, data_fields
 from popstrata.session import cut_lineage, side_by_side
 from popstrata.sources import files
 from popstrata.sources.lake import Lake
+from popstrata.sources.storage import Location
 from popstrata.streaming.backfill import backfill
 from popstrata.streaming.job import StreamJob, first_arrivals
 from popstrata.streaming.sinks import BatchTable
@@ -26,17 +27,17 @@ class FileIngest(StreamJob):
         super().__init__(spark, lake)
         self.records = BatchTable(
             spark,
-            lake.path("silver", "ingested_records"),
+            lake.path("silver", f"{self.name}_records"),
             "file_id bigint, file_name string, table_name string, record_no bigint, record map<string, string>",
         )
         self.quarantine = BatchTable(
             spark,
-            lake.path("audit", "quarantined_files"),
+            lake.path("audit", f"{self.name}_quarantine"),
             "file_id bigint, container string, file_name string, reason string",
         )
         self._ledger = BatchTable(
             spark,
-            lake.path("audit", "ingest_ledger"),
+            lake.path("audit", f"{self.name}_ledger"),
             "table_name string, landing_day date, n_accepted bigint, n_rejected bigint, n_records bigint",
         )
 
@@ -66,6 +67,16 @@ class FileIngest(StreamJob):
         return self._ledger.read().groupBy("table_name", "landing_day").agg(*sums)
 
 
+class CsvFolderIngest(FileIngest):
+    """`FileIngest` for CSV files that arrive in the landing folder as they are. Each must appear there whole."""
+
+    name = "csv_folder"
+
+    def watch(self, landing: Location, table: str) -> DataFrame:
+        landing.make_folder()
+        return files.watch_storage(self.spark, landing)
+
+
 class SilverVideos(StreamJob):
     """Appends each distinct video record once, however long after its first copy a repeat arrives."""
 

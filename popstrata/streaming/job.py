@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from popstrata.schemas import SOURCE_TABLES
 from popstrata.session import session_settings
 from popstrata.sources.lake import Lake
-from popstrata.sources.storage import Location
+from popstrata.sources.storage import Location, stream_reader
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,7 +54,7 @@ class StreamJob(ABC):
     def start(self, landing: str, state_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start, or resume from the saved progress. ``state_partitions`` is fixed by the first start."""
         writer = (
-            self.updates(*(self._watch(landing, table) for table in self.inputs))
+            self.updates(*(self.watch(Location(self.spark, landing), table) for table in self.inputs))
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.lake.path("audit", f"stream_progress/{self.name}"))
             .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
@@ -69,10 +69,11 @@ class StreamJob(ABC):
         """Process all that has landed since the last run, then stop."""
         self.start(landing, state_partitions, availableNow=True).awaitTermination()
 
-    def _watch(self, landing: str, table: str) -> DataFrame:
-        folder = Location(self.spark, f"{landing}/{table}")
+    def watch(self, landing: Location, table: str) -> DataFrame:
+        """The stream of one input."""
+        folder = landing / table
         folder.make_folder()
-        return self.spark.readStream.schema(SOURCE_TABLES[table]).parquet(folder.uri, recursiveFileLookup=True)
+        return stream_reader(self.spark).schema(SOURCE_TABLES[table]).parquet(folder.uri, recursiveFileLookup=True)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def layer_rows(data_dir: str, statement: str) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [repr(value.timestamp() if hasattr(value, "tzinfo") else value) for value in row if not isinstance(value, float)]
+    others = [value for value in row if not isinstance(value, float)]
+    exact = [repr(value.timestamp() if hasattr(value, "tzinfo") else value) for value in others]
     return exact, [value for value in row if isinstance(value, float)]
 
 

@@ -14,7 +14,10 @@ from tests.tables import awkward_tables, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        # The tests run thousands of tiny jobs, which neither large pages nor the optimising compiler help.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Chatham",

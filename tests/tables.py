@@ -15,13 +15,16 @@ from popstrata.schemas import SOURCE_TABLES
 
 START = datetime(2024, 9, 20, tzinfo=UTC)
 
-_GROUPS = ["Nova Five", "Nova Fiva", "Nova Fives", "Moonrise", "Déjà Vu", "별빛소녀단", "Salt & Sand", "Echo", "A\u200bB"]
+_LOOKALIKES = ["Nova Five", "Nova Fiva", "Nova Fives"]
+_GROUPS = [*_LOOKALIKES, "Moonrise", "Déjà Vu", "별빛소녀단", "Salt & Sand", "Echo", "A\u200bB"]
 _SOLOISTS = ["Mirae", "Miraee", "Juno", "Star🌟light", "Starlight", "Star🌙light"]
 _TYPOS = ["Nova Fivo", "Mooonrise", "Monorise", "Deja Vu", "별빛소녀"]
 _NO_NAME = [None, "", "NA", "null", " ", "\u3000", " NA"]
-_DATES = ["2015-03-01", "2016-02-29", "2016-12-31", "2019-07-04", "2024-09-25", "2024-10-20", "2024-11-15", "2026-01-01"]
+_RECENT_DATES = ["2024-09-25", "2024-10-20", "2024-11-15"]
+_DATES = ["2015-03-01", "2016-02-29", "2016-12-31", "2019-07-04", *_RECENT_DATES, "2026-01-01"]
 _BAD_DATES = [None, "2015", "2015-02-30", "03/12/2011", "0000-01-01", "TBA", "2015-3-1", " 2015-03-01", "2015-03-01\n"]
-_TEXTS = ["plain", "a,b;c", 'say "hi"', "back\\slash\\", "two\nlines", "cr\r\nlf", "lone\rcr", "#hash", " pad ", '"', "N/A"]
+_LINE_BREAKS = ["two\nlines", "cr\r\nlf", "lone\rcr"]
+_TEXTS = ["plain", "a,b;c", 'say "hi"', "back\\slash\\", *_LINE_BREAKS, "#hash", " pad ", '"', "N/A"]
 _NUMBERS = [None, math.nan, 0.0, -0.0, 1e-7, 171.5, 1e21, math.inf]
 _KEYS = ["k1", "k2", "K2", "k3", "k4&t=3s", "k4", "k5?si=x", "k6", "k7", "k8"]
 
@@ -155,6 +158,8 @@ def _responses(rng: random.Random) -> list[dict]:
     for place, key in enumerate(_KEYS[:6]):
         rows.append(response(100 + place, key, body(view=5000 * place, like=3**place * place), hours=2300))
         rows.append(response(place, key, None, hours=2300, status=500))
+    # The last call to this key fails, after many good ones.
+    rows.append(response(200, "k7", None, hours=2300, status=502))
     for row in rng.sample(rows, 40):
         row["landed_at"] += timedelta(days=20)
     return rng.sample(rows + rows[:25], len(rows) + 25)

@@ -9,6 +9,9 @@ from itertools import pairwise
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
+import pytest
+from pyspark.errors import PythonException
+
 from popstrata.plans.fetch import ServiceLimits, fetch_outcomes, fetch_stats, harvest_day
 from popstrata.sources.extracts import literal_table
 from popstrata.sources.responses import landed_answers
@@ -56,9 +59,11 @@ def test_a_harvest_keeps_to_its_allowance_and_goes_on_next_day(spark, lake):
 
 
 def test_a_refusal_ends_the_day_and_a_failing_key_is_given_up(spark, lake):
-    videos, limits = videos_of(spark, *"abc"), ServiceLimits(10, 1000, keys_per_call=1, connections=1, attempts_per_key=2)
+    videos = videos_of(spark, *"abc")
+    limits = ServiceLimits(10, 1000, keys_per_call=1, connections=1, attempts_per_key=2)
     clients = [(0, service(status=403)), (0, service()), (1, service("a")), (2, service("a")), (3, service())]
-    assert [harvest_day(videos, lake, client, limits, DAY, DAY + timedelta(n)) for n, client in clients] == [1, 0, 3, 1, 0]
+    n_asked = [harvest_day(videos, lake, client, limits, DAY, DAY + timedelta(n)) for n, client in clients]
+    assert n_asked == [1, 0, 3, 1, 0]
 
 
 def test_calls_are_spaced(spark, lake):
@@ -74,6 +79,19 @@ def test_an_answer_is_dealt_out_to_its_keys():
     assert bodies_per_key(["a", "b"], Answer(200, "<html>")) == ["<html>"] * 2
 
 
+def test_a_client_without_its_secret_stops_the_job_and_costs_no_attempts(spark, lake):
+    client = HttpStatsClient("https://stats.example/videos", secret_variable="A_VARIABLE_THAT_IS_NOT_SET")
+    with pytest.raises(PythonException, match="A_VARIABLE_THAT_IS_NOT_SET"):
+        fetch_stats(videos_of(spark, "a"), lake, client, connections=1)
+    assert landed_answers(spark, lake).isEmpty()
+
+
+def test_a_malformed_endpoint_is_refused_before_an_error_could_quote_the_secret():
+    for endpoint in ("stats.example/videos", "https://stats.example/my videos", "https://stats.example/?a=1"):
+        with pytest.raises(ValueError, match="endpoint"):
+            HttpStatsClient(endpoint)
+
+
 def test_the_http_client_returns_refusals_as_answers(monkeypatch):
     monkeypatch.setenv("STATS_API_KEY", "made-up-secret")
 

@@ -1,5 +1,6 @@
 """Loads and streams give the batch result however they are cut, repeated or interrupted."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 from popstrata.catalogue import Catalogue
 from popstrata.cli import main
 from popstrata.definitions import definition
-from popstrata.plans import incremental
+from popstrata.plans import gold, incremental
 from popstrata.sources.extracts import loads_by_arrival, read_source
 from popstrata.sources.live_table import LiveTable
 from popstrata.streaming import first_stats, ingest, statistics
@@ -63,6 +64,16 @@ def test_a_stopped_refresh_can_be_repeated(spark, awkward_dir, lake, monkeypatch
     assert_matches_sql(live.facts.read(), awkward_dir, definition("gold_fact_table"))
 
 
+def test_facts_are_refreshed_from_the_command_line(spark, awkward_dir, tmp_path, lake):
+    videos, groups = gold.gold_dim_videos(spark, awkward_dir, lake), gold.gold_dim_groups(spark, awkward_dir, lake)
+    responses = read_source(spark, awkward_dir, "stats_responses")
+    for load_no, load in enumerate(loads_by_arrival(responses, "landed_at", incremental.LOAD_CUTS[:1]), start=1):
+        load.write.parquet(path := str(tmp_path / f"load_{load_no}"))
+        assert main(["refresh", "--lake", str(Path(lake.gold).parent), "--load", path, "--load-no", str(load_no)]) == 0
+    facts = incremental.LiveFacts(lake, videos, groups).facts.read()
+    assert_matches_sql(facts, awkward_dir, definition("gold_fact_table"))
+
+
 def land(job: StreamJob, folder: Path, **tables: list[dict]) -> None:
     """Deliver rows to a streaming job and let it catch up."""
     (folder / "staged").mkdir(exist_ok=True)
@@ -111,6 +122,19 @@ def test_first_statistics_are_matched_whichever_side_comes_first(spark, tmp_path
     assert_rows(job.result(), expected)
 
 
+def test_csv_files_are_ingested_once_however_old_they_are(spark, tmp_path, lake):
+    job, landing = ingest.CsvFolderIngest(spark, lake), tmp_path / "landing"
+    landing.mkdir()
+    (landing / "idols.1.csv").write_text("Stage Name\nMirae\nJuno\n")
+    job.catch_up(str(landing))
+    (landing / "idols.2.csv").write_text('Stage Name\n"never closed\n')
+    (landing / "idols.3.csv").write_text("Stage Name\nHana\n")
+    os.utime(landing / "idols.3.csv", (START.timestamp(), START.timestamp()))
+    job.catch_up(str(landing))
+    assert_rows(job.records.read().selectExpr("record['Stage Name']"), [("Mirae",), ("Juno",), ("Hana",)])
+    assert_rows(job.quarantine.read().select("file_name", "reason"), [("idols.2.csv", "open_quote")])
+
+
 def test_a_stream_catches_up_from_the_command_line(spark, awkward_dir, tmp_path, lake):
     read_source(spark, awkward_dir, "stats_responses").write.parquet(str(tmp_path / "landing" / "stats_responses"))
     options = ["--lake", str(Path(lake.gold).parent), "--landing", str(tmp_path / "landing")]

@@ -51,7 +51,8 @@ def root(spark, tmp_path_factory) -> str:
     (folder / "bronze").mkdir()
     for name, text in BRONZE.items():
         (folder / "bronze" / name).write_text(text)
-    lake, answers = Lake.under(str(folder)), {key: body(view=views, like=likes) for key, (views, likes) in COUNTS.items()}
+    lake = Lake.under(str(folder))
+    answers = {key: body(view=views, like=likes) for key, (views, likes) in COUNTS.items()}
 
     def service(keys: Sequence[str]) -> tuple:
         return 200, answers.get(keys[0], '{"items":[]}')
@@ -85,7 +86,8 @@ def test_undeclared_columns_pass_through_with_inferred_types(spark, root):
 
 def test_exports_have_decimal_commas_in_the_measures_only(root):
     videos = {row["id_video"]: row for row in exported(Lake.under(root), star.VIDEOS)}
-    measures = {number: [row[name] for name in ("vues", "comments", "ratio_engagement")] for number, row in videos.items()}
+    names = ("vues", "comments", "ratio_engagement")
+    measures = {number: [row[name] for name in names] for number, row in videos.items()}
     assert measures["1"] == ["100,0", "0,0", "0,05"] and measures["2"] == ["0,0", "0,0", "nan"]
     assert measures["4"] == ["nan"] * 3 and measures["7"] == ["200000,0", "0,0", "9,5e-05"]
     idols = exported(Lake.under(root), star.IDOLS)
@@ -99,7 +101,8 @@ def test_the_audit_layer_tells_what_happened(spark, root):
     lake = Lake.under(root)
     assert medallion.finished_stages(spark, lake) == {"silver": 1, "enrich": 2, "gold": 2, "export": 2}
     assert_rows(lake.read_table(spark, "audit", "failed_lookups"), [("gone", 1)])
-    assert_rows(lake.read_table(spark, "audit", "profile_repeats"), [("idols", 1, 2, 1, 1), ("music_videos", 1, 4, 3, 1)])
+    repeats = lake.read_table(spark, "audit", "profile_repeats")
+    assert_rows(repeats, [("idols", 1, 2, 1, 1), ("music_videos", 1, 4, 3, 1)])
     assert all(lake.read_table(spark, "audit", name).count() > 0 for name in silver.PROFILE_REPORTS)
 
 
@@ -154,7 +157,12 @@ def test_deliveries_with_drifting_headers_form_one_dataset(spark, lake, tmp_path
     videos = inputs.records("music_videos")
     assert_rows(
         videos.select("line_no", "release_date", "artist", "duration_s", "artist_1", "line_no_1"),
-        [(1, "2020-01-01", "a", None, None, 7), (2, None, "b", None, None, None), (3, None, "c", None, "d", None), (4, None, "e", 12.0, "0.5", None)],
+        [
+            (1, "2020-01-01", "a", None, None, 7),
+            (2, None, "b", None, None, None),
+            (3, None, "c", None, "d", None),
+            (4, None, "e", 12.0, "0.5", None),
+        ],
     )
     failed = lake.read_table(spark, "audit", "failed_music_videos").select("file_name", "reason")
     assert_rows(failed, [("music_videos.y.csv", "unknown_header"), ("music_videos.w.csv", "open_quote")])

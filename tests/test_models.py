@@ -102,7 +102,8 @@ def test_forecasts_cover_the_tracked_videos(spark, request, tables):
 
 
 def test_forecasts_halve_the_error_of_the_last_reading(spark, large_dir):
-    known, actual, predicted = np.array(rows_of(forecast.view_forecast(spark, large_dir).drop("video_key", "target_at"))).T
+    forecasts = forecast.view_forecast(spark, large_dir).drop("video_key", "target_at")
+    known, actual, predicted = np.array(rows_of(forecasts)).T
     assert np.median(abs(predicted - actual) / (1 + actual)) <= np.median(abs(known - actual) / (1 + actual)) / 2
 
 

@@ -52,7 +52,8 @@ def test_a_hot_group_is_scanned_in_slices(spark):
         xs = [x for _, _, x in group]
         sums = [0, *accumulate(xs)]
         for place, row in enumerate(group):
-            expected.append((*row, place, sums[place], max(xs[:place], default=None), min(xs[place + 1 :], default=None)))
+            before, after = xs[:place], xs[place + 1 :]
+            expected.append((*row, place, sums[place], max(before, default=None), min(after, default=None)))
     x = F.col("x")
     assert_rows(ordered.scan(a=count_before(), b=sum_before(x), c=max_before(x), d=min_after(x)), expected)
 
@@ -84,13 +85,15 @@ def test_a_lookup_splits_its_hot_key(spark):
     assert len({partition for _, partition in hot}) > 2
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("links_per_task", [20, 1000])
+def test_components_of_a_long_chain_a_hub_and_loners(spark, links_per_task):
     links = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1001, 1200)] + [(2000, 2000), (2001, 2002)]
     nodes = {node for link in links for node in link} | {3000}
     found = connected_components(
         literal_table(spark, [(node,) for node in nodes], "id int"),
         literal_table(spark, [*links, (3000, None)], "node int, neighbour int"),
         "id",
+        links_per_task,
     )
     members = rows_of(found.groupBy("component").agg(F.collect_list("id")))
     assert sorted(sorted(ids) for _, ids in members) == sorted(

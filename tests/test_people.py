@@ -59,6 +59,7 @@ def test_sketchy_second_entries_are_found_among_namesakes(spark, tmp_path):
         return {pair for line_nos in members.values() for pair in combinations(line_nos, 2)}
 
     resolved = people.idol_identity_resolution(spark, write_tables(tmp_path, idols=records(*idols)))
-    found, wanted = pairs(dict(rows_of(resolved.select("line_no", "id_person")))), pairs(dict(enumerate(truth, start=1)))
+    found = pairs(dict(rows_of(resolved.select("line_no", "id_person"))))
+    wanted = pairs(dict(enumerate(truth, start=1)))
     assert len(found & wanted) >= 0.97 * len(found)
     assert len(found & wanted) >= 0.97 * len(wanted)

@@ -33,7 +33,8 @@ def test_any_text_is_split_by_the_rules(spark, tmp_path):
     assert_rows(statuses, [(file.file_id, file.status) for file in expected])
     opened = files.open_files(listed)
     assert_rows(
-        files.sound_files(opened).select("file_id", "header"), [(f.file_id, f.header) for f in expected if not f.problem]
+        files.sound_files(opened).select("file_id", "header"),
+        [(file.file_id, file.header) for file in expected if not file.problem],
     )
     assert_rows(
         files.file_records(opened).select("file_id", "record_no", "fields"),
@@ -61,8 +62,9 @@ def test_video_files_are_read_by_column_name(spark, data_dir, lake):
         return int(text) if re.fullmatch("[+-]?[0-9]{1,18}", text) else None
 
     videos = [file for file in csv_files(data_dir, ["bronze"]) if file.table_name == "music_videos"]
+    texts = ["Date", "Artist", "Song Name", "Video"]
     expected = [
-        (file.file_id, number, *map(row.get, ["Date", "Artist", "Song Name", "Video"]), seconds(row.get("Length (s)", "")))
+        (file.file_id, number, *map(row.get, texts), seconds(row.get("Length (s)", "")))
         for file in videos
         if file.status == "ok"
         for number, row in enumerate(file.values(), start=1)
@@ -133,7 +135,13 @@ def test_files_of_one_name_become_one_table(spark, data_dir, lake):
         columns[file.container, file.table_name] |= dict.fromkeys(file.header)
         rows[file.container, file.table_name] += file.fields()
     expected = [
-        (*table, name, len(rows[table]), sum(bool(r.get(name)) for r in rows[table]), sum(len(r.get(name, "")) for r in rows[table]))
+        (
+            *table,
+            name,
+            len(rows[table]),
+            sum(bool(row.get(name)) for row in rows[table]),
+            sum(len(row.get(name, "")) for row in rows[table]),
+        )
         for table, names in columns.items()
         for name in names
     ]
@@ -149,7 +157,8 @@ def test_files_of_one_name_become_one_table(spark, data_dir, lake):
 
 
 def test_converting_the_files_in_a_lake_again_leaves_nothing_stale(spark, lake):
-    contents = {"a b.1.csv": "x\n1\n", "a b.2.csv": "y\n2\n", "deep/t/part-0.csv": "z\n3\n", "deep/t/part-1.csv": "z\n4\n"}
+    contents = {"a b.1.csv": "x\n1\n", "a b.2.csv": "y\n2\n"}
+    contents |= {"deep/t/part-0.csv": "z\n3\n", "deep/t/part-1.csv": "z\n4\n"}
     for name, content in {**contents, "notes.txt": "x\n"}.items():
         Path(lake.silver, name).parent.mkdir(parents=True, exist_ok=True)
         Path(lake.silver, name).write_text(content)
@@ -174,7 +183,8 @@ def test_exports_are_typed_again(spark, data_dir):
         for place, row in enumerate(file.values() if file.table_name in ("table_faits", "dimension_videos") else []):
             counts = [whole(row.get(name, "")) for name in ("id_video", "vues", "likes")]
             ratio = number(row.get("ratio_engagement", ""))
-            expected.append((file.file_id, place + 1, *counts, None if ratio is None else float(ratio), row.get("lien_video")))
+            ratio = None if ratio is None else float(ratio)
+            expected.append((file.file_id, place + 1, *counts, ratio, row.get("lien_video")))
     assert_rows(export.gold_export_reimport(spark, data_dir), expected)
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from popstrata.session import cut_lineage, shared_folder, side_by_side, store_step
+from popstrata.session import cut_lineage, scratch_folder, shared_folder, side_by_side, store_step
 from popstrata.sources import live_table
 from popstrata.sources.csv import read_csv, write_csv
 from popstrata.sources.extracts import literal_table
@@ -91,6 +91,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark) == str(folder) and set(folder.glob("*/rdd-*")) - before and kept.count() == 5
 
 
+def test_a_scratch_folder_is_removed_even_if_its_job_fails(spark):
+    kept, _ = store_step(spark.range(3))
+    with pytest.raises(OSError, match="Stopped by the test"), scratch_folder(spark, "test") as scratch:
+        store_step(spark.range(3), path=scratch)
+        assert Path(scratch).exists()
+        raise OSError("Stopped by the test.")
+    assert not Path(scratch).exists() and kept.count() == 3
+
+
 def test_jobs_side_by_side_all_end_before_a_failure_is_raised(spark):
     counts = []
     with pytest.raises(ZeroDivisionError):

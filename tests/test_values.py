@@ -59,7 +59,10 @@ def test_a_valid_date_is_a_real_day_in_one_layout(spark):
 def test_days_and_weeks_are_utc(spark):
     sunday_night = datetime(2024, 9, 29, 23, 59, 59, 999_999, UTC)
     before_1970 = datetime(1969, 12, 31, 23, 59, 59, 1, UTC)
-    expected = {sunday_night: [date(2024, 9, 29), date(2024, 9, 23)], before_1970: [date(1969, 12, 31), date(1969, 12, 29)]}
+    expected = {
+        sunday_night: [date(2024, 9, 29), date(2024, 9, 23)],
+        before_1970: [date(1969, 12, 31), date(1969, 12, 29)],
+    }
     assert_maps(spark, F.array(dates.utc_day("x"), dates.utc_week("x")), expected, "timestamp")
 
 
@@ -86,7 +89,8 @@ def test_the_hosts_of_links_are_settings(spark):
 def test_decimal_commas_are_the_shortest_text_and_read_back(spark):
     rng = random.Random(3)
     values = [0.0, 2.0, 1e-3, 1e-4, 9.5e-5, 1e-5, 0.00095, 1e7, 12345678.0, 1e15, 1e16, 2e-15, -0.05]
-    values += [rng.randrange(10 ** rng.randint(1, 15)) / rng.randint(1, 10 ** rng.randint(1, 15)) for _ in range(20_000)]
+    for _ in range(20_000):
+        values.append(rng.randrange(10 ** rng.randint(1, 15)) / rng.randint(1, 10 ** rng.randint(1, 15)))
     texts = results(spark, numbers.format_decimal_comma(F.col("x")), values, "double")
     assert texts == [repr(value).replace(".", ",") for value in values]
     assert results(spark, numbers.parse_decimal_comma(F.col("x")), texts) == values
@@ -101,7 +105,8 @@ def test_whole_numbers_keep_all_of_their_bits(spark):
         "9007199254740993,0": 2**53 + 1,
         "-9223372036854775808": -(2**63),
         "9,223372036854775807e18": 2**63 - 1,
-        **dict.fromkeys(["9223372036854775808", "1e19", "1e999999999999", "0,5", "1.0", "1,", " 1", "1\n", "nan", None]),
+        **dict.fromkeys(["9223372036854775808", "1e19", "1e999999999999"]),
+        **dict.fromkeys(["0,5", "1.0", "1,", " 1", "1\n", "nan", None]),
     }
     assert_maps(spark, numbers.parse_whole_decimal_comma(F.col("x")), expected)
 
