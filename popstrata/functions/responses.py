@@ -20,8 +20,10 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A JSON string of printable ASCII that needs no escapes.
+_PLAIN_STRING = r'"[#-\[\]-~]*"'
 # The one layout in which the service writes nine answers out of ten, with the counts as its three groups.
-_LABELS = r'(?:"(?:kind|etag|id)":"[#-\[\]-~]*",)*+'
+_LABELS = rf'(?:"(?:kind|etag|id)":{_PLAIN_STRING},)*+'
 _USUAL_BODY = (
     rf'\{{{_LABELS}"items":\[\{{{_LABELS}"statistics":\{{'
     rf'"viewCount":"({_COUNT})"(?:,"likeCount":"({_COUNT})")?+'
@@ -52,7 +54,7 @@ def _typed_counts(statistics: Column) -> Column:
     return F.when(usable, F.array(*counts))
 
 
-def parsed_counts(body: Column) -> Column:
+def _parsed_counts(body: Column) -> Column:
     """The `COUNTS` of any body, as an array; null if it holds none that can be used."""
     # In a map, unlike a struct, an absent count differs from a JSON null.
     item = F.from_json(_first_item(body), "statistics map<string, string>")
@@ -65,15 +67,16 @@ def response_counts(http_status: str, body: str) -> Column:
 
     A count that the owner hides is absent and reads as 0. A failed call, a broken body or a count that
     isn't plain digits makes the whole response unusable. A body in the usual layout is only matched,
-    which is cheaper than parsing it.
+    which is several times cheaper than parsing it.
     """
     text = F.col(body)
+    # A usual body becomes its three counts, with 0 for an absent one. In any other, the first stays empty.
     matched = F.regexp_replace(text, rf"\A(?:{_USUAL_BODY}\z|(?s:.*))", "$1 0$2 0$3")
-    may_hold_counts = text.contains("statistics") | text.contains("\\u")
+    # JSON may spell a name with escapes.
+    may_have_statistics = text.contains("statistics") | text.contains("\\u")
 
-    def counts_from(digits: Column) -> Column:
-        usual = F.when(~digits.startswith(" "), F.split(digits, " ").cast("array<bigint>"))
-        return usual.when(may_hold_counts, parsed_counts(text))
+    def counts(numbers: Column) -> Column:
+        usual = F.split(numbers, " ").cast("array<bigint>")
+        return F.when(~numbers.startswith(" "), usual).when(may_have_statistics, _parsed_counts(text))
 
-    counts = let(matched, counts_from)
-    return F.when(F.col(http_status) == HTTP_OK, counts)
+    return F.when(F.col(http_status) == HTTP_OK, let(matched, counts))

@@ -34,7 +34,7 @@ def connected_components(
         links, n_links = store_step(distinct_links(links))
 
     # Follow the merges from the last, smallest one back to the first.
-    labels = links.toDF("node", "component")
+    labels = merges.pop() if merges else links
     for leaders in reversed(merges):
         followed = lookup(leaders, labels.toDF("leader", "component"), "leader")
         labels = followed.select("node", F.coalesce("component", "leader").alias("component"))

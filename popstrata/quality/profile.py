@@ -3,7 +3,7 @@
 The functions take datasets by name, with missing values already null, and profile them all in one plan.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from popstrata.operators.dedup import fingerprints
 from popstrata.operators.quantiles import exact_quantiles
 from popstrata.operators.ranking import top, top_per_group
 from popstrata.schemas import data_columns, data_fields
-from popstrata.session import cut_lineage
+from popstrata.session import cut_lineage, store_step
 from popstrata.sources.extracts import literal_table, read_dataset, read_datasets
 
 Datasets = Mapping[str, DataFrame]
@@ -121,7 +121,7 @@ def first_repeats(datasets: Datasets, n: int = N_EXAMPLES) -> DataFrame:
     records = cut_lineage(
         union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
     )
-    repeated = (
+    repeated, _ = store_step(
         records.groupBy("dataset", "fingerprint")
         .agg(F.min("line_no").alias("first_line_no"), (F.count("*") - 1).alias("n_repeats"))
         .where(F.col("n_repeats") > 0)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from popstrata import star
 from popstrata.catalogue import Catalogue
-from popstrata.functions.dates import valid_year
 from popstrata.functions.names import normal_form
 from popstrata.functions.numbers import ratio
 from popstrata.operators.combine import lookup

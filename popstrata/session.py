@@ -83,10 +83,10 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def store_step(rows: DataFrame, tally: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
-    """Write one step of an iteration; return it with the number of rows that meet the condition ``tally``.
+    """Write an intermediate result; return it as stored, with the number of rows that meet the condition ``tally``.
 
-    Loops use this rather than `cut_lineage`: a checkpoint inherits its plan's size estimate, which
-    self-joins multiply at every step, whereas a written table has its true size.
+    Use this rather than `cut_lineage` where later joins depend on the result's size: a checkpoint inherits
+    its plan's estimate, which self-joins multiply at every step, whereas a written table has its true size.
     """
     path = path or work_folder(rows.sparkSession, "step")
     observation = Observation()

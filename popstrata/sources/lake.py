@@ -1,5 +1,6 @@
 """Where the layers lie, and their typed tables."""
 
+import logging
 from dataclasses import asdict, dataclass, fields
 from typing import Self
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from popstrata.session import work_folder
 from popstrata.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 LAYERS = ("bronze", "silver", "gold")
 LOCATIONS = (*LAYERS, "audit")
 SETTINGS_PREFIX = "spark.popstrata.lake."
@@ -64,6 +67,7 @@ class Lake:
         path = self.path(layer, name)
         options = _WRITE_OPTIONS.get(self.table_format, {})
         rows.write.format(self.table_format).options(**options).mode("overwrite").save(path)
+        log.info("Wrote %s.", path)
         return self._load(rows.sparkSession, path, rows.schema)
 
     def read_table(self, spark: SparkSession, layer: str, name: str, declared: StructType | None = None) -> DataFrame:

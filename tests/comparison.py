@@ -20,10 +20,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def _fetched(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, with timestamps in UTC."""
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return list(zip(*(column.to_pylist() for column in _fetched(table).columns), strict=True))
 
 
 def layer_rows(data_dir: str, statement: str) -> list[tuple]:
@@ -55,8 +58,8 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, data_dir: str, statement: str) -> None:
     """The same columns, types and rows as a complete SQL statement."""
-    found, wanted = actual.toArrow(), run_sql(data_dir, statement)
+    found, wanted = _fetched(actual), run_sql(data_dir, statement)
     assert _columns(found) == _columns(wanted), f"found {_columns(found)}, expected {_columns(wanted)}"
     assert_rows(found, rows_of(wanted))

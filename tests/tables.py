@@ -158,8 +158,9 @@ def _responses(rng: random.Random) -> list[dict]:
     for place, key in enumerate(_KEYS[:6]):
         rows.append(response(100 + place, key, body(view=5000 * place, like=3**place * place), hours=2300))
         rows.append(response(place, key, None, hours=2300, status=500))
-    # The last call to this key fails, after many good ones.
-    rows.append(response(200, "k7", None, hours=2300, status=502))
+    # The last call to this key fails, just after a good one.
+    rows.append(response(200, "k7", body(view=800, like=9), hours=2299))
+    rows.append(response(201, "k7", None, hours=2300, status=502))
     for row in rng.sample(rows, 40):
         row["landed_at"] += timedelta(days=20)
     return rng.sample(rows + rows[:25], len(rows) + 25)

@@ -1,5 +1,7 @@
 """Every result that has a SQL definition equals it."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from popstrata.definitions import defined_results, definition
@@ -8,10 +10,24 @@ from tests.comparison import assert_matches_sql
 
 # These rest on the most rules, so they are compared on the sample too.
 CORE_RESULTS = ("gold_fact_table", "gold_dim_videos", "parse_stats_responses", "dashboard_cube", "daily_view_gains")
+STREAMS = [name for name in defined_results() if name.startswith("stream_")]
+
+
+@pytest.fixture(scope="module")
+def batch_results(request, spark, awkward_dir) -> dict[str, Future]:
+    """The results that the selected tests need. Jobs on tiny tables mostly wait, so several run at once."""
+    names = [test.callspec.params["name"] for test in request.session.items if "batch_results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, awkward_dir).toArrow(), queries()[name]) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in defined_results() if name not in STREAMS])
+def test_batch_jobs_on_awkward_tables(batch_results, awkward_dir, name):
+    assert_matches_sql(batch_results[name].result(), awkward_dir, definition(name))
 
 
-@pytest.mark.parametrize("name", defined_results())
-def test_on_awkward_tables(spark, awkward_dir, name):
+@pytest.mark.parametrize("name", STREAMS)
+def test_streams_on_awkward_tables(spark, awkward_dir, name):
     assert_matches_sql(queries()[name](spark, awkward_dir), awkward_dir, definition(name))
 
 

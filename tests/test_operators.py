@@ -14,6 +14,7 @@ from popstrata.operators.dedup import first_copies
 from popstrata.operators.graph import connected_components, tree_roots
 from popstrata.operators.ids import with_dense_id
 from popstrata.operators.ordered import OrderedGroups, count_before, max_before, min_after, sum_before
+from popstrata.operators.partners import page_rank
 from popstrata.operators.quantiles import exact_quantiles, lower_median
 from popstrata.operators.typos import one_edit_matches
 from popstrata.session import session_settings
@@ -107,6 +108,14 @@ def test_roots_of_deep_trees_and_loops(spark):
     assert_rows(found, [(node, *brute_force.root_and_depth(node, parents)) for node in parents])
 
 
+def test_whole_teams_rank_as_their_pairs_would(spark):
+    teams = ["ab", "ab", "ac", "adef", "gh"]
+    rows = [(number, member, len(team), 1) for number, team in enumerate(teams) for member in team]
+    memberships = literal_table(spark, rows, "team int, member string, size int, weight int")
+    expected = brute_force.page_rank(brute_force.ties(teams), iterations=5)
+    assert_rows(page_rank(memberships, iterations=5, damping=0.85), expected.items())
+
+
 def test_every_name_one_edit_away_is_found_once(spark):
     rng = random.Random(4)
     words = {"".join(rng.choices("ab🌟", k=rng.randint(4, 6))) for _ in range(400)}

@@ -126,7 +126,9 @@ def test_hidden_counts_differ_from_failed_calls(spark):
         ' {"items": [{"statistics": {"likeCount": 3, "other": [{}]}}, 5, {"statistics": 1}]}\n': (0, 3, 0),
         '{"items":[{"\\u0073tatistics":{"viewCount":"\\u0031"}}]}': (1, 0, 0),
         **dict.fromkeys(body(view=count) for count in ("", "1.2K", "7.0", "-1", " 1", "1\n", "٣", 10**15)),
-        **dict.fromkeys(f'{{"items":[{{"statistics":{{"viewCount":{n}}}}}]}}' for n in ("null", "7.0", "1e2", "07", "[1]")),
+        **dict.fromkeys(
+            f'{{"items":[{{"statistics":{{"viewCount":{n}}}}}]}}' for n in ("null", "7.0", "1e2", "07", "[1]")
+        ),
         **dict.fromkeys(f'{{"items":{items}}}' for items in ("[]", "[{}]", "[null]", '[{"statistics":[]}]', "null")),
         **dict.fromkeys([body(view=1)[:-1], body(view=1) + "x", f"[{body(view=1)}]", body(view=1).replace('"', "'")]),
         '{"items":{"statistics":{}}}': None,
