@@ -13,8 +13,9 @@ from popstrata.sources.lake import Lake
 # Retries can share an instant, so the call's id decides between them.
 CALL_ORDER = ("fetched_at", "response_id")
 
-# The Bronze table in which this library's own calls land. It has the columns of ``stats_responses``.
-ANSWERS = "stats_answers"
+# The Bronze table in which this library's own calls land. It has the name and the columns of the source
+# table, so Bronze can be the landing folder of the streaming jobs.
+ANSWERS = "stats_responses"
 _ANSWER_SCHEMA = (
     "response_id bigint, video_key string, fetched_at timestamp, landed_at timestamp, http_status int, "
     "body string, error string, call_id string, allowance_day date"

@@ -18,14 +18,17 @@ def backfill(job: StreamJob, data_dir: str, n_deliveries: int = 3, deliveries_pe
 
     Rows are dealt out by hash, which evens out the batches and is safe because no job depends on order.
     Between runs the stream is stopped and resumed, so its saved progress is proven before it goes live.
+    A backfill that was interrupted goes on where it stopped.
     """
     spark, landing = job.spark, job.lake.path("bronze", f"landing/{job.name}")
     waiting = Location(spark, job.lake.path("bronze", f"backfill/{job.name}"))
 
     def deal_out(table: str) -> None:
+        if (waiting / table / "_SUCCESS").exists():
+            return
         rows = read_source(spark, data_dir, table)
-        delivery = F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((waiting / table).uri)
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(rows.columns[0]), F.lit(n_deliveries)))
+        dealt.write.parquet((waiting / table).uri, mode="overwrite", partitionBy="delivery")
 
     def deliver(number: int) -> None:
         for table in job.inputs:

@@ -22,22 +22,24 @@ class FileIngest(StreamJob):
 
     name = "file_ingest"
     inputs = ("stored_files",)
+    # Batch numbers belong to one stream, so a variant of this job needs tables of its own.
+    table_prefix = ""
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
         self.records = BatchTable(
             spark,
-            lake.path("silver", f"{self.name}_records"),
+            lake.path("silver", f"{self.table_prefix}ingested_records"),
             "file_id bigint, file_name string, table_name string, record_no bigint, record map<string, string>",
         )
         self.quarantine = BatchTable(
             spark,
-            lake.path("audit", f"{self.name}_quarantine"),
+            lake.path("audit", f"{self.table_prefix}quarantined_files"),
             "file_id bigint, container string, file_name string, reason string",
         )
         self._ledger = BatchTable(
             spark,
-            lake.path("audit", f"{self.name}_ledger"),
+            lake.path("audit", f"{self.table_prefix}ingest_ledger"),
             "table_name string, landing_day date, n_accepted bigint, n_rejected bigint, n_records bigint",
         )
 
@@ -71,6 +73,7 @@ class CsvFolderIngest(FileIngest):
     """`FileIngest` for CSV files that arrive in the landing folder as they are. Each must appear there whole."""
 
     name = "csv_folder"
+    table_prefix = "csv_folder_"
 
     def watch(self, landing: Location, table: str) -> DataFrame:
         landing.make_folder()

@@ -16,6 +16,7 @@ from popstrata.plans.fetch import ServiceLimits, fetch_outcomes, fetch_stats, ha
 from popstrata.sources.extracts import literal_table
 from popstrata.sources.responses import landed_answers
 from popstrata.sources.stats_service import Answer, HttpStatsClient, bodies_per_key
+from popstrata.streaming.statistics import FetchHealth
 from tests.comparison import assert_rows, rows_of
 from tests.tables import link
 
@@ -66,6 +67,13 @@ def test_a_refusal_ends_the_day_and_a_failing_key_is_given_up(spark, lake):
     assert n_asked == [1, 0, 3, 1, 0]
 
 
+def test_a_stream_can_follow_the_landed_answers(spark, lake):
+    fetch_stats(videos_of(spark, "a", "b", "bad", "gone"), lake, service(["bad"]), connections=1)
+    health = FetchHealth(spark, lake)
+    health.catch_up(lake.bronze, state_partitions=1)
+    assert_rows(health.result().groupBy().sum("n_calls", "n_timeouts", "n_bad_bodies", "n_usable"), [(4, 1, 1, 2)])
+
+
 def test_calls_are_spaced(spark, lake):
     limits = ServiceLimits(calls_per_second=20, keys_per_call=1, connections=1)
     harvest_day(videos_of(spark, *"abcd"), lake, service(), limits, DAY, DAY)

@@ -97,6 +97,14 @@ def test_totals_survive_a_stop_between_their_two_tables(spark, tmp_path, lake, m
     assert_rows(job.result(), [("nova", 2, 65, 2)])
 
 
+def test_an_interrupted_backfill_goes_on_where_it_stopped(spark, awkward_dir, lake, monkeypatch):
+    stop_before_merging(monkeypatch, "fetch_health", load_no=2)
+    with pytest.raises(Exception, match="Stopped by the test"):
+        statistics.stream_fetch_health(spark, awkward_dir, lake)
+    hours = statistics.stream_fetch_health(spark, awkward_dir, lake)
+    assert_matches_sql(hours, awkward_dir, definition("stream_fetch_health"))
+
+
 def test_a_batch_that_is_run_again_adds_its_records_once(spark, tmp_path, lake, monkeypatch):
     job = ingest.SilverVideos(spark, lake)
     land(job, tmp_path, music_videos=records({"artist": "a", "duration_s": 0.0}))
