@@ -6,14 +6,20 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# The input of one batch of a stream, and so the most that a restart has to redo.
+MAX_BATCH_BYTES = 256 << 30
+
 
 class MissingInputError(FileNotFoundError):
     """A job needs data that no earlier job has stored."""
 
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of arriving files. By default, Spark would pass over one that is a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader of arriving files that takes every file, and a long backlog in several batches.
+
+    By default, Spark would pass over a file that is a week older than the newest.
+    """
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=MAX_BATCH_BYTES)
 
 
 class Location:

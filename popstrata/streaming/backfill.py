@@ -14,9 +14,9 @@ _BYTES_PER_STATE_PARTITION = 1 << 30
 
 
 def backfill(job: StreamJob, data_dir: str, n_deliveries: int = 3, deliveries_per_run: int = 2) -> DataFrame:
-    """Deliver the job's whole inputs as several batches, and return its result.
+    """Deliver the job's whole inputs in several parts, and return its result.
 
-    Rows are dealt out by hash, which evens out the batches and is safe because no job depends on order.
+    Rows are dealt out by hash, which evens out the parts and is safe because no job depends on order.
     Between runs the stream is stopped and resumed, so its saved progress is proven before it goes live.
     A backfill that was interrupted goes on where it stopped.
     """
