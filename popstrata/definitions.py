@@ -6,12 +6,14 @@ and the common table expressions of ``layers.sql``.
 
 from importlib.resources import files
 
+from popstrata.registry import PACKAGES
+
 _PACKAGE = files("popstrata")
 _STATEMENTS = {
     statement.name.removesuffix(".sql"): statement
-    for package in _PACKAGE.iterdir()
-    if (package / "sql").is_dir()
-    for statement in (package / "sql").iterdir()
+    for package in PACKAGES
+    if (_PACKAGE / package / "sql").is_dir()
+    for statement in (_PACKAGE / package / "sql").iterdir()
 }
 
 

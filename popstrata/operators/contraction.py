@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+def smallest_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
     """For nodes numbered from 0 and two rows of link ends, the smallest number connected to each node."""
     labels = np.arange(n_nodes)
     while (ends[0] != ends[1]).any():
@@ -31,7 +31,7 @@ def _elect(links: pa.RecordBatch) -> pa.RecordBatch:
     draws = np.empty(len(nodes), np.int64)
     draws[ends] = np.concatenate([links["node_draw"], links["neighbour_draw"]])
     by_draw = np.argsort(draws)
-    leaders = by_draw[_smallest_connected(np.argsort(by_draw)[ends].reshape(2, -1), len(nodes))]
+    leaders = by_draw[smallest_connected(np.argsort(by_draw)[ends].reshape(2, -1), len(nodes))]
     return pa.record_batch({"node": nodes.take(by_draw), "leader": nodes.take(leaders), "draw": draws[leaders]})
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from popstrata.operators.combine import lookup
 from popstrata.operators.contraction import elect_leaders
-from popstrata.session import store_step
+from popstrata.session import scratch_folder, store_step, stored
 
 LINKS_PER_TASK = 250_000
 
@@ -24,20 +24,22 @@ def connected_components(
     Randomised contraction (Bögeholz, Brand and Todor, 2020): nodes are merged into leaders until no link is
     left. The graph shrinks by a constant factor per step, so even a chain takes logarithmically many.
     """
-    links, n_links = store_step(distinct_links(links))
-    merges = []
-    while n_links:
-        leaders, _ = store_step(elect_leaders(links, n_links, len(merges), links_per_task))
-        merges.append(leaders)
-        for _ in ("one end", "the other end"):
-            links = lookup(links, leaders, "node").selectExpr("neighbour AS node", "leader AS neighbour")
-        links, n_links = store_step(distinct_links(links))
+    with scratch_folder(nodes.sparkSession, "components") as scratch:
+        links, n_links = store_step(distinct_links(links), path=f"{scratch}/links")
+        merges = []
+        while n_links:
+            step = len(merges)
+            merges.append(stored(elect_leaders(links, n_links, step, links_per_task), f"{scratch}/leaders-{step}"))
+            for _ in ("one end", "the other end"):
+                links = lookup(links, merges[-1], "node").selectExpr("neighbour AS node", "leader AS neighbour")
+            links, n_links = store_step(distinct_links(links), path=f"{scratch}/links-{step}")
 
-    # Follow the merges from the last, smallest one back to the first.
-    labels = merges.pop() if merges else links
-    for leaders in reversed(merges):
-        followed = lookup(leaders, labels.toDF("leader", "component"), "leader")
-        labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        # Follow the merges from the last, smallest one back to the first.
+        labels = merges.pop() if merges else links
+        for leaders in reversed(merges):
+            followed = lookup(leaders, labels.toDF("leader", "component"), "leader")
+            labels = followed.select("node", F.coalesce("component", "leader").alias("component"))
+        labels = stored(labels)
     labelled = nodes.join(labels.toDF(key, "component"), key, "left")
     return labelled.withColumn("component", F.coalesce("component", key))
 
@@ -49,21 +51,22 @@ def tree_roots(parents: DataFrame) -> DataFrame:
     ancestor, which doubles the reach. Once a step finds no further root, only loops are left.
     """
     is_root = F.col("parent").isNull()
-    paths, n_open = store_step(
-        parents.select(
-            "node",
-            F.coalesce("parent", "node").alias("ancestor"),
-            (~is_root).cast("bigint").alias("depth"),
-            is_root.alias("at_root"),
-        ),
-        tally="NOT at_root",
+    paths = parents.select(
+        "node",
+        F.coalesce("parent", "node").alias("ancestor"),
+        (~is_root).cast("bigint").alias("depth"),
+        is_root.alias("at_root"),
     )
-    n_open_before = None
-    while n_open not in (0, n_open_before):
-        onward = paths.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
-        jumped = lookup(paths.where("NOT at_root"), onward, "ancestor").selectExpr(
-            "node", "next_ancestor AS ancestor", "depth + next_depth AS depth", "next_at_root AS at_root"
+    with scratch_folder(parents.sparkSession, "roots") as scratch:
+        paths, n_open = store_step(paths, "NOT at_root", f"{scratch}/start")
+        n_open_before = None
+        while n_open not in (0, n_open_before):
+            onward = paths.toDF("ancestor", "next_ancestor", "next_depth", "next_at_root")
+            jumped = lookup(paths.where("NOT at_root"), onward, "ancestor").selectExpr(
+                "node", "next_ancestor AS ancestor", "depth + next_depth AS depth", "next_at_root AS at_root"
+            )
+            n_open_before = n_open
+            paths, n_open = store_step(paths.where("at_root").unionByName(jumped), "NOT at_root", f"{scratch}/{n_open}")
+        return stored(
+            paths.selectExpr("node", "IF(at_root, ancestor, NULL) AS root", "IF(at_root, depth, NULL) AS depth")
         )
-        n_open_before = n_open
-        paths, n_open = store_step(paths.where("at_root").unionByName(jumped), tally="NOT at_root")
-    return paths.selectExpr("node", "IF(at_root, ancestor, NULL) AS root", "IF(at_root, depth, NULL) AS depth")

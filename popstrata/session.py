@@ -82,16 +82,23 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def store_step(rows: DataFrame, tally: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
-    """Write an intermediate result; return it as stored, with the number of rows that meet the condition ``tally``.
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write an intermediate result and return it as stored.
 
     Use this rather than `cut_lineage` where later joins depend on the result's size: a checkpoint inherits
     its plan's estimate, which self-joins multiply at every step, whereas a written table has its true size.
+    Give a ``path`` in a `scratch_folder` unless the caller's own result reads the table.
     """
     path = path or work_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def store_step(rows: DataFrame, tally: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
+    """Like `stored`, with the number of rows that meet the condition ``tally``."""
     observation = Observation()
-    rows.observe(observation, F.count_if(F.expr(tally)).alias("n")).write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get["n"]
+    table = stored(rows.observe(observation, F.count_if(F.expr(tally)).alias("n")), path)
+    return table, observation.get["n"]
 
 
 @contextmanager

@@ -46,6 +46,10 @@ class Location:
         """The location's path from the root of its file system."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def qualified_uri(self) -> str:
+        """The location with its scheme, independent of any working folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def n_bytes(self) -> int:
         """The size of the file, or of all that the folder holds."""
         return self._files.getContentSummary(self._path).getLength()
