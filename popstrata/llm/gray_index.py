@@ -1,6 +1,6 @@
 """A hierarchical index over one page of 64-bit fingerprints in Gray order (after Tang et al., EDBT 2015).
 
-Neighbours in Gray order share most of their leading bits. Each node covers a few consecutive nodes of the level
+Neighbours in Gray order share most of their leading bits. Each node covers consecutive nodes of the level
 below, and holds the ``mask`` of the bits that all its fingerprints share with their ``pattern``. A child's mask
 contains its parent's, so differences between two branches only accumulate on the way down: once they exceed the
 distance sought, no fingerprint of one branch can be near any of the other.
@@ -12,9 +12,9 @@ import numpy as np
 
 from popstrata.operators.contraction import smallest_connected
 
-FAN_OUT = 4
+FAN_OUT = 2
 # Pairs of nodes are expanded depth first in portions of this size, which bounds the memory of a search.
-_PORTION = 1 << 12
+_PORTION = 1 << 13
 
 
 class Level(NamedTuple):

@@ -11,6 +11,7 @@ _N_STEPS = 1500
 _BATCH_ROWS = 256
 _LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 1e-3
+_MAX_DEVIATIONS = 3
 _TEMPERATURES = np.geomspace(1 / 4, 16, 121)
 
 
@@ -18,6 +19,11 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
+def _standardised(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) -> np.ndarray:
+    """Outliers are clipped, lest a freak value in one feature outvote all the others."""
+    return np.clip((features - centre) / spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+
+
 @dataclass(frozen=True)
 class Network:
     """Standardised features, one rectified hidden layer, and a logit that is divided by the ``temperature``."""
@@ -28,7 +34,7 @@ class Network:
     temperature: float = 1.0
 
     def logits(self, features: np.ndarray) -> np.ndarray:
-        return _forward(self.weights, (features - self.centre) / self.spread)[1]
+        return _forward(self.weights, _standardised(features, self.centre, self.spread))[1]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
         return _sigmoid(self.logits(features) / self.temperature)
@@ -65,12 +71,13 @@ def _train(features: np.ndarray, labels: np.ndarray, seed: int) -> Network:
         return Network(np.zeros(n_features), np.ones(n_features), weights)
 
     centre, spread = features.mean(axis=0, dtype=float), np.maximum(features.std(axis=0, dtype=float), 1e-3)
-    inputs = (features - centre) / spread
+    inputs = _standardised(features, centre, spread)
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
     for step in range(1, _N_STEPS + 1):
         batch = random.integers(len(labels), size=min(_BATCH_ROWS, len(labels)))
         rate = _LEARNING_RATE * (1 - step / _N_STEPS) * np.sqrt(1 - 0.999**step) / (1 - 0.9**step)
-        for weight, gradient, (mean, square) in zip(weights, _gradients(weights, inputs[batch], labels[batch]), moments):
+        gradients = _gradients(weights, inputs[batch], labels[batch])
+        for weight, gradient, (mean, square) in zip(weights, gradients, moments):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             weight -= rate * mean / (np.sqrt(square) + 1e-8)

@@ -23,7 +23,9 @@ N_DIMENSIONS = 64
 N_NONZERO = 4
 # The distances in words over which `pool` measures how alike a text's words are.
 LAGS = (1, 2)
-N_FEATURES = N_DIMENSIONS + len(LAGS) + 2
+N_FEATURES = N_DIMENSIONS + 2 * len(LAGS) + 2
+# Means are taken as if a text had so many more words of zero vectors, since a few words are weak evidence.
+PRIOR_WORDS = 8
 
 _WORD = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 _N_SLABS = 1 << 10
@@ -120,17 +122,17 @@ def word_vectors(documents: DataFrame, seed: int) -> np.ndarray:
 def pool(text: bytes, vectors: np.ndarray) -> np.ndarray:
     """The `N_FEATURES` of a text, from the vectors of all its words; zeros if it has none.
 
-    They are the mean vector, the mean cosine of words at each of the `LAGS` and the length of the mean, which
-    both rise with repetition, and the logarithm of the number of words.
+    They are the mean vector; the mean cosine of words at each of the `LAGS`, and that of its eighth power, which
+    is near 0 unless the two are alike; the length of the mean vector; and the logarithm of the number of words.
     """
-    total, likeness, n_words = np.zeros(N_DIMENSIONS), np.zeros(len(LAGS)), 0
+    total, likeness, n_words = np.zeros(N_DIMENSIONS), np.zeros((len(LAGS), 2)), 0
     for rows, n_repeated in _word_rows(text, overlap=max(LAGS)):
         words = vectors.take(rows, axis=0)
-        total += np.ones(len(rows) - n_repeated, np.float32) @ words[n_repeated:]
+        total += np.einsum("wd->d", words[n_repeated:])
         n_words += len(rows) - n_repeated
         for place, lag in enumerate(LAGS):
             first = max(n_repeated, lag)
-            likeness[place] += np.vdot(words[first:], words[first - lag : -lag])
-    mean = total / max(n_words, 1)
-    summary = [np.linalg.norm(mean), np.log1p(n_words)]
-    return np.concatenate([mean, likeness / max(n_words, 1), summary], dtype=np.float32)
+            cosines = np.einsum("wd,wd->w", words[first:], words[first - lag : -lag])
+            likeness[place] += cosines.sum(), np.square(np.square(np.square(cosines, dtype=float))).sum()
+    mean, likeness = total / (n_words + PRIOR_WORDS), likeness / (n_words + PRIOR_WORDS)
+    return np.concatenate([mean, likeness.ravel(), [np.linalg.norm(mean), np.log1p(n_words)]], dtype=np.float32)
