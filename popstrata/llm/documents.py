@@ -9,6 +9,8 @@ A corpus is any table with ``doc_id`` and ``text``. These rules hold for every o
 - Other columns are never read, whatever their names. Reports leave them out and filters pass them on unchanged.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +48,13 @@ def seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("is_nameless"), "doc_id", "row_no")
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``is_suspect``: true for each row whose `KEY` is among ``keys``, and for few others.
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str] = tuple(KEY)) -> DataFrame:
+    """Add ``is_suspect``: true for each row that agrees with one of ``keys`` in ``on``, and for few others.
 
     The test is a broadcast bitmap of bounded size, so ``rows`` aren't shuffled. Only the suspects need an
     exact join afterwards; a crowded bitmap merely yields more of them.
     """
-    place = F.pmod(F.xxhash64(*KEY), F.lit(64 * SIEVE_WORDS))
+    place = F.pmod(F.xxhash64(*on), F.lit(64 * SIEVE_WORDS))
     word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
     sieve = keys.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
     probed = rows.join(F.broadcast(sieve), word == F.col("sieve_word"), "left")

@@ -3,7 +3,8 @@
 The index is partitioned by document, so building it needs no shuffle: each task writes the postings of its own
 texts, grouped by term. A search subtracts a term's offset in the phrase from its positions, which turns the
 postings of all its terms into lists of possible starts. The lists of the rarest terms are intersected first, and
-the long lists of common terms are consulted only for the documents that are left.
+the long lists of common terms are consulted only at the places that are left. Each posting also holds one byte of
+the next word's hash, by which an exact search discards most of a list in the task that reads it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,25 +15,35 @@ from popstrata.llm.text import ascii_lower
 from popstrata.operators.combine import lookup
 from popstrata.session import scratch_folder, stored, work_folder
 
-POSTINGS = "term string, doc_id bigint, text_hash bigint, position int"
+POSTINGS = "term string, doc_id bigint, text_hash bigint, position int, follower smallint"
 
 # So many of a phrase's rarest terms propose its candidates.
 N_RARE_TERMS = 3
 # Search terms up to this size are broadcast to the postings. Beyond it, the postings are shuffled to them.
 MAX_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 64
+_N_FOLLOWER_CODES = 256
 
-# After lower-casing: digits, a to z, and everything beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java matches a class of listed characters by table, which is faster than one of ranges.
+_SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 def terms_of(text: Column) -> Column:
     """The words of a text in order, with A to Z lower-cased. Any other ASCII character but a digit separates them."""
-    return F.regexp_extract_all(ascii_lower(text), F.lit(_TERM), 0)
+    return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
+
+
+def _with_followers(terms: str) -> Column:
+    """Each ``term`` of an array column with the ``next``; that of the last is null."""
+    return F.arrays_zip(F.col(terms).alias("term"), F.slice(terms, 2, F.size(terms)).alias("next"))
+
+
+def _follower_code(term: str) -> Column:
+    return F.pmod(F.hash(term), F.lit(_N_FOLLOWER_CODES)).cast("smallint")
 
 
 class PositionalIndex:
-    """The stored postings of a corpus: ``term``, the document's `KEY`, and ``position`` from 0.
+    """The stored postings of a corpus: ``term``, the document's `KEY`, ``position`` from 0, and ``follower``.
 
     After the last word of each row comes one posting with a null term, so the index also knows every row's length.
     """
@@ -48,9 +59,10 @@ class PositionalIndex:
         terms = F.concat(terms_of(whole_text()), F.array(F.lit(None).cast("string")))
         rows = keyed(documents, terms.alias("terms"))
         # An outer generator keeps Spark from splitting the texts a second time, as a filter on their length.
-        postings = rows.select(*KEY, F.posexplode_outer("terms").alias("position", "term"))
+        words = rows.select(*KEY, F.posexplode_outer(_with_followers("terms")).alias("position", "word"))
+        postings = words.select("word.term", *KEY, "position", _follower_code("word.next").alias("follower"))
         # Sorting by a number brings a term's postings together at a fraction of the cost of comparing texts.
-        postings.select("term", *KEY, "position").sortWithinPartitions(F.hash("term")).write.parquet(path)
+        postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
         return cls(documents.sparkSession, path)
 
     def lengths(self) -> DataFrame:
@@ -66,17 +78,19 @@ class PositionalIndex:
         ``slack``, once for repeated rows. A phrase without terms occurs nowhere.
         """
         delays = F.explode(F.sequence(F.lit(0), F.lit(slop)))
-        wanted = phrases.select(
-            "phrase_id", F.size("terms").alias("n_terms"), F.posexplode("terms").alias("offset", "term")
+        words = phrases.select(
+            "phrase_id", F.size("terms").alias("n_terms"), F.posexplode(_with_followers("terms")).alias("offset", "word")
         )
+        follower = F.when(F.col("word.next").isNotNull() & F.lit(slop == 0), _follower_code("word.next"))
+        wanted = words.withColumns({"term": F.col("word.term"), "wanted_follower": follower}).drop("word")
         with scratch_folder(phrases.sparkSession, "search") as scratch:
             wanted = stored(wanted, f"{scratch}/wanted")
             vocabulary = self._stored_terms(wanted.select("term").distinct(), f"{scratch}/vocabulary")
             relevant = self.postings.join(vocabulary, "term", "left_semi")
             rare = self._stored_terms(_rarest_terms(wanted, relevant), f"{scratch}/rare")
             candidates = stored(_intersect(self.postings.join(rare, "term"), delays), f"{scratch}/candidates")
-            nearby = sift(relevant, candidates).where("is_suspect").drop("is_suspect")
-            return stored(_complete(candidates.join(wanted, "phrase_id"), nearby, delays))
+            places = candidates.join(wanted, "phrase_id").withColumn("delay", delays)
+            return stored(_complete(places.withColumn("position", F.expr("start + offset + delay")), relevant))
 
     def _stored_terms(self, terms: DataFrame, path: str) -> DataFrame:
         """Store a table of terms, and mark it for broadcast if it measures as small."""
@@ -88,23 +102,25 @@ class PositionalIndex:
 def _rarest_terms(wanted: DataFrame, postings: DataFrame) -> DataFrame:
     """The rarest terms of each phrase, unless one of its terms is nowhere in the corpus."""
     counted = lookup(wanted, postings.groupBy("term").count(), "term")
-    by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
+    n_expected = F.expr(f"count / IF(wanted_follower IS NULL, 1, {_N_FOLLOWER_CODES})")
+    by_rarity = Window.partitionBy("phrase_id").orderBy(n_expected.asc_nulls_first(), "offset")
     ranked = counted.withColumns({"rank": F.row_number().over(by_rarity), "least": F.first("count").over(by_rarity)})
-    return ranked.where(F.col("least").isNotNull() & (F.col("rank") <= N_RARE_TERMS)).select(wanted.columns)
+    return ranked.where(F.col("least").isNotNull() & (F.col("rank") <= N_RARE_TERMS)).select(*wanted.columns, "rank")
 
 
 def _intersect(rare_postings: DataFrame, delays: Column) -> DataFrame:
     """The starts on which the offset-adjusted lists of all of a phrase's rare terms agree."""
-    starts = rare_postings.withColumn("delay", delays).withColumn("start", F.expr("position - offset - delay"))
+    plausible = rare_postings.where("wanted_follower IS NULL OR wanted_follower = follower")
+    starts = plausible.withColumn("delay", delays).withColumn("start", F.expr("position - offset - delay"))
     agreed = starts.where("start >= 0").groupBy(*KEY, "phrase_id", "n_terms", "start")
-    votes = agreed.agg(F.count_distinct("offset").alias("n_lists"))
+    votes = agreed.agg(F.expr("bit_count(bit_or(shiftleft(1, rank))) AS n_lists"))
     return votes.where(F.col("n_lists") == F.least("n_terms", F.lit(N_RARE_TERMS))).select(*KEY, "phrase_id", "start")
 
 
-def _complete(candidate_terms: DataFrame, postings: DataFrame, delays: Column) -> DataFrame:
-    """The candidates for which ``postings`` hold every term in its place."""
-    places = candidate_terms.withColumn("delay", delays).withColumn("position", F.expr("start + offset + delay"))
-    present = lookup(places, postings, [*KEY, "position", "term"], "left_semi")
+def _complete(places: DataFrame, postings: DataFrame) -> DataFrame:
+    """The candidates for which ``postings`` hold every term in one of the ``places`` allowed for it."""
+    nearby = sift(postings, places, [*KEY, "position"]).where("is_suspect")
+    present = lookup(places, nearby, [*KEY, "position", "term"], "left_semi")
     occurrence = [*KEY, "phrase_id", "start", "n_terms"]
     nearest = present.groupBy(*occurrence, "offset").agg(F.min("delay").alias("delay"))
     matches = nearest.groupBy(occurrence).agg(
