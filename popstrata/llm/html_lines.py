@@ -46,6 +46,8 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_WORDS = frozenset({"has", "no", "with", "without"})
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
 _NOT_SHOWN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A reference far beyond Unicode. The standard library raises on one with thousands of digits.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{100,};?")
 _FEED_CHARS = 1 << 20
 
 
@@ -164,7 +166,7 @@ class _LineReader(HTMLParser):
 
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's non-empty lines, and its blocks with each parent before its children; the first is the page itself."""
-    reader = _LineReader()
+    reader, html = _LineReader(), _ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)
     for start in range(0, len(html), _FEED_CHARS):
         reader.feed(html[start : start + _FEED_CHARS])
     reader.close()
