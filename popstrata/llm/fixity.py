@@ -175,9 +175,9 @@ def _findings(records: DataFrame, replicas: list[str]) -> DataFrame:
     """Elect the trusted version at each address of ``records``, and report the replicas that hold another."""
     everywhere = records.select(ADDRESS).distinct().withColumn("replica", F.explode(F.lit(replicas)))
     # A replica that has no record at an address holds the version with a null digest.
-    held = everywhere.join(records, [*ADDRESS, "replica"], "left").withColumn(
-        "standing", F.struct(F.coalesce("is_sound", F.lit(True)), F.count("*").over(Window.partitionBy(*ADDRESS, "digest")))
-    )
+    n_holders = F.count("*").over(Window.partitionBy(*ADDRESS, "digest"))
+    standing = F.struct(F.coalesce("is_sound", F.lit(True)), n_holders)
+    held = everywhere.join(records, [*ADDRESS, "replica"], "left").withColumn("standing", standing)
     leading = held.withColumn("best", F.max("standing").over(Window.partitionBy(ADDRESS))).where("standing = best")
     version = F.struct("replica", "digest", "length", "record_id", "target_uri")
     elected = leading.groupBy(ADDRESS).agg(

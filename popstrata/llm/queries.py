@@ -46,7 +46,8 @@ def is_held_out() -> Column:
 
 def fitted_classifier(documents: DataFrame, data_dir: str) -> QualityClassifier:
     """The quality classifier of ``documents``, which has seen no held-out label."""
-    return QualityClassifier.fit(documents, read_table(documents.sparkSession, data_dir, "labels").where(~is_held_out()))
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return QualityClassifier.fit(documents, labels.where(~is_held_out()))
 
 
 def cycling_weights(sources: list[Source]) -> Weights:
@@ -101,10 +102,10 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     span = F.struct("start", kind_no, F.concat_ws(":", "kind", "start", "end").alias("label"))
     tallies = {f"n_{kind}": F.col("kind") == kind for kind in base_kinds}
     tallies |= {"n_live": verdict == LIVE, "n_example": verdict == EXAMPLE}
-    listings = {"base": F.when(is_base, span), "spans": span}
+    listings = {"base": F.collect_list(F.when(is_base, span)), "spans": F.collect_list(span)}
     summaries = secrets.groupBy(KEY).agg(
         *(F.count_if(condition).alias(name) for name, condition in tallies.items()),
-        *(F.array_join(F.sort_array(F.collect_list(each))["label"], ",").alias(name) for name, each in listings.items()),
+        *(F.array_join(F.sort_array(spans)["label"], ",").alias(name) for name, spans in listings.items()),
     )
     rows = lookup(keyed(documents), summaries, KEY).fillna(0, list(tallies)).fillna("", list(listings))
     base_sha256 = F.sha2("base", 256).alias("base_sha256")

@@ -8,7 +8,8 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT item_id, least(len(words), 10) AS n,
-           unnest([array_to_string(words[i:i + 9], ' ') FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
+           unnest([array_to_string(words[i:i + 9], ' ')
+                   FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
     FROM worded WHERE row_no IS NULL AND len(words) > 0
 ), passages AS (
     SELECT row_no, unnest(generate_series(1, len(words) - n + 1)) AS first, n,
