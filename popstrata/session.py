@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +38,32 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+DELTA_SETTINGS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
+
+class MissingDeltaError(RuntimeError):
+    """Delta tables were asked for, but Spark doesn't have Delta Lake."""
+
+
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None, delta: bool = False
+) -> SparkSession:
+    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies.
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("popstrata").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    With ``delta``, the session is set up for Delta Lake; `MissingDeltaError` is raised if that isn't installed.
+    """
+    settings = {"spark.app.name": "popstrata", **DEFAULT_SETTINGS, **(settings or {})}
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        settings["spark.master"] = master
+    if delta:
+        settings = DELTA_SETTINGS | settings
+        context = SparkContext.getOrCreate(SparkConf().setAll(list(settings.items())))
+        if not context._jvm.org.apache.spark.util.Utils.classIsLoadable(DELTA_SETTINGS["spark.sql.extensions"]):
+            raise MissingDeltaError("Delta Lake isn't installed. Give Spark the package io.delta:delta-spark.")
+    return SparkSession.builder.config(map=settings).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,7 +101,7 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Write an intermediate result and return it as stored.
 
     Use this rather than `cut_lineage` where later joins depend on the result's size: a checkpoint inherits
@@ -90,10 +109,17 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     Give a ``path`` in a `scratch_folder` unless the caller's own result reads the table.
     """
     path = path or work_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def stored_meanwhile(spark: SparkSession, purpose: str) -> Iterator[Callable[..., DataFrame]]:
+    """Like `stored`, for any number of tables that are removed at the end of the ``with`` block."""
+    with scratch_folder(spark, purpose) as scratch:
+        yield lambda rows, **options: stored(rows, f"{scratch}/{uuid.uuid4().hex}", **options)
+
+
 def store_step(rows: DataFrame, tally: str = "true", path: str | None = None) -> tuple[DataFrame, int]:
     """Like `stored`, with the number of rows that meet the condition ``tally``."""
     observation = Observation()

@@ -1,7 +1,9 @@
 """Bookkeeping files and folders on any file system that Spark can reach."""
 
 import json
+import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -59,6 +61,28 @@ class Location:
         found = self._files.globStatus((self / pattern)._path)
         return self / found[len(found) - 1].getPath().getName() if found else None
 
+    def entries(self) -> Iterator[tuple[str, int | None]]:
+        """The name and size of all that the folder holds, hidden or not. A folder has no size."""
+        for status in self._files.listStatus(self._path):
+            yield status.getPath().getName(), None if status.isDirectory() else status.getLen()
+
+    def walk(self) -> Iterator[tuple[str, int]]:
+        """The relative path and size of each file below the folder."""
+        for name, n_bytes in self.entries():
+            if n_bytes is None:
+                yield from ((f"{name}/{path}", size) for path, size in (self / name).walk())
+            else:
+                yield name, n_bytes
+
+    def last_byte(self) -> bytes:
+        """The end of a file that isn't empty."""
+        stream = self._files.open(self._path)
+        try:
+            stream.seek(self.n_bytes() - 1)
+            return bytes([stream.read()])
+        finally:
+            stream.close()
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
@@ -92,6 +116,11 @@ class OwnFolder(Location):
         self.name = f"{prefix}-{uuid.uuid4().hex}"
         super().__init__(parent._spark, f"{parent.uri}/{self.name}")
 
+    @staticmethod
+    def could_be_named(name: str, prefix: str) -> bool:
+        """Whether a name is of the kind that is made up for that prefix."""
+        return bool(re.fullmatch(f"{prefix}-[0-9a-f]{{32}}", name))
+
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

@@ -44,14 +44,20 @@ def lake(tmp_path) -> Lake:
     return Lake.under(str(tmp_path / "lake"))
 
 
+def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
