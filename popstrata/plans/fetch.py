@@ -26,6 +26,9 @@ STALE_AFTER_DAYS = 30
 # Why a key needs a call, most urgent first.
 REASONS = ("never", "failed", "stale")
 
+# The audit table of the keys that a harvest has given up.
+ABANDONED = "abandoned_keys"
+
 _N_DRAWS = 1 << 32
 
 
@@ -104,7 +107,7 @@ def _calls_left(answers: DataFrame, day: date, limits: ServiceLimits) -> int:
     return 0 if refused else limits.calls_per_day - spent
 
 
-def open_keys(videos: DataFrame, answers: DataFrame, limits: ServiceLimits) -> DataFrame:
+def open_keys(videos: DataFrame, answers: DataFrame) -> DataFrame:
     """The listed keys that ``answers`` leave open, with ``n_failures`` and the day they were ``last_tried``.
 
     An answer that the video doesn't exist settles a key. A refusal isn't held against it.
@@ -115,7 +118,18 @@ def open_keys(videos: DataFrame, answers: DataFrame, limits: ServiceLimits) -> D
         F.max("allowance_day").alias("last_tried"),
     )
     keys = star.listed_keys(videos).join(history, "video_key", "left").fillna(0)
-    return keys.where((F.col("n_answers") == 0) & (F.col("n_failures") < limits.attempts_per_key))
+    return keys.where(F.col("n_answers") == 0).drop("n_answers")
+
+
+def _daily_requests(keys: DataFrame, n_calls: int, limits: ServiceLimits, day: date) -> DataFrame:
+    due = keys.where((F.col("n_failures") < limits.attempts_per_key) & ~F.col("last_tried").eqNullSafe(day))
+    return (
+        with_place(due.withColumn("draw", F.xxhash64(F.lit(day), "video_key")), [], ["n_failures", "draw", "video_key"])
+        .withColumn("call_no", _batch_no("place", limits.keys_per_call))
+        .where(F.col("call_no") <= n_calls)
+        .groupBy("call_no")
+        .agg(F.array_sort(F.collect_list("video_key")).alias("video_keys"))
+    )
 
 
 def harvest_day(
@@ -124,22 +138,20 @@ def harvest_day(
     """Spend what is left of one day's allowance on the keys that have had no answer ``since`` a date.
 
     Scheduled daily, this works through a catalogue of any size. Untried keys go first, and a failed key
-    waits for a later day, on which it shares its call with other keys. Returns the keys asked for.
+    waits for a later day, on which it shares its call with other keys. Those that have used up their
+    attempts are listed in the audit table `ABANDONED`. Returns the number of keys asked for.
     """
-    answers = landed_answers(videos.sparkSession, lake)
-    n_calls = _calls_left(answers, day, limits)
-    if n_calls <= 0:
-        return 0
-    waiting = open_keys(videos, answers.where(F.col("allowance_day") >= since), limits)
-    due = waiting.where(~F.col("last_tried").eqNullSafe(day)).withColumn("draw", F.xxhash64(F.lit(day), "video_key"))
-    requests = (
-        with_place(due, [], ["n_failures", "draw", "video_key"])
-        .withColumn("call_no", _batch_no("place", limits.keys_per_call))
-        .where(F.col("call_no") <= n_calls)
-        .groupBy("call_no")
-        .agg(F.array_sort(F.collect_list("video_key")).alias("video_keys"))
-    )
-    return _land(ask_service(requests, client, limits.connections, limits.calls_per_second), lake, day)
+    spark, n_asked = videos.sparkSession, 0
+
+    def still_open() -> DataFrame:
+        return open_keys(videos, landed_answers(spark, lake).where(F.col("allowance_day") >= since))
+
+    if (n_calls := _calls_left(landed_answers(spark, lake), day, limits)) > 0:
+        requests = _daily_requests(still_open(), n_calls, limits, day)
+        calls = ask_service(requests, client, limits.connections, limits.calls_per_second, stop_at_refusal=True)
+        n_asked = _land(calls, lake, day)
+    lake.write_table(still_open().where(F.col("n_failures") >= limits.attempts_per_key), "audit", ABANDONED)
+    return n_asked
 
 
 def call_queue(

@@ -110,12 +110,16 @@ def _call(client: StatsClient, keys: Sequence[str]) -> list[dict]:
 
 
 def ask_service(
-    requests: DataFrame, client: StatsClient, connections: int, calls_per_second: float | None = None
+    requests: DataFrame,
+    client: StatsClient,
+    connections: int,
+    calls_per_second: float | None = None,
+    stop_at_refusal: bool = False,
 ) -> DataFrame:
     """Make one call per row of ``video_keys``, and return one row per key with the answer or the error.
 
-    ``connections`` tasks share the rate. A task stops at the first refusal and leaves its other keys
-    unasked. Every evaluation calls the service, so the result must be written and not used twice.
+    ``connections`` tasks share the rate. With ``stop_at_refusal``, a task that is refused leaves its other keys
+    unasked, for a later day. Every evaluation calls the service, so the result must be written and not used twice.
     """
     pause_s = connections / calls_per_second if calls_per_second else 0.0
 
@@ -130,7 +134,7 @@ def ask_service(
                     time.sleep(wait_s)
                 due = time.monotonic() + pause_s
                 rows += _call(client, keys)
-                refused = rows[-1].get("http_status") == HTTP_REFUSED
+                refused = stop_at_refusal and rows[-1].get("http_status") == HTTP_REFUSED
             yield pa.RecordBatch.from_pylist(rows, _CALLS)
 
     return requests.repartition(connections, "video_keys").mapInArrow(call_in_turn, from_arrow_schema(_CALLS))

@@ -12,7 +12,7 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 from pyspark.errors import PythonException
 
-from popstrata.plans.fetch import ServiceLimits, fetch_outcomes, fetch_stats, harvest_day
+from popstrata.plans.fetch import ABANDONED, ServiceLimits, fetch_outcomes, fetch_stats, harvest_day
 from popstrata.sources.extracts import literal_table
 from popstrata.sources.responses import landed_answers
 from popstrata.sources.stats_service import Answer, HttpStatsClient, bodies_per_key
@@ -65,6 +65,14 @@ def test_a_refusal_ends_the_day_and_a_failing_key_is_given_up(spark, lake):
     clients = [(0, service(status=403)), (0, service()), (1, service("a")), (2, service("a")), (3, service())]
     n_asked = [harvest_day(videos, lake, client, limits, DAY, DAY + timedelta(n)) for n, client in clients]
     assert n_asked == [1, 0, 3, 1, 0]
+    assert_rows(lake.read_table(spark, "audit", ABANDONED), [("a", 2, DAY + timedelta(2))])
+
+
+def test_one_refusal_does_not_cut_a_fetch_short(spark, lake):
+    answer, refuse = service(), service(status=403)
+    videos = videos_of(spark, *(f"key{n}" for n in range(200)))
+    outcomes = fetch_stats(videos, lake, lambda keys: (refuse if keys == ["key7"] else answer)(keys), connections=1)
+    assert_rows(outcomes.groupBy("outcome").count(), [("ok", 199), ("error", 1)])
 
 
 def test_a_stream_can_follow_the_landed_answers(spark, lake):
