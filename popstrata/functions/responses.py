@@ -35,14 +35,20 @@ _USUAL_BODY = (
 def _first_item(body: Column) -> Column:
     """The first of a body's ``items``, as JSON text; null unless the whole body is valid JSON.
 
-    ``from_json`` ignores whatever follows the first value. Inside an envelope, that is a syntax error.
+    ``from_json`` ignores whatever follows the first value. So the body becomes the first element of an array,
+    whose second must be a seal that no body can forge: its own hash.
     """
-    envelope = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    schema = "body struct<items: array<string>>, whole boolean, corrupt string"
-    return let(
-        F.from_json(envelope, schema, _STRICT_JSON),
-        lambda read: F.when(read["whole"] & read["corrupt"].isNull(), F.get(read["body"]["items"], 0)),
-    )
+    seal = F.xxhash64(body)
+    # The parser would hand on the number -0 as the digit 0.
+    signed = F.regexp_replace(body, "-0(?![0-9])", "-1")
+    envelope = F.concat(F.lit('{"parts":['), signed, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    schema = "parts array<struct<items: array<string>, seal: string>>, corrupt string"
+
+    def if_sealed(read: Column) -> Column:
+        is_whole = read["corrupt"].isNull() & (F.get(read["parts"], 1)["seal"] == seal.cast("string"))
+        return F.when(is_whole, F.get(F.get(read["parts"], 0)["items"], 0))
+
+    return let(F.from_json(envelope, schema, _STRICT_JSON), if_sealed)
 
 
 def _typed_counts(statistics: Column) -> Column:
@@ -58,7 +64,9 @@ def _parsed_counts(body: Column) -> Column:
     """The `COUNTS` of any body, as an array; null if it holds none that can be used."""
     # In a map, unlike a struct, an absent count differs from a JSON null.
     item = F.from_json(_first_item(body), "statistics map<string, string>")
-    return let(item["statistics"], _typed_counts)
+    # As text, an object looks like a string that spells one; a path leads only through the object.
+    is_object = F.get_json_object(body, "$.items[0].statistics").isNotNull()
+    return F.when(is_object, let(item["statistics"], _typed_counts))
 
 
 @cache

@@ -132,6 +132,10 @@ def test_hidden_counts_differ_from_failed_calls(spark):
         **dict.fromkeys(f'{{"items":{items}}}' for items in ("[]", "[{}]", "[null]", '[{"statistics":[]}]', "null")),
         **dict.fromkeys([body(view=1)[:-1], body(view=1) + "x", f"[{body(view=1)}]", body(view=1).replace('"', "'")]),
         '{"items":{"statistics":{}}}': None,
+        **dict.fromkeys(body(view=5) + rest for rest in (',"x":1', ",{}", ',{"seal":0}]}', "]}")),
+        '{"items":["{\\"statistics\\":{}}"]}': None,
+        '{"items":[{"statistics":{"viewCount":-0}}]}': None,
+        '{"seal":[-0, -0.5, 1e-05],"items":[{"id":"a-0","statistics":{"viewCount":0}}]}': (0, 0, 0),
         '{"items":[{},{"statistics":{}}]}': None,
         "": None,
         None: None,
