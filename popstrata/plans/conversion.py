@@ -1,22 +1,26 @@
 """Convert the CSV files of every layer into all-text tables beside them."""
 
+from collections.abc import Callable, Iterator
 from functools import partial
-from urllib.parse import quote
+from itertools import islice
+from urllib.parse import quote_plus
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from popstrata.functions.missing import with_empty_as_null
-from popstrata.operators.combine import lookup, union_all
-from popstrata.session import scratch_folder, session_settings, side_by_side
+from popstrata.functions.missing import null_if_empty, with_empty_as_null
+from popstrata.operators.combine import lookup
+from popstrata.session import session_settings, side_by_side, stored_meanwhile
 from popstrata.sources import files
-from popstrata.sources.extracts import literal_table, read_source
+from popstrata.sources.extracts import read_source
 from popstrata.sources.lake import Lake
 
-_TABLE = ("container", "table_name")
-_SUMMARY_SCHEMA = (
-    "container string, table_name string, column_name string, n_rows bigint, n_filled bigint, n_chars bigint"
-)
+_TABLE = ["container", "table_name"]
+# The working copy of the files is partitioned into so many shelves, so that a job reads little beyond its tables.
+_N_SHELVES = 64
+_JOBS_PER_WAVE = 256
+# The column by which one job deals its rows out to the tables' folders.
+_FOLDER = "converted_table"
 
 
 def table_folder(table_name: str) -> str:
@@ -25,92 +29,104 @@ def table_folder(table_name: str) -> str:
     Table names come from file names, so they are escaped and set apart: whatever the name, writing the
     table can replace neither source files nor another table.
     """
-    return f"tables/name={quote(table_name, safe='')}"
+    escaped = quote_plus(table_name).replace("~", "%7E").replace("%", "~")
+    return f"tables/{_FOLDER}={escaped}.table"
+
+
+def _folder_value() -> Column:
+    """The value of `_FOLDER` that puts a row into its `table_folder`."""
+    escaped = F.replace(F.url_encode("table_name"), F.lit("*"), F.lit("%2A"))
+    return F.concat(F.translate(escaped, "%", "~"), F.lit(".table"))
 
 
 def csv_inventory(stored: DataFrame) -> DataFrame:
     """The layers' CSV files with the names they convert to, and how many files share each table."""
-    listed = files.csv_files(stored).select(
+    listed = files.with_size(files.csv_files(stored)).select(
         "file_id",
         "container",
         "file_name",
-        F.length("content").cast("bigint").alias("n_bytes"),
+        "n_bytes",
         "table_name",
         F.replace("file_name", F.lit(files.CSV_SUFFIX), F.lit("_delta")).alias("delta_name"),
     )
     return lookup(listed, listed.groupBy(*_TABLE).agg(F.count("*").alias("n_sharing")), _TABLE)
 
 
-def _table_layouts(opened: DataFrame) -> list[Row]:
-    """The tables to write, each with its ``columns`` in order of first appearance: names only, no data."""
-    columns = (
-        files.sound_files(opened)
-        .groupBy(*_TABLE, "table_id", "header")
-        .agg(F.min("file_id").alias("file_id"))
-        .select(*_TABLE, "table_id", "file_id", F.posexplode("header").alias("place", "name"))
-        .groupBy(*_TABLE, "table_id", "name")
-        .agg(F.min(F.struct("file_id", "place")).alias("first_seen"))
+def _describe_tables(opened: DataFrame) -> DataFrame:
+    """The tables to write, each with its ``columns`` in order of first appearance and its ``n_rows``."""
+    headers = (
+        files.one_per_file(files.sound_files(opened))
+        .groupBy(*_TABLE, "shelf", "header")
+        .agg(F.min("file_id").alias("file_id"), F.sum("n_records").alias("n_rows"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("file_id", "header")))["header"]
+    return headers.groupBy(*_TABLE, "shelf").agg(
+        F.array_distinct(F.flatten(in_order)).alias("columns"), F.sum("n_rows").alias("n_rows")
     )
-    in_order = F.array_sort(F.collect_list(F.struct("first_seen", "name")))["name"]
-    return columns.groupBy(*_TABLE, "table_id").agg(in_order.alias("columns")).collect()
-
 
-def _sort_into_tables(stored: DataFrame, path: str) -> DataFrame:
-    """The opened CSV files, partitioned by table so that each table's job reads its own only."""
-    table_id = F.sha2(F.concat_ws("/", *_TABLE), 256)
-    opened = files.open_files(files.csv_files(stored)).withColumn("table_id", table_id)
-    opened.write.partitionBy("table_id").parquet(path)
-    return stored.sparkSession.read.schema(opened.schema).parquet(path)
 
+def _write_layout(opened: DataFrame, tables: DataFrame, lake: Lake, job: Row) -> None:
+    """Write the tables of one layer that have the same columns, or the one table that the job names."""
+    own = tables.where(F.col("job_id") == job.job_id)
+    pieces = opened.where(F.col("shelf").isin(job.shelves)).join(own, _TABLE, "left_semi")
+    if job.only_table is not None:
+        fields = with_empty_as_null(files.named_fields(pieces, job.columns))
+        lake.write_table(fields, job.container, table_folder(job.only_table))
+        return
+    fields = with_empty_as_null(files.named_fields(pieces.withColumn(_FOLDER, _folder_value()), job.columns, _FOLDER))
+    writer = fields.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(lake.path(job.container, "tables"), "overwrite", partitionBy=_FOLDER)
 
-def _write_table(opened: DataFrame, lake: Lake, layout: Row) -> DataFrame:
-    """Write one table, and return its stored rows as arrays of ``values``."""
-    fields = files.named_fields(opened.where(F.col("table_id") == layout.table_id), layout.columns)
-    stored = lake.write_table(with_empty_as_null(fields), layout.container, table_folder(layout.table_name))
-    return stored.select(F.lit(layout.table_id).alias("table_id"), F.array("*").alias("values"))
 
+def _writing_jobs(opened: DataFrame, tables: DataFrame, lake: Lake) -> Iterator[Callable[[], None]]:
+    """One job per layer and list of columns, however many tables share it.
 
-def _column_summary(layouts: list[Row], stored: DataFrame) -> DataFrame:
-    columns = literal_table(
-        stored.sparkSession,
-        [(t.table_id, place, t.container, t.table_name, name) for t in layouts for place, name in enumerate(t.columns)],
-        "table_id string, place int, container string, table_name string, column_name string",
-    )
-    measured = (
-        stored.select("table_id", F.posexplode("values").alias("place", "value"))
-        .groupBy("table_id", "place")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count("value").alias("n_filled"),
-            F.sum(F.length("value")).alias("n_chars"),
-        )
-    )
-    return columns.join(measured, ["table_id", "place"], "left").drop("table_id", "place").fillna(0)
-
-
-def _write_tables(opened: DataFrame, lake: Lake) -> DataFrame:
-    """Write the tables and the list of skipped files; return the summary of the written columns."""
-    spark = opened.sparkSession
-    layouts, _ = side_by_side(
-        spark,
-        lambda: _table_layouts(opened),
-        lambda: lake.write_table(files.failed_files(opened), "audit", "unconverted_files"),
+    A table gets a job of its own only if it can't be a Parquet partition: it has no rows, has a column named like
+    the partition, or is a Delta table.
+    """
+    is_apart = (F.col("n_rows") == 0) | F.array_contains("columns", _FOLDER) | F.lit(lake.table_format != "parquet")
+    job = ["container", "columns", "only_table"]
+    tables = tables.withColumn("only_table", F.when(is_apart, F.col("table_name")))
+    tables = tables.withColumn("job_id", F.sha2(F.to_json(F.struct(*job)), 256))
+    jobs = tables.groupBy(*job, "job_id").agg(F.collect_set("shelf").alias("shelves"))
+    return (partial(_write_layout, opened, tables, lake, job) for job in jobs.toLocalIterator())
+
+
+def _column_summary(opened: DataFrame, tables: DataFrame) -> DataFrame:
+    cells = files.file_records(opened).select(*_TABLE, "fields", F.posexplode("header").alias("place", "column_name"))
+    value = null_if_empty(F.get("fields", F.col("place")))
+    measured = cells.groupBy(*_TABLE, "column_name").agg(
+        F.count(value).alias("n_filled"), F.sum(F.length(value)).alias("n_chars")
     )
-    tables = side_by_side(spark, *(partial(_write_table, opened, lake, layout) for layout in layouts))
-    return _column_summary(layouts, union_all(tables)) if tables else literal_table(spark, [], _SUMMARY_SCHEMA)
+    columns = tables.select(*_TABLE, F.explode("columns").alias("column_name"), "n_rows")
+    return columns.join(measured, [*_TABLE, "column_name"], "left").fillna(0)
 
 
 def convert_files(stored: DataFrame, lake: Lake) -> DataFrame:
     """Overwrite one table per layer and table name, uniting its files by exact column name.
 
     Values stay as written; only an empty field becomes null. Unreadable files are skipped and reported.
-    Returns, measured on the written tables, the rows, values and characters of each column.
+    Returns the rows, values and characters of each column of each table.
     """
-    spark = stored.sparkSession
+    spark, shelf = stored.sparkSession, F.pmod(F.hash(*_TABLE), F.lit(_N_SHELVES))
     # One table may hold both "Artist" and "ARTIST".
-    with session_settings(spark, {"spark.sql.caseSensitive": "true"}), scratch_folder(spark, "conversion") as scratch:
-        summary = _write_tables(_sort_into_tables(stored, scratch), lake)
-        return lake.write_table(summary, "audit", "converted_columns")
+    with session_settings(spark, {"spark.sql.caseSensitive": "true"}), stored_meanwhile(spark, "conversion") as keep:
+        listed = files.csv_files(stored).withColumn("shelf", shelf)
+        opened = files.open_files(listed, partial(keep, partition_by="shelf"))
+        tables = keep(_describe_tables(opened))
+
+        def write_tables() -> None:
+            jobs = _writing_jobs(opened, tables, lake)
+            while wave := list(islice(jobs, _JOBS_PER_WAVE)):
+                side_by_side(spark, *wave)
+
+        summary, *_ = side_by_side(
+            spark,
+            lambda: lake.write_table(_column_summary(opened, tables), "audit", "converted_columns"),
+            lambda: lake.write_table(files.failed_files(opened), "audit", "unconverted_files"),
+            write_tables,
+        )
+    return summary
 
 
 def list_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popstrata import session
 from popstrata.functions.missing import with_missing_as_null
 from popstrata.functions.value_types import WHOLE_NUMBER
-from popstrata.session import cut_lineage, side_by_side
+from popstrata.session import side_by_side, stored_meanwhile
 from popstrata.sources import files
 from popstrata.sources.extracts import read_source
 from popstrata.sources.lake import Lake
@@ -31,14 +32,19 @@ def load_files(stored: DataFrame, lake: Lake) -> DataFrame:
 
     Returns one row per file, with its status and, if it is ``ok``, its counts.
     """
-    checked = cut_lineage(files.validate_files(files.csv_files(stored, ["bronze"])))
+    with stored_meanwhile(stored.sparkSession, "files") as keep:
+        outcomes = _load_checked(files.validate_files(files.csv_files(stored, ["bronze"]), keep), lake)
+        return lake.write_table(outcomes, "audit", "bronze_file_loads")
+
+
+def _load_checked(checked: DataFrame, lake: Lake) -> DataFrame:
     distinct = (
         files.file_records(checked)
         .groupBy("file_id", "file_name", "table_name", "header", files.header_values().alias("values"))
         .agg(F.min("record_no").alias("record_no"))
     )
     loaded, _ = side_by_side(
-        stored.sparkSession,
+        checked.sparkSession,
         lambda: lake.write_table(named_records(distinct), "silver", "file_records"),
         lambda: lake.write_table(files.failed_files(checked), "audit", "failed_bronze_files"),
     )
@@ -57,7 +63,7 @@ def load_files(stored: DataFrame, lake: Lake) -> DataFrame:
 def read_video_files(stored: DataFrame, lake: Lake) -> DataFrame:
     """The records of the sound Bronze video files in one schema; the other files are reported."""
     video_files = files.csv_files(stored, ["bronze"]).where(F.col("table_name") == "music_videos")
-    checked = cut_lineage(files.validate_files(video_files))
+    checked = files.validate_files(video_files, session.stored)
     lake.write_table(files.failed_files(checked), "audit", "failed_video_files")
     origin = ("file_id", "record_no")
     fields = files.named_fields(checked, list(VIDEO_HEADERS.values()), *origin).toDF(*origin, *VIDEO_HEADERS)

@@ -5,7 +5,8 @@ left to `popstrata.sources.large_files`. Both ways give the same rows.
 """
 
 import codecs
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from popstrata.functions.missing import null_if_missing
 from popstrata.functions.names import quoted
 from popstrata.operators.combine import union_all
 from popstrata.sources import large_files
+from popstrata.sources.extracts import literal_table
 from popstrata.sources.lake import LAYERS, Lake
 from popstrata.sources.storage import Location, MissingInputError, stream_reader
 
@@ -32,8 +34,14 @@ _SCAN_OPTIONS = {
 
 # No task opens a file of more bytes than this session setting allows.
 MAX_WHOLE_BYTES_SETTING, DEFAULT_MAX_WHOLE_BYTES = "spark.popstrata.files.maxWholeBytes", 64 << 20
-# Below this share of that size, spreading a file costs more than it saves; and this share makes a block.
-_WORTH_SPREADING, _BLOCK_SHARE = 1 / 4, 1 / 64
+# This share of that size makes one block of a larger file.
+_BLOCK_SHARE = 1 / 64
+
+# The names of folders and files that Spark's readers take for bookkeeping, and never open.
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_(?!(?:common_)?metadata[^/]*/)[^/=]*(?:/|\Z))")
+
+# Stores rows and returns them as stored, such as `popstrata.session.stored`.
+Keep = Callable[[DataFrame], DataFrame]
 
 
 def _max_whole_bytes(spark: SparkSession) -> int:
@@ -51,22 +59,34 @@ def _as_stored_files(files: DataFrame, layer: str, folder: Location) -> DataFram
         F.lit(layer).alias("container"),
         F.regexp_replace(name, r"/(?=part-[^/]*\z)", ".").alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("n_bytes"),
     )
     fits = F.col("length") <= _max_whole_bytes(files.sparkSession)
     return union_all([files.where(fits).select(*listing, "content"), files.where(~fits).select(*listing, "path")])
 
 
+def unscanned_files(spark: SparkSession, layer: str, folder: Location) -> DataFrame:
+    """The CSV files that Spark's scan passes over in silence: empty ones, and those that it takes for ``hidden``.
+
+    They are listed without content, so that whoever opens them reports them.
+    """
+    found = ((name, size, bool(_HIDDEN.search(name))) for name, size in folder.walk() if name.endswith(CSV_SUFFIX))
+    missed = [(layer, name, size, b"", is_hidden) for name, size, is_hidden in found if is_hidden or not size]
+    schema = "container string, file_name string, n_bytes bigint, content binary, hidden boolean"
+    return literal_table(spark, missed, schema).withColumn("file_id", F.xxhash64(F.lit(folder.uri), "file_name"))
+
+
 def scan_storage(spark: SparkSession, lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:
-    """The CSV files that lie in a lake's layers, at any depth, in the shape of ``stored_files``.
+    """Every CSV file that lies in a lake's layers, at any depth, in the shape of ``stored_files``.
 
     A file too large for one task has a ``path`` instead of its ``content``.
     """
     folders = {layer: Location(spark, getattr(lake, layer)) for layer in layers}
-    scans = [
-        _as_stored_files(spark.read.load(folder.uri, **_SCAN_OPTIONS), layer, folder)
-        for layer, folder in folders.items()
-        if folder.exists()
-    ]
+    scans = []
+    for layer, folder in folders.items():
+        if folder.exists():
+            scans.append(_as_stored_files(spark.read.load(folder.uri, **_SCAN_OPTIONS), layer, folder))
+            scans.append(unscanned_files(spark, layer, folder))
     if not scans:
         raise MissingInputError("Nothing lies at " + " or ".join(folder.uri for folder in folders.values()) + ".")
     return union_all(scans)
@@ -83,6 +103,11 @@ def csv_files(stored: DataFrame, containers: Sequence[str] = LAYERS) -> DataFram
     return stored.where(wanted).withColumn("table_name", F.substring_index("file_name", ".", 1))
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """Add ``n_bytes``, unless the listing of a storage has given it already."""
+    return files if "n_bytes" in files.columns else files.withColumn("n_bytes", F.length("content").cast("bigint"))
+
+
 def _without_byte_order_mark(files: DataFrame) -> DataFrame:
     content, mark = F.col("content"), codecs.BOM_UTF8
     unmarked = F.when(F.startswith(content, F.lit(mark)), F.substr(content, F.lit(len(mark) + 1))).otherwise(content)
@@ -117,38 +142,55 @@ def _open_whole(files: DataFrame) -> DataFrame:
     )
 
 
-def _open(files: DataFrame) -> DataFrame:
-    """The pieces of `open_files`, with ``most_fields``, the width of their file's widest record."""
-    spark, n_bytes = files.sparkSession, F.length("content")
-    unread = F.collect_list("path") if "path" in files.columns else F.array()
-    total, largest, paths = files.agg(F.zeroifnull(F.sum(n_bytes)), F.zeroifnull(F.max(n_bytes)), unread).first()
-
-    max_whole = _max_whole_bytes(spark)
-    fair_share = max(total // spark.sparkContext.defaultParallelism, max_whole * _WORTH_SPREADING)
-    limit, block_bytes = int(min(fair_share, max_whole)), max(int(max_whole * _BLOCK_SHARE), 1)
-
-    files, blocks = files.drop("path"), []
-    if largest > limit:
-        blocks.append(large_files.cut_into_blocks(_without_byte_order_mark(files.where(n_bytes > limit)), block_bytes))
-    if paths:
-        blocks.append(large_files.read_blocks(spark, paths, block_bytes).join(files.drop("content"), "file_id", "left"))
-    whole = _open_whole(_without_byte_order_mark(files.where(n_bytes <= limit)))
-    return whole.unionByName(large_files.open_blocks(union_all(blocks))) if blocks else whole
+def _open_spread(large: DataFrame, block_bytes: int) -> DataFrame | None:
+    """The pieces of large files, which either all have a ``path`` or all their ``content``; None if there are none."""
+    if "path" not in large.columns:
+        if not large.count():
+            return None
+        return large_files.open_blocks(large_files.cut_into_blocks(_without_byte_order_mark(large), block_bytes))
+    # A scan is planned from a list of paths, and these are a part of the list that the first scan has.
+    paths = [path for (path,) in large.select("path").collect()]
+    if not paths:
+        return None
+    blocks = large_files.read_blocks(large.sparkSession, paths, block_bytes)
+    return large_files.open_blocks(blocks.join(large.drop("content", "path"), "file_id", "left"))
 
 
-def open_files(files: DataFrame) -> DataFrame:
+def _open(files: DataFrame, keep: Keep | None) -> DataFrame:
+    """The pieces of `open_files`, with ``most_fields``, the width of their file's widest record."""
+    limit, content = _max_whole_bytes(files.sparkSession), F.col("content")
+    is_large = F.col("path").isNotNull() if "path" in files.columns else F.length(content) > limit
+    if keep:
+        # Large files pass through unopened, so one reading of the source serves both kinds.
+        routes = {"is_large": is_large, "unopened": F.when(is_large, content), "content": F.when(~is_large, content)}
+        kept = keep(_open_whole(_without_byte_order_mark(files.withColumns(routes))))
+        whole = kept.where("NOT is_large").drop("is_large", "unopened")
+        large = kept.where("is_large").withColumnRenamed("unopened", "content").select(files.columns)
+    else:
+        whole, large = _open_whole(_without_byte_order_mark(files.where(~is_large))), files.where(is_large)
+
+    spread = _open_spread(large, max(int(limit * _BLOCK_SHARE), 1))
+    opened = whole if spread is None else union_all([whole, spread])
+    if "hidden" in files.columns:
+        opened = opened.withColumn("problem", F.when(F.col("hidden"), "hidden_name").otherwise(F.col("problem")))
+    return opened.drop("path", "hidden", "n_bytes")
+
+
+def open_files(files: DataFrame, keep: Keep | None = None) -> DataFrame:
     """Turn each file into one row, or a large file into several *pieces*, without its ``content``.
 
     A piece has a ``piece_no`` from 1, its raw ``records`` and the number of ``records_before`` them. All
     pieces carry their file's ``header``, ``n_records`` and ``problem``. That is null for a readable file,
-    else ``bad_encoding``, ``empty`` or ``open_quote``.
+    else ``hidden_name``, ``bad_encoding``, ``empty`` or ``open_quote``.
+
+    A job that uses the pieces more than once should say how to ``keep`` them; the files are then read just once.
     """
-    return _open(files).drop("most_fields")
+    return _open(files, keep).drop("most_fields")
 
 
-def validate_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame, keep: Keep | None = None) -> DataFrame:
     """`open_files`, with the further problem ``too_many_fields``: some record is wider than the header."""
-    opened = _open(files)
+    opened = _open(files, keep)
     problem = F.coalesce("problem", F.when(F.col("most_fields") > F.array_size("header"), "too_many_fields"))
     return opened.select(*opened.drop("problem", "most_fields").columns, once(problem).alias("problem"))
 

@@ -10,7 +10,7 @@ The windows here hold one narrow row per block, and a block is about a megabyte.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from popstrata.functions import csv_text
 from popstrata.functions.csv_text import in_layer_dialect
 from popstrata.functions.evaluation import let
+from popstrata.operators.combine import union_all
 from popstrata.session import cut_lineage
+from popstrata.sources.storage import Location
 
 _BLOCK = ["file_id", "position"]
 _USUAL_LINE_BYTES = 128
@@ -30,7 +32,25 @@ def scanned_file_id() -> Column:
 
 
 def read_blocks(spark: SparkSession, paths: Sequence[str], block_bytes: int) -> DataFrame:
-    """``file_id``, ``position`` and ``content`` of the blocks of files in storage, which many tasks read at once."""
+    """``file_id``, ``position`` and ``content`` of the blocks of files in storage, which many tasks read at once.
+
+    Spark reads lines without their ends, so each gets an LF back. After a file's last line that is harmless,
+    unless it would turn a final CR into a line end.
+    """
+    end_in_cr = {path for path in paths if Location(spark, path).last_byte() == b"\r"}
+    blocks = [_blocks_of_lines(spark, others, block_bytes)] if (others := set(paths) - end_in_cr) else []
+    if end_in_cr:
+        blocks.append(_without_last_byte(cut_lineage(_blocks_of_lines(spark, end_in_cr, block_bytes))))
+    return union_all(blocks)
+
+
+def _without_last_byte(blocks: DataFrame) -> DataFrame:
+    lasts = blocks.groupBy("file_id").agg(F.max("position").alias("position"), F.lit(1).alias("n_surplus"))
+    content = F.substring("content", 1, F.length("content") - F.zeroifnull("n_surplus"))
+    return blocks.join(lasts, _BLOCK, "left").select(*_BLOCK, content.alias("content"))
+
+
+def _blocks_of_lines(spark: SparkSession, paths: Iterable[str], block_bytes: int) -> DataFrame:
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     lines = spark.read.text(literal_paths, lineSep="\n").select(
         scanned_file_id().alias("file_id"),

@@ -8,7 +8,7 @@ from popstrata.functions.dates import utc_day
 from popstrata.functions.missing import with_missing_as_null, with_unsigned_zeros
 from popstrata.plans.file_loads import named_records
 from popstrata.schemas import DATASETS, ORIGIN_COLUMNS, data_fields
-from popstrata.session import cut_lineage, side_by_side
+from popstrata.session import side_by_side, stored_meanwhile
 from popstrata.sources import files
 from popstrata.sources.lake import Lake
 from popstrata.sources.storage import Location
@@ -47,7 +47,10 @@ class FileIngest(StreamJob):
         return files.csv_files(stored, ["bronze"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch = cut_lineage(files.validate_files(batch))
+        with stored_meanwhile(self.spark, "files") as keep:
+            self._store_checked(files.validate_files(batch, keep), batch_no)
+
+    def _store_checked(self, batch: DataFrame, batch_no: int) -> None:
         records = named_records(files.file_records(batch).withColumn("values", files.header_values()))
         is_accepted = F.col("problem").isNull()
         days = files.one_per_file(batch).groupBy("table_name", utc_day("modified_at").alias("landing_day"))
@@ -70,13 +73,18 @@ class FileIngest(StreamJob):
 
 
 class CsvFolderIngest(FileIngest):
-    """`FileIngest` for CSV files that arrive in the landing folder as they are. Each must appear there whole."""
+    """`FileIngest` for CSV files that arrive in the landing folder as they are. Each must appear there whole.
+
+    Empty and hidden files never reach a batch. Each start lists them in the audit table ``csv_folder_skipped_files``.
+    """
 
     name = "csv_folder"
     table_prefix = "csv_folder_"
 
     def watch(self, landing: Location, table: str) -> DataFrame:
         landing.make_folder()
+        skipped = files.failed_files(files.open_files(files.unscanned_files(self.spark, "bronze", landing)))
+        self.lake.write_table(skipped, "audit", f"{self.table_prefix}skipped_files")
         return files.watch_storage(self.spark, landing)
 
 

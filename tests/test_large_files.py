@@ -41,6 +41,9 @@ def jumbled_files(n_files: int) -> list[dict]:
         b'h\n"' + b"line\n" * 100 + b'"\nlast\n',
         b"h\n" + b"good\n" * 30 + b'"\xff\n',
         b"\n" * 20,
+        b"h\nx\r",
+        b'h\n"two\nlines"\r',
+        b"h\n\r",
     ]
     names = (f"{rng.choice(['bronze', 'gold'])}/a b+%20[{number}]*.csv" for number in range(len(texts)))
     return stored_files(*zip(names, texts, strict=True))
@@ -84,6 +87,13 @@ def test_files_in_storage_can_be_split_anywhere(spark, tmp_path, lake):
         assert_read_by_the_rules(files.scan_storage(spark, lake), expected)
 
 
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_the_size_of_a_file_does_not_depend_on_how_it_is_read(spark, lake, limit):
+    lay_down(stored_files(("bronze/a.csv", "h\nx\r")), lake)
+    with session_settings(spark, cut_above(limit)):
+        assert_rows(conversion.csv_inventory(files.scan_storage(spark, lake)).select("n_bytes"), [(4,)])
+
+
 @pytest.mark.parametrize("in_storage", [False, True])
 def test_no_task_gets_much_of_a_large_file(spark, tmp_path, lake, cluster_like, in_storage):
     numbers = range(1, 20_001)

@@ -170,6 +170,33 @@ def test_converting_the_files_in_a_lake_again_leaves_nothing_stale(spark, lake):
     assert sorted(rows_of(lake.read_table(spark, "silver", conversion.table_folder("a b")))) == [("1",), ("55",)]
 
 
+def test_every_csv_file_in_storage_is_loaded_or_reported(spark, lake):
+    loaded, hidden = ["a.csv", "_day=1/e.csv"], ["_b.csv", ".c.csv", "_old/d.csv"]
+    for name in (*loaded, *hidden, "deep/empty.csv", "_notes.txt"):
+        Path(lake.bronze, name).parent.mkdir(parents=True, exist_ok=True)
+        Path(lake.bronze, name).write_text("" if "empty" in name else "x\n1\n")
+    summary = conversion.convert_files(files.scan_storage(spark, lake), lake)
+    assert_rows(summary.select("table_name", "n_rows"), [("a", 1), ("_day=1/e", 1)])
+    skipped = lake.read_table(spark, "audit", "unconverted_files").select("file_name", "reason")
+    assert_rows(skipped, [("deep/empty.csv", "empty"), *((name, "hidden_name") for name in hidden)])
+
+
+def test_tables_with_the_same_columns_share_a_job(spark, tmp_path, lake, monkeypatch):
+    names = ["", "a b+~*%é/=", *(f"table{number}" for number in range(200))]
+    texts = {name: f"{'xy'[number % 2]},z\n{number},\n" for number, name in enumerate(names)}
+    texts |= {"no rows": "x,z\n", "clashing": "converted_table\n7\n"}
+    stored = stored_files(*((f"bronze/{name}.csv", text) for name, text in texts.items()))
+    write, jobs = conversion._write_layout, []
+    monkeypatch.setattr(conversion, "_write_layout", lambda *arguments: jobs.append(write(*arguments)))
+
+    summary = conversion.convert_layers(spark, write_tables(tmp_path, stored_files=stored), lake)
+    assert len(jobs) == 4 and summary.count() == 2 * len(texts) - 1
+    folders = {f"tables/{folder.name}" for folder in Path(lake.bronze, "tables").glob("*=*")}
+    assert folders == set(map(conversion.table_folder, texts))
+    for name, rows in {"": [("0", None)], names[1]: [("1", None)], "no rows": [], "clashing": [("7",)]}.items():
+        assert_rows(lake.read_table(spark, "bronze", conversion.table_folder(name)), rows)
+
+
 def test_exports_are_typed_again(spark, data_dir):
     def number(text: str) -> Decimal | None:
         return Decimal(text.replace(",", ".")) if re.fullmatch(r"[+-]?\d+(,\d+)?([eE][+-]?\d+)?", text) else None
