@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from popstrata import star
 from popstrata.operators.dedup import first_copies
+from popstrata.session import stored
 from popstrata.sources.extracts import read_dataset, read_source
 from popstrata.sources.lake import Lake, typed_name
 from popstrata.sources.responses import landed_answers, latest_stats, usable_readings
@@ -68,7 +69,9 @@ class Catalogue:
     @cached_property
     def numbered_silver_videos(self) -> DataFrame:
         """The Silver videos with the ids that they have in the video dimension."""
-        return star.with_video_id(self.silver("music_videos"))
+        videos = self.silver("music_videos")
+        # Numbering reads its input twice, which mustn't mean deduplicating it twice.
+        return star.with_video_id(videos if self._lake else stored(videos))
 
     def derive_groups(self, numbered: bool = False) -> DataFrame:
         """The group dimension computed from Silver, even if one is stored."""

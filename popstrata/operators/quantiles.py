@@ -4,7 +4,7 @@ Spark's ``percentile`` gathers a group's distinct values in one task. Here equal
 first, and a distributed running count finds the ones that stand at the wanted places.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +14,11 @@ from popstrata.operators.ordered import OrderedGroups, sum_before
 
 
 def _placed_values(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct values, with how many of its ``n_values`` are smaller."""
+    """Each group's distinct values, with how many of its ``n_values`` are smaller, and their ``mean_value``."""
     counted = rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("n_equal"))
     ordered = OrderedGroups(counted, by, [value])
-    sizes = ordered.rows.groupBy(*by).agg(F.sum("n_equal").alias("n_values"))
+    mean = F.sum(F.col(value).cast("double") * F.col("n_equal")) / F.sum("n_equal")
+    sizes = ordered.rows.groupBy(*by).agg(F.sum("n_equal").alias("n_values"), mean.alias("mean_value"))
     return lookup(ordered.scan(n_smaller=sum_before(F.col("n_equal"))), sizes, by)
 
 
@@ -26,16 +27,25 @@ def _value_at(value: str, place: Column) -> Column:
     return F.max(F.when(F.col("n_smaller") <= place, F.col(value)))
 
 
-def exact_quantiles(
-    rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]
-) -> DataFrame:
-    """One row per group with values, and a column per named fraction, interpolated between neighbours."""
-    quantiles = []
+def _quantiles(value: str, fractions: Mapping[str, float]) -> Iterator[Column]:
     for name, fraction in fractions.items():
         place = (F.col("n_values") - 1) * fraction
         below, above = _value_at(value, F.floor(place)), _value_at(value, F.ceil(place))
-        quantiles.append((below + (above - below) * F.max(place - F.floor(place))).alias(name))
-    return _placed_values(rows, by, value).groupBy(*by).agg(*quantiles)
+        yield (below + (above - below) * F.max(place - F.floor(place))).alias(name)
+
+
+def exact_quantiles(rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """One row per group with values, and a column per named fraction, interpolated between neighbours."""
+    return _placed_values(rows, by, value).groupBy(*by).agg(*_quantiles(value, fractions))
+
+
+def describe_values(rows: DataFrame, by: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+    """`exact_quantiles` after ``n_values``, ``mean_value`` and the sample deviation ``std_value``, from one count."""
+    n_values, squares = F.sum("n_equal"), F.sum(F.col("n_equal") * (F.col(value) - F.col("mean_value")) ** 2)
+    moments = {"n_values": n_values, "mean_value": F.max("mean_value")}
+    moments["std_value"] = F.sqrt(F.try_divide(squares, n_values - 1))
+    groups = _placed_values(rows, by, value).groupBy(*by)
+    return groups.agg(*(moment.alias(name) for name, moment in moments.items()), *_quantiles(value, fractions))
 
 
 def lower_median(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:

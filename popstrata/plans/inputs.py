@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from popstrata.functions.csv_text import distinct_names
+from popstrata.functions.evaluation import once
 from popstrata.functions.missing import with_missing_as_null
 from popstrata.functions.names import column, standard_column_name
 from popstrata.functions.value_types import narrowest_type, read_as
 from popstrata.operators.combine import lookup
 from popstrata.operators.ordered import OrderedGroups, sum_before
 from popstrata.schemas import DATASETS, ORIGIN_COLUMNS, data_columns, data_fields
-from popstrata.session import store_step
+from popstrata.session import stored
 from popstrata.sources import files
 from popstrata.sources.csv import read_csv, write_csv
 from popstrata.sources.extracts import read_source
@@ -35,12 +36,21 @@ HEADER_ALIASES = {
     "no_of_members": "members",
 }
 
+# The column that holds, as JSON, the fields of a record that aren't values of their column's type.
+UNPARSED = "unparsed_values"
+_RESERVED = (*ORIGIN_COLUMNS, UNPARSED)
+# More undeclared columns than this mean that the files aren't one dataset, or lack their headers.
+MAX_FURTHER_COLUMNS = 1000
+
 
 class Inputs(Protocol):
     """What a layered run reads."""
 
-    def records(self, dataset: str) -> DataFrame:
-        """A dataset's Bronze records: its declared columns, then any others, with missing values as null."""
+    def records(self, dataset: str, keep: files.Keep = stored) -> DataFrame:
+        """A dataset's Bronze records: its declared columns, then any others, with missing values as null.
+
+        ``keep`` stores any intermediate table that they are read from.
+        """
 
     def responses(self) -> DataFrame:
         """The landed responses of the statistics service."""
@@ -52,7 +62,7 @@ class Extracts:
     def __init__(self, spark: SparkSession, data_dir: str, lake: Lake):
         self._spark, self._data_dir, self._lake = spark, data_dir, lake
 
-    def records(self, dataset: str) -> DataFrame:
+    def records(self, dataset: str, keep: files.Keep = stored) -> DataFrame:
         path = self._lake.path("bronze", dataset)
         write_csv(read_source(self._spark, self._data_dir, dataset), path)
         return read_csv(self._spark, path, DATASETS[dataset])
@@ -62,21 +72,32 @@ class Extracts:
 
 
 def _column_names(dataset: str) -> Column:
-    """A file's header in the names of Silver. No two are alike, and none is that of an origin column."""
+    """A file's header in the names of Silver. No two are alike, and none is one that Silver needs for itself."""
     declared = DATASETS[dataset].names
     aliases = {header: name for header, name in HEADER_ALIASES.items() if name in declared}
     renames = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(aliases.values())))
     standard = F.transform("header", standard_column_name)
-    names = F.concat(F.lit(list(ORIGIN_COLUMNS)), F.transform(standard, lambda name: F.coalesce(renames[name], name)))
-    return F.slice(distinct_names(names, "_"), len(ORIGIN_COLUMNS) + 1, F.array_size("header"))
+    names = F.concat(F.lit(list(_RESERVED)), F.transform(standard, lambda name: F.coalesce(renames[name], name)))
+    return F.slice(distinct_names(names, "_"), len(_RESERVED) + 1, F.array_size("header"))
 
 
 def _further_fields(sound: DataFrame, declared: StructType) -> list[StructField]:
     """The columns that files have beyond the declared ones, by name, typed by all of their values."""
     extended = sound.where(F.array_size(F.array_except("header", F.lit(declared.names))) > 0)
     cells = files.file_cells(extended).where(~F.col("column_name").isin(declared.names))
-    types = cells.groupBy("column_name").agg(narrowest_type(F.col("value")))
-    return [StructField(name, DataType.fromDDL(type_name)) for name, type_name in sorted(types.collect())]
+    types = cells.groupBy("column_name").agg(narrowest_type(F.col("value"))).take(MAX_FURTHER_COLUMNS + 1)
+    if len(types) > MAX_FURTHER_COLUMNS:
+        raise ValueError(f"The files have more than {MAX_FURTHER_COLUMNS} undeclared columns; check their headers.")
+    return [StructField(name, DataType.fromDDL(type_name)) for name, type_name in sorted(types)]
+
+
+def _typed(texts: DataFrame, fields: list[StructField]) -> DataFrame:
+    """Each field as a value of its type, and under `UNPARSED` a map of the texts that are none."""
+    values = {field.name: read_as(column(field.name), field.dataType) for field in fields}
+    rejects = (part for name, value in values.items() for part in (F.lit(name), F.when(value.isNull(), column(name))))
+    unparsed = F.map_filter(F.create_map(*rejects), lambda _, text: text.isNotNull())
+    named = (value.alias(name) for name, value in values.items())
+    return with_missing_as_null(texts.select(*ORIGIN_COLUMNS, "_place", *named, unparsed.alias(UNPARSED)))
 
 
 def _with_lines_before(sound: DataFrame) -> DataFrame:
@@ -88,38 +109,45 @@ def _with_lines_before(sound: DataFrame) -> DataFrame:
 
 
 class HandKeptFiles:
-    """The raw Bronze CSV files among ``stored``, whatever their headers, and the answers landed in the lake.
+    """The raw Bronze CSV files among ``delivered``, whatever their headers, and the answers landed in the lake.
 
     A dataset is made of the files of its table name, or of the one that ``table_names`` gives for it, in
     the order in which they landed. Headers are standardised, so respelled ones meet, and columns that
     nobody declared are kept. Files that can't be used are listed in the audit table ``failed_<dataset>``.
+
+    A field that isn't a value of its column's type, such as a length of ``3:45``, is null there and is listed in the
+    audit table ``unparsed_<dataset>``. The dataset then has the further column `UNPARSED`, so that no text is lost
+    and records that differ only in such fields aren't taken for repeats.
     """
 
-    def __init__(self, stored: DataFrame, lake: Lake, table_names: Mapping[str, str] | None = None):
-        self._stored, self._lake, self._table_names = stored, lake, table_names or {}
+    def __init__(self, delivered: DataFrame, lake: Lake, table_names: Mapping[str, str] | None = None):
+        self._delivered, self._lake, self._table_names = delivered, lake, table_names or {}
 
-    def records(self, dataset: str) -> DataFrame:
-        declared, sound = DATASETS[dataset], self._sound_files(dataset)
+    def records(self, dataset: str, keep: files.Keep = stored) -> DataFrame:
+        declared, sound = DATASETS[dataset], self._sound_files(dataset, keep)
         fields = [*data_fields(declared), *_further_fields(sound, declared)]
-        origin = ("lines_before + record_no AS line_no", "modified_at AS loaded_at")
+        origin = ("lines_before + record_no AS line_no", "modified_at AS loaded_at", "(file_name, record_no) AS _place")
         texts = files.named_fields(_with_lines_before(sound), [field.name for field in fields], *origin)
-        values = (read_as(column(field.name), field.dataType).alias(field.name) for field in fields)
-        return with_missing_as_null(with_missing_as_null(texts).select(*ORIGIN_COLUMNS, *values))
+        records = keep(_typed(with_missing_as_null(texts), fields))
+        rejects = records.select("line_no", "_place.*", F.explode(UNPARSED).alias("column_name", "value"))
+        if self._lake.write_table(rejects, "audit", f"unparsed_{dataset}").isEmpty():
+            return records.drop("_place", UNPARSED)
+        return records.drop("_place").withColumn(UNPARSED, F.when(F.size(UNPARSED) > 0, F.to_json(UNPARSED)))
 
     def responses(self) -> DataFrame:
-        return landed_answers(self._stored.sparkSession, self._lake)
+        return landed_answers(self._delivered.sparkSession, self._lake)
 
-    def _sound_files(self, dataset: str) -> DataFrame:
+    def _sound_files(self, dataset: str, keep: files.Keep) -> DataFrame:
         table_name = self._table_names.get(dataset, dataset)
-        delivered = files.csv_files(self._stored, ["bronze"]).where(F.col("table_name") == table_name)
+        delivered = files.csv_files(self._delivered, ["bronze"]).where(F.col("table_name") == table_name)
         is_foreign = ~F.arrays_overlap("header", F.lit(data_columns(DATASETS[dataset])))
-        checked, n_sound = store_step(
-            files.validate_files(delivered)
-            .withColumn("header", _column_names(dataset))
-            .withColumn("problem", F.coalesce("problem", F.when(is_foreign, "unknown_header"))),
-            tally="problem IS NULL",
+        checked = (
+            files.validate_files(delivered, keep)
+            .withColumn("header", once(_column_names(dataset)))
+            .withColumn("problem", F.coalesce("problem", F.when(is_foreign, "unknown_header")))
         )
         self._lake.write_table(files.failed_files(checked), "audit", f"failed_{dataset}")
-        if not n_sound:
+        sound = checked.where(F.col("problem").isNull())
+        if sound.isEmpty():
             raise MissingInputError(f"Bronze holds no sound CSV file with the table name {table_name}.")
-        return checked.where(F.col("problem").isNull())
+        return sound

@@ -13,9 +13,10 @@ from popstrata.operators.dedup import first_copies
 from popstrata.plans.inputs import Extracts, HandKeptFiles, Inputs
 from popstrata.quality import profile
 from popstrata.schemas import DATASETS, data_columns
-from popstrata.session import scratch_folder, side_by_side, store_step
+from popstrata.session import side_by_side, stored_meanwhile
 from popstrata.sources.csv import write_csv
 from popstrata.sources.extracts import literal_table, read_dataset, read_source
+from popstrata.sources.files import Keep
 from popstrata.sources.lake import Lake, typed_name
 
 log = logging.getLogger(__name__)
@@ -53,15 +54,26 @@ def store_silver_tables(spark: SparkSession, data_dir: str, lake: Lake, datasets
     side_by_side(spark, *(partial(store, dataset) for dataset in datasets))
 
 
-def _publish(records: DataFrame, rows_in: int, lake: Lake, dataset: str) -> LoadOutcome:
+@dataclass(frozen=True)
+class _Load:
+    """An outcome with the dataset's Bronze ``records`` and the Silver rows ``kept``; without them if it failed."""
+
+    outcome: LoadOutcome
+    records: DataFrame | None = None
+    kept: DataFrame | None = None
+
+
+def _publish(delivered: DataFrame, keep: Keep, lake: Lake, dataset: str) -> _Load:
     """Write the Silver table, and the CSV from that table; the counts are taken on the way."""
-    stored = lake.write_table(first_copies(records), "silver", typed_name(dataset))
-    columns = data_columns(stored.schema)
-    seen = Observation()
-    measured = stored.observe(seen, F.count("*").alias("rows"), sum(map(F.count, columns)).alias("cells"))
+    came, stayed = Observation(), Observation()
+    # The CSV is parsed once; cleaning and the profiles read a columnar copy.
+    records = keep(delivered.observe(came, F.count("*").alias("rows")))
+    kept = lake.write_table(first_copies(records), "silver", typed_name(dataset))
+    columns = data_columns(kept.schema)
+    measured = kept.observe(stayed, F.count("*").alias("rows"), sum(map(F.count, columns)).alias("cells"))
     write_csv(measured, lake.path("silver", dataset))
-    rows_out = seen.get["rows"]
-    return LoadOutcome(dataset, rows_in, rows_in - rows_out, rows_out, seen.get["cells"], len(columns))
+    n_in, n_out = came.get["rows"], stayed.get["rows"]
+    return _Load(LoadOutcome(dataset, n_in, n_in - n_out, n_out, stayed.get["cells"], len(columns)), records, kept)
 
 
 def _previews(datasets: Mapping[str, DataFrame]) -> DataFrame:
@@ -81,25 +93,25 @@ PROFILE_REPORTS = {
     "profile_columns": profile.column_completeness,
     "profile_numbers": profile.numeric_summary,
     "profile_texts": profile.text_summary,
-    "profile_repeats": profile.first_repeats,
 }
 
 
-def _load(inputs: Inputs, lake: Lake, scratch: str, dataset: str) -> tuple[LoadOutcome, DataFrame | None]:
-    """Publish one dataset, and return the outcome with its Bronze records; without them if it failed."""
+def _load(inputs: Inputs, lake: Lake, keep: Keep, dataset: str) -> _Load:
     try:
-        # The CSV is parsed once; cleaning and the five profiles read a columnar copy.
-        records, rows_in = store_step(inputs.records(dataset), path=f"{scratch}/{dataset}")
-        return _publish(records, rows_in, lake, dataset), records
+        return _publish(inputs.records(dataset, keep), keep, lake, dataset)
     except Exception as error:
         log.exception("Dataset %s was not loaded.", dataset)
-        return LoadOutcome(dataset, error=f"{type(error).__name__}: {error}"), None
+        return _Load(LoadOutcome(dataset, error=f"{type(error).__name__}: {error}"))
 
 
-def _report(spark: SparkSession, lake: Lake, outcomes: list[LoadOutcome], loaded: Mapping[str, DataFrame]) -> None:
-    reports = {"silver_loads": partial(outcome_table, spark, outcomes)}
-    if loaded:
-        reports |= {name: partial(report, loaded) for name, report in PROFILE_REPORTS.items()}
+def _report(spark: SparkSession, lake: Lake, loads: list[_Load]) -> None:
+    reports = {"silver_loads": partial(outcome_table, spark, [load.outcome for load in loads])}
+    if loaded := {load.outcome.dataset: load for load in loads if not load.outcome.error}:
+        records = {dataset: load.records for dataset, load in loaded.items()}
+        kept = {dataset: load.kept for dataset, load in loaded.items()}
+        n_repeats = {dataset: load.outcome.repeats for dataset, load in loaded.items()}
+        reports["profile_repeats"] = partial(profile.first_dropped, records, kept, n_repeats)
+        reports |= {name: partial(report, records) for name, report in PROFILE_REPORTS.items()}
 
     def write_report(name: str) -> None:
         lake.write_table(reports[name](), "audit", name)
@@ -112,11 +124,10 @@ def load_silver(spark: SparkSession, inputs: Inputs, lake: Lake) -> list[LoadOut
 
     A dataset that fails is logged and reported in its outcome, and the others go on.
     """
-    with scratch_folder(spark, "bronze") as scratch:
-        results = side_by_side(spark, *(partial(_load, inputs, lake, scratch, dataset) for dataset in DATASETS))
-        outcomes = [outcome for outcome, _ in results]
-        _report(spark, lake, outcomes, {outcome.dataset: records for outcome, records in results if not outcome.error})
-    return outcomes
+    with stored_meanwhile(spark, "bronze") as keep:
+        loads = side_by_side(spark, *(partial(_load, inputs, lake, keep, dataset) for dataset in DATASETS))
+        _report(spark, lake, loads)
+    return [load.outcome for load in loads]
 
 
 def outcome_table(spark: SparkSession, outcomes: Iterable[LoadOutcome]) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from popstrata.functions.names import column, quoted
 from popstrata.operators.combine import lookup, union_all
 from popstrata.operators.dedup import fingerprints
-from popstrata.operators.quantiles import exact_quantiles
+from popstrata.operators.quantiles import describe_values
 from popstrata.operators.ranking import top, top_per_group
 from popstrata.schemas import data_columns, data_fields
-from popstrata.session import cut_lineage, store_step
+from popstrata.session import stored, stored_meanwhile
 from popstrata.sources.extracts import literal_table, read_dataset, read_datasets
 
 Datasets = Mapping[str, DataFrame]
@@ -25,6 +25,8 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 # 2^16 registers give a HyperLogLog sketch a standard error of 0.4%.
 SKETCH_BITS = 16
 
+_REPEAT_COLUMNS = ("dataset", "example_no", "line_no", "first_line_no", "total_repeats")
+
 
 def _columns_of_type(records: DataFrame, kind: type[DataType]) -> list[str]:
     return [field.name for field in data_fields(records.schema) if isinstance(field.dataType, kind)]
@@ -83,13 +85,8 @@ def column_completeness(datasets: Datasets) -> DataFrame:
 def numeric_summary(datasets: Datasets) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each numeric column's finite values."""
     cells = _cells(datasets, NumericType, "double").where(F.abs("value") < float("inf"))
-    moments = cells.groupBy("column_id").agg(
-        F.count("*").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.stddev_samp("value").alias("std_value"),
-    )
-    spread = exact_quantiles(cells, ["column_id"], "value", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
-    return _for_every_column(moments.join(spread, "column_id"), datasets, NumericType, "n_values")
+    summary = describe_values(cells, ["column_id"], "value", {"min_value": 0.0, **QUARTILES, "max_value": 1.0})
+    return _for_every_column(summary, datasets, NumericType, "n_values")
 
 
 def text_summary(datasets: Datasets) -> DataFrame:
@@ -118,22 +115,43 @@ def estimated_cardinality(datasets: Datasets) -> DataFrame:
 
 def first_repeats(datasets: Datasets, n: int = N_EXAMPLES) -> DataFrame:
     """Each dataset's first ``n`` repeated records, the records that they copy, and how many repeats it has."""
-    records = cut_lineage(
-        union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
-    )
-    repeated, _ = store_step(
-        records.groupBy("dataset", "fingerprint")
-        .agg(F.min("line_no").alias("first_line_no"), (F.count("*") - 1).alias("n_repeats"))
-        .where(F.col("n_repeats") > 0)
-    )
-    totals = repeated.groupBy("dataset").agg(F.sum("n_repeats").alias("total_repeats"))
-    copies = lookup(records, repeated, ["dataset", "fingerprint"], "inner")
-    repeats = copies.where(F.col("line_no") > F.col("first_line_no"))
-    return (
-        top_per_group(repeats, n, ["dataset"], ["line_no"], "example_no")
-        .join(totals, "dataset")
-        .select("dataset", "example_no", "line_no", "first_line_no", "total_repeats")
-    )
+    records = union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
+    with stored_meanwhile(records.sparkSession, "repeats") as keep:
+        records = keep(records)
+        repeated = keep(
+            records.groupBy("dataset", "fingerprint")
+            .agg(F.min("line_no").alias("first_line_no"), (F.count("*") - 1).alias("n_repeats"))
+            .where(F.col("n_repeats") > 0)
+        )
+        totals = repeated.groupBy("dataset").agg(F.sum("n_repeats").alias("total_repeats"))
+        copies = lookup(records, repeated, ["dataset", "fingerprint"], "inner")
+        examples = top_per_group(copies.where("line_no > first_line_no"), n, ["dataset"], ["line_no"], "example_no")
+        return stored(examples.join(totals, "dataset").select(*_REPEAT_COLUMNS))
+
+
+def first_dropped(datasets: Datasets, kept: Datasets, n_repeats: Mapping[str, int], n: int = N_EXAMPLES) -> DataFrame:
+    """`first_repeats` of datasets that are deduplicated already, without grouping their records again.
+
+    The repeats are the lines that weren't ``kept``. Only the first ``n`` of each dataset are compared with anything.
+    """
+
+    def lines_of(tables: Datasets) -> DataFrame:
+        return union_all(rows.select(F.lit(name).alias("dataset"), "line_no") for name, rows in tables.items())
+
+    dropped = lines_of(datasets).join(lines_of(kept), ["dataset", "line_no"], "left_anti")
+    examples = top_per_group(dropped, n, ["dataset"], ["line_no"]).collect()
+
+    def with_originals(name: str) -> DataFrame:
+        line_nos = sorted(example.line_no for example in examples if example.dataset == name)
+        content = F.struct(*map(column, data_columns(kept[name].schema))).alias("content")
+        repeats = datasets[name].where(F.col("line_no").isin(line_nos)).select("line_no", content)
+        originals = kept[name].select(F.col("line_no").alias("first_line_no"), content)
+        pairs = originals.join(F.broadcast(repeats), "content")
+        example_no = F.array_position(F.lit(line_nos).cast("array<bigint>"), F.col("line_no")).cast("int")
+        total = F.lit(n_repeats[name]).cast("bigint")
+        return pairs.select(F.lit(name), example_no, "line_no", "first_line_no", total).toDF(*_REPEAT_COLUMNS)
+
+    return union_all(map(with_originals, datasets))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, dataset: str = "music_videos") -> DataFrame:
