@@ -49,6 +49,8 @@ def read_csv_text(
         lineSep=line_end,
         multiLine=True,
         enforceSchema=False,
+        # The default is NUL, which the parser would then drop from beside a quote.
+        charToEscapeQuoteEscaping='"',
         columnNameOfCorruptRecord=_RAGGED,
     )
     # A filter, unlike a projected column, can't be pruned from a query that reads few columns.

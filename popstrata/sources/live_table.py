@@ -3,9 +3,13 @@
 Spark's overwrite empties a folder before it fills it. Here every write goes to a new folder and takes
 effect through one journal entry that lists the table's folders, so a reader sees the old or the new
 content whole, and a write that stops halfway is never seen.
+
+A run removes the folders that it wrote itself once they are superseded. It never removes those of an earlier run,
+since only stored data says that they are the table's; `stale_folders` lists them for whoever keeps the lake.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +23,26 @@ from popstrata.sources.storage import Journal, Location, OwnFolder
 # After this many change sets, a merge rewrites the table, which bounds what a reader has to resolve.
 MAX_CHANGE_SETS = 16
 
+_JOURNAL, _DATA = "_journal", "data"
+# By table, the folders that this run has written, through whichever `LiveTable` object, and that still exist.
+_written: dict[str, list[OwnFolder]] = defaultdict(list)
+
+
+def _folders_of(state: dict) -> list[str]:
+    return [state["base"], *state["changes"]] if state else []
+
+
+def stale_folders(layer: Location) -> Iterator[str]:
+    """The data folders of a layer's live tables that neither their current nor their previous content uses.
+
+    Ask while nothing writes to the layer, as content that is staged but not yet committed looks the same.
+    """
+    for name, n_bytes in layer.entries():
+        if n_bytes is None and (state := Journal(layer / name / _JOURNAL).last()):
+            in_use = {*_folders_of(state), *state.get("previous", ())}
+            written = (entry for entry, _ in (layer / name).entries() if OwnFolder.could_be_named(entry, _DATA))
+            yield from (f"{layer.uri}/{name}/{folder}" for folder in written if folder not in in_use)
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -35,8 +59,8 @@ class LiveTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.path, self._spark, self._key = path, spark, list(key)
         self._root = Location(spark, path)
-        self._journal = Journal(self._root / "_journal")
-        self._own_folders: list[OwnFolder] = []
+        self._journal = Journal(self._root / _JOURNAL)
+        self._own_folders = _written[self._root.qualified_uri()]
 
     def read(self) -> DataFrame:
         """The content as of the last completed write; no rows before the first."""
@@ -85,9 +109,10 @@ class LiveTable:
         return rows.to(self.schema)
 
     def _write(self, rows: DataFrame) -> str:
-        folder = OwnFolder(self._root, "data")
+        folder = OwnFolder(self._root, _DATA)
         self._own_folders.append(folder)
-        rows.write.parquet(folder.uri)
+        # In sorted files, a reader of a few keys skips all other pages.
+        (rows.sortWithinPartitions(self._key) if self._key else rows).write.parquet(folder.uri)
         return folder.name
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
@@ -110,10 +135,9 @@ class LiveTable:
         return untouched.select(self.schema.names).union(current.select(self.schema.names))
 
     def _advance(self, before: dict, **changed) -> None:
-        """Commit, then remove this writer's folders that neither the new nor the previous content uses."""
-        after = self._journal.append({**before, **changed}, before)
-        in_use = {name for state in (before, after) if state for name in (state["base"], *state["changes"])}
-        for folder in self._own_folders:
-            if folder.name not in in_use:
-                folder.remove()
-        self._own_folders = [folder for folder in self._own_folders if folder.name in in_use]
+        """Commit, then remove this run's folders that neither the new nor the previous content uses."""
+        after = self._journal.append({**before, **changed, "previous": _folders_of(before)}, before)
+        in_use = {*_folders_of(before), *_folders_of(after)}
+        for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
+            folder.remove()
+            self._own_folders.remove(folder)

@@ -1,5 +1,7 @@
 """CSV with a declared schema, tables that change while they are read, and the shared folder."""
 
+from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -7,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from popstrata.session import cut_lineage, scratch_folder, shared_folder, side_by_side, store_step
 from popstrata.sources import live_table
-from popstrata.sources.csv import read_csv, write_csv
+from popstrata.sources.csv import read_csv, read_csv_text, write_csv
 from popstrata.sources.extracts import literal_table
 from popstrata.sources.live_table import LiveTable
-from popstrata.sources.storage import MissingInputError
+from popstrata.sources.storage import Location, MissingInputError
 from tests.comparison import assert_rows
 
 PAIRS = "key int, value string"
@@ -23,6 +25,14 @@ def test_csv_is_written_with_doubled_quotes_and_nothing_trimmed(spark, tmp_path)
     assert part.read_bytes() == b'a;b;c;d e\n a ;;;"q""x"\n'
 
 
+def test_every_mix_of_quotes_separators_and_control_characters_survives(spark, tmp_path):
+    texts = ["".join(chars) for length in range(1, 5) for chars in product('a\x00",\n\\\uffff', repeat=length)]
+    texts += ["".join(chars) for length in range(5, 9) for chars in product('a",', repeat=length)]
+    rows = list(zip(texts, reversed(texts), strict=True))
+    write_csv(literal_table(spark, rows, "a string, b string"), str(tmp_path / "out"))
+    assert_rows(read_csv_text(spark, str(tmp_path / "out"), ["a", "b"]), rows)
+
+
 def test_short_records_are_padded_and_marks_are_null(spark, tmp_path):
     (tmp_path / "in.csv").write_text('key,value\n1,"two\nlines"\n2\nNA,null\n')
     rows = read_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL(PAIRS))
@@ -57,6 +67,20 @@ def test_a_reader_keeps_its_content_through_a_publication(spark, tmp_path):
     assert_rows(table.read(), [(2, "new")])
 
 
+def test_a_run_leaves_two_versions_and_lists_what_earlier_runs_left(spark, tmp_path, monkeypatch):
+    def run_with_one_stop() -> set[Path]:
+        for write in (LiveTable.publish, LiveTable.publish, LiveTable.stage, LiveTable.publish):
+            write(LiveTable(spark, str(tmp_path / "pairs"), PAIRS), literal_table(spark, [(1, "a")], PAIRS))
+        return set(tmp_path.glob("pairs/data-*"))
+
+    first_run = run_with_one_stop()
+    assert len(first_run) == 2 and not list(live_table.stale_folders(Location(spark, str(tmp_path))))
+    monkeypatch.setattr(live_table, "_written", defaultdict(list))
+    assert len(run_with_one_stop() - first_run) == 2
+    (tmp_path / "pairs" / "data-of-someone-else").mkdir()
+    assert set(map(Path, live_table.stale_folders(Location(spark, str(tmp_path))))) == first_run
+
+
 def test_a_writer_that_was_overtaken_fails(spark, tmp_path):
     slow, fast = (LiveTable(spark, str(tmp_path), PAIRS) for _ in range(2))
     staged = slow.stage(literal_table(spark, [(1, "slow")], PAIRS))
