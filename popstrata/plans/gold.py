@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata import star
@@ -12,7 +12,7 @@ from popstrata.functions.names import normal_form
 from popstrata.operators.combine import lookup, suffix_shared_columns
 from popstrata.plans.enrich import ENRICHED, read_enriched
 from popstrata.plans.silver import read_silver, store_silver_tables
-from popstrata.schemas import BOY_GROUP, GENRES
+from popstrata.schemas import GENRES
 from popstrata.session import side_by_side
 from popstrata.sources.lake import Lake, typed_name
 from popstrata.sources.responses import latest_stats
@@ -72,21 +72,12 @@ def wide_facts(videos: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def group_memberships(idols: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row per row of the performer dimension and current group that it names, as ``main`` or ``second``.
-
-    Where a boy group and a girl group share the name, the performer's gender decides; if it is unknown, both stay.
-    """
+    """One row per row of the performer dimension and current group that it names, as ``main`` or ``second``."""
     main, second = normal_form("group_name"), normal_form("other_group")
     names = F.create_map(F.lit("main"), main, F.lit("second"), F.nullif(second, main))
     named = idols.select("id_idol", "gender", F.explode(names).alias("membership", "nom_du_groupe"))
-    n_namesakes = F.count("*").over(Window.partitionBy("nom_du_groupe"))
-    known = star.current_groups(groups).select("nom_du_groupe", "genre", "id_group", n_namesakes.alias("n_namesakes"))
-    other_gender = F.when(F.col("genre") == BOY_GROUP, "F").otherwise("M")
-    return (
-        lookup(named.dropna(subset="nom_du_groupe"), known, "nom_du_groupe", "inner")
-        .where((F.col("n_namesakes") == 1) | ~F.col("gender").eqNullSafe(other_gender))
-        .select("id_idol", "membership", "genre", "id_group", "nom_du_groupe")
-    )
+    known = star.current_groups(groups).select("nom_du_groupe", "genre", "id_group")
+    return star.with_own_group(named, known).select("id_idol", "membership", "genre", "id_group", "nom_du_groupe")
 
 
 def _publish_dimension(dimension: DataFrame, lake: Lake | None, name: str, *key: str) -> DataFrame:

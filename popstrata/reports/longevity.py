@@ -118,13 +118,16 @@ def audience_by_career_year(videos: DataFrame, groups: DataFrame) -> DataFrame:
 def ages_at_debut(idols: DataFrame, groups: DataFrame) -> DataFrame:
     """Per genre and debut year, how old the members were on their main group's debut.
 
-    Members without a valid birth date, and those born after the debut, are left out.
+    Members without a valid birth date, and those born after the debut, are left out. Of two groups with one name,
+    a member counts in their own.
     """
-    members = idols.select(normal_form("group_name").alias("nom_du_groupe"), valid_date("birth_date").alias("born"))
+    members = idols.select(
+        normal_form("group_name").alias("nom_du_groupe"), "gender", valid_date("birth_date").alias("born")
+    )
     debuts = careers(groups).select("nom_du_groupe", "genre", "debut_year", valid_date("debut").alias("debut"))
     age = F.col("age")
     return (
-        lookup(members.dropna(), debuts, "nom_du_groupe", "inner")
+        star.with_own_group(members, debuts)
         .withColumn("age", years_between("born", "debut"))
         .where(age >= 0)
         .groupBy("genre", "debut_year")

@@ -7,15 +7,21 @@ gains AS (
     FROM days
 ),
 signings AS (
-    SELECT trim(lower(name), (FROM blanks)) AS signed, trim(lower(company), (FROM blanks)) AS company,
-           make_timestamp(epoch_us(loaded_at))::DATE AS since
+    SELECT genre, trim(lower(name), (FROM blanks)) AS signed, trim(lower(company), (FROM blanks)) AS company,
+           make_timestamp(epoch_us(loaded_at))::DATE AS since,
+           lead(since, 1, DATE '9999-12-31') OVER (PARTITION BY genre, signed ORDER BY loaded_at, line_no) AS until
     FROM bronze_groups
-    QUALIFY row_number() OVER (PARTITION BY signed, since ORDER BY loaded_at DESC, line_no DESC, genre DESC) = 1
+),
+credits AS (
+    SELECT DISTINCT video_key, artist_nf, fetch_day, gained, company,
+           CASE WHEN signed IS NULL THEN 'not_yet_listed' WHEN company IS NULL THEN 'no_company' ELSE 'signed' END
+               AS standing
+    FROM (SELECT video_key, artist_nf FROM video_records)
+    JOIN gains USING (video_key)
+    LEFT JOIN signings ON signed = artist_nf AND since <= fetch_day AND fetch_day < until
+    WHERE gained IS NOT NULL AND artist_nf IN (SELECT signed FROM signings)
 )
-SELECT date_trunc('month', fetch_day)::DATE AS month_start, company, count(DISTINCT artist_nf) AS n_groups,
-       sum(gained)::BIGINT AS views_gained
-FROM (SELECT DISTINCT video_key, artist_nf FROM video_records)
-JOIN gains USING (video_key)
-ASOF LEFT JOIN signings ON signed = artist_nf AND since <= fetch_day
-WHERE gained IS NOT NULL AND artist_nf IN (SELECT signed FROM signings)
+SELECT date_trunc('month', fetch_day)::DATE AS month_start, company, standing,
+       count(DISTINCT artist_nf) AS n_groups, sum(gained)::BIGINT AS views_gained
+FROM credits
 GROUP BY ALL

@@ -13,6 +13,7 @@ from popstrata.functions.names import normal_form
 from popstrata.operators.combine import lookup, union_all
 from popstrata.operators.ordered import OrderedGroups, max_before
 from popstrata.operators.ranking import best_by, first_per_group, last_per_group, top_per_group
+from popstrata.schemas import GENRES
 from popstrata.sources.responses import CALL_ORDER, daily_readings
 
 FIRST_MONTH_DAYS = 30
@@ -54,26 +55,33 @@ def gains_per_day(readings: DataFrame) -> DataFrame:
 def gains_per_company(videos: DataFrame, group_records: DataFrame, readings: DataFrame) -> DataFrame:
     """Per month, the views gained by the groups that each company held on the day of the gain.
 
-    A name belongs to the company on its last record that had arrived by that day; null before the first.
+    A group belongs to the company on its last record that had arrived by that day. A boy group and a girl group
+    of one name each have their own history, and each company that holds either is credited once. ``standing`` is
+    ``signed``, or says why the company is null: ``no_company`` on the record, or the name is ``not_yet_listed``.
     A video that an artist lists twice counts once.
     """
     listings = star.with_video_key(videos).select("video_key", normal_form("artist").alias("name")).dropna().distinct()
     gains = gains_per_day(readings).select("video_key", F.col("fetch_day").alias("day"), "views_gained").dropna()
     earned = lookup(listings, gains, "video_key", "inner").select("name", "day", "views_gained")
-    signing = F.struct("loaded_at", "line_no", "genre", normal_form("company").alias("company"))
+    signing = F.struct("loaded_at", "line_no", normal_form("company").alias("company"))
     signed = group_records.select(
-        normal_form("name").alias("name"), utc_day("loaded_at").alias("day"), signing.alias("signing")
+        normal_form("name").alias("name"),
+        utc_day("loaded_at").alias("day"),
+        *(F.when(F.col("genre") == genre, signing).alias(dataset) for dataset, genre in GENRES.items()),
     )
 
     name = Window.partitionBy("name")
+    records = F.array_compact(F.array(*(F.max(dataset).over(name.orderBy("day")) for dataset in GENRES)))
+    standing = F.when(F.size("records") == 0, "not_yet_listed").when(F.isnull("company"), "no_company")
     return (
         union_all([earned, signed])
         .groupBy("name", "day")
-        .agg(F.sum("views_gained").alias("views_gained"), F.max("signing").alias("signing"))
-        .withColumn("company", F.max("signing").over(name.orderBy("day"))["company"])
-        .withColumn("is_group", F.count("signing").over(name) > 0)
+        .agg(F.sum("views_gained").alias("views_gained"), *(F.max(dataset).alias(dataset) for dataset in GENRES))
+        .withColumns({"records": records, "is_group": F.count(F.coalesce(*GENRES)).over(name) > 0})
         .where("is_group AND views_gained IS NOT NULL")
-        .groupBy(F.trunc("day", "month").alias("month_start"), "company")
+        .withColumn("company", F.explode_outer(F.array_distinct("records.company")))
+        .withColumn("standing", standing.otherwise("signed"))
+        .groupBy(F.trunc("day", "month").alias("month_start"), "company", "standing")
         .agg(F.count_distinct("name").alias("n_groups"), F.sum("views_gained").alias("views_gained"))
     )
 

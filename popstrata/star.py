@@ -5,7 +5,7 @@ The French column names are those that the dashboards are built on.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from popstrata.functions.dates import valid_year
@@ -16,7 +16,7 @@ from popstrata.functions.responses import COUNTS
 from popstrata.operators.combine import lookup, union_all
 from popstrata.operators.ids import with_dense_id
 from popstrata.operators.ranking import top_per_group
-from popstrata.schemas import GENRES
+from popstrata.schemas import BOY_GROUP, GENRES
 
 IDOLS, GROUPS, VIDEOS, FACTS = "dimension_idols", "dimension_groupes", "dimension_videos", "table_faits"
 GOLD_TABLES = (IDOLS, GROUPS, VIDEOS, FACTS)
@@ -99,6 +99,20 @@ def current_groups(groups: DataFrame) -> DataFrame:
     return top_per_group(named, 1, ["genre", "nom_du_groupe"], [F.desc("line_no")]).drop("place")
 
 
+def with_own_group(performers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Join performers (``nom_du_groupe``, ``gender``) to the rows of `current_groups` that they belong to.
+
+    Where a boy group and a girl group share the name, the performer's gender decides; if it is unknown, both stay.
+    """
+    known = groups.withColumn("n_namesakes", F.count("*").over(Window.partitionBy("nom_du_groupe")))
+    other_gender = F.when(F.col("genre") == BOY_GROUP, "F").otherwise("M")
+    return (
+        lookup(performers.dropna(subset="nom_du_groupe"), known, "nom_du_groupe", "inner")
+        .where((F.col("n_namesakes") == 1) | ~F.col("gender").eqNullSafe(other_gender))
+        .drop("n_namesakes")
+    )
+
+
 def with_release_year(videos: DataFrame) -> DataFrame:
     """Add ``release_year``, which is null unless the release date is valid."""
     return videos.withColumn("release_year", valid_year("release_date"))
