@@ -9,28 +9,37 @@ from pyspark.sql import functions as F
 
 from popstrata.operators.combine import lookup
 from popstrata.operators.ranking import last_per_group
-from popstrata.session import store_step
+from popstrata.session import stored, stored_meanwhile
 
 _ITERATIONS_PER_STEP = 4
 
 
+def cohorts_met(seats: DataFrame, largest: DataFrame) -> DataFrame:
+    """For each ``cohort``, the ``other`` cohorts that sit in one of its teams but not in its ``largest``."""
+    elsewhere = lookup(seats.select("team", "cohort"), largest, "cohort").where(F.col("team") != F.col("largest"))
+    met = lookup(elsewhere, seats.selectExpr("team", "cohort AS other", "n_members"), "team", "inner")
+    outside = lookup(met, seats.selectExpr("team AS largest", "cohort AS other"), ["largest", "other"], "left_anti")
+    return outside.select("cohort", "other", "n_members").distinct()
+
+
 def count_partners(memberships: DataFrame) -> DataFrame:
     """``member`` and ``n_partners``, the number of others with whom it shares a team.
 
-    A member's largest team is counted by its size. Only its other teams are searched for further partners.
+    Members of exactly the same teams form a cohort, and are counted for and as one. A cohort's largest team is
+    counted by its size; only its other teams are searched for further cohorts.
     """
-    seats = memberships.select("team", "member")
-    largest = last_per_group(memberships.select("member", "size", "team"), ["member"], ["size", "team"])
-    largest = largest.withColumnRenamed("team", "largest")
-    elsewhere = lookup(seats, largest, "member").where(F.col("team") != F.col("largest"))
-    met = lookup(elsewhere, seats.toDF("team", "partner"), "team", "inner")
-    further = (
-        lookup(met, seats.toDF("largest", "partner"), ["largest", "partner"], "left_anti")
-        .groupBy("member")
-        .agg(F.count_distinct("partner").alias("n_further"))
-    )
-    n_partners = F.col("size") - 1 + F.coalesce("n_further", F.lit(0))
-    return largest.join(further, "member", "left").select("member", n_partners.alias("n_partners"))
+    # Two sums of hashes name a set of teams without gathering it.
+    sums = (F.sum(F.xxhash64(F.lit(seed), "team").cast("decimal(20,0)")).alias(f"sum_{seed}") for seed in (1, 2))
+    with stored_meanwhile(memberships.sparkSession, "cohorts") as keep:
+        cohorts = keep(memberships.groupBy("member").agg(F.struct(*sums).alias("cohort")))
+        seats = lookup(memberships, cohorts, "member").groupBy("cohort", "team", "size")
+        seats = keep(seats.agg(F.count("*").alias("n_members")))
+        largest = last_per_group(seats.drop("n_members"), ["cohort"], ["size", "team"])
+        largest = largest.withColumnRenamed("team", "largest")
+        further = cohorts_met(seats, largest).groupBy("cohort").agg(F.sum("n_members").alias("n_further"))
+        n_partners = F.col("size") - 1 + F.coalesce("n_further", F.lit(0))
+        counts = largest.join(further, "cohort", "left").select("cohort", n_partners.alias("n_partners"))
+        return stored(lookup(cohorts, counts, "cohort").drop("cohort"))
 
 
 def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -39,18 +48,18 @@ def page_rank(memberships: DataFrame, iterations: int, damping: float) -> DataFr
     Each member offers its score per unit of its ties, and takes from each team the others' offers.
     """
     strength = F.sum(F.col("weight") * (F.col("size") - 1)).alias("strength")
-    members, n_members = store_step(memberships.groupBy("member").agg(strength))
-    even_score = 1 / max(n_members, 1)
-    members = members.withColumn("score", F.lit(even_score))
-
     offer = F.col("offer")
     # A team is no larger than the one value that it was split from, which bounds this window.
     taken = F.col("weight") * (F.sum(offer).over(Window.partitionBy("team")) - offer)
-    score = (1 - damping) * even_score + damping * F.sum("taken")
-    for iteration in range(1, iterations + 1):
-        offers = members.select("member", (F.col("score") / F.col("strength")).alias("offer"))
-        seats = lookup(memberships, offers, "member", "inner").withColumn("taken", taken)
-        members = seats.groupBy("member").agg(strength, score.alias("score"))
-        if iteration % _ITERATIONS_PER_STEP == 0:
-            members, _ = store_step(members)
-    return members.select("member", "score")
+    with stored_meanwhile(memberships.sparkSession, "ranks") as keep:
+        members = keep(memberships.groupBy("member").agg(strength))
+        even_score = 1 / max(members.count(), 1)
+        members = members.withColumn("score", F.lit(even_score))
+        score = (1 - damping) * even_score + damping * F.sum("taken")
+        for iteration in range(1, iterations + 1):
+            offers = members.select("member", (F.col("score") / F.col("strength")).alias("offer"))
+            seats = lookup(memberships, offers, "member", "inner").withColumn("taken", taken)
+            members = seats.groupBy("member").agg(strength, score.alias("score"))
+            if iteration % _ITERATIONS_PER_STEP == 0 and iteration < iterations:
+                members = keep(members)
+        return stored(members.select("member", "score"))

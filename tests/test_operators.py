@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from popstrata.operators import partners
 from popstrata.operators.combine import lookup
 from popstrata.operators.dedup import first_copies
 from popstrata.operators.graph import connected_components, tree_roots
@@ -116,6 +117,22 @@ def test_whole_teams_rank_as_their_pairs_would(spark):
     assert_rows(page_rank(memberships, iterations=5, damping=0.85), expected.items())
 
 
+def test_large_overlapping_teams_are_not_expanded_into_pairs(spark, monkeypatch):
+    teams = [range(2000), range(1000, 3000), range(2999, 3001)]
+    rows = [(number, member, len(team)) for number, team in enumerate(teams) for member in team]
+    search, n_seats = partners.cohorts_met, []
+
+    def count_and_search(seats, largest):
+        n_seats.append(seats.count())
+        return search(seats, largest)
+
+    monkeypatch.setattr(partners, "cohorts_met", count_and_search)
+    counts = partners.count_partners(literal_table(spark, rows, "team int, member int, size int"))
+    expected = [1999] * 1000 + [2999] * 1000 + [1999] * 999 + [2000, 1]
+    assert_rows(counts, enumerate(expected))
+    assert n_seats == [7]
+
+
 def test_every_name_one_edit_away_is_found_once(spark):
     rng = random.Random(4)
     words = {"".join(rng.choices("ab🌟", k=rng.randint(4, 6))) for _ in range(400)}
