@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# So many keys at most are turned into a filter that the scan of a table can use.
+MAX_FILTER_KEYS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, in which one key may be hot, to ``table``. A null key matches a null key.
@@ -20,6 +23,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(keys), matches, how).drop(*keys.values())
 
 
+def touched_by(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored ``table`` whose non-null ``key`` occurs in a stored ``batch``.
+
+    The keys of a small batch become a filter, with which a table that is sorted by the key is neither shuffled
+    nor read whole. A larger batch would touch most of its pages anyway, and is joined.
+    """
+    keys = batch.select(key).dropna().distinct()
+    few = keys.limit(MAX_FILTER_KEYS + 1).toArrow()[key].to_pylist()
+    return table.where(F.col(key).isin(few)) if len(few) <= MAX_FILTER_KEYS else lookup(table, keys, key, "left_semi")
+
+
 def suffix_shared_columns(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prepare a join that keeps both sides whole: shared names get ``_x`` on the left, ``_y`` on the right."""
     shared = [name for name in left.columns if name in right.columns]

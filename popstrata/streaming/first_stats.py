@@ -5,12 +5,12 @@ in one task. Instead both sides are appended to one log, and each batch finds th
 listing by a sorted scan of its own rows and of the earlier ones that could match them.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata import star
 from popstrata.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between, utc_day
-from popstrata.operators.combine import lookup, union_all
+from popstrata.operators.combine import lookup, touched_by, union_all
 from popstrata.operators.ordered import OrderedGroups, min_after
 from popstrata.operators.ranking import first_per_group
 from popstrata.sources.lake import Lake
@@ -33,18 +33,13 @@ def next_readings(events: DataFrame) -> DataFrame:
     )
 
 
-def _within_a_day_of(arrived: DataFrame) -> Column:
-    """A filter on the log that its files' statistics can answer, so that old batches aren't read."""
-    first, last = (arrived.agg(bound("day")).scalar() for bound in (F.min, F.max))
-    return F.col("day").between(F.date_sub(first, 1), F.date_add(last, 1))
-
-
 def _possible_partners(events: DataFrame, arrived: DataFrame) -> DataFrame:
     """The readings on or a day after the day of a new listing, and the listings likewise before a new reading."""
     is_listing = F.col("line_no").isNotNull()
     days = F.array("day", F.date_add("day", F.when(is_listing, 1).otherwise(-1)))
     wanted = arrived.select("video_key", (~is_listing).alias("is_listing"), F.explode(days).alias("day")).distinct()
-    return lookup(events.withColumn("is_listing", is_listing), wanted, wanted.columns, "left_semi").drop("is_listing")
+    of_those_days = touched_by(events, wanted, "day").withColumn("is_listing", is_listing)
+    return lookup(of_those_days, wanted, wanted.columns, "left_semi").drop("is_listing")
 
 
 class FirstStats(StreamJob):
@@ -72,9 +67,9 @@ class FirstStats(StreamJob):
         return union_all([listings.dropna(), readings]).withColumn("day", utc_day("at"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._events.append(batch, batch_no)
-        events = self._events.read().where(_within_a_day_of(arrived))
-        partners = _possible_partners(events, arrived)
+        # The log is sorted by day, so that later batches skip all days but the ones they need.
+        arrived = self._events.append(batch.sortWithinPartitions("day"), batch_no)
+        partners = _possible_partners(self._events.read(), arrived)
         self._matches.append(next_readings(union_all([arrived, partners])), batch_no)
 
     def result(self) -> DataFrame:

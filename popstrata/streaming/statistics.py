@@ -8,9 +8,9 @@ from popstrata.catalogue import Catalogue
 from popstrata.functions.dates import utc_hour
 from popstrata.functions.names import normal_form
 from popstrata.functions.responses import COUNTS, HTTP_OK
-from popstrata.operators.combine import lookup, union_all
+from popstrata.operators.combine import lookup, touched_by, union_all
 from popstrata.operators.ranking import first_per_group, last_per_group
-from popstrata.session import cut_lineage
+from popstrata.session import cut_lineage, stored
 from popstrata.sources.lake import Lake
 from popstrata.sources.live_table import LiveTable
 from popstrata.sources.responses import CALL_ORDER, is_usable, usable_readings, with_counts
@@ -22,10 +22,16 @@ MILESTONES = (1_000_000, 10_000_000, 100_000_000, 1_000_000_000)
 
 def _add_to(table: LiveTable, key: str, amounts: DataFrame, load_no: int) -> None:
     """Add ``amounts`` to the table's other columns, once."""
-    measures = [name for name in table.schema.names if name != key]
-    entries = union_all([table.read(), amounts.select(key, *measures, F.lit(True).alias("is_touched"))])
-    sums = entries.groupBy(key).agg(F.max("is_touched").alias("is_touched"), *(F.sum(m).alias(m) for m in measures))
-    table.merge(sums.where("is_touched"), load_no)
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name != key]
+    added = cut_lineage(amounts.groupBy(key).agg(*sums))
+    table.merge(union_all([touched_by(table.read(), added, key), added]).groupBy(key).agg(*sums), load_no)
+
+
+def _laid_out_by_key(listings: DataFrame) -> DataFrame:
+    """Store static rows in the order of their ``video_key``, so that a batch reads only the pages of its own keys."""
+    # The other columns let the rows of a hot key spread over several files.
+    others = listings.drop("video_key").columns
+    return stored(listings.repartitionByRange("video_key", *others).sortWithinPartitions("video_key"))
 
 
 class EnrichedVideos(StreamJob):
@@ -42,7 +48,7 @@ class EnrichedVideos(StreamJob):
             "line_no bigint, video_key string, fetched_at timestamp, views bigint, likes bigint, comments bigint",
             key=["line_no"],
         )
-        self._videos = cut_lineage(star.with_video_key(videos).select("line_no", "video_key"))
+        self._videos = _laid_out_by_key(star.with_video_key(videos).select("line_no", "video_key"))
         # Load 1 lists the videos without counts, and the batches follow it.
         unknown = dict.fromkeys(("fetched_at", *COUNTS), F.lit(None))
         self._table.merge(self._videos.withColumns(unknown), load_no=1)
@@ -52,7 +58,9 @@ class EnrichedVideos(StreamJob):
         return last_per_group(calls, ["video_key"], CALL_ORDER)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._table.merge(lookup(self._videos, cut_lineage(batch), "video_key", "inner"), load_no=batch_no + 1)
+        batch = cut_lineage(batch)
+        videos = touched_by(self._videos, batch, "video_key")
+        self._table.merge(lookup(videos, batch, "video_key", "inner"), load_no=batch_no + 1)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -83,7 +91,7 @@ class GroupTotals(StreamJob):
         )
         listings = star.with_video_key(videos).groupBy("video_key", normal_form("artist").alias("nom_du_groupe"))
         listings = listings.agg(F.count("*").alias("n_listings"))
-        self._listings = cut_lineage(lookup(listings, star.group_names(groups), "nom_du_groupe", "inner"))
+        self._listings = _laid_out_by_key(lookup(listings, star.group_names(groups), "nom_du_groupe", "inner"))
 
     def updates(self, responses: DataFrame) -> DataFrame:
         latest = last_per_group(usable_readings(responses).drop("comments"), ["video_key"], CALL_ORDER)
@@ -91,10 +99,10 @@ class GroupTotals(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         batch = cut_lineage(batch)
-        replaced = self._counted.read().join(batch, "video_key", "left_semi")
+        replaced, listings = (touched_by(table, batch, "video_key") for table in (self._counted.read(), self._listings))
         entries = union_all([replaced.withColumn("sign", F.lit(-1)), batch.withColumn("sign", F.lit(1))])
         weight = F.col("sign") * F.col("n_listings")
-        amounts = lookup(self._listings, entries, "video_key", "inner").withColumns(
+        amounts = lookup(listings, entries, "video_key", "inner").withColumns(
             {"n_videos": weight, "total_vues": weight * F.col("views"), "total_likes": weight * F.col("likes")}
         )
         # The totals go first: until they are stored, a repeated batch must find the replaced readings.
@@ -129,9 +137,8 @@ class FetchHealth(StreamJob):
         return first_arrivals(calls.select("response_id", "hour_start", "ending"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        counts = (F.count_if(F.col("ending") == name).alias(f"n_{name}") for name in self._ENDINGS)
-        hours = cut_lineage(batch.groupBy("hour_start").agg(F.count("*").alias("n_calls"), *counts))
-        _add_to(self._hours, "hour_start", hours, batch_no)
+        ones = {f"n_{name}": (F.col("ending") == name).cast("int") for name in self._ENDINGS}
+        _add_to(self._hours, "hour_start", batch.withColumns({"n_calls": F.lit(1), **ones}), batch_no)
 
     def result(self) -> DataFrame:
         return self._hours.read().withColumn("degraded", F.col("n_usable") * 2 < F.col("n_calls"))

@@ -1,19 +1,26 @@
-"""The shapes of plans on which the jobs' speed on large data depends. Nothing is executed."""
+"""The shapes of plans on which the jobs' speed on large data depends."""
 
 import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from popstrata import star
 from popstrata.catalogue import Catalogue
+from popstrata.operators.combine import MAX_FILTER_KEYS, touched_by
 from popstrata.plans.incremental import LOAD_CUTS
 from popstrata.registry import queries
 from popstrata.sources.extracts import loads_by_arrival
+from popstrata.sources.live_table import LiveTable
 from popstrata.sources.responses import latest_stats
+from popstrata.streaming import first_stats, statistics
+from tests.tables import link
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
+N_STORED = 300_000
+
 # Reports that are one plan from the source tables to the result.
 LAZY_REPORTS = (
     "yearly_engagement",
@@ -46,7 +53,7 @@ def catalogue(spark, awkward_dir) -> Catalogue:
 def test_a_report_joins_on_keys_stays_in_the_jvm_and_reads_each_body_once(spark, awkward_dir, plan_of, name):
     plan = plan_of(queries()[name](spark, awkward_dir))
     assert not re.search("CartesianProduct|NestedLoopJoin|BroadcastExchange|Python|Arrow", plan)
-    assert plan.count("stats_responses.parquet") == plan.count("regexp_replace(") == 1
+    assert plan.count("stats_responses.parquet") == plan.count("$1 0$2 0$3") == plan.count("get_json_object(") == 1
 
 
 def test_scans_read_only_the_columns_in_use(spark, awkward_dir, plan_of):
@@ -68,3 +75,60 @@ def test_hot_keys_are_folded_before_the_only_shuffle(catalogue, plan_of):
 
 def test_each_task_keeps_one_record_per_group_name(catalogue, plan_of):
     assert "row_number(), 1, Partial" in plan_of(star.current_groups(catalogue.groups))
+
+
+def test_numbered_videos_are_not_deduplicated_for_each_reading(catalogue, plan_of):
+    assert not re.search("min_by|music_videos.parquet", plan_of(catalogue.numbered_videos))
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """How many rows the file scan of a plan without shuffles decodes."""
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    assert "Exchange" not in plan.toString()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+@pytest.fixture
+def stored_reads(monkeypatch) -> list[DataFrame]:
+    """All that streaming jobs read from their stored tables."""
+    reads = []
+
+    def record(*arguments) -> DataFrame:
+        reads.append(touched_by(*arguments))
+        return reads[-1]
+
+    for module in (statistics, first_stats):
+        monkeypatch.setattr(module, "touched_by", record)
+    return reads
+
+
+def test_a_small_batch_neither_shuffles_nor_reads_whole_tables(spark, lake, stored_reads):
+    numbers = spark.range(N_STORED).withColumn("name", F.col("id").cast("string"))
+    videos = numbers.select(F.col("id").alias("line_no"), F.col("name").alias("artist"))
+    videos = videos.withColumn("video", F.concat(F.lit(link("")), "artist"))
+    readings = numbers.selectExpr("name AS video_key", "now() AS fetched_at", "id AS views", "1L likes", "1L comments")
+    totals = statistics.GroupTotals(spark, lake, videos, numbers.selectExpr("name AS nom_du_groupe"))
+    totals.store(readings, 1)
+    stored_reads.clear()
+
+    small = readings.where("views = 7").withColumn("views", F.lit(9).cast("bigint"))
+    totals.store(small, 2)
+    statistics.EnrichedVideos(spark, lake, videos).store(small, 1)
+    assert len(stored_reads) == 4 and all(0 < rows_scanned(read) <= N_STORED / 2 for read in stored_reads)
+    assert totals.result().where("nom_du_groupe = '7'").collect() == [("7", 1, 9, 1)]
+
+
+def test_a_late_row_pulls_in_its_own_days_only(spark, lake, stored_reads):
+    job, day = first_stats.FirstStats(spark, lake), F.date_from_unix_date((F.col("id") % 100).cast("int"))
+    events = spark.range(N_STORED, numPartitions=1).select("*", day.alias("day"), day.cast("timestamp").alias("at"))
+    events = events.selectExpr("*", "string(id) video_key", "bigint(NULL) line_no", "id response_id", "id views")
+    job.store(events, 1)
+    job.store(events.where("views IN (2, 98)"), 2)
+    assert 0 < rows_scanned(stored_reads[-1]) <= N_STORED / 4
+
+
+def test_a_large_batch_touches_the_same_rows_as_a_filter_would(spark):
+    table = spark.range(5000).selectExpr("nullif(id, 0) AS key")
+    for n_keys in (MAX_FILTER_KEYS, MAX_FILTER_KEYS + 1):
+        assert touched_by(table, table.where(f"key IS NULL OR key <= {n_keys}"), "key").count() == n_keys
