@@ -12,17 +12,18 @@ from pyspark.sql import SparkSession
 
 from popstrata import registry, star
 from popstrata.functions.missing import with_missing_as_null
-from popstrata.plans import conversion, fetch, incremental, medallion
+from popstrata.plans import conversion, export, fetch, incremental, medallion
 from popstrata.plans.inputs import Extracts, HandKeptFiles
 from popstrata.plans.silver import read_silver
 from popstrata.quality.star_checks import check_star
 from popstrata.schemas import SOURCE_TABLES
-from popstrata.session import build_session, session_settings
+from popstrata.session import MissingDeltaError, build_session, session_settings
 from popstrata.sources.extracts import read_source
 from popstrata.sources.files import scan_storage
 from popstrata.sources.lake import LOCATIONS, Lake
+from popstrata.sources.live_table import stale_folders
 from popstrata.sources.stats_service import HttpStatsClient
-from popstrata.sources.storage import MissingInputError
+from popstrata.sources.storage import Location, MissingInputError
 from popstrata.streaming import first_stats, ingest, statistics
 
 # Each streaming job, with the stored tables that it needs besides its streams.
@@ -91,10 +92,15 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
 def _harvest(spark: SparkSession, args: Namespace) -> None:
     """Spend today's allowance of statistics calls on the Silver videos that still need one."""
     lake, today = _lake(args), datetime.now(UTC).date()
-    limits = fetch.ServiceLimits(args.calls_per_day, args.calls_per_second, connections=args.connections)
+    limits = fetch.ServiceLimits(
+        args.calls_per_day, args.calls_per_second, args.keys_per_call, args.connections, args.attempts_per_key
+    )
     client = HttpStatsClient(args.endpoint, args.secret_variable)
     n_keys = fetch.harvest_day(read_silver(spark, lake, "music_videos"), lake, client, limits, args.since, today)
     print(f"Asked for {n_keys} videos.")
+    if n_abandoned := lake.read_table(spark, "audit", fetch.ABANDONED).count():
+        listing = lake.path("audit", fetch.ABANDONED)
+        print(f"Gave up on {n_abandoned}, which {listing} lists. Raise --attempts-per-key to try them again.")
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -110,7 +116,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring the live fact table up to date with one load of responses, and show what changed."""
+    """Apply one load of responses to the live fact table, show what changed, and update Gold and its exports."""
     lake, load = _lake(args), spark.read.schema(SOURCE_TABLES["stats_responses"]).parquet(args.load)
     videos = lake.read_table(spark, "gold", star.VIDEOS).withColumnRenamed("lien_video", "video")
     live = incremental.LiveFacts(lake, videos, lake.read_table(spark, "gold", star.GROUPS))
@@ -118,6 +124,21 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         live.build(load)
     else:
         live.refresh(load, args.load_no).groupBy("change_kind").count().show()
+    if not args.live_only:
+        live.publish()
+
+
+def _reimport(spark: SparkSession, args: Namespace) -> None:
+    """Read the lake's CSV exports of facts and videos back into a typed table."""
+    print(f"Read {export.reimport_own_exports(spark, _lake(args)).count()} records.")
+
+
+def _stale(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that earlier runs left in live tables and that can be deleted. Stop all writers first."""
+    lake = _lake(args)
+    for layer in (Location(spark, getattr(lake, name)) for name in LOCATIONS):
+        for folder in stale_folders(layer) if layer.exists() else ():
+            print(folder)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -184,6 +205,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--resume", action="store_true", help="skip the stages that are finished")
 
     command("verify", _verify)
+    command("reimport", _reimport)
+    command("stale", _stale)
 
     convert = command("convert", _convert)
     convert.add_argument("--data-dir", help="folder with stored_files.parquet; default: the files in the layers")
@@ -194,10 +217,13 @@ def _parser() -> ArgumentParser:
     harvest.add_argument("--secret-variable", default=HttpStatsClient.secret_variable, metavar="NAME")
     harvest.add_argument("--calls-per-day", type=int, default=limits.calls_per_day)
     harvest.add_argument("--calls-per-second", type=float, default=limits.calls_per_second)
+    harvest.add_argument("--keys-per-call", type=int, default=limits.keys_per_call)
+    harvest.add_argument("--attempts-per-key", type=int, default=limits.attempts_per_key)
     harvest.add_argument("--connections", type=int, default=limits.connections)
 
     merge, refresh = command("merge", _merge), command("refresh", _refresh)
     merge.add_argument("table", choices=["music_videos", "stats_responses"])
+    refresh.add_argument("--live-only", action="store_true", help="leave Gold and the exports to a later refresh")
     for loader in (merge, refresh):
         loader.add_argument("--load", required=True, metavar="URI", help="Parquet file or folder")
         loader.add_argument("--load-no", required=True, type=int, help="counts from 1; an applied load is ignored")
@@ -225,8 +251,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("popstrata").setLevel(logging.INFO)
     try:
-        args.action(build_session(args.master, dict(args.conf)), args)
-    except (UsageError, VerificationError, MissingInputError, medallion.StageError) as error:
+        args.action(build_session(args.master, dict(args.conf), delta=args.table_format == "delta"), args)
+    except (UsageError, VerificationError, MissingInputError, MissingDeltaError, medallion.StageError) as error:
         print(f"popstrata: {error}", file=sys.stderr)
         return 1
     return 0

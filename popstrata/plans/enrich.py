@@ -32,12 +32,16 @@ def failed_lookups(enriched: DataFrame) -> DataFrame:
 
 
 def enrich_silver(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Publish the stored Silver videos with their counts, as table and CSV, and report failed lookups."""
-    spark = responses.sparkSession
-    enriched = star.with_stats(read_silver(spark, lake, "music_videos"), latest_stats(responses))
+    """`publish_enriched` for the stored Silver videos with the counts of their latest responses."""
+    videos = read_silver(responses.sparkSession, lake, "music_videos")
+    return publish_enriched(lake, star.with_stats(videos, latest_stats(responses)))
+
+
+def publish_enriched(lake: Lake, enriched: DataFrame) -> DataFrame:
+    """Publish videos with their counts, as table and CSV, and report failed lookups."""
     stored = lake.write_table(enriched, "silver", typed_name(ENRICHED))
     side_by_side(
-        spark,
+        stored.sparkSession,
         lambda: write_csv(stored, lake.path("silver", ENRICHED)),
         lambda: lake.write_table(failed_lookups(stored), "audit", "failed_lookups"),
     )

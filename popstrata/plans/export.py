@@ -15,17 +15,19 @@ from popstrata.plans.gold import gold_from_extracts, read_gold
 from popstrata.session import side_by_side
 from popstrata.sources.csv import read_csv_text, write_csv
 from popstrata.sources.extracts import read_source
-from popstrata.sources.files import csv_files, named_fields, open_files
+from popstrata.sources.files import csv_files, named_fields, open_files, scan_storage
 from popstrata.sources.lake import Lake
 
 COUNT_COLUMNS = ("vues", "likes", "comments")
 RATIO_COLUMN = "ratio_engagement"
 MISSING_NUMBER = "nan"
+EXPORT_FOLDER = "exports/"
+REIMPORTED = "reimported_exports"
 
 
 def export_path(lake: Lake, table: str) -> str:
     """Where a Gold table's CSV export lies."""
-    return lake.path("gold", f"exports/{table}")
+    return lake.path("gold", EXPORT_FOLDER + table)
 
 
 def read_export(table: DataFrame, lake: Lake, name: str) -> DataFrame:
@@ -63,9 +65,9 @@ def export_gold(spark: SparkSession, lake: Lake) -> dict[str, DataFrame]:
     return export_tables(read_gold(spark, lake), lake)
 
 
-def typed_export_records(stored: DataFrame) -> DataFrame:
-    """The measures in stored exports of facts and videos, typed again; other text in a number gives null."""
-    exports = csv_files(stored, ["gold"]).where(F.col("table_name").isin(star.FACTS, star.VIDEOS))
+def typed_export_records(stored: DataFrame, folder: str = "") -> DataFrame:
+    """The measures in a Gold folder's exports of facts and videos, typed again; other text in a number gives null."""
+    exports = csv_files(stored, ["gold"]).where(F.col("table_name").isin(folder + star.FACTS, folder + star.VIDEOS))
     whole_numbers = ("id_video", "vues", "likes")
     names = (*whole_numbers, RATIO_COLUMN, "lien_video")
     records = with_missing_as_null(named_fields(open_files(exports), names, "file_id", "record_no"))
@@ -73,6 +75,12 @@ def typed_export_records(stored: DataFrame) -> DataFrame:
     return records.withColumns({**numbers, RATIO_COLUMN: parse_decimal_comma(F.col(RATIO_COLUMN))})
 
 
+def reimport_own_exports(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Read the exports that `export_tables` wrote to a lake back into one typed table."""
+    records = typed_export_records(scan_storage(spark, lake, ["gold"]), EXPORT_FOLDER)
+    return lake.write_table(records, "gold", REIMPORTED)
+
+
 def gold_export(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Build and export the Gold tables, and return the numbers as they stand in the files."""
     lake = lake or Lake.fresh(spark)
@@ -84,4 +92,4 @@ def gold_export(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
 def gold_export_reimport(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Read earlier Gold exports back into one typed table."""
     records = typed_export_records(read_source(spark, data_dir, "stored_files"))
-    return (lake or Lake.fresh(spark)).write_table(records, "gold", "reimported_exports")
+    return (lake or Lake.fresh(spark)).write_table(records, "gold", REIMPORTED)

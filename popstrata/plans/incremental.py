@@ -17,12 +17,15 @@ from popstrata.functions.responses import COUNTS
 from popstrata.operators.combine import lookup
 from popstrata.operators.dedup import first_copies
 from popstrata.operators.ids import with_dense_id
+from popstrata.plans.enrich import ENRICHED, publish_enriched, read_enriched
+from popstrata.plans.export import export_tables
 from popstrata.schemas import DATASETS, data_columns, data_fields
-from popstrata.session import cut_lineage, side_by_side
+from popstrata.session import cut_lineage, side_by_side, stored_meanwhile
 from popstrata.sources.extracts import loads_by_arrival, read_dataset, read_source
-from popstrata.sources.lake import Lake
+from popstrata.sources.lake import Lake, typed_name
 from popstrata.sources.live_table import LiveTable
 from popstrata.sources.responses import CALL_ORDER, is_usable, latest_stats, with_counts
+from popstrata.sources.storage import Location
 
 # Where a backfill cuts the history into loads, unless told otherwise.
 LOAD_CUTS = (datetime(2024, 10, 1, tzinfo=UTC), datetime(2024, 12, 1, tzinfo=UTC))
@@ -80,9 +83,21 @@ def video_stats_table(spark: SparkSession, lake: Lake) -> LiveTable:
 def upsert_stats(table: LiveTable, responses: DataFrame, load_no: int) -> None:
     """Merge a load of responses. Neither a failed call nor a late, older answer replaces good counts.
 
-    Copies of a response share its ``landed_at``, so loads cut by that time never count a call twice.
+    The ids of the merged calls are kept beside the table, so a response that comes again in a later load counts once.
     """
+    seen = LiveTable(responses.sparkSession, f"{table.path}_calls", "response_id bigint", key=["response_id"])
+    if not seen.needs_load(load_no):
+        return
     calls = with_counts(responses).select("video_key", *CALL_ORDER, *COUNTS).distinct()
+    with stored_meanwhile(responses.sparkSession, "calls") as keep:
+        calls = keep(calls.join(seen.read(), "response_id", "left_anti"))
+        # The ids go last: until the counts are stored, a repeated load must find its calls unseen.
+        table.merge(_with_calls(table, calls), load_no)
+        seen.merge(calls, load_no)
+
+
+def _with_calls(table: LiveTable, calls: DataFrame) -> DataFrame:
+    """The new rows of `video_stats_table` for the keys of some calls that it hasn't counted yet."""
     reading = F.struct(
         F.col("fetched_at").alias("counts_at"), F.col("response_id").alias("counts_response_id"), *COUNTS
     )
@@ -103,7 +118,7 @@ def upsert_stats(table: LiveTable, responses: DataFrame, load_no: int) -> None:
         F.greatest("last_tried_at", "stored_try").alias("last_tried_at"),
         F.greatest("reading", "stored_reading").alias("reading"),
     )
-    table.merge(merged.select("*", "reading.*"), load_no)
+    return merged.select("*", "reading.*")
 
 
 class LiveFacts:
@@ -124,7 +139,7 @@ class LiveFacts:
         self._latest_calls = LiveTable(
             self._spark,
             lake.path("silver", "latest_calls"),
-            "video_key string, fetched_at timestamp, response_id bigint",
+            f"video_key string, fetched_at timestamp, response_id bigint, {_COUNTS_DDL}",
             key=["video_key"],
         )
 
@@ -153,6 +168,27 @@ class LiveFacts:
             self._latest_calls.merge(stats, load_no)
         return self._lake.read_table(self._spark, "audit", report)
 
+    def publish(self) -> None:
+        """Carry the counts of all loads so far into the stored video dimension and facts, and into their exports.
+
+        Keys that no load has touched keep their counts. Silver's enriched videos follow too, if the lake has them.
+        This rewrites those tables whole, but reads no response; it can be repeated.
+        """
+        with stored_meanwhile(self._spark, "publication") as keep:
+            if Location(self._spark, self._lake.path("silver", typed_name(ENRICHED))).exists():
+                publish_enriched(self._lake, keep(self._recounted(read_enriched(self._spark, self._lake))))
+            dimension = self._lake.read_table(self._spark, "gold", star.VIDEOS)
+            recounted = self._recounted(dimension.withColumnsRenamed({"vues": "views", "lien_video": "video"}))
+            videos = self._lake.write_table(keep(star.video_rows(recounted)), "gold", star.VIDEOS)
+        self._videos = videos.withColumnRenamed("lien_video", "video")
+        facts = self._lake.write_table(star.fact_table(videos, self._groups), "gold", star.FACTS)
+        export_tables({star.VIDEOS: videos, star.FACTS: facts}, self._lake)
+
+    def _recounted(self, videos: DataFrame) -> DataFrame:
+        live = _as_struct(self._latest_calls.read(), ["video_key"], "live")
+        counts = {name: F.expr(f"IF(live IS NULL, {name}, live.{name})") for name in COUNTS}
+        return lookup(star.with_video_key(videos), live, "video_key").withColumns(counts).drop("video_key", "live")
+
     def _superseding(self, stats: DataFrame) -> DataFrame:
         known = _as_struct(self._latest_calls.read(), ["video_key"], "known")
         is_newer = F.col("known").isNull() | (F.struct(*CALL_ORDER) > F.col("known"))

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrata import star
+from popstrata.functions.missing import null_if_empty
+from popstrata.functions.names import column
 from popstrata.functions.numbers import parse_decimal_comma, parse_whole_decimal_comma, ratio
 from popstrata.operators.combine import union_all
 from popstrata.plans.enrich import read_enriched
@@ -25,9 +27,10 @@ def _tally(rows: DataFrame, n_checked: Column, n_failed: Column) -> DataFrame:
 
 
 def _differences(found: DataFrame, expected: DataFrame) -> DataFrame:
-    """Every row that either side has more often than the other is a failure."""
-    sides = [found.withColumn("is_found", F.lit(True)), expected.withColumn("is_found", F.lit(False))]
-    copies = union_all(sides).groupBy(found.columns)
+    """Every row that either side has more often than the other is a failure. Only digests are shuffled."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*map(column, found.columns))), 256)).alias("digest")
+    sides = (side.select(digest, F.lit(side is found).alias("is_found")) for side in (found, expected))
+    copies = union_all(sides).groupBy("digest")
     counts = copies.agg(F.count_if("is_found").alias("found"), F.count_if(~F.col("is_found")).alias("expected"))
     return _tally(counts, F.greatest("found", "expected"), F.abs(F.col("found") - F.col("expected")))
 
@@ -43,11 +46,11 @@ def _id_faults(dimension: DataFrame, name: str, by: Sequence[str] = ()) -> DataF
 
 
 def _export_differences(table: DataFrame, export: DataFrame) -> DataFrame:
-    """Compare the ids and measures of a table with those that its export reads back as."""
-    parsers = dict.fromkeys(("id_idol", "id_group", "id_video", *COUNT_COLUMNS), parse_whole_decimal_comma)
-    parsers[RATIO_COLUMN] = parse_decimal_comma
-    numbers = export.select([parsers[name](F.col(name)).alias(name) for name in table.columns if name in parsers])
-    return _differences(numbers, table.select(numbers.columns))
+    """Compare every column of a table with its export: the measures as numbers, and the rest as text."""
+    parsers = dict.fromkeys(COUNT_COLUMNS, parse_whole_decimal_comma) | {RATIO_COLUMN: parse_decimal_comma}
+    found = export.withColumns({name: parse(F.col(name)) for name, parse in parsers.items() if name in export.columns})
+    texts = {name: null_if_empty(column(name).cast("string")) for name in export.columns if name not in parsers}
+    return _differences(found, table.withColumns(texts))
 
 
 def _checks(spark: SparkSession, lake: Lake) -> Mapping[tuple[str, str], DataFrame]:
@@ -57,17 +60,14 @@ def _checks(spark: SparkSession, lake: Lake) -> Mapping[tuple[str, str], DataFra
     silver_groups = star.group_rows(star.both_genres(partial(read_silver, spark, lake)))
     silver_videos = star.video_rows(read_enriched(spark, lake))
 
-    def against_silver(dimension: DataFrame, silver: DataFrame, *columns: str) -> DataFrame:
-        return _differences(dimension.select("line_no", *columns), silver.select("line_no", *columns))
-
     wrong_ratio = ~F.col("ratio_engagement").eqNullSafe(ratio("likes", "vues"))
     return {
         (star.IDOLS, "ids_dense"): _id_faults(idols, "id_idol"),
         (star.GROUPS, "ids_dense"): _id_faults(groups, "id_group", by=["genre"]),
         (star.VIDEOS, "ids_dense"): _id_faults(videos, "id_video"),
-        (star.IDOLS, "matches_silver"): against_silver(idols, silver_idols, "nom_idol"),
-        (star.GROUPS, "matches_silver"): against_silver(groups, silver_groups, "genre", "nom_du_groupe"),
-        (star.VIDEOS, "matches_silver"): against_silver(videos, silver_videos, "artist", "vues", "likes"),
+        (star.IDOLS, "matches_silver"): _differences(idols.drop("id_idol"), silver_idols),
+        (star.GROUPS, "matches_silver"): _differences(groups.drop("id_group"), silver_groups),
+        (star.VIDEOS, "matches_silver"): _differences(videos.drop("id_video", RATIO_COLUMN), silver_videos),
         (star.VIDEOS, "ratio_matches_counts"): _tally(videos, F.lit(1), wrong_ratio.cast("int")),
         (star.FACTS, "matches_dimensions"): _differences(facts, star.fact_table(videos, groups)),
         **{

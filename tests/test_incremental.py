@@ -51,6 +51,21 @@ def stop_before_merging(monkeypatch, table_name: str, load_no: int) -> None:
     monkeypatch.setattr(LiveTable, "merge", merge_or_stop)
 
 
+def test_a_response_that_comes_again_in_a_later_load_counts_once(spark, tmp_path, lake, monkeypatch):
+    table, first = incremental.video_stats_table(spark, lake), response(1, "a", body(view=5))
+
+    def upsert(load_no: int, *responses: dict) -> None:
+        load = read_source(spark, write_tables(tmp_path, stats_responses=responses), "stats_responses")
+        incremental.upsert_stats(table, load, load_no)
+
+    stop_before_merging(monkeypatch, "video_stats_calls", load_no=1)
+    with pytest.raises(OSError):
+        upsert(1, first)
+    upsert(1, first)
+    upsert(2, first, response(2, "a", None, hours=1, status=500))
+    assert_rows(table.read().select("video_key", "n_calls", "views"), [("a", 2, 5)])
+
+
 def test_a_stopped_refresh_can_be_repeated(spark, awkward_dir, lake, monkeypatch):
     catalogue = Catalogue(spark, awkward_dir)
     live = incremental.LiveFacts(lake, catalogue.numbered_silver_videos, catalogue.groups)

@@ -9,13 +9,16 @@ import pytest
 
 from popstrata import star
 from popstrata.cli import main
+from popstrata.definitions import definition
 from popstrata.plans import fetch, medallion, silver
+from popstrata.plans.export import REIMPORTED
 from popstrata.plans.inputs import Extracts, HandKeptFiles
+from popstrata.session import DELTA_SETTINGS
 from popstrata.sources.extracts import read_source
 from popstrata.sources.lake import Lake
 from tests.brute_force import csv_files
-from tests.comparison import assert_rows, layer_rows, rows_of
-from tests.tables import body, link, stored_files, write_tables
+from tests.comparison import assert_matches_sql, assert_rows, layer_rows, rows_of
+from tests.tables import body, link, response, stored_files, write_tables
 
 # A made-up catalogue, as someone would keep it in a spreadsheet.
 BRONZE = {
@@ -129,6 +132,45 @@ def test_all_layers_are_converted(spark, root, tmp_path):
     assert {("bronze", "performers", 3), ("silver", "idols", 2), ("gold", "exports/table_faits", 5)} < tables
 
 
+def test_a_refresh_reaches_the_exports_and_the_stored_reports(spark, root, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "copy"))
+    load = write_tables(tmp_path, stats_responses=[response(1, "a", body(view=400, like=100))])
+    assert main(["refresh", "--lake", copy, "--load", f"{load}/stats_responses.parquet", "--load-no", "1"]) == 0
+    facts = {row["id_video"]: (row["vues"], row["ratio_engagement"]) for row in exported(Lake.under(copy), star.FACTS)}
+    assert facts["1"] == ("400,0", "0,25") and facts["3"] == ("200,0", "0,1")
+    assert main(["query", "top_groups", "--lake", copy, "--stored", "--out", str(tmp_path / "top")]) == 0
+    assert (2, "nova", 1, 400) in [row[:4] for row in rows_of(spark.read.parquet(str(tmp_path / "top")))]
+    assert main(["verify", "--lake", copy]) == main(["stale", "--lake", copy]) == 0
+
+
+def test_an_edited_name_or_link_fails_the_verification(spark, root, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "copy", ignore=shutil.ignore_patterns("*.crc")))
+    lake = Lake.under(copy)
+    for table, old, new in ((star.FACTS, "v=g", "v=G"), (star.GROUPS, "moonrise", "moonset")):
+        for part in Path(lake.gold, "exports", table).glob("*.csv"):
+            part.write_text(part.read_text().replace(old, new))
+    idols = silver.read_silver(spark, Lake.under(root), "idols")
+    lake.write_table(idols.replace(165.5, 156.5), "silver", "idols_delta")
+    assert main(["verify", "--lake", copy]) == 1
+    failed = lake.read_table(spark, "audit", "star_checks").where("n_failed > 0").drop("n_checked")
+    exports = [(table, "matches_export", 2) for table in (star.FACTS, star.GROUPS)]
+    assert_rows(failed, [*exports, (star.IDOLS, "matches_silver", 2)])
+
+
+def test_the_lakes_own_exports_are_read_back(spark, root, tmp_path):
+    copy = str(shutil.copytree(root, tmp_path / "copy"))
+    assert main(["reimport", "--lake", copy]) == 0
+    back, *tables = (Lake.under(copy).read_table(spark, "gold", name) for name in (REIMPORTED, star.FACTS, star.VIDEOS))
+    back = back.drop("file_id", "record_no")
+    assert_rows(back, [row for table in tables for row in rows_of(table.select(back.columns))])
+
+
+def test_asking_for_delta_without_its_package_fails_at_once(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setitem(DELTA_SETTINGS, "spark.sql.extensions", "not.installed.Extension")
+    assert main(["run", "--lake", str(tmp_path), "--table-format", "delta"]) == 1
+    assert "Delta Lake isn't installed" in capsys.readouterr().err and not list(tmp_path.iterdir())
+
+
 def test_mistakes_are_explained(tmp_path, capsys):
     assert main(["run", "--gold", str(tmp_path)]) == main(["query", "top_groups"]) == 1
     assert "Give --lake" in (errors := capsys.readouterr().err) and "name the folder of extracts" in errors
@@ -168,6 +210,25 @@ def test_deliveries_with_drifting_headers_form_one_dataset(spark, lake, tmp_path
     assert_rows(failed, [("music_videos.y.csv", "unknown_header"), ("music_videos.w.csv", "open_quote")])
 
 
+def test_records_that_differ_in_unparsed_values_are_no_repeats(spark, lake, tmp_path):
+    stored = stored_files(("bronze/music_videos.csv", "Artist,Length (s)\na,3:45\na,4:10\na,4:10\na,NA\na,\n"))
+    steps = Path(spark.conf.get("spark.checkpoint.dir"), "popstrata")
+    steps_before = set(steps.glob("*"))
+    outcomes = silver.raw_files_to_silver(spark, write_tables(tmp_path, stored_files=stored), lake)
+    assert_rows(outcomes.dropna().select("dataset", "rows_in", "repeats", "rows_out"), [("music_videos", 5, 2, 3)])
+    kept = silver.read_silver(spark, lake, "music_videos").select("line_no", "duration_s", "unparsed_values")
+    assert_rows(kept, [(1, None, '{"duration_s":"3:45"}'), (2, None, '{"duration_s":"4:10"}'), (4, None, None)])
+    reported = lake.read_table(spark, "audit", "unparsed_music_videos").select("record_no", "column_name", "value")
+    assert_rows(reported, [(1, "duration_s", "3:45"), (2, "duration_s", "4:10"), (3, "duration_s", "4:10")])
+    assert set(steps.glob("*")) == steps_before
+
+
+def test_the_stored_profile_names_the_same_repeats_as_a_search_of_its_own(spark, awkward_dir, lake):
+    silver.bronze_to_silver(spark, awkward_dir, lake)
+    repeats = lake.read_table(spark, "audit", "profile_repeats")
+    assert_matches_sql(repeats, awkward_dir, definition("duplicate_examples"))
+
+
 def test_every_record_of_the_sound_raw_files_is_accounted_for(spark, small_dir):
     sound = [file for file in csv_files(small_dir, ["bronze"]) if file.status == "ok"]
     outcomes = rows_of(silver.raw_files_to_silver(spark, small_dir).select("dataset", "rows_in", "repeats", "rows_out"))
