@@ -9,7 +9,7 @@ markup itself says that it is furniture, or where it lies outside a marked artic
 """
 
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +97,21 @@ def _content_regions(dense_lines: list[Line], blocks: list[Element]) -> set[Elem
     return selected
 
 
+def _without_margins(lines: list[Line], blocks: list[Element], kept: np.ndarray) -> np.ndarray:
+    """Where paragraphs lie loose in a block that also holds the menus, the boxes before and after them are layout."""
+    box_of, weights = {}, Counter()
+    for block in blocks:
+        box_of[block] = box_of[block.parent] if block.tag in _PARTS_OF_PROSE else block
+    for line in compress(lines, kept):
+        weights[box_of[line.block]] += len(line.text)
+    ((box, weight),) = weights.most_common(1)
+    own = np.flatnonzero(kept & [box_of[line.block] is box for line in lines])
+    margins = np.zeros(len(lines), bool)
+    margins[box.first_line : own[0]] = margins[own[-1] + 1 : box.end_line] = True
+    is_layout = box.tag != "article" and 2 * weight > weights.total() and not kept[box.first_line : own[0]].all()
+    return kept & ~margins if is_layout else kept
+
+
 def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     """The lines of a page's content regions, in page order and one to a line; empty if there are none."""
     lines, blocks = read_lines(html)
@@ -106,8 +121,8 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     # On a logarithmic scale, one enormous paragraph doesn't become a cluster of its own.
     density = smoothed(np.log1p(ratios) * allowed, sigma)
     is_dense = allowed & (density >= min(cluster_threshold(density), density[allowed].max()))
-    regions = _content_regions([line for line, dense in zip(lines, is_dense) if dense], blocks)
-    kept = allowed & [line.block in regions for line in lines]
+    regions = _content_regions(list(compress(lines, is_dense)), blocks)
+    kept = _without_margins(lines, blocks, allowed & [line.block in regions for line in lines])
     for place in reversed(range(len(lines) - 1)):
         kept[place] |= allowed[place] and kept[place + 1] and lines[place].block.tag in HEADINGS
     return "\n".join(line.text for line, keep in zip(lines, kept) if keep)

@@ -37,11 +37,15 @@ _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies
-    copyright disclaimer footer header masthead menu modal nav navbar navigation newsletter notice pagination popup
-    promo related replies reply share sidebar social sponsor sponsored subscribe toolbar widget""".split()
+_FURNITURE_WORD = re.compile(
+    r"""ads?(?:box|slot|unit)? | aside | consent | copyright | disclaimer | discussion | foot | header | masthead
+    | modal | notices? | pagination | popup | promo | related | replies | reply | share | side | social | subscribe
+    | toolbar | topbar | widgets? | \w*(?:nav|menu)(?:bar|igation|list)?
+    | \w*(?:advert|banner|breadcrumb|comment(?!ary)|cookie|footer|newsletter|sidebar|sponsor)\w*""",
+    re.VERBOSE,
 )
+# A header with one of these in its name belongs to the article.
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # A name with one of these describes a layout, as "has-sidebar" does, and not the element itself.
 _LAYOUT_WORDS = frozenset({"has", "no", "with", "without"})
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Za-z][a-z]*")
@@ -78,11 +82,12 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
     if tag in ("html", "body", "main"):
         return False
     names = f"{attributes.get('class', '')} {attributes.get('id', '') if tag not in HEADINGS else ''}".split()
-    worded = [{word.lower() for word in _NAME_WORD.findall(name)} for name in names]
+    worded = ({word.lower() for word in _NAME_WORD.findall(name)} for name in names)
+    words = set().union(*(words for words in worded if words.isdisjoint(_LAYOUT_WORDS)))
     marks = {tag} & _FURNITURE_TAGS | {attributes.get("role")} & _FURNITURE_ROLES
-    marks = marks.union(*(words & _FURNITURE_WORDS for words in worded if words.isdisjoint(_LAYOUT_WORDS)))
+    marks |= set(filter(_FURNITURE_WORD.fullmatch, words))
     # The header of an article holds its title.
-    return bool(marks - {"header"} if in_article else marks)
+    return bool(marks - {"header"} if in_article or words & _ARTICLE_WORDS else marks)
 
 
 class _LineReader(HTMLParser):

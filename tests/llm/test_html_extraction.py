@@ -41,6 +41,9 @@ LAYOUTS = {
     "a form around the page": f"<form><div>{LINKS}</div><div>{STORY}</div><button>Send</button></form>",
     "a menu left open": f"<nav>{LINKS}<article>{STORY}</article><footer>{NOTICE}",
     "wrapped paragraphs": f"{LINKS}<div><h1>{TITLE}</h1><div><div><p>{'</div><div><p>'.join(PARAGRAPHS)}</div></div>",
+    "loose in the body": f"<body>{LINKS}<div>{prose(7, 20)}</div>{STORY}<div><p>{prose(8, 20)}</p></div></body>",
+    "joined class names": f'<div id=topnav>{NOTICE}</div><div class="post-header"><h1>{TITLE}</h1></div>'
+    f'<div class="commentary">{BODY}</div><ol class="commentlist"><li>{REMARK}<li>{REMARK}</ol>',
     "line breaks": f"<div>{LINKS}</div><div><h1>{TITLE}</h1>{'<br><br>'.join(PARAGRAPHS)}</div>",
     "teasers as articles": f"<div>{STORY}</div><div><article><h3>Next</h3><p>Read on.</p></article></div>",
 }
