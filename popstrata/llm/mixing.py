@@ -29,6 +29,7 @@ MAX_PASSES = 3
 # Sources are weighted by name, so their list is held in memory. A corpus with more is refused, never cut short.
 MAX_SOURCES = 100_000
 
+_TEXTS_PER_CUT = 1024
 _SOURCES = "source string, source_no bigint, source_size bigint, target double"
 
 
@@ -63,7 +64,8 @@ def _word_count() -> Column:
 
 def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows of ``text`` and ``spans``, one row per span with its ``passage``."""
-    for batch in batches:
+    portions = (batch.slice(at, _TEXTS_PER_CUT) for batch in batches for at in range(0, len(batch), _TEXTS_PER_CUT))
+    for batch in portions:
         spans = batch["spans"].flatten()
         places, passages = zip(spans.field("first_word").to_pylist(), spans.field("n_words").to_pylist()), []
         for text, n_spans in zip(one_by_one(batch["text"]), batch["spans"].value_lengths().to_pylist()):
@@ -128,8 +130,11 @@ class Mix:
         return self._spark.range(0, draws.n_series, 1, max(n_tasks, 1)).mapInArrow(draw, SLOTS)
 
     def spans(self) -> DataFrame:
-        """Which words go where: per `KEY` and ``row_no``, ``n_words`` from ``first_word`` on fill a ``shard``'s
-        ``slot`` from its word ``place`` on."""
+        """Which words go where.
+
+        Of the row with a `KEY` and ``row_no``, ``n_words`` from ``first_word`` on go to the ``slot`` of a ``shard``,
+        where they begin at word ``place``.
+        """
         length = self._draws.block_words
         rows = self._rows.where("size > 0").select(
             *KEY, "row_no", "source_no", "size", F.xxhash64(F.lit(self._draws.seed), *KEY).alias("lot")

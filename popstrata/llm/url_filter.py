@@ -17,8 +17,9 @@ from popstrata.llm.text import ascii_lower
 
 ALLOW, BLOCK = "allow", "block"
 
-# The bound on what is broadcast: the characters of all rules together, enough for a million hosts.
-MAX_RULE_CHARS = 1 << 25
+# The default bound on what is broadcast: the characters of all rules together. That is some 400,000 hosts, whose
+# trie takes about 400 MB in each Python worker.
+MAX_RULE_CHARS = 1 << 23
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -70,7 +71,9 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
 
 
-def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, allow: Iterable[str], block: Iterable[str], default: str = ALLOW, max_chars: int = MAX_RULE_CHARS
+) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` and its ``verdict`` to rows with a ``url``, without a shuffle.
 
     A rule fits its host and all subdomains, if the path starts with the rule's. The longest rule wins, then the
@@ -80,7 +83,7 @@ def judge_urls(pages: DataFrame, allow: Iterable[str], block: Iterable[str], def
     Every row is judged alone, so repeated rows stay and an empty table stays empty. Columns that bear one of the
     four new names are replaced, and all others pass through.
     """
-    trie = pages.sparkSession.sparkContext.broadcast(build_trie(allow, block))
+    trie = pages.sparkSession.sparkContext.broadcast(build_trie(allow, block, max_chars))
 
     @F.arrow_udf("rule string, verdict string")
     def decide(hosts: pa.Array, paths: pa.Array) -> pa.Array:
