@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from popstrata.llm.documents import KEY, survivors, whole_text
-from popstrata.llm.positional_index import PositionalIndex, terms_of
+from popstrata.llm.positional_index import PositionalIndex, words_of
 from popstrata.operators.combine import lookup
 from popstrata.session import scratch_folder, stored
 
@@ -16,12 +16,12 @@ WINDOW_WORDS = 10
 
 
 def item_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``item_id``, ``terms`` and their digest ``phrase_id`` for each distinct window of each item."""
-    items = benchmark.select("item_id", terms_of(whole_text()).alias("words")).where("size(words) > 0")
+    """``item_id``, ``words`` and their digest ``phrase_id`` for each distinct window of each item."""
+    items = benchmark.select("item_id", words_of(whole_text()).alias("words")).where("size(words) > 0")
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     windows = items.withColumn("first", F.explode(firsts))
-    windows = windows.select("item_id", F.slice("words", "first", window_words).alias("terms"))
-    return windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " ")))).distinct()
+    windows = windows.select("item_id", F.slice("words", "first", window_words).alias("words"))
+    return windows.withColumn("phrase_id", F.unhex(F.md5(F.array_join("words", " ")))).distinct()
 
 
 def contamination_report(
@@ -35,7 +35,7 @@ def contamination_report(
     everything if the benchmark is empty.
     """
     windows = item_windows(benchmark, window_words)
-    matches = index.search(windows.select("phrase_id", "terms").distinct(), slop)
+    matches = index.search(windows.select("phrase_id", "words").distinct(), slop)
 
     earlier = Window.partitionBy(KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     newly_hit = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))

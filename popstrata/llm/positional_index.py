@@ -1,10 +1,12 @@
 """A distributed positional inverted index, with phrase and proximity search. All of it is Spark expressions.
 
 The index is partitioned by document, so building it needs no shuffle: each task writes the postings of its own
-texts, grouped by term. A search subtracts a term's offset in the phrase from its positions, which turns the
+texts, sorted by term. A search subtracts a term's offset in the phrase from its positions, which turns the
 postings of all its terms into lists of possible starts. The lists of the rarest terms are intersected first, and
 the long lists of common terms are consulted only at the places that are left. Each posting also holds one byte of
 the next word's hash, by which an exact search discards most of a list in the task that reads it.
+
+A term is stored as the 64-bit hash of its word, which is several times cheaper to sort, write and join than text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,33 +15,35 @@ from pyspark.sql import functions as F
 from popstrata.llm.documents import KEY, keyed, sift, whole_text
 from popstrata.llm.text import ascii_lower
 from popstrata.operators.combine import lookup
-from popstrata.session import scratch_folder, stored, work_folder
+from popstrata.session import scratch_folder, store_step, stored, work_folder
 
-POSTINGS = "term string, doc_id bigint, text_hash bigint, position int, follower smallint"
+POSTINGS = "term bigint, doc_id bigint, text_hash bigint, position int, follower smallint"
 
 # So many of a phrase's rarest terms propose its candidates.
 N_RARE_TERMS = 3
-# Search terms up to this size are broadcast to the postings. Beyond it, the postings are shuffled to them.
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ROW = 64
+# Tables of search terms, whose rows are of a small fixed size, are broadcast to the postings up to this length.
+# Beyond it, the postings are shuffled to them.
+MAX_BROADCAST_TERMS = 1 << 20
 _N_FOLLOWER_CODES = 256
 
 # Java matches a class of listed characters by table, which is faster than one of ranges.
 _SEPARATORS = "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
-def terms_of(text: Column) -> Column:
+def words_of(text: Column) -> Column:
     """The words of a text in order, with A to Z lower-cased. Any other ASCII character but a digit separates them."""
     return F.regexp_extract_all(ascii_lower(text), F.lit(f"[^{_SEPARATORS}]+"), 0)
 
 
-def _with_followers(terms: str) -> Column:
-    """Each ``term`` of an array column with the ``next``; that of the last is null."""
-    return F.arrays_zip(F.col(terms).alias("term"), F.slice(terms, 2, F.size(terms)).alias("next"))
-
-
-def _follower_code(term: str) -> Column:
-    return F.pmod(F.hash(term), F.lit(_N_FOLLOWER_CODES)).cast("smallint")
+def _spelled_out(rows: DataFrame, place: str) -> DataFrame:
+    """Replace an array of ``words`` by rows of ``term``, its ``place``, and the next word's code, ``follower``."""
+    kept = rows.drop("words").columns
+    pairs = F.arrays_zip(F.col("words").alias("this"), F.slice("words", 2, F.size("words")).alias("next"))
+    term, following = (F.when(word.isNotNull(), F.xxhash64(word)) for word in (F.col("pair.this"), F.col("pair.next")))
+    follower = following.bitwiseAND(_N_FOLLOWER_CODES - 1).cast("smallint")
+    # An outer generator keeps Spark from splitting the texts a second time, as a filter on their length.
+    words = rows.select(*kept, F.posexplode_outer(pairs).alias(place, "pair"))
+    return words.select(term.alias("term"), *kept, place, follower.alias("follower"))
 
 
 class PositionalIndex:
@@ -48,21 +52,17 @@ class PositionalIndex:
     After the last word of each row comes one posting with a null term, so the index also knows every row's length.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
+    def __init__(self, spark: SparkSession, path: str, max_broadcast_terms: int = MAX_BROADCAST_TERMS):
         self.postings = spark.read.schema(POSTINGS).parquet(path)
-        self._max_broadcast_bytes = max_broadcast_bytes
+        self._max_broadcast_terms = max_broadcast_terms
 
     @classmethod
     def build(cls, documents: DataFrame, path: str | None = None) -> "PositionalIndex":
         """Index every word of every document, at a ``path`` that doesn't exist yet or in a new shared folder."""
         path = path or work_folder(documents.sparkSession, "postings")
-        terms = F.concat(terms_of(whole_text()), F.array(F.lit(None).cast("string")))
-        rows = keyed(documents, terms.alias("terms"))
-        # An outer generator keeps Spark from splitting the texts a second time, as a filter on their length.
-        words = rows.select(*KEY, F.posexplode_outer(_with_followers("terms")).alias("position", "word"))
-        postings = words.select("word.term", *KEY, "position", _follower_code("word.next").alias("follower"))
-        # Sorting by a number brings a term's postings together at a fraction of the cost of comparing texts.
-        postings.sortWithinPartitions(F.hash("term")).write.parquet(path)
+        words = F.concat(words_of(whole_text()), F.array(F.lit(None).cast("string")))
+        postings = _spelled_out(keyed(documents, words.alias("words")), "position")
+        postings.sortWithinPartitions("term").write.parquet(path)
         return cls(documents.sparkSession, path)
 
     def lengths(self) -> DataFrame:
@@ -70,19 +70,16 @@ class PositionalIndex:
         return self.postings.where("term IS NULL").select(*KEY, F.col("position").cast("bigint").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
-        """Every occurrence of ``phrases``, which are rows of a unique ``phrase_id`` and an array of ``terms``.
+        """Every occurrence of ``phrases``, which are rows of a unique ``phrase_id`` and an array of ``words``.
 
         A phrase occurs at ``start`` if each term stands at its own place from there, or at most ``slop`` words
         later, and at least one is in place. ``slack`` is the greatest such delay, so 0 marks an exact match and
         more a proximity match. The result has the `KEY`, ``phrase_id``, ``start``, ``end`` (exclusive) and
-        ``slack``, once for repeated rows. A phrase without terms occurs nowhere.
+        ``slack``, once for repeated rows. A phrase without words occurs nowhere.
         """
         delays = F.explode(F.sequence(F.lit(0), F.lit(slop)))
-        words = phrases.select(
-            "phrase_id", F.size("terms").alias("n_terms"), F.posexplode(_with_followers("terms")).alias("offset", "word")
-        )
-        follower = F.when(F.col("word.next").isNotNull() & F.lit(slop == 0), _follower_code("word.next"))
-        wanted = words.withColumns({"term": F.col("word.term"), "wanted_follower": follower}).drop("word")
+        terms = _spelled_out(phrases.select("phrase_id", F.size("words").alias("n_terms"), "words"), "offset")
+        wanted = terms.withColumn("wanted_follower", F.when(F.lit(slop == 0), F.col("follower"))).drop("follower")
         with scratch_folder(phrases.sparkSession, "search") as scratch:
             wanted = stored(wanted, f"{scratch}/wanted")
             vocabulary = self._stored_terms(wanted.select("term").distinct(), f"{scratch}/vocabulary")
@@ -94,9 +91,8 @@ class PositionalIndex:
 
     def _stored_terms(self, terms: DataFrame, path: str) -> DataFrame:
         """Store a table of terms, and mark it for broadcast if it measures as small."""
-        terms = stored(terms, path)
-        n_bytes = terms.agg(F.sum(F.octet_length("term") + _BYTES_PER_ROW)).first()[0] or 0
-        return F.broadcast(terms) if n_bytes <= self._max_broadcast_bytes else terms
+        terms, n_rows = store_step(terms, path=path)
+        return F.broadcast(terms) if n_rows <= self._max_broadcast_terms else terms
 
 
 def _rarest_terms(wanted: DataFrame, postings: DataFrame) -> DataFrame:

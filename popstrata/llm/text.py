@@ -16,8 +16,9 @@ _BLANK = re.compile(f"[{BLANKS}]".encode())
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and no other letter."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """Lower-case A to Z and no other letter. For an ASCII text, the much faster ``lower`` does just that."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
 
 
 def one_by_one(values: pa.Array) -> Iterator:
