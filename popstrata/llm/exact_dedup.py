@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from popstrata.llm.documents import KEY, keyed, seniority, stored_with_row_no, survivors, whole_text
 from popstrata.llm.text import BLANKS
 from popstrata.operators.combine import lookup
-from popstrata.session import stored, work_folder
+from popstrata.session import session_settings, stored, work_folder
 from popstrata.sources.storage import Journal, Location
 
 
@@ -76,7 +76,7 @@ class DigestIndex:
         groups = rows.groupBy("digest").agg(F.min(seniority()).alias("first"), F.count("*").alias("group_size"))
         with self.as_table() as table:
             new = unseen(groups, self._spark.table(table))
-            self._append(table, new.select("digest", "first.doc_id", F.lit(batch)))
+            self._commit(table, new.select("digest", "first.doc_id", F.lit(batch)), beside=self._state["segments"])
             entered_here = (F.col("batch") == batch) & F.col("keep_id").eqNullSafe(F.col("first.doc_id"))
             owners = stored(
                 groups.join(self._spark.table(table).hint("merge"), "digest").select(
@@ -90,8 +90,18 @@ class DigestIndex:
         """`add` a batch, and return the rows that stay with all their columns."""
         return survivors(documents, self.add(documents, batch))
 
-    def _append(self, table: str, entries: DataFrame) -> None:
+    def compact(self) -> list[str]:
+        """Merge all segments, so that each bucket is one sorted file again. Returns the folders now unused."""
+        replaced = [f"{self._folder.uri}/segment={name}" for name in self._state["segments"]]
+        # Where nothing is joined, Spark would otherwise read the files regardless of their buckets.
+        by_bucket = {"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"}
+        with self.as_table() as table, session_settings(self._spark, by_bucket):
+            self._commit(table, self._spark.table(table).drop("segment"), beside=[])
+        return replaced
+
+    def _commit(self, table: str, entries: DataFrame, beside: list[str]) -> None:
+        """Write a new segment, and let the index consist of it and the segments named."""
         segment = f"s{uuid.uuid4().hex}"
         by_bucket = entries.repartition(self._state["n_buckets"], "digest")
         by_bucket.withColumn("segment", F.lit(segment)).write.insertInto(table)
-        self._state = self._journal.append(self._state | {"segments": [*self._state["segments"], segment]}, self._state)
+        self._state = self._journal.append(self._state | {"segments": [*beside, segment]}, self._state)

@@ -66,10 +66,13 @@ def test_later_batches_meet_earlier_ones_and_can_be_rerun(spark, tmp_path, monke
 def test_the_index_is_sorted_in_its_buckets_and_never_shuffled(spark, cluster_like):
     documents = spark.range(200).selectExpr("id AS doc_id", "string(id) AS text")
     index = DigestIndex(spark, n_buckets=4)
-    index.add(documents)
+    index.add(documents.where("doc_id < 150"), "first")
+    index.add(documents, "second")
+    assert len(index.compact()) == 2
     with index.as_table() as table:
         entries = spark.table(table)
         plan = plan_of(unseen(documents.select(text_digest().alias("digest")), entries))
         assert re.search("SortMergeJoin .*LeftAnti", plan) and "Bucketed: true" in plan and plan.count("Exchange") == 1
         files = [rows_of(spark.read.parquet(file)[["digest"]]) for file in entries.inputFiles()]
+    assert sum(map(len, files)) == 200
     assert len(files) == 4 and all(digests == sorted(digests) for digests in files)
