@@ -190,7 +190,7 @@ class LiveFacts:
         return lookup(star.with_video_key(videos), live, "video_key").withColumns(counts).drop("video_key", "live")
 
     def _superseding(self, stats: DataFrame) -> DataFrame:
-        known = _as_struct(self._latest_calls.read(), ["video_key"], "known")
+        known = _as_struct(self._latest_calls.read().drop(*COUNTS), ["video_key"], "known")
         is_newer = F.col("known").isNull() | (F.struct(*CALL_ORDER) > F.col("known"))
         return stats.join(known, "video_key", "left").where(is_newer).drop("known")
 

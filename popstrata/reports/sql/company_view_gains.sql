@@ -6,12 +6,15 @@ gains AS (
     SELECT video_key, fetch_day, views - lag(views) OVER (PARTITION BY video_key ORDER BY fetch_day) AS gained
     FROM days
 ),
-signings AS (
+records AS (
     SELECT genre, trim(lower(name), (FROM blanks)) AS signed, trim(lower(company), (FROM blanks)) AS company,
-           make_timestamp(epoch_us(loaded_at))::DATE AS since,
-           lead(since, 1, DATE '9999-12-31') OVER (PARTITION BY genre, signed ORDER BY loaded_at, line_no) AS until
+           make_timestamp(epoch_us(loaded_at))::DATE AS since, loaded_at, line_no
     FROM bronze_groups
 ),
+signings AS (
+    SELECT *, lead(since, 1, DATE '9999-12-31') OVER (PARTITION BY genre, signed ORDER BY loaded_at, line_no) AS until
+    FROM records
+),
 credits AS (
     SELECT DISTINCT video_key, artist_nf, fetch_day, gained, company,
            CASE WHEN signed IS NULL THEN 'not_yet_listed' WHEN company IS NULL THEN 'no_company' ELSE 'signed' END
