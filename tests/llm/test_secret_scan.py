@@ -34,6 +34,7 @@ def base_summary(doc_id: int | None, text: str | None) -> tuple:
 
 def jumbled_documents() -> list[tuple]:
     rng = random.Random(4)
+    # Fragments from which made-up credentials arise by chance.
     parts = ["token", "PassWord", "api_key", "apikey", "ſecret", "to\u212aen", "=", ": ", " = '", '"', " ", "\n", "🌟é"]
     parts += ["AKIA", "MADEUP00", "0123456789ab", "abc", "+/"]
     rows = [(number, "".join(rng.choices(parts, k=40)), f"owner {number % 3}") for number in range(500)]
@@ -54,6 +55,7 @@ def test_the_query_on_the_sample(spark, large_dir):
 
 
 def test_the_number_of_owners_tells_examples_from_live_secrets(spark):
+    # Both tokens are made up for the test.
     copied, private = "token=Zq81xLp0v3", "token=Hw72kMn5b9"
     rows = [(1, copied, "ann", "a"), (2, copied, "bob", "a"), (3, copied, None, None), (4, copied, None, None)]
     rows += [(doc_id, private, "ann", f"fork {doc_id}") for doc_id in range(5, 10)]
@@ -66,6 +68,7 @@ def test_the_number_of_owners_tells_examples_from_live_secrets(spark):
 
 
 def test_further_kinds_are_added_only_if_they_look_live(spark, tmp_path):
+    # Made-up credentials, each with the text before and after it.
     values = {
         "service": ("", "ghp_" + "MadeUp0Tok1n" * 2, " "),
         "jwt": ("Bearer ", "eyJMadeUp001.eyJMadeUp002.MadeUpSignature003", ""),
