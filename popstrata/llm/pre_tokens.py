@@ -1,22 +1,36 @@
 """The pre-tokens of a ``tokenizers`` file: the stretches of text across whose ends its model never merges."""
 
-import json
 import os
-from collections import Counter
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from pathlib import Path
+from typing import NamedTuple
 
-import regex
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The pattern by which byte-level tokenizers split a text.
-_BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# A place at which that pattern always splits, whatever surrounds it.
-_SURE_SPLIT = r"(?<=[\p{L}\p{N}\p{P}])[ \n]"
-_STRETCH_CHARS = 1 << 18
+# The pre-token that stands for any added token, such as an end-of-text mark. It has one piece.
+ADDED = ""
+
+_PORTION_CHARS = 1 << 21
+# A place at which byte-level tokenizers always split, whatever surrounds it.
+_SURE_SPLIT = re.compile(r"(?<=\w)[ \n]")
+# The endings that they split off together with the apostrophe before them.
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_UNKNOWN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
+
+
+class Frequencies(NamedTuple):
+    """How often pre-tokens occur in texts: text ``text_nos[i]`` has ``vocabulary[codes[i]]``, ``counts[i]`` times."""
+
+    vocabulary: pa.Array
+    text_nos: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
 
 
 def read_definition(file: str, folder: str | None = None) -> str:
@@ -25,81 +39,118 @@ def read_definition(file: str, folder: str | None = None) -> str:
 
 
 class PreTokenizer:
-    """Splits texts as the library does, and counts the pieces of a single pre-token.
+    """Splits texts as the library does, and counts the pieces of a single pre-token."""
 
-    The string of an added token, such as an end-of-text mark, is a pre-token of one piece.
-    """
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        if self._tokenizer.pre_tokenizer is None or getattr(self._tokenizer.model, "dropout", None):
+    def __init__(self, tokenizer: Tokenizer):
+        added = tokenizer.get_added_tokens_decoder().values()
+        if tokenizer.pre_tokenizer is None or getattr(tokenizer.model, "dropout", None):
             raise ValueError("Pieces can be counted per pre-token only with a pre-tokenizer and without dropout.")
         if any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added):
             raise ValueError("Added tokens that depend on the text around them aren't supported.")
         longest_first = sorted((token.content for token in added), key=len, reverse=True)
-        self._added = regex.compile("|".join(map(regex.escape, longest_first)) or "(?!)")
+        self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
+        self._normalizer, self._model = tokenizer.normalizer, tokenizer.model
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
 
     @staticmethod
     def load(definition: str) -> "PreTokenizer":
         """The fastest kind that is exact for this tokenizer."""
-        general = PreTokenizer(definition)
-        steps = json.loads(general._tokenizer.pre_tokenizer.__getstate__())
-        is_plain = steps["type"] == "ByteLevel" and steps["use_regex"] and not steps["add_prefix_space"]
-        return _ByteLevelPreTokenizer(general) if is_plain and general._tokenizer.normalizer is None else general
-
-    def frequencies(self, text: str) -> tuple[Counter, int]:
-        """How often each ordinary pre-token occurs in a text, and the number of added tokens between them."""
-        found, parts = Counter(), self._added.split(text)
-        for part in filter(None, parts):
-            for pre_tokens in self._split(part):
-                found.update(pre_tokens)
-        return found, len(parts) - 1
+        tokenizer = Tokenizer.from_str(definition)
+        steps = tokenizer.pre_tokenizer
+        is_plain = isinstance(steps, ByteLevel) and steps.use_regex and not steps.add_prefix_space
+        return (_ByteLevelPreTokenizer if is_plain and tokenizer.normalizer is None else PreTokenizer)(tokenizer)
+
+    def frequencies(self, texts: Iterable[str]) -> Iterator[Frequencies]:
+        """The pre-tokens of all ``texts`` in portions of bounded size; a long text may go on in the next."""
+        parts, text_nos, added_in, n_chars = [], [], [], 0
+        for text_no, text in enumerate(texts):
+            between_added = self._added.split(text)
+            added_in += [text_no] * (len(between_added) - 1)
+            for part in (part for plain in between_added if plain for part in self._parts(plain)):
+                parts.append(part)
+                text_nos.append(text_no)
+                if (n_chars := n_chars + len(part)) >= _PORTION_CHARS:
+                    yield self._count(parts, text_nos, added_in)
+                    parts, text_nos, added_in, n_chars = [], [], [], 0
+        yield self._count(parts, text_nos, added_in)
 
     def n_pieces(self, pre_token: str) -> int:
         """Into how many tokens the model cuts a pre-token from `frequencies`."""
-        return len(self._tokenizer.model.tokenize(pre_token))
+        return 1 if pre_token == ADDED else len(self._model.tokenize(pre_token))
+
+    def _count(self, parts: list[str], text_nos: list[int], added_in: list[int]) -> Frequencies:
+        pre_tokens, per_part = self._split(parts)
+        encoded = pa.concat_arrays([pre_tokens, pa.array([ADDED] * len(added_in), pa.string())]).dictionary_encode()
+        owners = np.concatenate([np.repeat(np.array(text_nos, np.int64), per_part), np.array(added_in, np.int64)])
+        pairs, counts = np.unique(owners << 32 | encoded.indices.to_numpy(), return_counts=True)
+        return Frequencies(encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, counts)
+
+    def _parts(self, text: str) -> Iterator[str]:
+        """A text cut wherever that is sure to change nothing."""
+        yield text
 
-    def _split(self, text: str) -> Iterator[list[str]]:
-        if self._tokenizer.normalizer is not None:
-            text = self._tokenizer.normalizer.normalize_str(text)
-        yield [pre_token for pre_token, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+    def _split(self, parts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of non-empty texts, one after another, and how many each has."""
+        normal = parts if self._normalizer is None else map(self._normalizer.normalize_str, parts)
+        split = ([pre_token for pre_token, _ in self._pre_tokenize(part)] for part in normal)
+        lists = pa.array(split, pa.list_(pa.string()))
+        return lists.flatten(), lists.value_lengths().to_numpy()
 
 
 class _ByteLevelPreTokenizer(PreTokenizer):
-    """Applies the split pattern directly, which is several times faster than having the library track offsets.
+    """Finds the splits of the usual byte-level pattern with array operations, many times faster than matching it.
 
-    The two may know different versions of Unicode, so each character beyond Latin-1 is tried on both when it is
-    first met, and the library splits any text with one on which they disagree.
+    The pattern splits between letters, numbers, blanks and other characters, except that a run of blanks gives up
+    its last one, which if it is a space begins the next pre-token. The library itself is asked which kind each
+    character is, so that its version of Unicode holds.
     """
 
-    def __init__(self, general: PreTokenizer):
-        self._tokenizer, self._added = general._tokenizer, general._added
-        self._pattern, self._sure_split = regex.compile(_BYTE_LEVEL_PATTERN), regex.compile(_SURE_SPLIT)
-        self._beyond_latin = regex.compile(r"[^\x00-\xff]")
-        self._spell_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-        self._tried, self._disputed = set(), set()
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer)
+        self._kinds = np.full(0x110000, _UNKNOWN, np.uint8)
+        # The model spells a printable byte as itself, and the others in order as the characters from 256 on.
+        unprintable = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+        self._spellings = {byte: 256 + place for place, byte in enumerate(unprintable)}
 
     def n_pieces(self, pre_token: str) -> int:
-        return super().n_pieces(self._spell_bytes(pre_token)[0][0])
+        return super().n_pieces(pre_token.encode().decode("latin-1").translate(self._spellings))
 
-    def _split(self, text: str) -> Iterator[list[str]]:
-        split, start = self._by_library if self._is_disputed(text) else self._pattern.findall, 0
-        while cut := self._sure_split.search(text, start + _STRETCH_CHARS):
-            yield split(text[start : cut.start()])
+    def _parts(self, text: str) -> Iterator[str]:
+        start = 0
+        while cut := _SURE_SPLIT.search(text, start + _PORTION_CHARS):
+            yield text[start : cut.start()]
             start = cut.start()
-        yield split(text[start:])
-
-    def _by_library(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _is_disputed(self, text: str) -> bool:
-        if text.isascii() or not self._beyond_latin.search(text):
-            return False
-        characters = set(text)
-        for character in characters - self._tried:
-            trial = character.join("a1! ")
-            if self._pattern.findall(trial) != self._by_library(trial):
-                self._disputed.add(character)
-        self._tried |= characters
-        return not characters.isdisjoint(self._disputed)
+        yield text[start:]
+
+    def _kinds_of(self, codes: np.ndarray) -> np.ndarray:
+        kinds = self._kinds[codes]
+        if kinds.all():
+            return kinds
+        for code in np.unique(codes[kinds == _UNKNOWN]):
+            stays_with = [len(self._pre_tokenize(example + chr(code))) == 1 for example in "a1!"]
+            self._kinds[code] = (_LETTER, _NUMBER, _OTHER)[stays_with.index(True)] if any(stays_with) else _BLANK
+        return self._kinds[codes]
+
+    def _split(self, parts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        text, borders = "".join(parts), np.cumsum([0, *map(len, parts)])
+        codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kinds, is_border = self._kinds_of(codes), np.zeros(len(codes) + 1, bool)
+        is_border[borders] = True
+
+        # A cut at a place lies before the character of that place.
+        is_cut, changes = is_border.copy(), kinds[1:] != kinds[:-1]
+        is_cut[1:-1] |= changes & (codes[:-1] != ord(" "))
+        is_cut[:-2] |= changes & (kinds[:-1] == _BLANK) & ~is_border[1:-1]
+        apostrophes = np.flatnonzero(is_cut[:-1] & (codes == ord("'")))
+        for ending in _CONTRACTIONS:
+            found = apostrophes
+            for distance, letter in enumerate(ending, 1):
+                found = found[~is_border[found + distance]]
+                found = found[codes[found + distance] == ord(letter)]
+            is_cut[found + 1], is_cut[found + len(ending) + 1] = False, True
+
+        content, cuts = text.encode(), np.flatnonzero(is_cut)
+        character_starts = np.flatnonzero(np.frombuffer(content + b"\0", np.uint8) & 0xC0 != 0x80)
+        offsets = pa.py_buffer(character_starts[cuts].astype(np.int32))
+        pre_tokens = pa.StringArray.from_buffers(len(cuts) - 1, offsets, pa.py_buffer(content))
+        return pre_tokens, np.diff(np.searchsorted(cuts, borders))

@@ -7,10 +7,11 @@ That join has two tiers. The most widespread pre-tokens, which would be the hot
 the task that reads the text. All the rarer ones are joined through a shuffle.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,32 +25,33 @@ from popstrata.session import scratch_folder, stored
 # The bounds on the broadcast tier.
 MAX_COMMON = 500_000
 MAX_COMMON_BYTES = 32
-# A task passes its distinct pre-tokens on whenever it has gathered so many.
+# A task folds the vocabularies of its portions and passes them on whenever they hold so many entries.
 _MAX_GATHERED = 1_000_000
 
-_FREQUENCIES = "doc_id bigint, text_hash bigint, n_known bigint, rare array<struct<pre_token string, frequency int>>"
-_RARE = pa.list_(pa.struct({"pre_token": pa.string(), "frequency": pa.int32()}))
-_ROWS_PER_BATCH = 512
+_ENTRIES = "doc_id bigint, text_hash bigint, pre_token string, frequency bigint, n_known bigint"
 
 
 def _texts(batch: pa.RecordBatch) -> Iterator[str]:
     return (text.decode(errors="replace") for text in one_by_one(batch["text"]))
 
 
-def piece_table(documents: DataFrame, definition: Broadcast) -> DataFrame:
-    """Each distinct ``pre_token`` of the corpus, with the ``n_documents`` that hold it and its ``n_pieces``."""
+def _folded(counts: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+    if counts:
+        groups = pa.concat_tables(counts).group_by("pre_token", use_threads=False)
+        yield from groups.aggregate([("n", "sum")]).to_batches()
+
 
-    def as_batch(spread: Counter) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(spread, pa.string()), pa.array(spread.values(), pa.int64())], ["token", "n"])
+def piece_table(documents: DataFrame, definition: Broadcast) -> DataFrame:
+    """Each distinct ``pre_token`` of the corpus, with its ``spread`` over portions of texts and its ``n_pieces``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, spread = PreTokenizer.load(definition.value), Counter()
-        for text in (text for batch in batches for text in _texts(batch)):
-            spread.update(splitter.frequencies(text)[0].keys())
-            if len(spread) >= _MAX_GATHERED:
-                yield as_batch(spread)
-                spread.clear()
-        yield as_batch(spread)
+        splitter, gathered = PreTokenizer.load(definition.value), []
+        for found in (found for batch in batches for found in splitter.frequencies(_texts(batch))):
+            if sum(map(len, gathered)) >= _MAX_GATHERED:
+                yield from _folded(gathered)
+                gathered = []
+            gathered.append(pa.table({"pre_token": found.vocabulary, "n": np.bincount(found.codes)}))
+        yield from _folded(gathered)
 
     @F.arrow_udf("int")
     def n_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,45 +59,46 @@ def piece_table(documents: DataFrame, definition: Broadcast) -> DataFrame:
         for pre_tokens in batches:
             yield pa.array(map(splitter.n_pieces, pre_tokens.to_pylist()), pa.int32())
 
-    gathered = documents.select(text_bytes().alias("text")).mapInArrow(gather, "token string, n bigint")
-    distinct = gathered.groupBy(F.col("token").alias("pre_token")).agg(F.sum("n").alias("n_documents"))
+    gathered = documents.select(text_bytes().alias("text")).mapInArrow(gather, "pre_token string, n_sum bigint")
+    distinct = gathered.groupBy("pre_token").agg(F.sum("n_sum").alias("spread"))
     return distinct.withColumn("n_pieces", n_pieces("pre_token"))
 
 
-def _common_pieces(pieces: DataFrame, max_common: int) -> dict[str, int]:
+def _common_pieces(pieces: DataFrame, max_common: int) -> pa.Table:
     """At most ``max_common`` short, widespread pre-tokens; chosen from a histogram, so nothing is sorted."""
     short = pieces.where(F.octet_length("pre_token") <= MAX_COMMON_BYTES)
     # With 16 grades per doubling, a 64-bit count has about a thousand.
-    graded = short.withColumn("grade", F.floor(16 * F.log2("n_documents")))
+    graded = short.withColumn("grade", F.floor(16 * F.log2("spread")))
     room, lowest = max_common, None
     for grade, n_tokens in sorted(graded.groupBy("grade").count().collect(), reverse=True):
         if (room := room - n_tokens) < 0:
             break
         lowest = grade
-    common = graded.where(F.col("grade") >= F.lit(lowest)).select("pre_token", "n_pieces").toArrow()
-    return dict(zip(*common.to_pydict().values()))
+    return graded.where(F.col("grade") >= F.lit(lowest)).select("pre_token", "n_pieces").toArrow().combine_chunks()
 
 
-def _frequencies(documents: DataFrame, definition: Broadcast, common: Broadcast) -> DataFrame:
-    """Per row, the tokens ``n_known`` from the broadcast tier and the frequencies of its ``rare`` pre-tokens."""
+def _entries(documents: DataFrame, definition: Broadcast, common: Broadcast) -> DataFrame:
+    """Per row, the ``frequency`` of each rare ``pre_token``, and once the tokens ``n_known`` from the common ones."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, pieces_of = PreTokenizer.load(definition.value), common.value.get
+        splitter = PreTokenizer.load(definition.value)
         for batch in batches:
-            for first in range(0, len(batch), _ROWS_PER_BATCH):
-                rows, known, rare = batch.slice(first, _ROWS_PER_BATCH), [], []
-                for frequencies, n_known in map(splitter.frequencies, _texts(rows)):
-                    rare.append([])
-                    for pre_token, frequency in frequencies.items():
-                        if n_pieces := pieces_of(pre_token):
-                            n_known += n_pieces * frequency
-                        else:
-                            rare[-1].append((pre_token, frequency))
-                    known.append(n_known)
-                found = {"n_known": pa.array(known, pa.int64()), "rare": pa.array(rare, _RARE)}
-                yield pa.record_batch({name: rows[name] for name in KEY} | found)
-
-    return keyed(documents, text_bytes().alias("text")).mapInArrow(split, _FREQUENCIES)
+            keys, n_known = batch.select(KEY), np.zeros(len(batch), np.int64)
+            for vocabulary, text_nos, codes, counts in splitter.frequencies(_texts(batch)):
+                places = pc.index_in(vocabulary, common.value["pre_token"])
+                n_pieces = common.value["n_pieces"].take(places).fill_null(0).to_numpy()[codes]
+                np.add.at(n_known, text_nos, n_pieces * counts)
+                rare = np.flatnonzero(n_pieces == 0)
+                entries = [vocabulary.take(codes[rare]), counts[rare], pa.nulls(len(rare), pa.int64())]
+                yield _as_entries(keys.take(text_nos[rare]), entries)
+            # Any pre-token will do at frequency 0; one made of the hash spreads these entries over the join.
+            yield _as_entries(keys, [keys["text_hash"].cast(pa.string()), np.zeros_like(n_known), n_known])
+
+    return keyed(documents, text_bytes().alias("text")).mapInArrow(split, _ENTRIES)
+
+
+def _as_entries(keys: pa.RecordBatch, columns: list) -> pa.RecordBatch:
+    return pa.record_batch([*keys.columns, *columns], [*KEY, "pre_token", "frequency", "n_known"])
 
 
 def count_tokens(
@@ -113,13 +116,9 @@ def count_tokens(
     definition = context.broadcast(text)
     with scratch_folder(documents.sparkSession, "pieces") as scratch:
         pieces = stored(piece_table(documents, definition), scratch)
-        rows = _frequencies(documents, definition, context.broadcast(_common_pieces(pieces, max_common)))
-        # Each row's first entry, which exists even if it has no rare pre-token, carries its known tokens.
-        entries = rows.select(*KEY, "n_known", F.posexplode_outer("rare").alias("place", "entry")).selectExpr(
-            *KEY, "entry.*", "IF(place > 0, NULL, n_known) AS n_known"
-        )
+        entries = _entries(documents, definition, context.broadcast(_common_pieces(pieces, max_common)))
         joined = entries.join(pieces.select("pre_token", "n_pieces"), "pre_token", "left")
         # Repeated rows share a key, so their sum is divided by their number.
-        n_tokens = F.expr("(sum(n_known) + coalesce(sum(bigint(frequency) * n_pieces), 0)) DIV count(n_known)")
+        n_tokens = F.expr("(sum(n_known) + coalesce(sum(frequency * n_pieces), 0)) DIV count(n_known)")
         totals = stored(joined.groupBy(KEY).agg(n_tokens.alias("n_tokens")))
     return lookup(keyed(documents, F.octet_length(text_bytes()).cast("bigint").alias("n_bytes")), totals, KEY)
