@@ -11,10 +11,14 @@ WITH texts AS (
            unnest([array_to_string(words[i:i + 9], ' ')
                    FOR i IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
     FROM worded WHERE row_no IS NULL AND len(words) > 0
+), onward AS (
+    SELECT row_no, first,
+           list(word) OVER (PARTITION BY row_no ORDER BY first ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS first FROM worded)
+    WHERE row_no IS NOT NULL
 ), passages AS (
-    SELECT row_no, unnest(generate_series(1, len(words) - n + 1)) AS first, n,
-           unnest([array_to_string(words[i:i + n - 1], ' ') FOR i IN generate_series(1, len(words) - n + 1)]) AS phrase
-    FROM worded JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words) WHERE row_no IS NOT NULL
+    SELECT row_no, first, n, array_to_string(words[:n], ' ') AS phrase
+    FROM onward JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)
 ), hits AS (
     SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
