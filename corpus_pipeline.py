@@ -18,9 +18,21 @@ from popstrata.llm.queries import cycling_weights, fitted_classifier, read_table
 from popstrata.llm.simhash import drop_near_copies
 from popstrata.session import build_session, scratch_folder, stored
 
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python in small batches, unless the session says otherwise.
+
+    Workers and the JVM hold on to the buffers of their largest batch, which later stages then lack. The setting has
+    to outlast the call, as a stage's result is computed only when it is written.
+    """
+    spark.conf.set(BATCH_BYTES_SETTING, spark.conf.get(BATCH_BYTES_SETTING, BATCH_BYTES))
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to the folder's labels rejects. Without labels, everything stays."""
+    _use_small_batches(spark)
     return fitted_classifier(docs, sf_dir).accepted(docs)
 
 
@@ -32,6 +44,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that near SimHash fingerprints connect, keep one row: that with the smallest id."""
+    _use_small_batches(spark)
     return drop_near_copies(docs)
 
 
@@ -42,6 +55,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the words into blocks and deal them to shards, so that each source meets its target weight."""
+    _use_small_batches(spark)
     return Mix(docs, cycling_weights).blocks()
 
 
