@@ -20,13 +20,15 @@ from popstrata.llm.documents import KEY, keyed, text_bytes
 from popstrata.llm.pre_tokens import PreTokenizer, read_definition
 from popstrata.llm.text import one_by_one
 from popstrata.operators.combine import lookup
-from popstrata.session import scratch_folder, stored
+from popstrata.session import scratch_folder, session_settings, stored
 
 # The bounds on the broadcast tier.
 MAX_COMMON = 500_000
 MAX_COMMON_BYTES = 32
 # A task folds the vocabularies of its portions and passes them on whenever they hold so many entries.
 _MAX_GATHERED = 1_000_000
+# Workers and the JVM hold on to the buffers of their largest batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _ENTRIES = "doc_id bigint, text_hash bigint, pre_token string, frequency bigint, n_known bigint"
 
@@ -111,12 +113,12 @@ def count_tokens(
     and empty texts have 0 bytes and tokens. Repeated rows each get their row, an empty table gives none, and other
     columns are ignored.
     """
-    context, text = documents.sparkSession.sparkContext, read_definition(tokenizer_file, folder)
+    spark, text = documents.sparkSession, read_definition(tokenizer_file, folder)
     PreTokenizer.load(text)  # Refuses an unsupported tokenizer before any job starts.
-    definition = context.broadcast(text)
-    with scratch_folder(documents.sparkSession, "pieces") as scratch:
+    definition = spark.sparkContext.broadcast(text)
+    with scratch_folder(spark, "pieces") as scratch, session_settings(spark, _SMALL_BATCHES):
         pieces = stored(piece_table(documents, definition), scratch)
-        entries = _entries(documents, definition, context.broadcast(_common_pieces(pieces, max_common)))
+        entries = _entries(documents, definition, spark.sparkContext.broadcast(_common_pieces(pieces, max_common)))
         joined = entries.join(pieces.select("pre_token", "n_pieces"), "pre_token", "left")
         # Repeated rows share a key, so their sum is divided by their number.
         n_tokens = F.expr("(sum(n_known) + coalesce(sum(frequency * n_pieces), 0)) DIV count(n_known)")
