@@ -12,7 +12,6 @@ from popstrata.operators.combine import MAX_FILTER_KEYS, touched_by
 from popstrata.plans.incremental import LOAD_CUTS
 from popstrata.registry import queries
 from popstrata.sources.extracts import loads_by_arrival
-from popstrata.sources.live_table import LiveTable
 from popstrata.sources.responses import latest_stats
 from popstrata.streaming import first_stats, statistics
 from tests.tables import link
