@@ -15,7 +15,7 @@ from popstrata.operators.dedup import fingerprints
 from popstrata.operators.quantiles import describe_values
 from popstrata.operators.ranking import top, top_per_group
 from popstrata.schemas import data_columns, data_fields
-from popstrata.session import stored, stored_meanwhile
+from popstrata.session import cut_lineage, stored
 from popstrata.sources.extracts import literal_table, read_dataset, read_datasets
 
 Datasets = Mapping[str, DataFrame]
@@ -115,18 +115,18 @@ def estimated_cardinality(datasets: Datasets) -> DataFrame:
 
 def first_repeats(datasets: Datasets, n: int = N_EXAMPLES) -> DataFrame:
     """Each dataset's first ``n`` repeated records, the records that they copy, and how many repeats it has."""
-    records = union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
-    with stored_meanwhile(records.sparkSession, "repeats") as keep:
-        records = keep(records)
-        repeated = keep(
-            records.groupBy("dataset", "fingerprint")
-            .agg(F.min("line_no").alias("first_line_no"), (F.count("*") - 1).alias("n_repeats"))
-            .where(F.col("n_repeats") > 0)
-        )
-        totals = repeated.groupBy("dataset").agg(F.sum("n_repeats").alias("total_repeats"))
-        copies = lookup(records, repeated, ["dataset", "fingerprint"], "inner")
-        examples = top_per_group(copies.where("line_no > first_line_no"), n, ["dataset"], ["line_no"], "example_no")
-        return stored(examples.join(totals, "dataset").select(*_REPEAT_COLUMNS))
+    records = cut_lineage(
+        union_all(fingerprints(rows).withColumn("dataset", F.lit(name)) for name, rows in datasets.items())
+    )
+    repeated = stored(
+        records.groupBy("dataset", "fingerprint")
+        .agg(F.min("line_no").alias("first_line_no"), (F.count("*") - 1).alias("n_repeats"))
+        .where(F.col("n_repeats") > 0)
+    )
+    totals = repeated.groupBy("dataset").agg(F.sum("n_repeats").alias("total_repeats"))
+    copies = lookup(records, repeated, ["dataset", "fingerprint"], "inner")
+    examples = top_per_group(copies.where("line_no > first_line_no"), n, ["dataset"], ["line_no"], "example_no")
+    return examples.join(totals, "dataset").select(*_REPEAT_COLUMNS)
 
 
 def first_dropped(datasets: Datasets, kept: Datasets, n_repeats: Mapping[str, int], n: int = N_EXAMPLES) -> DataFrame:
