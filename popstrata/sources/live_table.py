@@ -8,6 +8,7 @@ A run removes the folders that it wrote itself once they are superseded. It neve
 since only stored data says that they are the table's; `stale_folders` lists them for whoever keeps the lake.
 """
 
+from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -24,11 +25,12 @@ from popstrata.sources.storage import Journal, Location, OwnFolder
 MAX_CHANGE_SETS = 16
 
 _JOURNAL, _DATA = "_journal", "data"
-# By table, the folders that this run has written, through whichever `LiveTable` object, and that still exist.
+# By table, the folders that this run has written, through whichever object, and that still exist.
 _written: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
-def _folders_of(state: dict) -> list[str]:
+def folders_of(state: dict) -> list[str]:
+    """The data folders that a journal entry lists, oldest first."""
     return [state["base"], *state["changes"]] if state else []
 
 
@@ -39,7 +41,7 @@ def stale_folders(layer: Location) -> Iterator[str]:
     """
     for name, n_bytes in layer.entries():
         if n_bytes is None and (state := Journal(layer / name / _JOURNAL).last()):
-            in_use = {*_folders_of(state), *state.get("previous", ())}
+            in_use = {*folders_of(state), *state.get("previous", ())}
             written = (entry for entry, _ in (layer / name).entries() if OwnFolder.could_be_named(entry, _DATA))
             yield from (f"{layer.uri}/{name}/{folder}" for folder in written if folder not in in_use)
 
@@ -52,8 +54,8 @@ class Staged:
     after: dict
 
 
-class LiveTable:
-    """A table at ``path`` for one writer and any number of readers. Merges need a non-null ``key``."""
+class JournaledTable(ABC):
+    """Folders under ``path``, sorted by ``key``, and a journal that says which of them count."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] = ()):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -66,6 +68,42 @@ class LiveTable:
         """The content as of the last completed write; no rows before the first."""
         return self._content(self._journal.last())
 
+    def needs_load(self, load_no: int) -> bool:
+        """False for a load that is already merged. Loads count from 1, and none may be skipped."""
+        merged = self._journal.last().get("load_no", 0)
+        if load_no > merged + 1:
+            raise ValueError(f"{self.path} needs load {merged + 1} before load {load_no}.")
+        return load_no > merged
+
+    @abstractmethod
+    def _content(self, layout: dict) -> DataFrame:
+        """The rows that the folders of a journal entry stand for."""
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        return rows.to(self.schema)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = OwnFolder(self._root, _DATA)
+        self._own_folders.append(folder)
+        # In sorted files, a reader of a few keys skips all other pages.
+        (rows.sortWithinPartitions(self._key) if self._key else rows).write.parquet(folder.uri)
+        return folder.name
+
+    def _scan(self, folder: str, schema: StructType) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+
+    def _advance(self, before: dict, **changed) -> None:
+        """Commit, then remove this run's folders that neither the new nor the previous content uses."""
+        after = self._journal.append({**before, **changed, "previous": folders_of(before)}, before)
+        in_use = {*folders_of(before), *folders_of(after)}
+        for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
+            folder.remove()
+            self._own_folders.remove(folder)
+
+
+class LiveTable(JournaledTable):
+    """A table at ``path`` for one writer and any number of readers. Merges need a non-null ``key``."""
+
     def publish(self, rows: DataFrame) -> None:
         """Replace the whole content."""
         self.commit(self.stage(rows))
@@ -79,13 +117,6 @@ class LiveTable:
         """The second half of `publish`: show the data. Fails if the table has changed since `stage`."""
         self._advance(staged.after, base=staged.folder, changes=[])
 
-    def needs_load(self, load_no: int) -> bool:
-        """False for a load that is already merged. Loads count from 1, and none may be skipped."""
-        merged = self._journal.last().get("load_no", 0)
-        if load_no > merged + 1:
-            raise ValueError(f"{self.path} needs load {merged + 1} before load {load_no}.")
-        return load_no > merged
-
     def merge(self, rows: DataFrame, load_no: int, deleted: DataFrame | None = None) -> None:
         """Let ``rows`` replace all stored rows of their keys, and remove the ``deleted`` keys.
 
@@ -105,19 +136,6 @@ class LiveTable:
             layout = {"base": self._write(self._content(layout)), "changes": []}
         self._advance(state, **layout, load_no=load_no)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(self.schema)
-
-    def _write(self, rows: DataFrame) -> str:
-        folder = OwnFolder(self._root, _DATA)
-        self._own_folders.append(folder)
-        # In sorted files, a reader of a few keys skips all other pages.
-        (rows.sortWithinPartitions(self._key) if self._key else rows).write.parquet(folder.uri)
-        return folder.name
-
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self.path}/{folder}")
-
     def _content(self, layout: dict) -> DataFrame:
         if not layout:
             return literal_table(self._spark, [], self.schema)
@@ -133,11 +151,3 @@ class LiveTable:
         current = newest.where("_rank = 1 AND NOT _deleted")
         untouched = base.join(changes, self._key, "left_anti")
         return untouched.select(self.schema.names).union(current.select(self.schema.names))
-
-    def _advance(self, before: dict, **changed) -> None:
-        """Commit, then remove this run's folders that neither the new nor the previous content uses."""
-        after = self._journal.append({**before, **changed, "previous": _folders_of(before)}, before)
-        in_use = {*_folders_of(before), *_folders_of(after)}
-        for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
-            folder.remove()
-            self._own_folders.remove(folder)

@@ -17,7 +17,7 @@ from popstrata.sources.lake import Lake
 from popstrata.sources.responses import usable_readings
 from popstrata.streaming.backfill import backfill
 from popstrata.streaming.job import StreamJob
-from popstrata.streaming.sinks import BatchTable
+from popstrata.streaming.sinks import CompactedLog
 
 
 def next_readings(events: DataFrame) -> DataFrame:
@@ -50,15 +50,17 @@ class FirstStats(StreamJob):
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
-        self._events = BatchTable(
+        self._events = CompactedLog(
             spark,
             lake.path("silver", "listings_and_readings"),
             "video_key string, at timestamp, day date, line_no bigint, response_id bigint, views bigint",
+            key=["day"],
         )
-        self._matches = BatchTable(
+        self._matches = CompactedLog(
             spark,
             lake.path("silver", "first_stats"),
             "line_no bigint, wait_micros bigint, response_id bigint, views bigint",
+            key=["line_no"],
         )
 
     def updates(self, records: DataFrame, responses: DataFrame) -> DataFrame:
@@ -67,8 +69,7 @@ class FirstStats(StreamJob):
         return union_all([listings.dropna(), readings]).withColumn("day", utc_day("at"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        # The log is sorted by day, so that later batches skip all days but the ones they need.
-        arrived = self._events.append(batch.sortWithinPartitions("day"), batch_no)
+        arrived = self._events.append(batch, batch_no)
         partners = _possible_partners(self._events.read(), arrived)
         self._matches.append(next_readings(union_all([arrived, partners])), batch_no)
 

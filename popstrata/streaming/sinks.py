@@ -1,9 +1,14 @@
-"""An append-only table for streams."""
+"""Append-only tables for streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from popstrata.sources.extracts import read_or_empty
+from popstrata.sources.extracts import literal_table, read_or_empty
+from popstrata.sources.live_table import JournaledTable, folders_of
+
+# So many folders that hold equally many batches are merged into one.
+FAN_IN = 8
 
 
 class BatchTable:
@@ -22,3 +27,38 @@ class BatchTable:
     def read(self) -> DataFrame:
         """All rows; none before the first batch."""
         return read_or_empty(self._spark, self._path, self._schema).drop("batch_no")
+
+
+class CompactedLog(JournaledTable):
+    """A table that a stream appends to and keeps reading, so that it can't afford a folder per batch.
+
+    Folders are merged as the digits of a counter carry over. Their number, and how often a row is rewritten, grow
+    with the logarithm of the batches. A merged folder is cut into ranges of the ``key``, so that a reader of a few
+    keys skips most of its files.
+    """
+
+    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
+        """Store the next batch, and return the newest as stored. One that comes again isn't even computed."""
+        if self.needs_load(batch_no):
+            state = self._journal.last()
+            first, *others = *self._compacted(folders_of(state), batch_no - 1), self._write(self._conform(rows))
+            self._advance(state, base=first, changes=others, load_no=batch_no)
+        return self._united(folders_of(self._journal.last())[-1:])
+
+    def _compacted(self, folders: list[str], n_batches: int) -> list[str]:
+        n_due = 1
+        while n_batches and n_batches % FAN_IN == 0:
+            n_due, n_batches = n_due + FAN_IN - 1, n_batches // FAN_IN
+        if n_due == 1:
+            return folders
+        # The hash lets a hot key span several ranges.
+        ranges = self._united(folders[-n_due:]).repartitionByRange(*self._key, F.xxhash64(*self.schema.names))
+        return [*folders[:-n_due], self._write(ranges)]
+
+    def _content(self, layout: dict) -> DataFrame:
+        return self._united(folders_of(layout))
+
+    def _united(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self._spark, [], self.schema)
+        return self._spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
