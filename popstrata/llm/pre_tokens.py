@@ -1,13 +1,15 @@
-"""The pre-tokens of a ``tokenizers`` file: the stretches of text across whose ends its model never merges."""
+"""The pre-tokens of a tokenizer: the stretches of text across whose ends its model never merges."""
 
 import os
 import re
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -22,6 +24,12 @@ _SURE_SPLIT = re.compile(r"(?<=\w)[ \n]")
 # The endings that they split off together with the apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _UNKNOWN, _LETTER, _NUMBER, _OTHER, _BLANK = range(5)
+# A sentencepiece model spells a space as this mark.
+_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+_MARKED_WORD = re.compile(f"{_MARK}*+[^{_MARK}]+|{_MARK}+")
+# A protocol buffer that, put after a model, overrides its normalizer_spec (field 3): an empty precompiled_charsmap
+# (2), and neither add_dummy_prefix (3) nor remove_extra_whitespaces (4).
+_NO_NORMALIZATION = bytes.fromhex("1a06 1200 1800 2000")
 
 
 class Frequencies(NamedTuple):
@@ -33,32 +41,36 @@ class Frequencies(NamedTuple):
     counts: np.ndarray
 
 
-def read_definition(file: str, folder: str | None = None) -> str:
-    """The JSON of a tokenizer. A relative ``file`` is sought in ``folder``, by default ``$TOKENIZER_DIR``."""
-    return Path(folder or os.environ.get(FOLDER_VARIABLE, ""), file).read_text("utf-8")
+def read_definition(file: str, folder: str | None = None) -> str | bytes:
+    """The bytes of a sentencepiece ``.model``, or else the JSON of a ``tokenizers`` file.
 
+    A relative ``file`` is sought in ``folder``, by default ``$TOKENIZER_DIR``.
+    """
+    path = Path(folder or os.environ.get(FOLDER_VARIABLE, ""), file)
+    return path.read_bytes() if path.suffix == ".model" else path.read_text("utf-8")
 
-class PreTokenizer:
-    """Splits texts as the library does, and counts the pieces of a single pre-token."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        added = tokenizer.get_added_tokens_decoder().values()
-        if tokenizer.pre_tokenizer is None or getattr(tokenizer.model, "dropout", None):
-            raise ValueError("Pieces can be counted per pre-token only with a pre-tokenizer and without dropout.")
-        if any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added):
-            raise ValueError("Added tokens that depend on the text around them aren't supported.")
-        longest_first = sorted((token.content for token in added), key=len, reverse=True)
+def _flattened(split: Iterable[list[str]]) -> tuple[pa.Array, np.ndarray]:
+    lists = pa.array(split, pa.list_(pa.string()))
+    return lists.flatten(), lists.value_lengths().to_numpy()
+
+
+class PreTokenizer(ABC):
+    """Splits texts as the tokenizer's library does, and counts the pieces of a single pre-token."""
+
+    def __init__(self, added_tokens: Iterable[str] = ()):
+        longest_first = sorted(added_tokens, key=len, reverse=True)
         self._added = re.compile("|".join(map(re.escape, longest_first)) or "(?!)")
-        self._normalizer, self._model = tokenizer.normalizer, tokenizer.model
-        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
 
     @staticmethod
-    def load(definition: str) -> "PreTokenizer":
-        """The fastest kind that is exact for this tokenizer."""
+    def load(definition: str | bytes) -> "PreTokenizer":
+        """The fastest kind that is exact for a tokenizer from `read_definition`."""
+        if isinstance(definition, bytes):
+            return _SentencePiecePreTokenizer(definition)
         tokenizer = Tokenizer.from_str(definition)
         steps = tokenizer.pre_tokenizer
         is_plain = isinstance(steps, ByteLevel) and steps.use_regex and not steps.add_prefix_space
-        return (_ByteLevelPreTokenizer if is_plain and tokenizer.normalizer is None else PreTokenizer)(tokenizer)
+        return (_ByteLevelPreTokenizer if is_plain and tokenizer.normalizer is None else _JsonPreTokenizer)(tokenizer)
 
     def frequencies(self, texts: Iterable[str]) -> Iterator[Frequencies]:
         """The pre-tokens of all ``texts`` in portions of bounded size; a long text may go on in the next."""
@@ -74,9 +86,9 @@ class PreTokenizer:
                     parts, text_nos, added_in, n_chars = [], [], [], 0
         yield self._count(parts, text_nos, added_in)
 
+    @abstractmethod
     def n_pieces(self, pre_token: str) -> int:
         """Into how many tokens the model cuts a pre-token from `frequencies`."""
-        return 1 if pre_token == ADDED else len(self._model.tokenize(pre_token))
 
     def _count(self, parts: list[str], text_nos: list[int], added_in: list[int]) -> Frequencies:
         pre_tokens, per_part = self._split(parts)
@@ -89,15 +101,51 @@ class PreTokenizer:
         """A text cut wherever that is sure to change nothing."""
         yield text
 
+    @abstractmethod
     def _split(self, parts: list[str]) -> tuple[pa.Array, np.ndarray]:
         """The pre-tokens of non-empty texts, one after another, and how many each has."""
+
+
+class _SentencePiecePreTokenizer(PreTokenizer):
+    """Takes each word of the normalised text, with all the spaces before it. No piece may reach further."""
+
+    def __init__(self, model: bytes):
+        super().__init__()
+        self._normalize = SentencePieceProcessor(model_proto=model).normalize
+        self._model = SentencePieceProcessor(model_proto=model + _NO_NORMALIZATION)
+        pieces = self._model.id_to_piece(list(range(len(self._model))))
+        if _MARK not in pieces or not all(map(_MARKED_WORD.fullmatch, pieces)):
+            raise ValueError("Pieces can be counted per pre-token only if none reaches past the end of a word.")
+
+    def n_pieces(self, pre_token: str) -> int:
+        return len(self._model.encode(pre_token))
+
+    def _split(self, parts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        return _flattened(_MARKED_WORD.findall(self._normalize(part)) for part in parts)
+
+
+class _JsonPreTokenizer(PreTokenizer):
+    """Runs the normalizer and the pre-tokenizer of a ``tokenizers`` file."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        added = tokenizer.get_added_tokens_decoder().values()
+        if tokenizer.pre_tokenizer is None or getattr(tokenizer.model, "dropout", None):
+            raise ValueError("Pieces can be counted per pre-token only with a pre-tokenizer and without dropout.")
+        if any(token.lstrip or token.rstrip or token.single_word or token.normalized for token in added):
+            raise ValueError("Added tokens that depend on the text around them aren't supported.")
+        super().__init__(token.content for token in added)
+        self._normalizer, self._model = tokenizer.normalizer, tokenizer.model
+        self._pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def n_pieces(self, pre_token: str) -> int:
+        return 1 if pre_token == ADDED else len(self._model.tokenize(pre_token))
+
+    def _split(self, parts: list[str]) -> tuple[pa.Array, np.ndarray]:
         normal = parts if self._normalizer is None else map(self._normalizer.normalize_str, parts)
-        split = ([pre_token for pre_token, _ in self._pre_tokenize(part)] for part in normal)
-        lists = pa.array(split, pa.list_(pa.string()))
-        return lists.flatten(), lists.value_lengths().to_numpy()
+        return _flattened([pre_token for pre_token, _ in self._pre_tokenize(part)] for part in normal)
 
 
-class _ByteLevelPreTokenizer(PreTokenizer):
+class _ByteLevelPreTokenizer(_JsonPreTokenizer):
     """Finds the splits of the usual byte-level pattern with array operations, many times faster than matching it.
 
     The pattern splits between letters, numbers, blanks and other characters, except that a run of blanks gives up

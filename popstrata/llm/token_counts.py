@@ -106,12 +106,13 @@ def _as_entries(keys: pa.RecordBatch, columns: list) -> pa.RecordBatch:
 def count_tokens(
     documents: DataFrame, tokenizer_file: str, folder: str | None = None, max_common: int = MAX_COMMON
 ) -> DataFrame:
-    """For each row its `KEY`, ``n_bytes`` in UTF-8 and ``n_tokens`` under a ``tokenizers`` JSON file.
+    """For each row its `KEY`, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    The count is the library's without added begin or end tokens, truncation or padding; a special token's string
-    inside a text is one token. ``max_common`` only moves work between the tiers and never changes a count. Null
-    and empty texts have 0 bytes and tokens. Repeated rows each get their row, an empty table gives none, and other
-    columns are ignored.
+    ``tokenizer_file`` is a ``tokenizers`` JSON file or a sentencepiece ``.model``. The count is that library's
+    without added begin or end tokens, truncation or padding; a special token's string inside a text is one token for
+    the first and plain text for the second. ``max_common`` only moves work between the tiers and never changes a
+    count. Null and empty texts have 0 bytes and tokens. Repeated rows each get their row, an empty table gives none,
+    and other columns are ignored.
     """
     spark, text = documents.sparkSession, read_definition(tokenizer_file, folder)
     PreTokenizer.load(text)  # Refuses an unsupported tokenizer before any job starts.

@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import product
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from popstrata.llm import pre_tokens, queries
@@ -15,10 +16,16 @@ from popstrata.llm.token_counts import count_tokens, piece_table
 from tests.comparison import assert_rows
 from tests.llm.corpora import corpus, odd_documents, read_rows, write_corpus
 
+SENTENCEPIECE_FILE = "piece_bpe_32k.model"
+
 
 def library_counts(rows: list[tuple], file: str = queries.TOKENIZER_FILE) -> list[tuple]:
-    tokenizer, texts = Tokenizer.from_str(read_definition(file)), [row[1] or "" for row in rows]
-    counts = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+    definition, texts = read_definition(file), [row[1] or "" for row in rows]
+    if file == SENTENCEPIECE_FILE:
+        counts = map(len, SentencePieceProcessor(model_proto=definition).encode(texts))
+    else:
+        tokenizer = Tokenizer.from_str(definition)
+        counts = [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
     return [(row[0], len(text.encode()), count) for row, text, count in zip(rows, texts, counts)]
 
 
@@ -35,11 +42,11 @@ def jumbled_documents(n_rows: int) -> list[tuple]:
     rng = random.Random(6)
     parts = ["the", "Été", "e\u0301", "'s", "'LL", "'", "12", "٣", "²", "!?", "별빛", "🌟", "\x00", "\x1c", "\x85", "\xa0"]
     parts += [" ", " ", "  ", "\n", "\r\n", "\t", "\u3000", "<|endoftext|>", "<|endof", "\U00010d50", "\U000323b0"]
-    parts += ["'", "'", "s", "t", "r", "e", "v", "m", "l", "d"]
+    parts += ["'", "'", "s", "t", "r", "e", "v", "m", "l", "d", "\u2581", "<s>", "</s>", "<unk>", "<0x41>"]
     return [(number, "".join(rng.choices(parts, k=rng.randrange(25)))) for number in range(n_rows)]
 
 
-@pytest.mark.parametrize("file", [queries.TOKENIZER_FILE, "word_bpe_49k.json"])
+@pytest.mark.parametrize("file", [queries.TOKENIZER_FILE, "word_bpe_49k.json", SENTENCEPIECE_FILE])
 @pytest.mark.parametrize("portion_chars", [3, 10_000])
 def test_pre_tokens_add_up_to_the_whole_text_wherever_it_is_cut(monkeypatch, file, portion_chars):
     monkeypatch.setattr(pre_tokens, "_PORTION_CHARS", portion_chars)
@@ -65,6 +72,12 @@ def test_counts_do_not_depend_on_the_tier_that_joins_a_pre_token(spark, cluster_
     assert_rows(counts.drop("text_hash"), library_counts(rows))
 
 
+def test_a_sentencepiece_model_counts_odd_rows(spark):
+    rows = odd_documents() + jumbled_documents(100)
+    counts = count_tokens(corpus(spark, rows), SENTENCEPIECE_FILE, max_common=40)
+    assert_rows(counts.drop("text_hash"), library_counts(rows, SENTENCEPIECE_FILE))
+
+
 def test_each_distinct_pre_token_is_counted_once(spark):
     definition = spark.sparkContext.broadcast(read_definition(queries.TOKENIZER_FILE))
     table = piece_table(corpus(spark, [(1, "a the the zqxj"), (2, "a the"), (3, "a")]), definition)
@@ -83,3 +96,12 @@ def test_the_query_on_an_empty_table(spark, tmp_path):
 def test_a_tokenizer_that_merges_across_words_is_refused():
     with pytest.raises(ValueError, match="pre-tokenizer"):
         PreTokenizer.load(json.dumps(json.loads(read_definition(queries.TOKENIZER_FILE)) | {"pre_tokenizer": None}))
+
+
+def test_a_sentencepiece_model_with_a_piece_of_two_words_is_refused():
+    def first_field(content: bytes) -> bytes:
+        return bytes([0x0A, len(content)]) + content
+
+    further_piece = first_field(first_field("of\u2581the".encode()))
+    with pytest.raises(ValueError, match="end of a word"):
+        PreTokenizer.load(read_definition(SENTENCEPIECE_FILE) + further_piece)
