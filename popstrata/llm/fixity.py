@@ -139,6 +139,11 @@ class MerkleForest:
             raise ValueError(f"An audit compares at most {MAX_REPLICAS} replicas.")
         return roots
 
+    def unsound(self) -> DataFrame:
+        """Each stretch whose own checks fail, whatever other replicas hold. Unlike an audit, this scans all leaves."""
+        stretches = self.level(Level.RECORD).where("NOT is_sound")
+        return stretches.select("replica", "archive", "offset", "length", "record_id", "target_uri").distinct()
+
     def audit(self, expected: Sequence[str] = ()) -> DataFrame:
         """The `FINDINGS`: each stretch of an archive in which a replica departs from the trusted version.
 
@@ -146,9 +151,12 @@ class MerkleForest:
         record is ``damaged`` if its own checks fail, ``altered`` if they hold, ``missing`` if none starts at that
         offset, and ``unexpected`` if most replicas have none there. If no version prevails, each is ``disputed``.
         ``repair_from`` names a replica whose ``length`` bytes at ``offset`` are the trusted version, if there is one.
+        Lost or inserted bytes shift all later records of an archive. Such a record, missing at one offset and
+        unexpected at another, is ``moved`` at both, which leaves the other findings to mark the damage itself.
 
         Name replicas in ``expected`` to have one reported that has lost all its files. A single replica, like an
-        empty collection, has no findings. Neither has damage that all replicas share, nor an archive without bytes.
+        empty collection, has no findings. Neither has an archive without bytes, nor damage that all replicas share;
+        `unsound` lists that.
         """
         roots = dict.fromkeys(expected) | self.roots()
         if len(set(roots.values())) <= 1:
@@ -192,6 +200,10 @@ def _findings(records: DataFrame, replicas: list[str]) -> DataFrame:
         for name in ("length", "record_id", "target_uri")
     ]
     repair_from = F.when(has_model, F.col("trusted.replica")).alias("repair_from")
+    same_record = Window.partitionBy("replica", "archive", F.coalesce("digest", "trusted.digest"))
+    is_gap, is_stray = finding == "missing", finding == "unexpected"
+    is_moved = (is_gap | is_stray) & F.bool_or(is_gap).over(same_record) & F.bool_or(is_stray).over(same_record)
+    finding = F.when(is_moved, "moved").otherwise(finding)
     return departures.select("replica", "archive", "offset", *described, finding.alias("finding"), repair_from)
 
 

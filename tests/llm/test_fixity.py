@@ -128,3 +128,22 @@ def test_nulls_repeated_rows_and_a_replica_without_files(spark):
 @pytest.mark.parametrize("rows", [[], [("a", "x", b"junk")], [("a", "x", record(1))] * 2 + [("b", "x", record(1))]])
 def test_nothing_to_compare_or_no_difference_gives_no_findings(spark, rows):
     assert_rows(audit_replicas(literal_table(spark, rows, ARCHIVES)), [])
+
+
+def test_records_behind_lost_bytes_are_moved_and_only_the_cut_one_is_damaged(spark):
+    records = [record(number) for number in range(4)]
+    whole, starts = b"".join(records), offsets(records)
+    cut = whole[: starts[2] - 20] + whole[starts[2] - 13 :]
+    archives = literal_table(spark, [("a", "x", whole), ("b", "x", whole), ("c", "x", cut)], ARCHIVES)
+    expected = [("c", "x", starts[1], "<urn:1>", "damaged", "a")]
+    expected += [("c", "x", starts[number], f"<urn:{number}>", "moved", "a") for number in (2, 3)]
+    expected += [("c", "x", starts[number] - 7, f"<urn:{number}>", "moved", None) for number in (2, 3)]
+    assert_rows(audit_replicas(archives).select(FINDING), expected)
+
+
+def test_damage_that_all_replicas_share_is_listed_as_unsound(spark):
+    content = record(0) + flipped(record(1), len(record(1)) - 10)
+    forest = MerkleForest.build(literal_table(spark, [(name, "x", content) for name in "aab"], ARCHIVES))
+    assert_rows(forest.audit(), [])
+    stretch = ("x", len(record(0)), len(record(1)), "<urn:1>", "http://a.example/1")
+    assert_rows(forest.unsound(), [("a", *stretch), ("b", *stretch)])
