@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from popstrata.llm.decontamination import find_contamination
 from popstrata.llm.documents import KEY, keyed
 from popstrata.llm.exact_dedup import DigestIndex
+from popstrata.llm.fixity import audit_replicas, read_replicas
 from popstrata.llm.html_extraction import extract_main_text
 from popstrata.llm.mixing import Mix, Source, Weights
 from popstrata.llm.quality_classifier import THRESHOLD, QualityClassifier
@@ -21,6 +22,7 @@ from popstrata.llm.simhash import group_near_copies
 from popstrata.llm.token_counts import count_tokens
 from popstrata.llm.url_filter import judge_urls
 from popstrata.operators.combine import lookup
+from popstrata.sources.storage import Location, MissingInputError
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
@@ -134,3 +136,11 @@ def tokens_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows the context."""
     counts = count_tokens(read_table(spark, data_dir, "documents"), TOKENIZER_FILE)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def replica_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where replicas of a WARC collection differ. Instead of tables, the folder holds one subfolder per replica."""
+    folders = {name: f"{data_dir}/{name}" for name, n_bytes in Location(spark, data_dir).entries() if n_bytes is None}
+    if not folders:
+        raise MissingInputError(f"{data_dir} holds no folder of archives.")
+    return audit_replicas(read_replicas(spark, folders), expected=list(folders))
