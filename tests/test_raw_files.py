@@ -182,7 +182,7 @@ def test_every_csv_file_in_storage_is_loaded_or_reported(spark, lake):
 
 
 def test_tables_with_the_same_columns_share_a_job(spark, tmp_path, lake, monkeypatch):
-    names = ["", "a b+~*%é/=", *(f"table{number}" for number in range(200))]
+    names = ["", "a b+~*%é/=", *(f"table{number}" for number in range(2000))]
     texts = {name: f"{'xy'[number % 2]},z\n{number},\n" for number, name in enumerate(names)}
     texts |= {"no rows": "x,z\n", "clashing": "converted_table\n7\n"}
     stored = stored_files(*((f"bronze/{name}.csv", text) for name, text in texts.items()))
