@@ -32,8 +32,8 @@ _USUAL_BODY = (
 )
 
 
-def _first_item(body: Column) -> Column:
-    """The first of a body's ``items``, as JSON text; null unless the whole body is valid JSON.
+def _items(body: Column) -> Column:
+    """A body's ``items``, each as JSON text; null unless the whole body is valid JSON.
 
     ``from_json`` ignores whatever follows the first value. So the body becomes the first element of an array,
     whose second must be a seal that no body can forge: its own hash.
@@ -46,7 +46,7 @@ def _first_item(body: Column) -> Column:
 
     def if_sealed(read: Column) -> Column:
         is_whole = read["corrupt"].isNull() & (F.get(read["parts"], 1)["seal"] == seal.cast("string"))
-        return F.when(is_whole, F.get(F.get(read["parts"], 0)["items"], 0))
+        return F.when(is_whole, F.get(read["parts"], 0)["items"])
 
     return let(F.from_json(envelope, schema, _STRICT_JSON), if_sealed)
 
@@ -63,7 +63,7 @@ def _typed_counts(statistics: Column) -> Column:
 def _parsed_counts(body: Column) -> Column:
     """The `COUNTS` of any body, as an array; null if it holds none that can be used."""
     # In a map, unlike a struct, an absent count differs from a JSON null.
-    item = F.from_json(_first_item(body), "statistics map<string, string>")
+    item = F.from_json(F.get(_items(body), 0), "statistics map<string, string>")
     # As text, an object looks like a string that spells one; a path leads only through the object.
     is_object = F.get_json_object(body, "$.items[0].statistics").isNotNull()
     return F.when(is_object, let(item["statistics"], _typed_counts))
@@ -88,3 +88,9 @@ def response_counts(http_status: str, body: str) -> Column:
         return F.when(~numbers.startswith(" "), usual).when(may_have_statistics, _parsed_counts(text))
 
     return F.when(F.col(http_status) == HTTP_OK, let(matched, counts))
+
+
+def is_miss(http_status: str, body: str) -> Column:
+    """Whether the service answered that it has no such video: with a valid JSON object whose ``items`` are empty."""
+    worth_parsing = (F.col(http_status) == HTTP_OK) & F.col(body).rlike(r"\[\s*+\]")
+    return F.when(worth_parsing, F.array_size(_items(F.col(body)))).eqNullSafe(0)
