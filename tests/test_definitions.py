@@ -36,6 +36,8 @@ def test_on_the_sample_as_a_cluster_would_plan_it(spark, small_dir, cluster_like
     assert_matches_sql(queries()[name](spark, small_dir), small_dir, definition(name))
 
 
-@pytest.mark.parametrize("name", ["gold_export", "describe_numeric", "fact_drop_reasons", "stream_group_totals"])
+@pytest.mark.parametrize(
+    "name", ["gold_export", "describe_numeric", "fact_drop_reasons", "stream_group_totals", "stats_log_compaction"]
+)
 def test_on_empty_tables(spark, empty_dir, name):
     assert_matches_sql(queries()[name](spark, empty_dir), empty_dir, definition(name))
