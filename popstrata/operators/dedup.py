@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popstrata.functions.missing import with_unsigned_zeros
 from popstrata.functions.names import quoted
-from popstrata.schemas import DOUBLE, ORIGIN_COLUMNS, data_columns
+from popstrata.schemas import DOUBLE, ORIGIN_COLUMNS, data_columns, data_fields
 
 
 def first_copies(records: DataFrame, count_as: str | None = None) -> DataFrame:
@@ -25,9 +24,16 @@ def first_copies(records: DataFrame, count_as: str | None = None) -> DataFrame:
     return folded.selectExpr(kept + ([f"_copies AS {count_as}"] if count_as else []))
 
 
-def fingerprints(records: DataFrame) -> DataFrame:
-    """``line_no`` and a SHA-256 ``fingerprint`` that a record shares with its copies alone."""
+def with_fingerprint(records: DataFrame) -> DataFrame:
+    """Add a SHA-256 ``fingerprint`` that a record shares with its copies alone."""
+    # Adding zero turns -0.0 into 0.0.
+    values = (quoted(field.name) + " + 0D" * (field.dataType == DOUBLE) for field in data_fields(records.schema))
     # Each value follows its length, so no two records are spelled alike, whatever their texts hold.
-    texts = (f"string({quoted(name)})" for name in data_columns(records.schema))
+    texts = (f"string({value})" for value in values)
     spelled = F.concat_ws(",", *(F.expr(f"concat_ws(':', string(octet_length({text})), {text})") for text in texts))
-    return with_unsigned_zeros(records).select("line_no", F.unhex(F.sha2(spelled, 256)).alias("fingerprint"))
+    return records.withColumn("fingerprint", F.unhex(F.sha2(spelled, 256)))
+
+
+def fingerprints(records: DataFrame) -> DataFrame:
+    """Just ``line_no`` and the fingerprint of each record."""
+    return with_fingerprint(records).select("line_no", "fingerprint")

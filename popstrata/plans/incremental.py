@@ -121,6 +121,19 @@ def _with_calls(table: LiveTable, calls: DataFrame) -> DataFrame:
     return merged.select("*", "reading.*")
 
 
+def latest_calls_table(spark: SparkSession, path: str) -> LiveTable:
+    """Per key, its latest call and that call's counts, which are null if it failed."""
+    schema = f"video_key string, fetched_at timestamp, response_id bigint, {_COUNTS_DDL}"
+    return LiveTable(spark, path, schema, key=["video_key"])
+
+
+def superseding_calls(responses: DataFrame, latest_calls: DataFrame) -> DataFrame:
+    """The rows that some newly landed responses add to, or replace in, a `latest_calls_table`."""
+    known = _as_struct(latest_calls.drop(*COUNTS), ["video_key"], "known")
+    is_newer = F.col("known").isNull() | (F.struct(*CALL_ORDER) > F.col("known"))
+    return latest_stats(responses).join(known, "video_key", "left").where(is_newer).drop("known")
+
+
 class LiveFacts:
     """A fact table that follows newly landed statistics while the videos and groups stay as they are.
 
@@ -136,12 +149,7 @@ class LiveFacts:
             "lien_video string",
             key=["id_video"],
         )
-        self._latest_calls = LiveTable(
-            self._spark,
-            lake.path("silver", "latest_calls"),
-            f"video_key string, fetched_at timestamp, response_id bigint, {_COUNTS_DDL}",
-            key=["video_key"],
-        )
+        self._latest_calls = latest_calls_table(self._spark, lake.path("silver", "latest_calls"))
 
     def build(self, responses: DataFrame) -> None:
         """Store the facts of load 1."""
@@ -157,7 +165,7 @@ class LiveFacts:
         """
         report = f"fact_changes/load_{load_no}"
         if self._latest_calls.needs_load(load_no):
-            stats = cut_lineage(self._superseding(latest_stats(responses)))
+            stats = cut_lineage(superseding_calls(responses, self._latest_calls.read()))
             if self.facts.needs_load(load_no):
                 touched = cut_lineage(self._videos_with(stats))
                 old = self.facts.read().join(touched, "id_video", "left_semi")
@@ -189,11 +197,6 @@ class LiveFacts:
         counts = {name: F.expr(f"IF(live IS NULL, {name}, live.{name})") for name in COUNTS}
         return lookup(star.with_video_key(videos), live, "video_key").withColumns(counts).drop("video_key", "live")
 
-    def _superseding(self, stats: DataFrame) -> DataFrame:
-        known = _as_struct(self._latest_calls.read().drop(*COUNTS), ["video_key"], "known")
-        is_newer = F.col("known").isNull() | (F.struct(*CALL_ORDER) > F.col("known"))
-        return stats.join(known, "video_key", "left").where(is_newer).drop("known")
-
     def _videos_with(self, stats: DataFrame) -> DataFrame:
         videos = star.with_video_key(self._videos.select("id_video", "artist", "video"))
         return lookup(videos, stats.select("video_key", "views", "likes"), "video_key", "inner")

@@ -68,9 +68,13 @@ class JournaledTable(ABC):
         """The content as of the last completed write; no rows before the first."""
         return self._content(self._journal.last())
 
+    def last_load(self) -> int:
+        """The number of the last merged load; 0 before the first."""
+        return self._journal.last().get("load_no", 0)
+
     def needs_load(self, load_no: int) -> bool:
         """False for a load that is already merged. Loads count from 1, and none may be skipped."""
-        merged = self._journal.last().get("load_no", 0)
+        merged = self.last_load()
         if load_no > merged + 1:
             raise ValueError(f"{self.path} needs load {merged + 1} before load {load_no}.")
         return load_no > merged

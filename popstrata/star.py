@@ -39,10 +39,14 @@ def with_stats(videos: DataFrame, stats: DataFrame) -> DataFrame:
     return lookup(with_video_key(videos), stats.select("video_key", *COUNTS), "video_key").drop("video_key")
 
 
+def idol_rows(idols: DataFrame) -> DataFrame:
+    """The performer dimension but for its ids. ``line_no`` stays in all dimensions as lineage."""
+    return idols.drop("loaded_at").withColumnRenamed("stage_name", "nom_idol")
+
+
 def idol_dimension(idols: DataFrame) -> DataFrame:
-    """The Silver performers, numbered in source order. ``line_no`` stays in all dimensions as lineage."""
-    numbered = with_dense_id(idols.drop("loaded_at"), "id_idol")
-    return numbered.withColumnRenamed("stage_name", "nom_idol")
+    """The Silver performers, numbered in source order."""
+    return with_dense_id(idol_rows(idols), "id_idol")
 
 
 def both_genres(read: Callable[[str], DataFrame]) -> DataFrame:
