@@ -18,7 +18,7 @@ from popstrata.functions.evaluation import fields_once, once
 from popstrata.functions.missing import null_if_missing
 from popstrata.functions.names import quoted
 from popstrata.operators.combine import union_all
-from popstrata.sources import large_files
+from popstrata.sources import folders, large_files
 from popstrata.sources.extracts import literal_table
 from popstrata.sources.lake import LAYERS, Lake
 from popstrata.sources.storage import Location, MissingInputError, stream_reader
@@ -48,6 +48,10 @@ def _max_whole_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_WHOLE_BYTES_SETTING, str(DEFAULT_MAX_WHOLE_BYTES)))
 
 
+def _block_bytes(max_whole_bytes: int) -> int:
+    return max(int(max_whole_bytes * _BLOCK_SHARE), 1)
+
+
 def _as_stored_files(files: DataFrame, layer: str, folder: Location) -> DataFrame:
     """Spark's ``x/part-0.csv`` is listed as ``x.part-0.csv``, which makes the parts files of table ``x``."""
     # A filter on a name that stems from the scan's metadata skips the other files unread.
@@ -169,7 +173,7 @@ def _open(files: DataFrame, keep: Keep | None) -> DataFrame:
     else:
         whole, large = _open_whole(_without_byte_order_mark(files.where(~is_large))), files.where(is_large)
 
-    spread = _open_spread(large, max(int(limit * _BLOCK_SHARE), 1))
+    spread = _open_spread(large, _block_bytes(limit))
     opened = whole if spread is None else union_all([whole, spread])
     if "hidden" in files.columns:
         opened = opened.withColumn("problem", F.when(F.col("hidden"), "hidden_name").otherwise(F.col("problem")))
@@ -188,6 +192,16 @@ def open_files(files: DataFrame, keep: Keep | None = None) -> DataFrame:
     return _open(files, keep).drop("most_fields")
 
 
+def open_listed(listed: DataFrame, keep: Keep) -> DataFrame:
+    """`open_files` for those of `popstrata.sources.folders.list_files`, which are read even if they are hidden."""
+    limit = _max_whole_bytes(listed.sparkSession)
+    small, large = listed.where(F.col("n_bytes") <= limit), listed.where(F.col("n_bytes") > limit)
+    pieces = [keep(_open_whole(folders.read_blocks(small, limit)).drop("position", "most_fields"))]
+    if not large.isEmpty():
+        pieces.append(large_files.open_blocks(folders.read_blocks(large, _block_bytes(limit))).drop("most_fields"))
+    return union_all(pieces)
+
+
 def validate_files(files: DataFrame, keep: Keep | None = None) -> DataFrame:
     """`open_files`, with the further problem ``too_many_fields``: some record is wider than the header."""
     opened = _open(files, keep)

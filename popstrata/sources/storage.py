@@ -52,6 +52,11 @@ class Location:
         """The location with its scheme, independent of any working folder."""
         return self._files.makeQualified(self._path).toString()
 
+    def store_uri(self) -> str:
+        """The root of the location's file system, such as ``s3a://bucket/``."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}/"
+
     def n_bytes(self) -> int:
         """The size of the file, or of all that the folder holds."""
         return self._files.getContentSummary(self._path).getLength()
