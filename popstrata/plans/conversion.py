@@ -65,6 +65,15 @@ def _describe_tables(opened: DataFrame) -> DataFrame:
     )
 
 
+def _shelved_files(stored: DataFrame) -> DataFrame:
+    return files.csv_files(stored).withColumn("shelf", F.pmod(F.hash(*_TABLE), F.lit(_N_SHELVES)))
+
+
+def planned_tables(stored: DataFrame) -> DataFrame:
+    """The tables that `convert_files` would write, each with its ``columns`` and ``n_rows``."""
+    return _describe_tables(files.open_files(_shelved_files(stored))).drop("shelf")
+
+
 def _write_layout(opened: DataFrame, tables: DataFrame, lake: Lake, job: Row) -> None:
     """Write the tables of one layer that have the same columns, or the one table that the job names."""
     own = tables.where(F.col("job_id") == job.job_id)
@@ -108,11 +117,10 @@ def convert_files(stored: DataFrame, lake: Lake) -> DataFrame:
     Values stay as written; only an empty field becomes null. Unreadable files are skipped and reported.
     Returns the rows, values and characters of each column of each table.
     """
-    spark, shelf = stored.sparkSession, F.pmod(F.hash(*_TABLE), F.lit(_N_SHELVES))
+    spark = stored.sparkSession
     # One table may hold both "Artist" and "ARTIST".
     with session_settings(spark, {"spark.sql.caseSensitive": "true"}), stored_meanwhile(spark, "conversion") as keep:
-        listed = files.csv_files(stored).withColumn("shelf", shelf)
-        opened = files.open_files(listed, partial(keep, partition_by="shelf"))
+        opened = files.open_files(_shelved_files(stored), partial(keep, partition_by="shelf"))
         tables = keep(_describe_tables(opened))
 
         def write_tables() -> None:

@@ -48,6 +48,18 @@ class MissingDeltaError(RuntimeError):
     """Delta tables were asked for, but Spark doesn't have Delta Lake."""
 
 
+def _require_delta_package(context: SparkContext) -> None:
+    if not context._jvm.org.apache.spark.util.Utils.classIsLoadable(DELTA_SETTINGS["spark.sql.extensions"]):
+        raise MissingDeltaError("Delta Lake isn't installed. Give Spark the package io.delta:delta-spark.")
+
+
+def require_delta(spark: SparkSession) -> None:
+    """Raise `MissingDeltaError` unless the session can write Delta tables."""
+    _require_delta_package(spark.sparkContext)
+    if any(value not in (spark.conf.get(name, None) or "") for name, value in DELTA_SETTINGS.items()):
+        raise MissingDeltaError("The session was started without Delta Lake. Start it with build_session(delta=True).")
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None, delta: bool = False
 ) -> SparkSession:
@@ -60,9 +72,7 @@ def build_session(
         settings["spark.master"] = master
     if delta:
         settings = DELTA_SETTINGS | settings
-        context = SparkContext.getOrCreate(SparkConf().setAll(list(settings.items())))
-        if not context._jvm.org.apache.spark.util.Utils.classIsLoadable(DELTA_SETTINGS["spark.sql.extensions"]):
-            raise MissingDeltaError("Delta Lake isn't installed. Give Spark the package io.delta:delta-spark.")
+        _require_delta_package(SparkContext.getOrCreate(SparkConf().setAll(list(settings.items()))))
     return SparkSession.builder.config(map=settings).getOrCreate()
 
 
