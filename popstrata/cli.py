@@ -12,16 +12,17 @@ from pyspark.sql import SparkSession
 
 from popstrata import registry, star
 from popstrata.functions.missing import with_missing_as_null
-from popstrata.plans import conversion, export, fetch, incremental, medallion
+from popstrata.plans import archive, conversion, deliveries, delta, export, fetch, incremental, inventory, medallion
 from popstrata.plans.inputs import Extracts, HandKeptFiles
 from popstrata.plans.silver import read_silver
 from popstrata.quality.star_checks import check_star
 from popstrata.schemas import SOURCE_TABLES
 from popstrata.session import MissingDeltaError, build_session, session_settings
-from popstrata.sources.extracts import read_source
+from popstrata.sources.extracts import read_datasets, read_source
 from popstrata.sources.files import scan_storage
 from popstrata.sources.lake import LOCATIONS, Lake
 from popstrata.sources.live_table import stale_folders
+from popstrata.sources.responses import landed_answers
 from popstrata.sources.stats_service import HttpStatsClient
 from popstrata.sources.storage import Location, MissingInputError
 from popstrata.streaming import first_stats, ingest, statistics
@@ -54,6 +55,11 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _lake(args: Namespace) -> Lake:
     named = {name: getattr(args, name) for name in LOCATIONS if getattr(args, name)}
     if args.lake:
@@ -74,6 +80,12 @@ def _run(spark: SparkSession, args: Namespace) -> None:
     medallion.layer_contents(spark, lake).show(truncate=False)
 
 
+def _deliver(spark: SparkSession, args: Namespace) -> None:
+    """Carry one load of records and responses through Silver and Gold to the exports, keeping all ids."""
+    changed = deliveries.apply_load(spark, _lake(args), deliveries.read_load(spark, args.load))
+    print(f"Published what is new in {', '.join(changed)}." if changed else "The load holds nothing new.")
+
+
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Check that the stored Silver tables, star schema and exports agree, and fail if they don't."""
     results = check_star(spark, _lake(args))
@@ -89,6 +101,25 @@ def _convert(spark: SparkSession, args: Namespace) -> None:
     conversion.convert_files(stored, lake).show(truncate=False)
 
 
+def _inventory(spark: SparkSession, args: Namespace) -> None:
+    """Load every CSV file in the layers' folders, hidden ones too, or report why it can't be loaded."""
+    outcomes = inventory.take_inventory(spark, _lake(args))
+    outcomes.groupBy("container", "status").count().orderBy("container", "status").show()
+
+
+def _delta(spark: SparkSession, args: Namespace) -> None:
+    """Write the Silver datasets and the converted CSV files as Delta tables."""
+    stored = read_source(spark, args.data_dir, "stored_files")
+    delta.write_delta_layers(read_datasets(spark, args.data_dir), stored, _lake(args)).show(truncate=False)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the response log into its archive by day, without copies and superseded old calls."""
+    lake = _lake(args)
+    log = read_source(spark, args.data_dir, "stats_responses") if args.data_dir else landed_answers(spark, lake)
+    archive.ResponseArchive(spark, lake, log.schema).add(log, args.keep_from).groupBy("kept_as").count().show()
+
+
 def _harvest(spark: SparkSession, args: Namespace) -> None:
     """Spend today's allowance of statistics calls on the Silver videos that still need one."""
     lake, today = _lake(args), datetime.now(UTC).date()
@@ -207,6 +238,16 @@ def _parser() -> ArgumentParser:
     command("verify", _verify)
     command("reimport", _reimport)
     command("stale", _stale)
+    command("inventory", _inventory)
+
+    deliver = command("deliver", _deliver)
+    deliver.add_argument("--load", required=True, metavar="URI", help="folder with the load's Parquet extracts")
+
+    command("delta", _delta).add_argument("--data-dir", required=True, help="folder of Parquet extracts")
+
+    compact = command("compact", _compact)
+    compact.add_argument("--data-dir", help="folder with stats_responses.parquet; default: the answers in Bronze")
+    compact.add_argument("--keep-from", required=True, type=_instant, help="UTC day or time from which all calls stay")
 
     convert = command("convert", _convert)
     convert.add_argument("--data-dir", help="folder with stored_files.parquet; default: the files in the layers")
@@ -250,8 +291,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("popstrata").setLevel(logging.INFO)
+    needs_delta = "delta" in (args.command, args.table_format)
     try:
-        args.action(build_session(args.master, dict(args.conf), delta=args.table_format == "delta"), args)
+        args.action(build_session(args.master, dict(args.conf), needs_delta), args)
     except (UsageError, VerificationError, MissingInputError, MissingDeltaError, medallion.StageError) as error:
         print(f"popstrata: {error}", file=sys.stderr)
         return 1
