@@ -34,6 +34,9 @@ _OPENING_BYTES = 256 << 10
 _BATCH_ROWS, _BATCH_BYTES = 4096, 8 << 20
 _SEARCH_BYTES = 16 << 10
 
+# One ending of a file name, or several to choose from.
+Suffix = str | tuple[str, ...]
+
 
 def connect(store_uri: str) -> fs.FileSystem:
     """The file system at a `Location.store_uri`. It takes paths from its root, without the leading slash."""
@@ -60,7 +63,7 @@ def _flat_map(rows: DataFrame, visit: Callable[[fs.FileSystem, dict], Iterable[d
     return rows.mapInArrow(visit_all, ddl)
 
 
-def _entries(suffix: str, system: fs.FileSystem, folder: dict) -> Iterator[dict]:
+def _entries(suffix: Suffix, system: fs.FileSystem, folder: dict) -> Iterator[dict]:
     """A folder's files that end in ``suffix``, and its subfolders, which have no size."""
     for entry in system.get_file_info(fs.FileSelector(folder["path"])):
         name = folder["object_name"] + entry.base_name
@@ -71,7 +74,7 @@ def _entries(suffix: str, system: fs.FileSystem, folder: dict) -> Iterator[dict]
 
 
 def list_files(
-    spark: SparkSession, containers: Mapping[str, Location], suffix: str, keep: Callable[[DataFrame], DataFrame]
+    spark: SparkSession, containers: Mapping[str, Location], suffix: Suffix, keep: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """One row per file that ends in ``suffix``, with its ``container``, its ``object_name`` there and its ``n_bytes``.
 
