@@ -11,16 +11,18 @@ offset rather than by counting records, so damage that merges or splits records
 import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from enum import IntEnum
-from itertools import groupby
+from functools import cache
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from popstrata.llm.warc import split_records
+from popstrata.llm.warc import Archive, PagedFile, portions, split_records
 from popstrata.operators.combine import lookup, union_all
 from popstrata.session import scratch_folder, store_step, stored, work_folder
 from popstrata.sources.extracts import literal_table
+from popstrata.sources.folders import connect, list_files
 from popstrata.sources.storage import Location
 
 
@@ -39,6 +41,8 @@ N_SHELVES = 4096
 MAX_REPLICAS = 64
 # Up to so many differing nodes are broadcast to the next level, as 64-bit hashes. More are joined by a shuffle.
 MAX_BROADCAST_NODES = 1 << 20
+_BYTES_PER_TASK = 1 << 30
+_NODES_PER_BATCH = 1 << 13
 
 ADDRESS = ["shelf", "archive", "offset"]
 FINDINGS = (
@@ -55,10 +59,23 @@ _NODE = pa.struct(
 )
 
 
+def list_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """``replica``, ``archive``, ``store`` and ``path`` of each ``*.warc`` and ``*.warc.gz`` below a replica's folder.
+
+    An archive is named by its path in the folder; hidden ones count too. The tasks that hash these files read them
+    page by page, so they may be of any size. See `popstrata.sources.folders` for the stores that this reaches.
+    """
+    roots = {replica: Location(spark, folder) for replica, folder in folders.items()}
+    listed = list_files(spark, roots, (".warc", ".warc.gz"), stored)
+    n_files, n_bytes = listed.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    n_tasks = max(min(n_files, n_bytes // _BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return listed.selectExpr("container AS replica", "object_name AS archive", "store", "path").repartition(n_tasks)
+
+
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``replica``, ``archive`` and ``content`` of the ``*.warc`` and ``*.warc.gz`` files below each replica's folder.
+    """Like `list_replicas`, with each file's ``content``, for a store that only Spark's own readers can open.
 
-    An archive is named by its path in the folder. One task holds a whole file, which Spark limits to 2 GB.
+    These pass over hidden files, and hold a whole file in one task, which Spark limits to 2 GB.
     """
 
     def archives_of(replica: str, folder: str) -> DataFrame:
@@ -69,12 +86,13 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
     return union_all(archives_of(replica, folder) for replica, folder in folders.items())
 
 
-def archive_tree(content: memoryview) -> Iterator[dict]:
+def archive_tree(content: Archive) -> Iterator[dict]:
     """The nodes of one archive's tree, from its records up. A parent hashes its children's offsets and digests."""
     children = []
     for record in split_records(content):
         leaf = hashlib.sha256(bytes([Level.RECORD]))
-        leaf.update(content[record.offset : record.offset + record.length])
+        for portion in portions(content, record.offset, record.offset + record.length):
+            leaf.update(portion)
         children.append((record.offset, leaf.digest()))
         yield record._asdict() | {"level": Level.RECORD, "digest": leaf.digest()}
     for level, bits in SPAN_BITS.items():
@@ -86,11 +104,23 @@ def archive_tree(content: memoryview) -> Iterator[dict]:
             yield {"level": level, "offset": start, "digest": children[-1][1]}
 
 
-def _hash_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tree_batches(name: dict, content: Archive) -> Iterator[pa.RecordBatch]:
+    tree = archive_tree(content)
+    while nodes := [name | node for node in islice(tree, _NODES_PER_BATCH)]:
+        yield pa.RecordBatch.from_struct_array(pa.array(nodes, _NODE))
+
+
+def _hash_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch.select(["replica", "archive"]).to_pylist(), batch["content"]):
-            nodes = [name | node for node in archive_tree(memoryview(content.as_buffer()).cast("B"))]
-            yield pa.RecordBatch.from_struct_array(pa.array(nodes, _NODE))
+            yield from _tree_batches(name, memoryview(content.as_buffer()).cast("B"))
+
+
+def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    connected = cache(connect)
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        with connected(row["store"]).open_input_file(row["path"]) as file:
+            yield from _tree_batches({"replica": row["replica"], "archive": row["archive"]}, PagedFile(file))
 
 
 def _parents(children: DataFrame, level: Level, by: list[str], order: str) -> DataFrame:
@@ -116,14 +146,18 @@ class MerkleForest:
     def build(cls, archives: DataFrame, path: str | None = None) -> "MerkleForest":
         """Hash rows of ``replica``, ``archive`` and ``content`` to a new ``path`` or shared folder, in one reading.
 
-        A null name is the empty name and null content an empty file. Repeated rows count once, and other columns
-        are ignored.
+        Rows without a column ``content`` are those of `list_replicas`. A null name is the empty name and null
+        content an empty file. Repeated rows count once, and other columns are ignored.
         """
         forest = cls(archives.sparkSession, path or work_folder(archives.sparkSession, "merkle"))
         names = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("replica", "archive")]
-        files = archives.select(*names, F.coalesce("content", F.lit(b"")).alias("content"))
-        nodes = files.mapInArrow(_hash_archives, _NODES).withColumn("shelf", F.pmod(F.xxhash64("archive"), N_SHELVES))
-        nodes.write.parquet(forest._path, partitionBy="level")
+        if "content" in archives.columns:
+            content = F.coalesce("content", F.lit(b"")).alias("content")
+            nodes = archives.select(*names, content).mapInArrow(_hash_contents, _NODES)
+        else:
+            nodes = archives.select(*names, "store", "path").mapInArrow(_hash_files, _NODES)
+        shelved = nodes.withColumn("shelf", F.pmod(F.xxhash64("archive"), N_SHELVES))
+        shelved.write.parquet(forest._path, partitionBy="level")
         for level, by, order in ((Level.SHELF, ["replica", "shelf"], "archive"), (Level.ROOT, ["replica"], "shelf")):
             _parents(forest.level(level - 1), level, by, order).write.parquet(forest._path, "append", "level")
         return forest

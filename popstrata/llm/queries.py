@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from popstrata.llm.decontamination import find_contamination
 from popstrata.llm.documents import KEY, keyed
 from popstrata.llm.exact_dedup import DigestIndex
-from popstrata.llm.fixity import audit_replicas, read_replicas
+from popstrata.llm.fixity import audit_replicas, list_replicas
 from popstrata.llm.html_extraction import extract_main_text
 from popstrata.llm.mixing import Mix, Source, Weights
 from popstrata.llm.quality_classifier import THRESHOLD, QualityClassifier
@@ -143,4 +143,4 @@ def replica_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     folders = {name: f"{data_dir}/{name}" for name, n_bytes in Location(spark, data_dir).entries() if n_bytes is None}
     if not folders:
         raise MissingInputError(f"{data_dir} holds no folder of archives.")
-    return audit_replicas(read_replicas(spark, folders), expected=list(folders))
+    return audit_replicas(list_replicas(spark, folders), expected=list(folders))

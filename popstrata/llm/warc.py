@@ -1,19 +1,29 @@
-"""Find the records of a WARC file (ISO 28500), plain or with one gzip member per record, even if it is damaged."""
+"""Find the records of a WARC file (ISO 28500), plain or with one gzip member per record, even if it is damaged.
+
+A file is only ever seen through short slices, so neither it nor any of its records has to fit into memory.
+"""
 
 import base64
 import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import takewhile
+from typing import NamedTuple, Protocol
+
+import pyarrow as pa
 
 _GZIP = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n|" + _GZIP)
+_LONGEST_START = len(b"WARC/1.0\r\n")
 _HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]++\r\n)++)\r\n")
 _FIELD = re.compile(rb"^([\w-]+):[ \t]*([^\r\n]*)", re.MULTILINE)
 _RECORD_END = b"\r\n\r\n"
-_MAX_HEADER_BYTES = 1 << 20
+_USUAL_HEADER_BYTES, _MAX_HEADER_BYTES = 1 << 12, 1 << 20
+_PORTION_BYTES = 1 << 16
+# Deflate expands at most about a thousandfold, so one step of inflating gives some 8 MB at worst.
 _INFLATE_BYTES = 1 << 13
+PAGE_BYTES, _N_PAGES = 1 << 22, 4
 
 
 class Record(NamedTuple):
@@ -27,56 +37,142 @@ class Record(NamedTuple):
     is_sound: bool = False
 
 
-def _digest_holds(declared: str, block: memoryview) -> bool:
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
-    spellings = (base64.b32encode(digest).decode(), digest.hex(), base64.b64encode(digest).decode())
-    return value.rstrip("=") in (spelling.lower().rstrip("=") for spelling in spellings)
+class Sliceable(Protocol):
+    """Bytes that are taken by ``[start:stop]``; a slice beyond their end comes short."""
+
+    def __getitem__(self, span: slice) -> bytes | memoryview: ...
+
+
+class PagedFile:
+    """An open file in storage, of which only the few pages used last are held."""
+
+    def __init__(self, file: pa.NativeFile, page_bytes: int = PAGE_BYTES):
+        self._file, self._size, self._page_bytes = file, file.size(), page_bytes
+        self._pages: dict[int, bytes] = {}
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        starts = range(span.start - span.start % self._page_bytes, min(span.stop, self._size), self._page_bytes)
+        return b"".join(self._page(start)[max(span.start - start, 0) : span.stop - start] for start in starts)
+
+    def _page(self, start: int) -> bytes:
+        self._pages[start] = self._pages.pop(start, None) or self._file.read_at(self._page_bytes, start)
+        if len(self._pages) > _N_PAGES:
+            del self._pages[next(iter(self._pages))]
+        return self._pages[start]
+
+
+Archive = bytes | memoryview | PagedFile
+
+
+class _Member:
+    """What a gzip member inflates to. No slice may start before an earlier one, as those bytes are forgotten."""
+
+    def __init__(self, content: Archive, offset: int):
+        self._content, self._read_to, self._inflater = content, offset, zlib.decompressobj(zlib.MAX_WBITS | 16)
+        self._held, self._held_from = b"", 0
+
+    def __getitem__(self, span: slice) -> bytes:
+        while self._held_from + len(self._held) < span.stop and not self._inflater.eof:
+            n_passed = min(span.start - self._held_from, len(self._held))
+            self._held, self._held_from = self._held[n_passed:] + self._inflate(), self._held_from + n_passed
+        return self._held[span.start - self._held_from : span.stop - self._held_from]
+
+    def stored_end(self) -> int:
+        """Where the member ends in its file. Like a slice, this raises ``zlib.error`` if it meets damage."""
+        while not self._inflater.eof:
+            self._inflate()
+        return self._read_to - len(self._inflater.unused_data)
 
+    def _inflate(self) -> bytes:
+        if not (portion := self._content[self._read_to : self._read_to + _INFLATE_BYTES]):
+            raise zlib.error("The member is cut short.")
+        self._read_to += len(portion)
+        return self._inflater.decompress(portion)
 
-def _plain_record(content: bytes, offset: int) -> Record | None:
-    header = _HEADER.match(content, offset, offset + _MAX_HEADER_BYTES)
-    if not header:
+
+class _Header(NamedTuple):
+    """A record's fields, and where they say that its block lies."""
+
+    fields: dict[bytes, str]
+    block_start: int
+    block_end: int
+
+    def record(self, offset: int, end: int, is_sound: bool) -> Record:
+        record_id, target_uri = self.fields.get(b"warc-record-id"), self.fields.get(b"warc-target-uri")
+        return Record(offset, end - offset, record_id, target_uri, is_sound)
+
+
+def portions(content: Sliceable, start: int, end: int) -> Iterator[bytes | memoryview]:
+    """The bytes from ``start`` to ``end``, as far as they exist, in short slices."""
+    return takewhile(len, (content[at : min(at + _PORTION_BYTES, end)] for at in range(start, end, _PORTION_BYTES)))
+
+
+def _read_header(content: Sliceable, offset: int) -> _Header | None:
+    attempts = (_HEADER.match(content[offset : offset + size]) for size in (_USUAL_HEADER_BYTES, _MAX_HEADER_BYTES))
+    if not (header := next(filter(None, attempts), None)):
         return None
     fields = {name.lower(): value.decode(errors="replace").strip() for name, value in _FIELD.findall(header[1])}
     if not re.fullmatch("[0-9]{1,18}", n_bytes := fields.get(b"content-length", "")):
         return None
-    end = header.end() + int(n_bytes)
-    if content[end : end + len(_RECORD_END)] != _RECORD_END:
+    return _Header(fields, offset + header.end(), offset + header.end() + int(n_bytes))
+
+
+def _is_framed(content: Sliceable, header: _Header) -> bool:
+    return content[header.block_end : header.block_end + len(_RECORD_END)] == _RECORD_END
+
+
+def _digest_holds(content: Sliceable, header: _Header) -> bool:
+    algorithm, _, value = header.fields.get(b"warc-block-digest", "").lower().partition(":")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    hasher = hashlib.new(algorithm)
+    for portion in portions(content, header.block_start, header.block_end):
+        hasher.update(portion)
+    digest = hasher.digest()
+    spellings = (base64.b32encode(digest).decode(), digest.hex(), base64.b64encode(digest).decode())
+    return value.rstrip("=") in (spelling.lower().rstrip("=") for spelling in spellings)
+
+
+def _plain_record(content: Archive, offset: int) -> Record | None:
+    header = _read_header(content, offset)
+    if not header or not _is_framed(content, header):
         return None
-    is_sound = _digest_holds(fields.get(b"warc-block-digest", ""), memoryview(content)[header.end() : end])
-    length = end + len(_RECORD_END) - offset
-    return Record(offset, length, fields.get(b"warc-record-id"), fields.get(b"warc-target-uri"), is_sound)
+    return header.record(offset, header.block_end + len(_RECORD_END), _digest_holds(content, header))
 
 
-def _gzip_record(content: bytes, offset: int) -> Record | None:
-    inflater, parts, end = zlib.decompressobj(zlib.MAX_WBITS | 16), [], offset
+def _gzip_record(content: Archive, offset: int) -> Record | None:
+    member = _Member(content, offset)
     try:
-        while not inflater.eof and (portion := content[end : end + _INFLATE_BYTES]):
-            parts.append(inflater.decompress(portion))
-            end += len(portion)
+        if not (header := _read_header(member, 0)):
+            return None
+        is_sound = _digest_holds(member, header)
+        return header.record(offset, member.stored_end(), is_sound) if _is_framed(member, header) else None
     except zlib.error:
         return None
-    record = _plain_record(b"".join(parts), 0) if inflater.eof else None
-    return record and record._replace(offset=offset, length=end - len(inflater.unused_data) - offset)
 
 
-def split_records(content: bytes | memoryview) -> Iterator[Record]:
+def _next_record(content: Archive, position: int) -> Record | None:
+    """The first record from ``position`` on that can be read."""
+    for at in range(position, len(content), _USUAL_HEADER_BYTES):
+        for start in _RECORD_START.finditer(content[at : at + _USUAL_HEADER_BYTES + _LONGEST_START - 1]):
+            if record := (_gzip_record if start[0] == _GZIP else _plain_record)(content, at + start.start()):
+                return record
+    return None
+
+
+def split_records(content: Archive) -> Iterator[Record]:
     """Stretches that cover every byte of a file once, in order.
 
     What can't be read as a record is one unsound stretch without an id, up to the next record that can.
     """
-    covered = position = 0
-    while start := _RECORD_START.search(content, position):
-        record = (_gzip_record if start[0] == _GZIP else _plain_record)(content, start.start())
-        if record is None:
-            position = start.end()
-            continue
+    covered = 0
+    while record := _next_record(content, covered):
         if covered < record.offset:
             yield Record(covered, record.offset - covered)
         yield record
-        covered = position = record.offset + record.length
+        covered = record.offset + record.length
     if covered < len(content):
         yield Record(covered, len(content) - covered)

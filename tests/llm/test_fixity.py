@@ -3,14 +3,16 @@
 import base64
 import gzip
 import hashlib
+import tracemalloc
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from popstrata.llm import fixity
-from popstrata.llm.fixity import Level, MerkleForest, archive_tree, audit_replicas, read_replicas
-from popstrata.llm.warc import split_records
+from popstrata.llm.fixity import Level, MerkleForest, archive_tree, audit_replicas, list_replicas, read_replicas
+from popstrata.llm.warc import PagedFile, split_records
 from popstrata.sources.extracts import literal_table
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import prose, with_clashing_columns
@@ -61,7 +63,36 @@ def test_any_flipped_bit_changes_its_own_leaf_and_the_root_only(pack):
         assert changed == {(Level.RECORD, first), (Level.NARROW_RANGE, 0), (Level.WIDE_RANGE, 0), (Level.ARCHIVE, 0)}
 
 
-def test_damage_in_real_files_is_located_and_can_be_repaired(spark, tmp_path, cluster_like):
+@pytest.mark.parametrize("pack", [bytes, zipped])
+def test_a_record_is_found_after_junk_of_any_length(pack):
+    wanted = pack(record(1).replace(b"\r\n", b"\r\nNote: " + b"long " * 2000 + b"\r\n", 1))
+    endless = pack(record(2, b"").replace(b"Length: 0", b"Length: " + b"9" * 18))
+    for junk in (endless, *(b"?" * n_bytes for n_bytes in range(4080, 4110))):
+        found = [stretch[:3] for stretch in split_records(junk + wanted)]
+        assert found == [(0, len(junk), None), (len(junk), len(wanted), "<urn:1>")]
+
+
+@pytest.mark.parametrize("page_bytes", [7, 1000, 1 << 20])
+def test_the_tree_does_not_depend_on_the_pages(page_bytes):
+    content = record(0) + b"junk" + zipped(record(1, prose(1, 20_000).encode())) + record(2) + zipped(record(3))[:-3]
+    assert list(archive_tree(PagedFile(pa.BufferReader(content), page_bytes))) == list(archive_tree(content))
+
+
+@pytest.mark.parametrize("pack", [bytes, zipped])
+def test_a_huge_record_is_checked_in_little_memory(pack):
+    content = pack(record(1, bytes(128 << 20)))
+    tracemalloc.start()
+    try:
+        leaf, *_ = archive_tree(PagedFile(pa.BufferReader(content)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert leaf["is_sound"] and leaf["digest"] == hashlib.sha256(b"\0" + content).digest()
+    assert peak < 40 << 20
+
+
+@pytest.mark.parametrize("find_archives", [list_replicas, read_replicas])
+def test_damage_in_real_files_is_located_and_can_be_repaired(spark, tmp_path, cluster_like, find_archives):
     plain = [record(n, bytes([n]) * 200_000) for n in range(100)]
     packed = [zipped(record(n)) for n in range(100, 104)]
     sound = {"2024/big one.warc": b"".join(plain), "b.warc.gz": b"".join(packed), "c.warc": record(200)}
@@ -76,7 +107,7 @@ def test_damage_in_real_files_is_located_and_can_be_repaired(spark, tmp_path, cl
             (tmp_path / replica / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / replica / name).write_bytes(content)
 
-    findings = audit_replicas(read_replicas(spark, {replica: f"{tmp_path}/{replica}/" for replica in replicas}))
+    findings = audit_replicas(find_archives(spark, {replica: f"{tmp_path}/{replica}/" for replica in replicas}))
     expected = [
         ("a", "b.warc.gz", offsets(packed)[1], "<urn:101>", "damaged", "b"),
         ("b", "2024/big one.warc", offsets(plain)[97], "<urn:97>", "damaged", "a"),
