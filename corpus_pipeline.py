@@ -8,6 +8,7 @@ null and repeated ids, null, empty and very long texts, and an empty table; `pop
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from popstrata.llm.exact_dedup import DigestIndex
 from popstrata.llm.mixing import Mix
 from popstrata.llm.queries import cycling_weights, fitted_classifier, read_table
 from popstrata.llm.simhash import drop_near_copies
+from popstrata.llm.stage_log import StageLog
 from popstrata.session import build_session, scratch_folder, stored
 
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
@@ -77,9 +79,23 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-if __name__ == "__main__":
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Like `run`, but each result stays in ``work_dir``, and the stages that have finished there aren't run again."""
+    return StageLog(spark, work_dir, sf_dir).complete(STAGES, read_table(spark, sf_dir, "documents"))
+
+
+def main() -> None:
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
     parser.add_argument("tables", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("out", help="a new folder for the blocks")
+    parser.add_argument("--work-dir", help="keep each stage's result here, and go on from there after a stop")
     arguments = parser.parse_args()
-    run(build_session(), arguments.tables).write.parquet(arguments.out)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("popstrata").setLevel(logging.INFO)
+    spark = build_session()
+    blocks = resume(spark, arguments.tables, arguments.work_dir) if arguments.work_dir else run(spark, arguments.tables)
+    blocks.write.parquet(arguments.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,9 @@
 """The five stages on a made-up corpus with planted junk, copies and benchmark passages."""
 
+import pytest
+
 import corpus_pipeline
+from popstrata.llm.stage_log import StageLog
 from popstrata.session import stored
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import corpus, odd_documents, prose, write_corpus
@@ -41,5 +44,26 @@ def test_odd_rows_and_clashing_columns_pass_through_every_stage(spark, tmp_path)
     assert abs(sum(len(text.encode().split()) for (text,) in rows_of(docs[["text"]])) - n_words) <= 3
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, work_dir, started = write_corpus(tmp_path, documents=CLEAN), str(tmp_path / "work"), []
+
+    def resume(**conditions: str):
+        def keeping(name: str):
+            return name, lambda _, docs, __: started.append(name) or docs.where(conditions[name])
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(keeping, conditions)))
+        return corpus_pipeline.resume(spark, data_dir, work_dir)
+
+    with pytest.raises(Exception, match="Stopped by the test"):
+        resume(few="doc_id < 10", even="raise_error('Stopped by the test.') IS NULL")
+    for _ in range(2):
+        assert_rows(resume(few="doc_id < 10", even="doc_id % 2 = 0"), CLEAN[:10:2])
+    assert StageLog(spark, work_dir, data_dir).row_counts() == [("few", 10), ("even", 5)]
+    assert_rows(resume(few="doc_id < 10", none="false", even="doc_id % 2 = 0"), [])
+    assert started == ["few", "even", "even", "none", "even"]
+    with pytest.raises(ValueError, match="holds the results for"):
+        StageLog(spark, work_dir, str(tmp_path / "another corpus"))
+
+
 def test_an_empty_corpus_gives_no_blocks(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_corpus(tmp_path)), [])
