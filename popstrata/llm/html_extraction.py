@@ -21,8 +21,6 @@ from popstrata.llm.html_lines import HEADINGS, Element, Line, read_lines
 from popstrata.llm.text import one_by_one
 
 SIGMA_LINES = 1.0
-# A region counts if it has this share of the dense text of the page's richest one.
-MIN_REGION_SHARE = 0.25
 # Marked articles are trusted if they have the title, or this share of the page's prose.
 MIN_ARTICLE_SHARE = 0.25
 # A line with more of its text in links is navigation, unless it is a heading.
@@ -78,18 +76,52 @@ def _may_be_content(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     return (marked if has_title or marked.sum() >= MIN_ARTICLE_SHARE * prose.sum() else prose) > 0
 
 
-def _content_regions(dense_lines: list[Line], blocks: list[Element]) -> set[Element]:
-    """The blocks in which the dense lines stand beside others, with all the blocks in them."""
+def _dense(lines: list[Line], allowed: np.ndarray, sigma: float) -> np.ndarray:
+    """For each line, whether it is allowed and in the upper cluster of the smoothed ratios. At least one is."""
+    ratios = np.array([max(len(line.text) - line.n_link_chars, 1) / max(line.n_tags, 1) for line in lines])
+    # On a logarithmic scale, one enormous paragraph doesn't become a cluster of its own.
+    own_density = np.log1p(ratios) * allowed
+    density = smoothed(own_density, sigma)
+    threshold = min(cluster_threshold(density), density[allowed].max())
+    is_dense = allowed & (density >= threshold)
+    # Smoothing spills over from the last paragraph into a row of links below it.
+    is_spill = (own_density < threshold) & [line.n_link_chars > 0 for line in lines]
+    return is_dense & ~is_spill if (is_dense & ~is_spill).any() else is_dense
+
+
+def _titled_blocks(lines: list[Line], allowed: np.ndarray, is_dense: np.ndarray) -> dict[int, Element]:
+    """By the place of a title, the smallest block that holds it and the first dense line under it."""
+    titled, title = {}, None
+    for place in np.flatnonzero(allowed):
+        if lines[place].block.tag == "h1":
+            title = place
+        elif is_dense[place] and title is not None:
+            block = lines[title].block
+            while block.end_line <= place or block.tag in _PARTS_OF_PROSE:
+                block = block.parent
+            # A heading of the whole page with menus below it names the site.
+            if block.end_line - block.first_line < len(lines) or allowed[title:place].all():
+                titled[title] = block
+            title = None
+    return titled
+
+
+def _regions(blocks: list[Element], titled: set[Element]) -> dict[Element, Element]:
+    """Each block's region: the nearest box of several lines, or all of a text that is marked or has a title."""
     region_of = {blocks[0]: blocks[0]}
+    n_sections = Counter(block.parent for block in blocks if block.tag == "section")
     for block in blocks[1:]:
         outer = region_of[block.parent]
-        is_bound = block.end_line - block.first_line > 1 and block.tag not in _PARTS_OF_PROSE
-        region_of[block] = block if block.tag == "article" or is_bound and outer.tag != "article" else outer
-    weights = Counter()
-    for line in dense_lines:
-        weights[region_of[line.block]] += len(line.text)
-    least = MIN_REGION_SHARE * max(weights.values())
-    selected = {region for region, weight in weights.items() if weight >= least}
+        is_part = block.tag in _PARTS_OF_PROSE or block.tag == "section" and n_sections[block.parent] > 1
+        is_box = block.end_line - block.first_line > 1 and not is_part and outer not in titled
+        is_bound = (is_box or block.is_article or block in titled) and not outer.is_article
+        region_of[block] = block if block.tag == "article" or is_bound else outer
+    return region_of
+
+
+def _content_blocks(regions: set[Element], blocks: list[Element]) -> set[Element]:
+    """Some regions, with all the blocks in them."""
+    selected = set(regions)
     for block in blocks:
         # An article within a region is a text of its own, such as a comment or a teaser.
         if block.parent in selected and block.tag != "article":
@@ -117,12 +149,11 @@ def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     lines, blocks = read_lines(html)
     if not lines or not (allowed := _may_be_content(lines, blocks)).any():
         return ""
-    ratios = np.array([max(len(line.text) - line.n_link_chars, 1) / max(line.n_tags, 1) for line in lines])
-    # On a logarithmic scale, one enormous paragraph doesn't become a cluster of its own.
-    density = smoothed(np.log1p(ratios) * allowed, sigma)
-    is_dense = allowed & (density >= min(cluster_threshold(density), density[allowed].max()))
-    regions = _content_regions(list(compress(lines, is_dense)), blocks)
-    kept = _without_margins(lines, blocks, allowed & [line.block in regions for line in lines])
+    is_dense = _dense(lines, allowed, sigma)
+    titled = _titled_blocks(lines, allowed, is_dense)
+    region_of = _regions(blocks, set(titled.values()))
+    content = _content_blocks({region_of[line.block] for line in compress(lines, is_dense)}, blocks)
+    kept = _without_margins(lines, blocks, allowed & [line.block in content for line in lines])
     for place in reversed(range(len(lines) - 1)):
         kept[place] |= allowed[place] and kept[place + 1] and lines[place].block.tag in HEADINGS
     return "\n".join(line.text for line, keep in zip(lines, kept) if keep)

@@ -61,6 +61,27 @@ def test_everything_within_an_article_stays():
     assert main_text(page).split("\n") == ["T", "Ads", NOTICE, "More", "one", "two", "Said.", "a b"]
 
 
+@pytest.mark.parametrize("part", ["section", "div"])
+@pytest.mark.parametrize("wrapper", ["main", "div role=main", "div role=article", "div", "body"])
+@pytest.mark.parametrize("n_paragraphs", [5, 200])
+def test_short_sections_stay_beside_a_long_one(wrapper, part, n_paragraphs):
+    sections = [["A", NOTICE], ["B", *(prose(n, 120) for n in range(n_paragraphs))], ["C", "That is all."]]
+    body = "".join(f"<{part}><h2>{heading}</h2><p>{'<p>'.join(rest)}</{part}>" for heading, *rest in sections)
+    page = f"<nav>{LINKS}</nav><{wrapper}><h1>T</h1>{body}</{wrapper.split()[0]}>"
+    assert main_text(page).split("\n") == ["T", *(line for section in sections for line in section)]
+
+
+def test_a_dense_region_stays_however_rich_another_is():
+    short, long = [prose(n, 100) for n in range(4)], [prose(n, 100) for n in range(4, 204)]
+    page = "".join(f"<div>{LINKS}</div><div><p>{'<p>'.join(region)}</div>" for region in (short, long))
+    assert main_text(page).split("\n") == short + long
+
+
+def test_the_name_of_a_site_does_not_make_the_page_one_text():
+    page = f"<div><h1>Site</h1>{LINKS}</div><div><h2>{TITLE}</h2>{BODY}</div><div>{LINKS}<p>All rights reserved.</div>"
+    assert main_text(page) == TEXT
+
+
 def test_references_and_white_space_within_a_line():
     page = "<p> Fish\n &amp;\t<b>chi</b>ps<!-- no --> &lt;b&gt; &#233;&#x1F31F; &amp;amp; <a href=x>at</a> noon </p>"
     assert main_text(page) == "Fish & chips <b> é🌟 &amp; at noon"
