@@ -23,11 +23,13 @@ from popstrata.llm.text import one_by_one
 SIGMA_LINES = 1.0
 # Marked articles are trusted if they have the title, or this share of the page's prose.
 MIN_ARTICLE_SHARE = 0.25
-# A line with more of its text in links is navigation, unless it is a heading.
+# A line with more of its text in links is navigation, unless it is a heading or stands within the text.
 MAX_LINK_SHARE = 0.8
 
 # Blocks that group lines within prose, and so never bound a region.
 _PARTS_OF_PROSE = frozenset("blockquote dd dl figure header hgroup li ol p pre ul".split()) | HEADINGS
+# The blocks that stand for the page itself.
+_PAGE = frozenset({"", "html", "body"})
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -48,8 +50,8 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[1 + np.argmax(n_lower * n_lower[::-1] * gaps**2)]
 
 
-def _may_be_content(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """For each line, whether the markup allows that it is part of the article."""
+def _may_be_content(lines: list[Line], blocks: list[Element]) -> tuple[np.ndarray, np.ndarray]:
+    """For each line, whether the markup allows that it is prose of the article, and whether a link of the article."""
     chars_before = [0, *accumulate(len(line.text) for line in lines)]
     titles_before = [0, *accumulate(line.block.tag == "h1" for line in lines)]
 
@@ -66,14 +68,17 @@ def _may_be_content(lines: list[Line], blocks: list[Element]) -> np.ndarray:
         elif block.parent in articles or block.is_article:
             articles.add(block)
 
-    def is_prose(line: Line) -> bool:
-        is_navigation = line.n_link_chars > MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS
-        return line.block not in furniture and not is_navigation
+    def is_link(line: Line) -> bool:
+        return line.n_link_chars > MAX_LINK_SHARE * len(line.text) and line.block.tag not in HEADINGS
 
-    prose = np.array([len(line.text) * is_prose(line) for line in lines])
-    marked = prose * [line.block in articles for line in lines]
+    links = np.array([is_link(line) for line in lines])
+    possible = np.array([line.block not in furniture for line in lines])
+    marked = np.array([line.block in articles for line in lines])
+    prose = np.diff(chars_before) * (possible & ~links)
     has_title = any(line.block.tag == "h1" and line.block in articles for line in lines)
-    return (marked if has_title or marked.sum() >= MIN_ARTICLE_SHARE * prose.sum() else prose) > 0
+    if has_title or prose[marked].sum() >= MIN_ARTICLE_SHARE * prose.sum():
+        possible &= marked
+    return possible & ~links, possible & links
 
 
 def _dense(lines: list[Line], allowed: np.ndarray, sigma: float) -> np.ndarray:
@@ -129,8 +134,11 @@ def _content_blocks(regions: set[Element], blocks: list[Element]) -> set[Element
     return selected
 
 
-def _without_margins(lines: list[Line], blocks: list[Element], kept: np.ndarray) -> np.ndarray:
-    """Where paragraphs lie loose in a block that also holds the menus, the boxes before and after them are layout."""
+def _without_margins(lines: list[Line], blocks: list[Element], kept: np.ndarray, is_text: np.ndarray) -> np.ndarray:
+    """Where paragraphs lie loose in an unmarked block that also holds the menus, the boxes around them are layout.
+
+    Sections and tables aren't, nor is a box with a line that ``is_text``, nor anything between those and the text.
+    """
     box_of, weights = {}, Counter()
     for block in blocks:
         box_of[block] = box_of[block.parent] if block.tag in _PARTS_OF_PROSE else block
@@ -138,22 +146,62 @@ def _without_margins(lines: list[Line], blocks: list[Element], kept: np.ndarray)
         weights[box_of[line.block]] += len(line.text)
     ((box, weight),) = weights.most_common(1)
     own = np.flatnonzero(kept & [box_of[line.block] is box for line in lines])
+    outer = box
+    while outer.parent and not outer.is_article:
+        outer = outer.parent
+    if outer.is_article or 2 * weight <= weights.total() or kept[box.first_line : own[0]].all():
+        return kept
+
+    first, end = own[0], own[-1] + 1
+    for block in blocks[1:]:
+        if box_of[block] is not block or box_of[block.parent] is not box:
+            continue
+        places = block.first_line + np.flatnonzero(kept[block.first_line : block.end_line])
+        if not places.size:
+            continue
+        # Nothing bounds a text that lies loose in the page itself, so a short boxed line there is a slogan.
+        is_short = len(places) == 1 and len(lines[places[0]].text) * len(own) < weight
+        is_slogan = is_short and box.tag in _PAGE and lines[places[0]].block.tag != "h1"
+        if block.tag in ("section", "table") or is_text[places].any() and not is_slogan:
+            first, end = min(first, block.first_line), max(end, block.end_line)
     margins = np.zeros(len(lines), bool)
-    margins[box.first_line : own[0]] = margins[own[-1] + 1 : box.end_line] = True
-    is_layout = box.tag != "article" and 2 * weight > weights.total() and not kept[box.first_line : own[0]].all()
-    return kept & ~margins if is_layout else kept
+    margins[box.first_line : first] = margins[end : box.end_line] = True
+    return kept & ~margins
+
+
+def _within_text(
+    lines: list[Line], region_of: dict[Element, Element], kept: np.ndarray, is_dense: np.ndarray
+) -> np.ndarray:
+    """For each line, whether it stands between kept lines of a region, or after the first of a marked article."""
+    starts, ends = {}, {}
+    for place in np.flatnonzero(kept):
+        region = region_of[lines[place].block]
+        # A region that is the whole page holds the menus too, so only its dense paragraphs enclose text.
+        if region.tag not in _PAGE or is_dense[place] and lines[place].block.tag not in HEADINGS:
+            starts.setdefault(region, place)
+            ends[region] = region.end_line if region.is_article else place
+    within = np.zeros(len(lines), bool)
+    for region, start in starts.items():
+        within[start : ends[region]] = True
+    return within
 
 
 def main_text(html: str, sigma: float = SIGMA_LINES) -> str:
     """The lines of a page's content regions, in page order and one to a line; empty if there are none."""
     lines, blocks = read_lines(html)
-    if not lines or not (allowed := _may_be_content(lines, blocks)).any():
+    if not lines:
+        return ""
+    allowed, links = _may_be_content(lines, blocks)
+    if not allowed.any():
         return ""
     is_dense = _dense(lines, allowed, sigma)
     titled = _titled_blocks(lines, allowed, is_dense)
     region_of = _regions(blocks, set(titled.values()))
     content = _content_blocks({region_of[line.block] for line in compress(lines, is_dense)}, blocks)
-    kept = _without_margins(lines, blocks, allowed & [line.block in content for line in lines])
+    in_content = np.array([line.block in content for line in lines])
+    is_title = [place in titled for place in range(len(lines))]
+    kept = _without_margins(lines, blocks, allowed & in_content, is_dense | is_title)
+    kept |= links & in_content & _within_text(lines, region_of, kept, is_dense)
     for place in reversed(range(len(lines) - 1)):
         kept[place] |= allowed[place] and kept[place + 1] and lines[place].block.tag in HEADINGS
     return "\n".join(line.text for line, keep in zip(lines, kept) if keep)

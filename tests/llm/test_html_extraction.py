@@ -82,6 +82,31 @@ def test_the_name_of_a_site_does_not_make_the_page_one_text():
     assert main_text(page) == TEXT
 
 
+@pytest.mark.parametrize("wrapper", ["<main>", "<main><div>", "<article><div>", "<div>", "<body>"])
+def test_a_breadcrumb_does_not_cost_the_boxes_around_loose_paragraphs(wrapper):
+    lead, loose = prose(9, 150), [prose(n, 100) for n in range(6)]
+    page = f"""{wrapper}<a href=/>Home</a><div><h1>T</h1></div><div><p>{lead}</div><p>{"<p>".join(loose)}
+        <section><h2>End</h2><p>{NOTICE}</section><table><tr><td>x<td>1</table>"""
+    assert main_text(page).split("\n") == ["T", lead, *loose, "End", NOTICE, "x", "1"]
+
+
+def test_trimming_one_region_leaves_the_others_whole():
+    long, short = [prose(n, 100) for n in range(20)], [prose(n, 100) for n in range(20, 24)]
+    page = f"<div><div>Welcome</div>{LINKS}<p>{'<p>'.join(long)}</div>{LINKS}<div><p>{'<p>'.join(short)}</div>"
+    assert main_text(page).split("\n") == long + short
+
+
+@pytest.mark.parametrize("wrapper", ["article", "main", "div", "body"])
+def test_a_linked_sentence_between_paragraphs_stays(wrapper):
+    page = f"<{wrapper}>{LINKS}{STORY}<p><a href=x>Read the report.</a></p>{BODY}</{wrapper}>{LINKS}"
+    assert main_text(page).split("\n") == [TITLE, *PARAGRAPHS, "Read the report.", *PARAGRAPHS]
+
+
+def test_the_sources_that_end_an_article_stay_but_not_its_menu():
+    sources = "<h2>Sources</h2><ol><li><a href=1>One</a><li><a href=2>Two</a></ol>"
+    assert main_text(f"<article>{STORY}{sources}<nav>{LINKS}</nav></article>") == f"{TEXT}\nSources\nOne\nTwo"
+
+
 def test_references_and_white_space_within_a_line():
     page = "<p> Fish\n &amp;\t<b>chi</b>ps<!-- no --> &lt;b&gt; &#233;&#x1F31F; &amp;amp; <a href=x>at</a> noon </p>"
     assert main_text(page) == "Fish & chips <b> é🌟 &amp; at noon"
