@@ -154,5 +154,21 @@ def test_the_query_on_the_sample(spark, small_dir):
     assert plan_of(texts).count("extract(") == 1 and "Exchange" not in plan_of(texts)
 
 
+def test_the_sample_gives_the_same_texts_without_its_article_tags(small_dir):
+    for _, _, page in read_rows(small_dir, "pages"):
+        unmarked = page.replace("article>", "div>")
+        assert unmarked != page and main_text(unmarked) == main_text(page) != ""
+
+
+def test_without_marks_or_a_title_the_ratios_pick_the_region():
+    def box(paragraphs: list[str], is_dense: bool) -> str:
+        text = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
+        return f"<div>{text if is_dense else text.replace(' ', ' <i></i><b></b>')}</div>"
+
+    first, second = [prose(n, 80) for n in range(6)], [prose(n, 80) for n in range(6, 12)]
+    assert main_text(box(first, True) + box(second, False)).split("\n") == first
+    assert main_text(box(first, False) + box(second, True)).split("\n") == second
+
+
 def test_the_query_on_an_empty_table(spark, tmp_path):
     assert_rows(queries.page_texts(spark, write_corpus(tmp_path)), [])
