@@ -13,11 +13,15 @@ from popstrata.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, micros_
 from popstrata.operators.combine import lookup, touched_by, union_all
 from popstrata.operators.ordered import OrderedGroups, min_after
 from popstrata.operators.ranking import first_per_group
+from popstrata.session import stored_meanwhile
 from popstrata.sources.lake import Lake
 from popstrata.sources.responses import usable_readings
+from popstrata.sources.storage import Location
 from popstrata.streaming.backfill import backfill
 from popstrata.streaming.job import StreamJob
-from popstrata.streaming.sinks import CompactedLog
+from popstrata.streaming.sinks import BatchTable, DailyTable
+
+EVENTS, MATCHES = "listings_and_readings", "first_stats"
 
 
 def next_readings(events: DataFrame) -> DataFrame:
@@ -50,17 +54,16 @@ class FirstStats(StreamJob):
 
     def __init__(self, spark: SparkSession, lake: Lake):
         super().__init__(spark, lake)
-        self._events = CompactedLog(
+        events = Location(spark, lake.path("silver", EVENTS))
+        if events.last_match("{_journal,batch_no=*}"):
+            raise ValueError(f"{events.uri} isn't partitioned by day; start the stream anew in another lake.")
+        self._events = DailyTable(
             spark,
-            lake.path("silver", "listings_and_readings"),
+            events.uri,
             "video_key string, at timestamp, day date, line_no bigint, response_id bigint, views bigint",
-            key=["day"],
         )
-        self._matches = CompactedLog(
-            spark,
-            lake.path("silver", "first_stats"),
-            "line_no bigint, wait_micros bigint, response_id bigint, views bigint",
-            key=["line_no"],
+        self._matches = BatchTable(
+            spark, lake.path("silver", MATCHES), "line_no bigint, wait_micros bigint, response_id bigint, views bigint"
         )
 
     def updates(self, records: DataFrame, responses: DataFrame) -> DataFrame:
@@ -69,9 +72,22 @@ class FirstStats(StreamJob):
         return union_all([listings.dropna(), readings]).withColumn("day", utc_day("at"))
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = self._events.append(batch, batch_no)
-        partners = _possible_partners(self._events.read(), arrived)
-        self._matches.append(next_readings(union_all([arrived, partners])), batch_no)
+        if batch_no > 1 and not (self._matches.has(batch_no - 1) or self._matches.has(batch_no)):
+            raise ValueError(f"{self.name} needs batch {self._matches.last_batch() + 1} before batch {batch_no}.")
+        with stored_meanwhile(self.spark, "events") as keep:
+            arrived = keep(batch)
+            self._events.append(arrived, batch_no)
+            partners = _possible_partners(self._events.read(), arrived)
+            self._matches.append(next_readings(union_all([arrived, partners])), batch_no)
+
+    def compact_into(self, folder: str) -> None:
+        """Copy the stopped stream's two tables into ``folder``, with their small files merged.
+
+        The copies can take the tables' place in Silver. The newest batch stays apart, as it may come again.
+        """
+        newest = self._matches.last_batch()
+        self._events.compact_into(f"{folder}/{EVENTS}", newest)
+        self._matches.compact_into(f"{folder}/{MATCHES}", newest)
 
     def result(self) -> DataFrame:
         """Every listing with its best match; null where no good reading came within a day."""

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from popstrata.sources.extracts import literal_table, read_or_empty
-from popstrata.sources.live_table import JournaledTable, folders_of
+from popstrata.sources.extracts import read_or_empty
+from popstrata.sources.storage import Location
 
-# So many folders that hold equally many batches are merged into one.
-FAN_IN = 8
+
+def _write_merged(rows: DataFrame, path: str, before: int, *partitions: str) -> None:
+    """Write a table to a new folder, with the batches ``before`` some number as batch 0."""
+    merged = rows.withColumn("batch_no", F.when(F.col("batch_no") >= before, F.col("batch_no")).otherwise(0))
+    merged.hint("rebalance", *partitions).write.parquet(path, partitionBy=list(partitions))
 
 
 class BatchTable:
@@ -28,37 +31,42 @@ class BatchTable:
         """All rows; none before the first batch."""
         return read_or_empty(self._spark, self._path, self._schema).drop("batch_no")
 
+    def has(self, batch_no: int) -> bool:
+        """Whether a batch has been stored, even an empty one."""
+        return Location(self._spark, f"{self._path}/batch_no={batch_no}").exists()
 
-class CompactedLog(JournaledTable):
-    """A table that a stream appends to and keeps reading, so that it can't afford a folder per batch.
+    def last_batch(self) -> int:
+        """The number of the newest batch; 0 before the first."""
+        root = Location(self._spark, self._path)
+        names = (name for name, _ in root.entries()) if root.exists() else ()
+        return max((int(name.partition("=")[2]) for name in names if name.startswith("batch_no=")), default=0)
 
-    Folders are merged as the digits of a counter carry over. Their number, and how often a row is rewritten, grow
-    with the logarithm of the batches. A merged folder is cut into ranges of the ``key``, so that a reader of a few
-    keys skips most of its files.
-    """
+    def compact_into(self, path: str, before: int) -> None:
+        """Copy the table to a new folder, merging the batches ``before`` some number."""
+        schema = StructType(list(self._schema)).add("batch_no", "long")
+        _write_merged(read_or_empty(self._spark, self._path, schema), path, before, "batch_no")
+        if self.has(before):
+            Location(self._spark, f"{path}/batch_no={before}").make_folder()
 
-    def append(self, rows: DataFrame, batch_no: int) -> DataFrame:
-        """Store the next batch, and return the newest as stored. One that comes again isn't even computed."""
-        if self.needs_load(batch_no):
-            state = self._journal.last()
-            first, *others = *self._compacted(folders_of(state), batch_no - 1), self._write(self._conform(rows))
-            self._advance(state, base=first, changes=others, load_no=batch_no)
-        return self._united(folders_of(self._journal.last())[-1:])
-
-    def _compacted(self, folders: list[str], n_batches: int) -> list[str]:
-        n_due = 1
-        while n_batches and n_batches % FAN_IN == 0:
-            n_due, n_batches = n_due + FAN_IN - 1, n_batches // FAN_IN
-        if n_due == 1:
-            return folders
-        # The hash lets a hot key span several ranges.
-        ranges = self._united(folders[-n_due:]).repartitionByRange(*self._key, F.xxhash64(*self.schema.names))
-        return [*folders[:-n_due], self._write(ranges)]
-
-    def _content(self, layout: dict) -> DataFrame:
-        return self._united(folders_of(layout))
-
-    def _united(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return literal_table(self._spark, [], self.schema)
-        return self._spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+class DailyTable:
+    """A Parquet table partitioned by ``day`` and batch. A filter on the day opens no other day's files."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._path = spark, path
+        self._schema = StructType.fromDDL(f"{schema}, batch_no bigint")
+
+    def append(self, rows: DataFrame, batch_no: int) -> None:
+        """Store a batch's rows. A batch that comes again replaces itself."""
+        numbered = rows.withColumn("batch_no", F.lit(batch_no)).to(self._schema)
+        # Rebalancing gives each day few files, and still spreads a busy day over many tasks.
+        writer = numbered.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, "overwrite", partitionBy=["day", "batch_no"])
+
+    def read(self) -> DataFrame:
+        """All rows; none before the first batch."""
+        return read_or_empty(self._spark, self._path, self._schema).select(self._schema.names[:-1])
+
+    def compact_into(self, path: str, before: int) -> None:
+        """Copy the table to a new folder, merging each day's batches ``before`` some number."""
+        _write_merged(read_or_empty(self._spark, self._path, self._schema), path, before, "day", "batch_no")

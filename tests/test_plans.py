@@ -1,6 +1,7 @@
 """The shapes of plans on which the jobs' speed on large data depends."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from popstrata.plans.incremental import LOAD_CUTS
 from popstrata.registry import queries
 from popstrata.sources.extracts import loads_by_arrival
 from popstrata.sources.responses import latest_stats
-from popstrata.streaming import first_stats, sinks, statistics
+from popstrata.streaming import first_stats, statistics
 from tests.tables import link
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -118,14 +119,15 @@ def test_a_small_batch_neither_shuffles_nor_reads_whole_tables(spark, lake, stor
     assert totals.result().where("nom_du_groupe = '7'").collect() == [("7", 1, 9, 1)]
 
 
-def test_a_late_row_pulls_in_its_own_days_only_also_after_compaction(spark, lake, stored_reads, monkeypatch):
-    monkeypatch.setattr(sinks, "FAN_IN", 2)
+def test_a_late_row_pulls_in_its_own_days_only_also_after_compaction(spark, lake, stored_reads, tmp_path):
     job, day = first_stats.FirstStats(spark, lake), F.date_from_unix_date((F.col("id") % 100).cast("int"))
     events = spark.range(N_STORED, numPartitions=1).select("*", day.alias("day"), day.cast("timestamp").alias("at"))
     events = events.selectExpr("*", "string(id) video_key", "bigint(NULL) line_no", "id response_id", "id views")
     job.store(events, 1)
     job.store(events.where("views IN (2, 98)"), 2)
     assert 0 < rows_scanned(stored_reads[-1]) <= N_STORED / 4
+    job.compact_into(str(tmp_path / "merged"))
+    job = first_stats.FirstStats(spark, replace(lake, silver=str(tmp_path / "merged")))
     job.store(events.where("views IN (3, 97)"), 3)
     assert 0 < rows_scanned(stored_reads[-1]) <= N_STORED / 4
 

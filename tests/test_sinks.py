@@ -1,18 +1,19 @@
-"""The log that streams append to."""
+"""The tables that streams append to."""
+
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 
-from popstrata.sources.live_table import stale_folders
-from popstrata.sources.storage import Journal, Location
-from popstrata.streaming import sinks
-from popstrata.streaming.sinks import CompactedLog
+from popstrata.sources.extracts import literal_table
+from popstrata.streaming.first_stats import EVENTS, MATCHES, FirstStats
+from popstrata.streaming.sinks import DailyTable
 from tests.comparison import assert_rows
 
 
 @pytest.fixture
-def open_log(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "FAN_IN", 3)
-    return lambda: CompactedLog(spark, str(tmp_path / "log"), "day bigint, batch int", key=["day"])
+def open_log(spark, tmp_path):
+    return lambda name="log": DailyTable(spark, str(tmp_path / name), "day bigint, batch int")
 
 
 def batch(spark, batch_no: int):
@@ -23,36 +24,63 @@ def rows_of_batches(*numbers: int) -> list[tuple]:
     return [(day, number) for number in numbers for day in (None, None, 1, 1)]
 
 
-def test_folders_are_merged_like_digits_and_no_row_is_lost_or_doubled(spark, tmp_path, open_log):
+def listing_and_reading(spark):
+    rows = literal_table(spark, [(1, None, None), (None, 2, 30)], "line_no bigint, response_id bigint, views bigint")
+    return rows.selectExpr("*", "'a' AS video_key", "timestamp_seconds(0) AS at", "date_from_unix_date(0) AS day")
+
+
+def test_small_files_are_merged_and_no_row_is_lost_or_doubled(spark, tmp_path, open_log):
     assert_rows(open_log().read(), [])
-    n_folders = []
     for batch_no in range(1, 12):
         open_log().append(batch(spark, batch_no), batch_no)
-        assert_rows(open_log().append(batch(spark, batch_no), batch_no), rows_of_batches(batch_no))
-        n_folders.append(len({file.rpartition("/")[0] for file in open_log().read().inputFiles()}))
-    assert n_folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+        open_log().append(batch(spark, batch_no), batch_no)
     assert_rows(open_log().read(), rows_of_batches(*range(1, 12)))
-    assert len(list(tmp_path.glob("log/data-*"))) == 3 and not list(stale_folders(Location(spark, str(tmp_path))))
-
+    open_log().compact_into(str(tmp_path / "merged"), 11)
+    open_log("merged").append(batch(spark, 11), 11)
+    assert_rows(open_log("merged").read(), rows_of_batches(*range(1, 12)))
+    assert [len(open_log(name).read().inputFiles()) for name in ("log", "merged")] == [22, 4]
 
-def test_a_stop_during_a_merge_changes_nothing_and_the_batch_can_come_again(spark, open_log, monkeypatch):
-    def stop(*_) -> None:
-        raise OSError("stopped")
 
+def test_a_stopped_write_changes_nothing_and_the_batch_can_come_again(spark, tmp_path, open_log):
     for batch_no in (1, 2, 3):
         open_log().append(batch(spark, batch_no), batch_no)
-    with monkeypatch.context() as outage, pytest.raises(OSError, match="stopped"):
-        outage.setattr(Journal, "append", stop)
-        open_log().append(batch(spark, 4), 4)
+    with pytest.raises(Exception, match="stopped"):
+        open_log().append(batch(spark, 4).where("assert_true(day IS NULL, 'stopped') IS NULL"), 4)
+    with pytest.raises(Exception, match="already exists"):
+        open_log().compact_into(str(tmp_path / "log"), 3)
     opened_before = open_log().read()
+    open_log().compact_into(str(tmp_path / "merged"), 3)
     open_log().append(batch(spark, 4), 4)
     assert_rows(opened_before, rows_of_batches(1, 2, 3))
     assert_rows(open_log().read(), rows_of_batches(1, 2, 3, 4))
 
 
-def test_empty_batches_are_merged_and_none_may_be_skipped(spark, open_log):
+def test_empty_batches_are_merged_and_none_may_be_skipped(spark, tmp_path, lake):
+    job, nothing = FirstStats(spark, lake), listing_and_reading(spark).where("false")
     for batch_no in (1, 2, 3, 4):
-        open_log().append(batch(spark, batch_no).where("false"), batch_no)
-    assert_rows(open_log().read(), [])
-    with pytest.raises(ValueError, match="needs load 5"):
-        open_log().append(batch(spark, 6), 6)
+        job.store(nothing, batch_no)
+    job.compact_into(str(tmp_path / "merged"))
+    for each in (job, FirstStats(spark, replace(lake, silver=str(tmp_path / "merged")))):
+        assert_rows(each.result(), [])
+        with pytest.raises(ValueError, match="needs batch 5"):
+            each.store(nothing, 6)
+
+
+def test_events_and_matches_are_plain_parquet_also_when_merged(spark, tmp_path, lake):
+    job, events = FirstStats(spark, lake), listing_and_reading(spark)
+    job.store(events.where("line_no IS NOT NULL"), 1)
+    job.store(events.where("line_no IS NULL"), 2)
+    job.compact_into(str(tmp_path / "merged"))
+    for silver in (lake.silver, str(tmp_path / "merged")):
+        job = FirstStats(spark, replace(lake, silver=silver))
+        job.store(events.where("line_no IS NULL"), 2)
+        assert_rows(job.result(), [(1, "a", 2, 30, 0)])
+        assert spark.read.parquet(f"{silver}/{EVENTS}/day=1970-01-01").count() == 2
+        assert_rows(spark.read.parquet(f"{silver}/{MATCHES}"), [(1, 0, 2, 30, 2)])
+
+
+@pytest.mark.parametrize("folder", ["_journal", "batch_no=1"])
+def test_events_in_another_layout_are_refused(spark, lake, folder):
+    Path(lake.silver, EVENTS, folder).mkdir(parents=True)
+    with pytest.raises(ValueError, match="isn't partitioned by day"):
+        FirstStats(spark, lake)
