@@ -5,13 +5,16 @@ left to `popstrata.sources.large_files`. Both ways give the same rows.
 """
 
 import codecs
-import re
+import logging
 from collections.abc import Callable, Sequence
 from functools import cache
+from itertools import islice
 
+from pyspark.errors import PythonException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popstrata import session
 from popstrata.functions import csv_text
 from popstrata.functions.csv_text import in_layer_dialect
 from popstrata.functions.evaluation import fields_once, once
@@ -19,10 +22,12 @@ from popstrata.functions.missing import null_if_missing
 from popstrata.functions.names import quoted
 from popstrata.operators.combine import union_all
 from popstrata.sources import folders, large_files
-from popstrata.sources.extracts import literal_table
+from popstrata.sources.extracts import literal_table, read_or_empty
 from popstrata.sources.lake import LAYERS, Lake
 from popstrata.sources.storage import Location, MissingInputError, stream_reader
 
+log = logging.getLogger(__name__)
+
 CSV_SUFFIX = ".csv"
 
 _SCAN_OPTIONS = {
@@ -38,7 +43,9 @@ MAX_WHOLE_BYTES_SETTING, DEFAULT_MAX_WHOLE_BYTES = "spark.popstrata.files.maxWho
 _BLOCK_SHARE = 1 / 64
 
 # The names of folders and files that Spark's readers take for bookkeeping, and never open.
-_HIDDEN = re.compile(r"(?:^|/)(?:\.|_(?!(?:common_)?metadata[^/]*/)[^/=]*(?:/|\Z))")
+_HIDDEN = r"(?:^|/)(?:\.|_(?!(?:common_)?metadata[^/]*/)[^/=]*(?:/|\z))"
+# A walk through a folder holds so many names at a time.
+_WALKED_NAMES = 100_000
 
 # Stores rows and returns them as stored, such as `popstrata.session.stored`.
 Keep = Callable[[DataFrame], DataFrame]
@@ -69,15 +76,34 @@ def _as_stored_files(files: DataFrame, layer: str, folder: Location) -> DataFram
     return union_all([files.where(fits).select(*listing, "content"), files.where(~fits).select(*listing, "path")])
 
 
+def _walked_files(spark: SparkSession, folder: Location) -> DataFrame:
+    """A folder's CSV files, found one by one through Hadoop and stored in portions."""
+    path, schema = session.work_folder(spark, "listing"), "object_name string, n_bytes bigint"
+    found = (file for file in folder.walk() if file[0].endswith(CSV_SUFFIX))
+    while portion := list(islice(found, _WALKED_NAMES)):
+        literal_table(spark, portion, schema).write.parquet(path, mode="append")
+    return read_or_empty(spark, path, schema)
+
+
 def unscanned_files(spark: SparkSession, layer: str, folder: Location) -> DataFrame:
     """The CSV files that Spark's scan passes over in silence: empty ones, and those that it takes for ``hidden``.
 
-    They are listed without content, so that whoever opens them reports them.
+    They are listed without content, so that whoever opens them reports them. Tasks do the listing, unless only
+    Hadoop knows the store or its credentials.
     """
-    found = ((name, size, bool(_HIDDEN.search(name))) for name, size in folder.walk() if name.endswith(CSV_SUFFIX))
-    missed = [(layer, name, size, b"", is_hidden) for name, size, is_hidden in found if is_hidden or not size]
-    schema = "container string, file_name string, n_bytes bigint, content binary, hidden boolean"
-    return literal_table(spark, missed, schema).withColumn("file_id", F.xxhash64(F.lit(folder.uri), "file_name"))
+    try:
+        listed = folders.list_files(spark, {layer: folder}, CSV_SUFFIX, session.stored)
+    except PythonException as error:
+        log.warning("Tasks can't list %s, so it is walked file by file: %s", folder.uri, error)
+        listed = _walked_files(spark, folder)
+    return listed.select(
+        F.lit(layer).alias("container"),
+        F.col("object_name").alias("file_name"),
+        "n_bytes",
+        F.lit(b"").alias("content"),
+        F.col("object_name").rlike(_HIDDEN).alias("hidden"),
+        F.xxhash64(F.lit(folder.uri), "object_name").alias("file_id"),
+    ).where("hidden OR n_bytes = 0")
 
 
 def scan_storage(spark: SparkSession, lake: Lake, layers: Sequence[str] = LAYERS) -> DataFrame:

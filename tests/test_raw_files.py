@@ -14,6 +14,7 @@ from popstrata.quality import file_audits
 from popstrata.session import session_settings
 from popstrata.sources import files
 from popstrata.sources.extracts import read_source
+from popstrata.sources.storage import Location
 from popstrata.streaming.ingest import stream_file_ingest
 from tests.brute_force import csv_files
 from tests.comparison import assert_rows, rows_of
@@ -181,6 +182,30 @@ def test_every_csv_file_in_storage_is_loaded_or_reported(spark, lake):
     assert_rows(skipped, [("deep/empty.csv", "empty"), *((name, "hidden_name") for name in hidden)])
 
 
+def write_unscanned(folder: Path) -> list[tuple]:
+    """Fill a folder, and return the name, size and hiddenness of the CSV files that Spark's scan passes over."""
+    unscanned = [("_b.csv", 2, True), ("a b+%/.c.csv", 2, True), ("_old/x/d.csv", 0, True), ("x/empty.csv", 0, False)]
+    for name, n_bytes, *_ in (*unscanned, ("a.csv", 2), ("_day=1/e.csv", 2), ("_notes.txt", 0)):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("x" * n_bytes)
+    return unscanned
+
+
+def test_hidden_and_empty_files_are_listed_by_tasks(spark, tmp_path, monkeypatch):
+    expected = write_unscanned(tmp_path)
+    monkeypatch.delattr(Location, "entries")
+    found = files.unscanned_files(spark, "bronze", Location(spark, str(tmp_path)))
+    assert_rows(found.select("file_name", "n_bytes", "hidden"), expected)
+
+
+def test_a_store_that_only_hadoop_knows_is_listed_whole(spark, tmp_path, monkeypatch):
+    expected = write_unscanned(tmp_path)
+    monkeypatch.setattr(files, "_WALKED_NAMES", 4)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.unscanned.link./bronze", tmp_path.as_uri())
+    found = files.unscanned_files(spark, "bronze", Location(spark, "viewfs://unscanned/bronze"))
+    assert_rows(found.select("file_name", "n_bytes", "hidden"), expected)
+
+
 def test_tables_with_the_same_columns_share_a_job(spark, tmp_path, lake, monkeypatch):
     names = ["", "a b+~*%é/=", *(f"table{number}" for number in range(2000))]
     texts = {name: f"{'xy'[number % 2]},z\n{number},\n" for number, name in enumerate(names)}
