@@ -93,7 +93,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document, which is taken as one repository of the owner that is its source.
 
-    All spans of the base detectors are listed, and those of the further ones if they look live.
+    Every match of a base detector is listed whole, so an assignment begins at its name. The further detectors add
+    the spans of their values if those look live.
     """
     documents = read_table(spark, data_dir, "documents")
     base_kinds = [detector.kind for detector in BASE_DETECTORS]
@@ -101,7 +102,8 @@ def secrets_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     secrets = scan_secrets(documents, owner="source", repository="doc_id").where(is_base | (verdict == LIVE))
 
     kind_no = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
-    span = F.struct("start", kind_no, F.concat_ws(":", "kind", "start", "end").alias("label"))
+    start = F.when(is_base, F.col("match_start")).otherwise(F.col("start"))
+    span = F.struct(start, kind_no, F.concat_ws(":", "kind", start, "end").alias("label"))
     tallies = {f"n_{kind}": F.col("kind") == kind for kind in base_kinds}
     tallies |= {"n_live": verdict == LIVE, "n_example": verdict == EXAMPLE}
     listings = {"base": F.collect_list(F.when(is_base, span)), "spans": F.collect_list(span)}

@@ -22,7 +22,7 @@ PLAIN_RULES = {
 
 def base_summary(doc_id: int | None, text: str | None) -> tuple:
     spans = sorted(
-        (match.start(group), kind_no, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), kind_no, f"{kind}:{match.start()}:{match.end()}")
         for kind_no, (kind, (pattern, group, least)) in enumerate(PLAIN_RULES.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -54,6 +54,15 @@ def test_the_query_on_the_sample(spark, large_dir):
     assert_rows(queries.secrets_per_document(spark, large_dir).drop("n_live", "n_example"), expected)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, "🌟 Token = '0123456789abcdef01234567'", "ann"), (2, "password=short secret:MadeUp", "ann")]
+    listings = {1: "assign:2:35,hex:11:35", 2: "assign:15:28"}
+    expected = [(doc_id, spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listings.items()]
+    found = queries.secrets_per_document(spark, write_corpus(tmp_path, documents=rows))
+    assert_rows(found.select("doc_id", "spans", "base_sha256"), expected)
+
+
 def test_the_number_of_owners_tells_examples_from_live_secrets(spark):
     # Both tokens are made up for the test.
     copied, private = "token=Zq81xLp0v3", "token=Hw72kMn5b9"
