@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from popstrata.plans.export import export_gold, read_export
 from popstrata.plans.incremental import LOAD_CUTS, latest_calls_table, superseding_calls
 from popstrata.plans.medallion import StageError
 from popstrata.schemas import DATASETS, GENRES
-from popstrata.session import side_by_side, stored_meanwhile
+from popstrata.session import session_settings, side_by_side, stored_meanwhile
 from popstrata.sources.csv import write_csv
 from popstrata.sources.extracts import loads_by_arrival, read_source, source_location
 from popstrata.sources.files import Keep
@@ -39,6 +39,8 @@ from popstrata.sources.storage import Journal, Location, MissingInputError
 RESPONSES = "stats_responses"
 # The tables that a load may hold, with the column that says when a row arrived.
 ARRIVALS = {**dict.fromkeys(DATASETS, "loaded_at"), RESPONSES: "landed_at"}
+# Every load rewrites the tables that it affects, so a denser codec than Spark's default pays off.
+_DENSE_PARQUET = {"spark.sql.parquet.compression.codec": "zstd"}
 
 Load = Mapping[str, DataFrame]
 
@@ -59,26 +61,47 @@ def _ledger(spark: SparkSession, lake: Lake, table: str) -> LiveTable:
     return LiveTable(spark, path, schema, key=["id"])
 
 
-def _changed_records(delivered: DataFrame, ledger: DataFrame, keep: Keep) -> DataFrame:
-    """New records under the next ids, and under their old id those of which an earlier copy has now arrived.
+def _origin() -> Column:
+    """What finds a record again in its load. The hash tells apart different records that share a line number."""
+    # With the nullable fields that it has once stored, a join on it needs no cast, and its shuffle can be used again.
+    return F.struct("line_no", F.xxhash64("fingerprint")).cast("struct<line_no: bigint, hash: bigint>").alias("origin")
 
-    Of the ledger, only fingerprints, ids and line numbers are read.
+
+def _changed_origins(records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The `_origin` of each new record, and with its stored ``id`` that of each earlier copy of a known one.
+
+    Only fingerprints, ids and line numbers are shuffled, or read of the ledger.
     """
     known = ledger.select("fingerprint", "id", F.col("line_no").alias("known_line_no"))
-    matched = with_fingerprint(first_copies(with_missing_as_null(delivered))).join(known, "fingerprint", "left")
-    changed = keep(matched.where("id IS NULL OR line_no < known_line_no"))
-    last_id = F.coalesce(ledger.agg(F.max("id")).scalar(), F.lit(0))
-    new = with_dense_id(changed.where("id IS NULL"), "place").withColumn("id", last_id + F.col("place"))
-    return union_all([new, changed.where("id IS NOT NULL")])
+    matched = first_copies(records.select("line_no", "fingerprint")).join(known, "fingerprint", "left")
+    return matched.where("id IS NULL OR line_no < known_line_no").select(_origin(), "id")
+
+
+def _records_at(records: DataFrame, origins: DataFrame) -> DataFrame:
+    """One whole record for each row of ``origins``, with that row's ``id``."""
+    return records.select("*", _origin()).join(origins, "origin").dropDuplicates(["origin"])
+
+
+def _merge_records(ledger: LiveTable, delivered: DataFrame, keep: Keep) -> None:
+    """Store new records under the next ids, and under their old id those of which an earlier copy has now arrived."""
+    records, known = with_fingerprint(with_missing_as_null(delivered)), ledger.read()
+    changed = keep(_changed_origins(records, known))
+    new, earlier = changed.where("id IS NULL"), changed.where("id IS NOT NULL")
+    if not new.isEmpty():
+        last_id = F.coalesce(known.agg(F.max("id")).scalar(), F.lit(0))
+        numbered = with_dense_id(new, "place", position="origin.line_no")
+        origins = numbered.select("origin", (last_id + F.col("place")).alias("id"))
+        ledger.append(_records_at(records, origins), ledger.last_load() + 1)
+    if not earlier.isEmpty():
+        # Stored on their own, these have their true size, so Spark broadcasts them if they are few.
+        ledger.merge(_records_at(records, keep(earlier)), ledger.last_load() + 1)
 
 
 def _merge(ledger: LiveTable, table: str, delivered: DataFrame, keep: Keep) -> None:
-    if table == RESPONSES:
-        changes = keep(superseding_calls(delivered, ledger.read()))
-    else:
-        changes = keep(_changed_records(delivered.to(DATASETS[table]), ledger.read(), keep))
-    if not changes.isEmpty():
-        ledger.merge(changes, ledger.last_load() + 1)
+    if table != RESPONSES:
+        _merge_records(ledger, delivered.to(DATASETS[table]), keep)
+    elif not (calls := keep(superseding_calls(delivered, ledger.read()))).isEmpty():
+        ledger.merge(calls, ledger.last_load() + 1)
 
 
 def _with_id_as(rows: DataFrame, name: str) -> DataFrame:
@@ -136,7 +159,7 @@ def apply_load(spark: SparkSession, lake: Lake, load: Load) -> list[str]:
         raise ValueError(f"Unknown tables {sorted(unknown)}; a load may hold {', '.join(ARRIVALS)}.")
     publications = _publications(spark, lake)
     published, ledgers = publications.last(), {table: _ledger(spark, lake, table) for table in ARRIVALS}
-    with stored_meanwhile(spark, "delivery") as keep:
+    with session_settings(spark, _DENSE_PARQUET), stored_meanwhile(spark, "delivery") as keep:
         side_by_side(spark, *(partial(_merge, ledgers[table], table, rows, keep) for table, rows in load.items()))
         versions = {table: ledger.last_load() for table, ledger in ledgers.items()}
         if changed := [table for table, version in versions.items() if version != published.get(table)]:

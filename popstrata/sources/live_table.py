@@ -20,7 +20,7 @@ from popstrata.operators.combine import union_all
 from popstrata.sources.extracts import literal_table
 from popstrata.sources.storage import Journal, Location, OwnFolder
 
-# After this many change sets, a merge rewrites the table, which bounds what a reader has to resolve.
+# After this many change sets and additions, the table is rewritten, which bounds what a reader has to resolve.
 MAX_CHANGE_SETS = 16
 
 _JOURNAL, _DATA = "_journal", "data"
@@ -29,7 +29,7 @@ _written: dict[str, list[OwnFolder]] = defaultdict(list)
 
 
 def _folders_of(state: dict) -> list[str]:
-    return [state["base"], *state["changes"]] if state else []
+    return [state["base"], *state.get("additions", ()), *state["changes"]] if state else []
 
 
 def stale_folders(layer: Location) -> Iterator[str]:
@@ -77,7 +77,7 @@ class LiveTable:
 
     def commit(self, staged: Staged) -> None:
         """The second half of `publish`: show the data. Fails if the table has changed since `stage`."""
-        self._advance(staged.after, base=staged.folder, changes=[])
+        self._advance(staged.after, base=staged.folder, additions=[], changes=[])
 
     def last_load(self) -> int:
         """The number of the last merged load; 0 before the first."""
@@ -104,9 +104,20 @@ class LiveTable:
         change = self._conform(rows).withColumn("_deleted", F.lit(False))
         if deleted is not None:
             change = union_all([change, deleted.select(*self._key, F.lit(True).alias("_deleted"))])
-        layout = {"base": state["base"], "changes": [*state["changes"], self._write(change)]}
-        if len(layout["changes"]) > MAX_CHANGE_SETS:
-            layout = {"base": self._write(self._content(layout)), "changes": []}
+        self._extend(state, "changes", change, load_no)
+
+    def append(self, rows: DataFrame, load_no: int) -> None:
+        """Like `merge`, for rows whose keys the table has never held. Readers get these without a join."""
+        if not (state := self._journal.last()):
+            self.merge(rows, load_no)
+        elif self.needs_load(load_no):
+            self._extend(state, "additions", self._conform(rows), load_no)
+
+    def _extend(self, state: dict, part: str, rows: DataFrame, load_no: int) -> None:
+        layout = {"base": state["base"], "additions": state.get("additions", []), "changes": state["changes"]}
+        layout[part] = [*layout[part], self._write(rows)]
+        if len(layout["additions"]) + len(layout["changes"]) > MAX_CHANGE_SETS:
+            layout = {"base": self._write(self._content(layout)), "additions": [], "changes": []}
         self._advance(state, **layout, load_no=load_no)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -125,7 +136,7 @@ class LiveTable:
     def _content(self, layout: dict) -> DataFrame:
         if not layout:
             return literal_table(self._spark, [], self.schema)
-        base = self._scan(layout["base"], self.schema)
+        base = union_all(self._scan(folder, self.schema) for folder in (layout["base"], *layout.get("additions", ())))
         if not layout["changes"]:
             return base
         change_schema = StructType(list(self.schema)).add("_deleted", "boolean")

@@ -1,8 +1,10 @@
 """Layers that are built load by load equal those of a full run, but for their ids."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from popstrata import star
 from popstrata.cli import main
@@ -14,6 +16,7 @@ from popstrata.quality.star_checks import check_star
 from popstrata.schemas import DATASETS
 from popstrata.sources.extracts import read_source
 from popstrata.sources.lake import Lake, typed_name
+from popstrata.sources.live_table import LiveTable
 from tests.comparison import assert_rows, rows_of
 from tests.tables import START, body, link, records, response, write_tables
 
@@ -65,6 +68,34 @@ def test_late_groups_gain_videos_failed_calls_lose_them_and_ids_stay(spark, lake
     assert deliver(**second) == [] and set(Path(lake.gold).parent.rglob("*")) == stored
 
 
+def test_new_records_are_shuffled_whole_once_and_read_without_a_shuffle(deliver, cluster_like, monkeypatch, capsys):
+    plans = []
+
+    def explain(rows: DataFrame) -> None:
+        rows.explain("formatted")
+        plans.append(capsys.readouterr().out)
+
+    def write(table: LiveTable, rows: DataFrame, write_rows=LiveTable._write) -> str:
+        explain(rows)
+        return write_rows(table, rows)
+
+    monkeypatch.setattr(LiveTable, "_write", write)
+    monkeypatch.setattr(deliveries, "_publish", lambda _, ledgers, *rest: explain(ledgers["music_videos"]))
+    deliver(music_videos=[video(1, "Echo", "a")])
+    deliver(music_videos=[video(1, "Echo", "a"), video(2, "Echo", "b")])
+    *_, written, read = plans
+    assert "Exchange" not in read
+    assert len(re.findall(r"Exchange\nInput .*(?:song_name|first)#", written)) == 1
+
+
+def test_an_earlier_copy_keeps_its_id_and_shared_line_numbers_lose_no_record(spark, lake, deliver, cluster_like):
+    deliver(music_videos=[video(5, "Echo", "a")] * 2)
+    deliver(music_videos=[video(7, "Echo", "b"), video(6, "Echo", "b")])
+    deliver(music_videos=[video(1, "Echo", "b"), video(1, "Echo", "c"), video(1, "Echo", "a")] * 2)
+    videos = lake.read_table(spark, "gold", star.VIDEOS).select("id_video", "line_no", "lien_video")
+    assert_rows(videos, [(1, 1, link("a")), (2, 1, link("b")), (3, 1, link("c"))])
+
+
 def test_the_next_load_publishes_what_a_stopped_one_merged(spark, lake, deliver, monkeypatch):
     def stop(*_) -> None:
         raise OSError("Stopped by the test.")

@@ -106,6 +106,19 @@ def test_merges_replace_and_delete_by_key_and_are_compacted(spark, tmp_path, mon
         table.merge(rows, load_no=7)
 
 
+def test_appended_rows_are_added_once_and_can_be_replaced_and_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "MAX_CHANGE_SETS", 3)
+    table, expected = LiveTable(spark, str(tmp_path), PAIRS, key=["key"]), {}
+    for load_no, key in enumerate([1, 2, 2, 3, 4, 5], start=1):
+        write = table.merge if key in expected else table.append
+        expected[key] = f"load {load_no}"
+        for _ in range(2):
+            write(literal_table(spark, [(key, expected[key])], PAIRS), load_no)
+        assert_rows(table.read(), expected.items())
+    table.publish(literal_table(spark, [(9, "alone")], PAIRS))
+    assert_rows(table.read(), [(9, "alone")])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     stored, n_even = store_step(spark.range(5), tally="id % 2 = 0")
